@@ -23,6 +23,11 @@ def title_tokens(field: Column | str = "knownForTitles") -> Column:
     return tokens(marker_to_null(field))
 
 
+def title_count(field: Column | str = "knownForTitles") -> Column:
+    """The number of distinct tokens in a title list; null if it lists nothing."""
+    return F.array_size(F.array_distinct(title_tokens(field))).cast("long")
+
+
 def named_tokens(field: Column | str) -> Column:
     """The distinct tokens that name something, which leaves out empty ones and the missing marker."""
     return F.array_except(tokens(field), F.array(F.lit(""), F.lit(MISSING)))

@@ -21,10 +21,15 @@ def attach_ids(records: DataFrame, crosswalk: DataFrame, key: str) -> DataFrame:
     return records.join(ids.withColumnRenamed("imdb", key), key, "left")
 
 
-def mark_linked(records: DataFrame, crosswalk: DataFrame, key: str, name: str = "linked") -> DataFrame:
-    """Add whether each record has an external id, which is cheaper than attaching the ids themselves."""
-    linked = crosswalk.dropna(subset=["imdb", "QID"]).select(F.col("imdb").alias(key)).distinct()
-    return records.join(linked.withColumn(name, F.lit(True)), key, "left").fillna({name: False})
+def mark_present(records: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
+    """Add ``name``: whether each record's key occurs among ``others``, however often."""
+    present = others.select(key).distinct().withColumn(name, F.lit(True))
+    return records.join(present, key, "left").fillna({name: False})
+
+
+def mark_linked(records: DataFrame, crosswalk: DataFrame, key: str) -> DataFrame:
+    """Add whether each record is ``linked`` to an external id, which is cheaper than attaching the ids."""
+    return mark_present(records, crosswalk.dropna(subset=["imdb", "QID"]).withColumnRenamed("imdb", key), key, "linked")
 
 
 def type_titles(titles: DataFrame, *keep: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.functions.aggregates import count_distinct_if
+from creditroll.functions.lists import named_tokens
 from creditroll.functions.numbers import percent
 from creditroll.operators.reshape import explode_delimited
 from creditroll.schemas import MISSING, PROFESSION, PROFESSIONS
@@ -19,6 +20,11 @@ def profession_tokens(people: DataFrame, *keep: str) -> DataFrame:
     return explode_delimited(people.select("nconst", "primaryProfession", *keep), "primaryProfession", PROFESSION)
 
 
+def per_named_profession(rows: DataFrame) -> DataFrame:
+    """Each row once per distinct real profession in its ``primaryProfession``: no empty token, marker or null."""
+    return rows.withColumn(PROFESSION, F.explode(named_tokens("primaryProfession"))).drop("primaryProfession")
+
+
 def build_professions(linked_people: DataFrame) -> DataFrame:
     """The professions table: every profession token with its person's external ids."""
     return profession_tokens(linked_people, "QID").select(*PROFESSIONS.names)

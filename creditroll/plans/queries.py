@@ -1,9 +1,8 @@
 """The core tables, computed straight from a catalog folder. ``creditroll.jobs`` has those that are stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from creditroll.functions.lists import title_tokens
+from creditroll.functions.lists import title_count
 from creditroll.operators.reshape import stack_labelled
 from creditroll.plans import credits, decades, linking, professions, profiles, reports
 from creditroll.schemas import PROFESSION
@@ -89,7 +88,6 @@ def catalog_profiles(catalog: Catalog) -> DataFrame:
 
 def _dated_members(catalog: Catalog) -> DataFrame:
     """A row per profession token and title of each person. Both lists are in one record, so no join pairs them."""
-    content = F.size(F.array_distinct(title_tokens())).cast("long")
-    people = catalog.names.withColumn("content", content)
+    people = catalog.names.withColumn("content", title_count())
     dated = credits.distinct_credits(people, linking.type_titles(catalog.titles), "primaryProfession", "content")
     return professions.profession_tokens(dated, "content", "iYear")
