@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditroll.sources import parquet
+from creditroll.sources.upserts import UpsertTable
 from creditroll.sources.workspace import temporary_folder
 
 LINKED_PEOPLE = "linked_people"
@@ -52,3 +53,7 @@ class Outputs:
     def read(self, name: str, schema: StructType) -> DataFrame:
         """The declared columns of all files under a table's folder."""
         return parquet.read_tree(self.spark, self.path(name), schema)
+
+    def upsert_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
+        """A table that is changed in batches rather than replaced."""
+        return UpsertTable(self.spark, self.path(name), keys)

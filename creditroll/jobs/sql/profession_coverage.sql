@@ -1,11 +1 @@
--- The percentage is rounded half to even on its shortest decimal form.
-WITH counts AS (
-    SELECT knownForProfession, count(*) AS n, count(DISTINCT nconst) FILTER (QID IS NOT NULL) AS nQID
-    FROM profession_tokens LEFT JOIN person_ids USING (nconst)
-    GROUP BY knownForProfession
-), scaled AS (
-    SELECT *, (nQID / n * 100)::VARCHAR::DECIMAL(28, 24) * 100 AS hundredths FROM counts
-)
-SELECT knownForProfession, n, nQID,
-    (CASE WHEN hundredths % 2 = 0.5 THEN floor(hundredths) ELSE round(hundredths) END)::DOUBLE / 100 AS per_nQID
-FROM scaled
+SELECT * FROM coverage

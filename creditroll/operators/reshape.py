@@ -25,6 +25,11 @@ def stack_labelled(label: str, **tables: DataFrame) -> DataFrame:
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
 
+def sum_across(rows: DataFrame, *keys: str) -> DataFrame:
+    """Per group, the sum of every other column. A column that is null throughout a group stays null."""
+    return rows.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in rows.columns if column not in keys])
+
+
 def with_subtotals(rows: DataFrame, key: str, detail: str, *measures: Column) -> DataFrame:
     """The measures per ``key`` and ``detail``, plus a ``Summary`` row per ``key``, in one pass over the rows.
 

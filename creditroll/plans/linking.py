@@ -15,10 +15,14 @@ def collapse_crosswalk(crosswalk: DataFrame) -> DataFrame:
     return crosswalk.groupBy("imdb").agg(join_distinct("QID").alias("QID"))
 
 
+def external_ids(crosswalk: DataFrame, key: str) -> DataFrame:
+    """The collapsed ``QID`` of each catalog id, named ``key``, that has any."""
+    return collapse_crosswalk(crosswalk.dropna(subset=["imdb", "QID"])).withColumnRenamed("imdb", key)
+
+
 def attach_ids(records: DataFrame, crosswalk: DataFrame, key: str) -> DataFrame:
     """Add the collapsed ``QID`` to records with a unique ``key``. No record is lost or multiplied."""
-    ids = collapse_crosswalk(crosswalk.dropna(subset=["imdb", "QID"]))
-    return records.join(ids.withColumnRenamed("imdb", key), key, "left")
+    return records.join(external_ids(crosswalk, key), key, "left")
 
 
 def mark_present(records: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:

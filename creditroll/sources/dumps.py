@@ -12,7 +12,15 @@ from creditroll.schemas import NULL_TEXT
 
 HEADER_LINE = 1
 
-_FORMAT = {"sep": "\t", "header": True, "quote": "", "encoding": "UTF-8", "lineSep": "\n", "mode": "PERMISSIVE"}
+_FORMAT = {
+    "sep": "\t",
+    "lineSep": "\n",
+    "quote": "",
+    "header": True,
+    "encoding": "UTF-8",
+    "mode": "PERMISSIVE",
+    "recursiveFileLookup": True,
+}
 
 
 def clean_field(field: Column | str) -> Column:

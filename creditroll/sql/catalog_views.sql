@@ -51,6 +51,17 @@ profession_tokens AS (
 named_professions AS (
     SELECT DISTINCT * FROM profession_tokens WHERE knownForProfession NOT IN ('', '\N')
 ),
+-- The percentage is rounded half to even on its shortest decimal form.
+coverage AS (
+    SELECT knownForProfession, n, nQID,
+        (CASE WHEN hundredths % 2 = 0.5 THEN floor(hundredths) ELSE round(hundredths) END)::DOUBLE / 100 AS per_nQID
+    FROM (
+        SELECT knownForProfession, count(*) AS n, count(DISTINCT nconst) FILTER (QID IS NOT NULL) AS nQID,
+            (nQID / n * 100)::VARCHAR::DECIMAL(28, 24) * 100 AS hundredths
+        FROM profession_tokens LEFT JOIN person_ids USING (nconst)
+        GROUP BY knownForProfession
+    )
+),
 profiles AS (
     SELECT nconst, count(*) AS content, min(iYear) AS minReleaseYear, max(iYear) AS maxReleaseYear,
         count(*) FILTER (isAdult = 1) > 0 AS anyAdult,
