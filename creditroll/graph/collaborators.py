@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from creditroll.graph.lists import shared_title_lists
 from creditroll.operators.joins import lookup
+from creditroll.operators.pairs import both_ways
 from creditroll.operators.reshape import stack
 from creditroll.sources.workspace import materialize
 
@@ -58,8 +59,5 @@ def _met_in_tails(circles: DataFrame, head_titles: int) -> DataFrame:
     in_tail = circles.select(circle.alias("a"), F.explode(tail).alias("tconst"))
     anywhere = circles.select(circle.alias("b"), F.explode("shared").alias("tconst"))
     meetings = lookup(anywhere, in_tail, "tconst").filter(~F.arrays_overlap("a.head", "b.head"))
-    both_ways = [
-        F.struct(F.col(own)["circle"].alias("circle"), F.col(other)["circle"].alias("met"), F.col(other)["weight"].alias("others"))
-        for own, other in ("ab", "ba")
-    ]
-    return meetings.select(F.inline(F.array(*both_ways))).distinct().drop("met")
+    met = both_ways(meetings.select("a", "b")).select("a.circle", "b.circle", "b.weight")
+    return met.toDF("circle", "met", "others").distinct().drop("met")

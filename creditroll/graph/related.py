@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from creditroll.graph.lists import shared_title_lists
 from creditroll.operators.joins import lookup
-from creditroll.operators.pairs import pairs_within
+from creditroll.operators.pairs import both_ways, pairs_within
 from creditroll.operators.ranking import top_per_group
 from creditroll.operators.reshape import stack
 from creditroll.sources.workspace import materialize
@@ -33,7 +33,7 @@ def most_related(names: DataFrame, titles: DataFrame, count: int = 5, short_list
     long_listings = lists.filter(~is_short).select("nconst", "length", F.explode("shared").alias("title"))
 
     short_pairs = materialize(_pairs_in_lists(lists.filter(is_short)), "pairs")
-    seen = _both_ways(_add_long_lists(short_pairs, long_listings))
+    seen = both_ways(_add_long_lists(short_pairs, long_listings))
     candidates = stack([seen, _best_within_long_lists(long_listings, count)])
     pairs = candidates.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
@@ -68,7 +68,8 @@ def _best_within_long_lists(long_listings: DataFrame, count: int) -> DataFrame:
     # A 128-bit fingerprint stands for a title's set of long lists, so that the set is never gathered in one place.
     fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "nconst")).alias(half) for half in ("high", "low")])
     longest = F.max(F.struct("length", "nconst"))["nconst"]
-    members = materialize(long_listings.groupBy("title").agg(fingerprint.alias("cohort"), longest.alias("longest")), "cohorts")
+    per_title = long_listings.groupBy("title").agg(fingerprint.alias("cohort"), longest.alias("longest"))
+    members = materialize(per_title, "cohorts")
     # One spare, because a title may lead its own cohort.
     leaders = materialize(top_per_group(members, ["cohort"], ["title"], count + 1, "place"), "leaders")
 
@@ -87,14 +88,9 @@ def _related_cohorts(delegates: DataFrame, long_listings: DataFrame) -> DataFram
     """
     searched = long_listings.join(delegates, "title").filter(F.col("nconst") != F.col("longest"))
     searched = materialize(searched.select("nconst", "title"), "searched")
-    with_itself = searched.select(F.col("title").alias("a"), F.col("title").alias("b"))
-    meeting = stack([pairs_within(searched, ["nconst"], "title").select(F.col("a.title").alias("a"), F.col("b.title").alias("b")), with_itself])
+    with_others = pairs_within(searched, ["nconst"], "title").select("a.title", "b.title")
+    meeting = with_others.union(searched.select("title", "title")).toDF("a", "b")
     meeting = materialize(meeting.distinct().withColumn("shared", F.lit(0)), "meeting")
     cohorts = delegates.select("title", "cohort")
-    related = _both_ways(_add_long_lists(meeting, long_listings))
+    related = both_ways(_add_long_lists(meeting, long_listings))
     return related.join(cohorts.toDF("a", "cohort"), "a").join(cohorts.toDF("b", "other"), "b").drop("a", "b")
-
-
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    mirrored = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return pairs.select(F.inline(F.array_distinct(F.array(F.struct("a", "b"), mirrored))), "shared")

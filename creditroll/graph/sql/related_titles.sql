@@ -7,7 +7,8 @@ WITH sized AS (
     GROUP BY a.tconst, b.tconst, a.people, b.people
     HAVING shared_people >= 2
 )
-SELECT tconst, row_number() OVER (PARTITION BY tconst ORDER BY similarity DESC, related_tconst)::INTEGER AS related_rank,
+SELECT tconst,
+    row_number() OVER (PARTITION BY tconst ORDER BY similarity DESC, related_tconst)::INTEGER AS related_rank,
     related_tconst, shared_people, similarity
 FROM pairs
 QUALIFY related_rank <= 5

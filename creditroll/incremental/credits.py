@@ -17,27 +17,30 @@ CREDIT_KEY = ["nconst", "tconst"]
 _ATTRIBUTES = ("iType", "iYear", "isAdult")
 
 
-def credit_changes(credits: DataFrame, titles: DataFrame, name_changes: DataFrame, title_changes: DataFrame) -> DataFrame:
+def credit_changes(
+    credits: DataFrame, titles: DataFrame, name_changes: DataFrame, title_changes: DataFrame
+) -> DataFrame:
     """The inserts, deletes and updates (``action``) that turn distinct credits into those after the edits.
 
     ``titles`` are the typed titles that the credits were built from. Edited people have their lists expanded anew;
     everyone else's credits can only change with an edited title. A delete carries the old attributes.
     """
-    edited_people = materialize(latest_edits(name_changes, "nconst").select("nconst", "knownForTitles", "change_type"), "people")
-    # A deleted title keeps its credits, which then look like those of any unknown title.
-    blanked = [F.when(~is_delete(), F.col(name)).alias(name) for name in _ATTRIBUTES]
-    edited_titles = type_titles(latest_edits(title_changes, "tconst"), "change_type").select("tconst", *blanked)
-    edited_titles = materialize(edited_titles, "titles")
+    people = latest_edits(name_changes, "nconst").select("nconst", "knownForTitles", "change_type")
+    people, edited_titles = materialize(people, "people"), materialize(_edited_titles(title_changes), "titles")
     current_titles = stack([titles.join(edited_titles, "tconst", "left_anti"), edited_titles])
 
     before = _packed(credits, CREDIT_KEY, "before")
-    relisted = _packed(distinct_credits(edited_people.filter(~is_delete()), current_titles), CREDIT_KEY, "after")
-    by_person = before.join(edited_people, "nconst", "left_semi").join(relisted, CREDIT_KEY, "full")
-    by_title = lookup(before, _packed(edited_titles, ["tconst"], "after"), "tconst").join(edited_people, "nconst", "left_anti")
+    relisted = _packed(distinct_credits(people.filter(~is_delete()), current_titles), CREDIT_KEY, "after")
+    by_person = before.join(people, "nconst", "left_semi").join(relisted, CREDIT_KEY, "full")
+    by_title = lookup(before, _packed(edited_titles, ["tconst"], "after"), "tconst").join(people, "nconst", "left_anti")
 
     action = F.when(F.isnull("before"), "insert").when(F.isnull("after"), "delete").otherwise("update")
-    differing = stack([by_person, by_title]).filter(~F.col("before").eqNullSafe(F.col("after")))
-    return differing.withColumn("shown", F.coalesce("after", "before")).select(*CREDIT_KEY, action.alias("action"), "shown.*")
+    return (
+        stack([by_person, by_title])
+        .filter(~F.col("before").eqNullSafe(F.col("after")))
+        .withColumn("shown", F.coalesce("after", "before"))
+        .select(*CREDIT_KEY, action.alias("action"), "shown.*")
+    )
 
 
 def start_credits(table: UpsertTable, credits: DataFrame) -> None:
@@ -59,6 +62,12 @@ def reload_category(path: str, category: Category, people: DataFrame, titles: Da
     store(credits, f"{path}/category={category.name}")
 
 
+def _edited_titles(title_changes: DataFrame) -> DataFrame:
+    """Each edited title as it is now. A deleted one keeps its credits, which then look like any unknown title's."""
+    latest = type_titles(latest_edits(title_changes, "tconst"), "change_type")
+    return latest.select("tconst", *[F.when(~is_delete(), F.col(name)).alias(name) for name in _ATTRIBUTES])
+
+
 def _packed(rows: DataFrame, keys: list[str], name: str) -> DataFrame:
     """The title attributes as one struct, which after an outer join is null only where the row is missing."""
     return rows.select(*keys, F.struct(*_ATTRIBUTES).alias(name))

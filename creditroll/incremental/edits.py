@@ -45,7 +45,8 @@ def merge_edits(table: UpsertTable, edits: DataFrame, version: int | None = None
     rivals = edited_before.join(edits.select(*table.keys).distinct(), table.keys, "left_semi")
     held = rivals.select(*table.keys, F.struct(*EDIT_ORDER).alias("held"))
     contested = latest_edits(edits, *table.keys).join(held, table.keys, "left")
-    return table.upsert(contested.filter(F.isnull("held") | (F.col("held") < F.struct(*EDIT_ORDER))).drop("held"), version)
+    winners = contested.filter(F.isnull("held") | (F.col("held") < F.struct(*EDIT_ORDER)))
+    return table.upsert(winners.drop("held"), version)
 
 
 def live_records(table: UpsertTable, version: int | None = None) -> DataFrame:

@@ -1,12 +1,15 @@
 """The history of one field of a record as validity periods, so that reports can be made for any date."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditroll.functions.times import utc_date
 from creditroll.incremental.edits import is_delete
 from creditroll.operators.periods import validity_periods
 from creditroll.operators.ranking import latest_per_key
 from creditroll.operators.reshape import stack
+from creditroll.plans.professions import per_named_profession
+from creditroll.schemas import PROFESSION
 
 
 def field_history(records: DataFrame, edits: DataFrame, key: str, field: str) -> DataFrame:
@@ -29,3 +32,18 @@ def as_of(history: DataFrame, moment: Column) -> DataFrame:
     """The periods that held at a moment, at most one per record."""
     begun = F.isnull("valid_from") | (F.col("valid_from") <= moment)
     return history.filter(begun & (F.isnull("valid_to") | (moment < F.col("valid_to"))))
+
+
+def daily_headcounts(profession_history: DataFrame) -> DataFrame:
+    """Per profession and UTC day on which its number of people changed: by how many, and to what.
+
+    A period adds one on the day it begins and takes one away on the day it ends, so periods are never expanded
+    into days and the running sum sees one row per day.
+    """
+    begins = F.struct(utc_date("valid_from").alias("day"), F.lit(1).alias("step"))
+    ends = F.struct(utc_date("valid_to").alias("day"), (-F.isnotnull("valid_to").cast("int")).alias("step"))
+    steps = per_named_profession(profession_history).select(PROFESSION, F.inline(F.array(begins, ends)))
+    per_day = steps.groupBy(PROFESSION, "day").agg(F.sum("step").alias("net_change"))
+    # The null day holds the people of the dump and sorts first.
+    people = F.sum("net_change").over(Window.partitionBy(PROFESSION).orderBy("day"))
+    return per_day.withColumn("people", people).filter(F.isnotnull("day") & (F.col("net_change") != 0))

@@ -32,8 +32,8 @@ def titles_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def credits_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the credits, bring them up to date from person and title edits, and return what changed."""
-    catalog = Catalog(spark, data_dir)
-    titles, table = type_titles(catalog.titles), Outputs.at(spark, output_dir).upsert_table("current_credits", credits.CREDIT_KEY)
+    catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
+    titles, table = type_titles(catalog.titles), out.upsert_table("current_credits", credits.CREDIT_KEY)
     credits.start_credits(table, distinct_credits(catalog.names, titles))
     changes = credits.credit_changes(credits.live_credits(table), titles, catalog.name_changes, catalog.title_changes)
     return table.upsert(changes).select(*changes.columns)
@@ -44,7 +44,8 @@ def category_reload(
 ) -> DataFrame:
     """Store the credits by category, rebuild one category from the edited titles, and return all that is stored."""
     catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
-    path, stored = out.path(outputs.CATEGORY_CREDITS), store_category_credits(catalog.names, type_titles(catalog.titles), out)
+    path = out.path(outputs.CATEGORY_CREDITS)
+    stored = store_category_credits(catalog.names, type_titles(catalog.titles), out)
     corrected = type_titles(edits.apply_edits(catalog.titles, catalog.title_changes, "tconst"))
     credits.reload_category(path, category, catalog.names, corrected)
     return read_table(spark, path, stored.schema).select("category", "nconst", "tconst", "iYear")
@@ -55,3 +56,8 @@ def profession_history(spark: SparkSession, data_dir: str, output_dir: str | Non
     catalog = Catalog(spark, data_dir)
     periods = history.field_history(catalog.names, catalog.name_changes, "nconst", "primaryProfession")
     return Outputs.at(spark, output_dir).store("profession_history", periods)
+
+
+def profession_daily_headcount(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the profession history, and from it tell how each profession grew or shrank from day to day."""
+    return history.daily_headcounts(profession_history(spark, data_dir, output_dir))

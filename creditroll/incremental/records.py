@@ -21,7 +21,9 @@ def merge_people(table: UpsertTable, name_changes: DataFrame, batches: int = BAT
     return live_records(table).select(*schemas.NAMES.names, "change_id")
 
 
-def merge_titles(table: UpsertTable, title_changes: DataFrame, crosswalk: DataFrame, batches: int = BATCHES) -> DataFrame:
+def merge_titles(
+    table: UpsertTable, title_changes: DataFrame, crosswalk: DataFrame, batches: int = BATCHES
+) -> DataFrame:
     """Type and link raw title edits, merge them in order of arrival, and return ``titles_with_status``."""
     linked = lookup(type_titles(title_changes, *EDIT_COLUMNS), external_ids(crosswalk, "tconst"), "tconst", "left")
     for batch in arrival_batches(materialize(linked, "edits"), batches):

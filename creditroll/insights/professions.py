@@ -31,7 +31,9 @@ def top_titles(names: DataFrame, titles: DataFrame, count: int = 10) -> DataFram
     return ranked.select(PROFESSION, "title_rank", "tconst", "primaryTitle", "people")
 
 
-def category_matrix(names: DataFrame, typed_titles: DataFrame, categories: Sequence[Category] = CATEGORIES) -> DataFrame:
+def category_matrix(
+    names: DataFrame, typed_titles: DataFrame, categories: Sequence[Category] = CATEGORIES
+) -> DataFrame:
     """The distinct titles behind each profession, in all and per category. An empty cell is null."""
     cells = [F.nullifzero(F.count_if(category.matches)).alias(category.name) for category in categories]
     return people_per_title(names, typed_titles).groupBy(PROFESSION).agg(F.count("*").alias("titles"), *cells)
@@ -43,9 +45,9 @@ def held_together(names: DataFrame) -> DataFrame:
     People with the same professions are folded into one weighted row first, so the pairing grows with the
     number of different combinations and not with the number of people.
     """
-    held = names.groupBy(F.sort_array(named_tokens("primaryProfession")).alias("held"))
-    folded = materialize(held.agg(F.count("*").alias("people")).withColumn("id", F.monotonically_increasing_id()), "held")
-    combinations = folded.filter(F.size("held") > 0)
+    held = F.sort_array(named_tokens("primaryProfession")).alias("held")
+    folded = names.groupBy(held).agg(F.count("*").alias("people")).withColumn("id", F.monotonically_increasing_id())
+    combinations = materialize(folded, "combinations").filter(F.size("held") > 0)
     population = combinations.agg(F.sum("people")).first()[0]
 
     holdings = combinations.select("id", "people", F.explode("held").alias("profession"))
@@ -67,7 +69,8 @@ def career_spans(names: DataFrame, typed_titles: DataFrame) -> DataFrame:
     The percentiles are exact. They are read off a histogram of spans, so no profession's people are sorted.
     """
     dated = listings(names, typed_titles, "primaryProfession").filter(F.isnotnull("iYear"))
-    spans = dated.groupBy("nconst", "primaryProfession").agg((F.max("iYear").cast("long") - F.min("iYear")).alias("span"))
+    span = F.max("iYear").cast("long") - F.min("iYear")
+    spans = dated.groupBy("nconst", "primaryProfession").agg(span.alias("span"))
     histogram = per_named_profession(spans).groupBy(PROFESSION, "span").count()
 
     profession = Window.partitionBy(PROFESSION)

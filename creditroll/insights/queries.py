@@ -51,4 +51,5 @@ def career_span_by_profession(spark: SparkSession, data_dir: str) -> DataFrame:
 def unlinked_people_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """People without an external id, ranked by how well linked their titles and colleagues are."""
     catalog = Catalog(spark, data_dir)
-    return worklist.rank_unlinked_people(catalog.names, catalog.titles, catalog.people_crosswalk, catalog.title_crosswalk)
+    crosswalks = catalog.people_crosswalk, catalog.title_crosswalk
+    return worklist.rank_unlinked_people(catalog.names, catalog.titles, *crosswalks)

@@ -15,7 +15,7 @@ from creditroll.session import side_by_side
 
 
 def run_ingest(spark: SparkSession, inputs: RawInputs | str, output_dir: str) -> DataFrame:
-    """Load and link the dumps, split them into the stored tables, and return ``account_for_outputs``.
+    """Load and link the dumps, split them into the stored tables, and return the row counts of those.
 
     The tables are the professions and their link coverage, the two leftover sets, and each of the six
     categories' credits and people. A rerun replaces all of them.
@@ -80,15 +80,12 @@ def account_for_outputs(out: Outputs) -> DataFrame:
     )
 
 
-def read_residuals(out: Outputs) -> DataFrame:
+def read_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two stored leftover sets as one list: titles that nobody lists and people without a profession."""
-    return stack_labelled(
-        "residual",
-        unknown_for=out.read(outputs.UNKNOWN_FOR, schemas.TYPED_TITLES).withColumnRenamed("tconst", "record_id"),
-        unknown_profession=out.read(outputs.UNKNOWN_PROFESSION, schemas.PERSON_IDS).select(
-            F.col("nconst").alias("record_id")
-        ),
-    )
+    out = Outputs(spark, tables_dir)
+    titles = out.read(outputs.UNKNOWN_FOR, schemas.TYPED_TITLES).withColumnRenamed("tconst", "record_id")
+    people = out.read(outputs.UNKNOWN_PROFESSION, schemas.PERSON_IDS).select(F.col("nconst").alias("record_id"))
+    return stack_labelled("residual", unknown_for=titles, unknown_profession=people)
 
 
 def _count_table(out: Outputs, name: str, column: str, linked: Column) -> DataFrame:

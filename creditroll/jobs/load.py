@@ -12,8 +12,7 @@ from creditroll.jobs.outputs import Outputs
 from creditroll.operators.joins import SaltedRows
 from creditroll.operators.reshape import stack_labelled
 from creditroll.plans import linking
-from creditroll.sources import files
-from creditroll.sources.crosswalks import CSV_SUFFIXES, read_crosswalk
+from creditroll.sources.crosswalks import find_crosswalk, read_crosswalk
 from creditroll.sources.dumps import read_dump
 from creditroll.sources.parquet import store
 from creditroll.sources.workspace import materialize
@@ -33,7 +32,7 @@ class RawInputs:
         """Inputs as given, or those in a folder: ``names/``, ``titles/``, ``xwalk_people.*`` and ``xwalk_titles.*``."""
         if isinstance(inputs, cls):
             return inputs
-        people, titles = (_find_crosswalk(spark, f"{inputs}/{name}") for name in ("xwalk_people", "xwalk_titles"))
+        people, titles = (find_crosswalk(spark, f"{inputs}/{name}") for name in ("xwalk_people", "xwalk_titles"))
         return cls(f"{inputs}/names", f"{inputs}/titles", people, titles)
 
 
@@ -77,10 +76,3 @@ def load_linked_titles(inputs: RawInputs, out: Outputs) -> DataFrame:
     titles = usable_records(out.spark, inputs.title_dump, schemas.TITLES, out.path(outputs.QUARANTINED_TITLES))
     crosswalk = read_crosswalk(out.spark, inputs.title_crosswalk)
     return out.store(outputs.LINKED_TITLES, linking.link_titles(titles, crosswalk))
-
-
-def _find_crosswalk(spark: SparkSession, stem: str) -> str:
-    for suffix in (".parquet", *CSV_SUFFIXES):
-        if files.exists(spark, stem + suffix):
-            return stem + suffix
-    raise FileNotFoundError(f"No Parquet or CSV crosswalk at {stem}")

@@ -7,9 +7,16 @@ from creditroll.jobs import outputs
 from creditroll.jobs.outputs import Outputs
 from creditroll.plans import reports
 from creditroll.plans.linking import core_people
+from creditroll.session import side_by_side
 from creditroll.sources.csv import read_csv, write_ordered_csv, write_report_csv
 
 
+def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Replace both reports from the professions and profiles in a folder, and return the profession report."""
+    out = Outputs(spark, tables_dir)
+    return side_by_side(spark, lambda: publish_profession_report(out), lambda: publish_decade_report(out))[0]
+
+
 def publish_profession_report(out: Outputs) -> DataFrame:
     """Replace the profession report and return it."""
     return _publish(out, outputs.PROFESSION_REPORT, reports.build_profession_report(*_report_inputs(out)))

@@ -86,7 +86,7 @@ def residual_review(spark: SparkSession, data_dir: str, output_dir: str | None =
         lambda: ingest.store_unlisted_titles(type_titles(catalog.titles), catalog.names, out),
         lambda: out.store(outputs.UNKNOWN_PROFESSION, without_profession(catalog.names).select("nconst")),
     )
-    return ingest.read_residuals(out)
+    return ingest.read_residuals(spark, out.folder)
 
 
 def people_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -58,7 +58,8 @@ def input_edition(spark: SparkSession, raw: RawInputs) -> str:
     """A fingerprint of the input files' paths, sizes and times. Their contents are not read."""
     paths = [raw.name_dump, raw.title_dump, raw.people_crosswalk, raw.title_crosswalk]
     listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    return listing.agg(F.hex(F.coalesce(F.bit_xor(F.xxhash64("path", "length", "modificationTime")), F.lit(0)))).first()[0]
+    fingerprint = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listing.agg(F.hex(fingerprint)).first()[0]
 
 
 def _stored_people(out: Outputs) -> DataFrame:

@@ -18,11 +18,11 @@ def predict_links(names: DataFrame, titles: DataFrame, people_crosswalk: DataFra
     logistic regression, whose probabilities can be taken at face value.
     """
     main_profession = trait("profession", F.substring_index("primaryProfession", ",", 1))
-    people = mark_linked(with_career_traits(names, titles), people_crosswalk, "nconst").select(
-        "nconst", subset("nconst", "linked").alias("subset"), "linked", F.array_append("traits", main_profession).alias("traits")
+    people = mark_linked(with_career_traits(names, titles), people_crosswalk, "nconst").withColumns(
+        {"subset": subset("nconst", "linked"), "traits": F.array_append("traits", main_profession)}
     )
-    people = with_features(materialize(people, "people"))
     shown = ["nconst", "subset", "linked"]
+    people = with_features(materialize(people.select(*shown, "traits"), "people"))
 
     training = people.filter(is_train()).withColumn("label", F.col("linked").cast("double"))
     linked_share = training.agg(F.avg("label")).first()[0]

@@ -23,9 +23,9 @@ def predict_professions(names: DataFrame, titles: DataFrame) -> DataFrame:
     given_name = F.substring_index(F.trim("primaryName"), " ", 1)
     endings = F.array(*[trait("ending", F.right(given_name, F.lit(letters))) for letters in (1, 2)])
     labelled = with_career_traits(names, titles).withColumn("label", F.when(~first.isin("", MISSING), first))
-    people = labelled.select("nconst", subset("nconst", "label").alias("subset"), "label", F.concat("traits", endings).alias("traits"))
-    people = with_features(materialize(people, "people"))
+    people = labelled.withColumns({"subset": subset("nconst", "label"), "traits": F.concat("traits", endings)})
     shown = ["nconst", "subset", "label"]
+    people = with_features(materialize(people.select(*shown, "traits"), "people"))
 
     commonest = people.filter(is_train()).groupBy("label").count().orderBy(F.desc("count"), "label")
     classes = [row.label for row in commonest.take(MAX_CLASSES)]
@@ -33,7 +33,7 @@ def predict_professions(names: DataFrame, titles: DataFrame) -> DataFrame:
         return people.select(*shown, F.lit(None).cast("string").alias("predicted"), F.lit(0.0).alias("confidence"))
 
     training = people.filter(is_train()).withColumn("class", F.array_position(F.lit(classes), F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class").fit(training.filter(F.col("class") >= 0))
+    model = NaiveBayes(labelCol="class", smoothing=0.05).fit(training.filter(F.col("class") >= 0))
     return model.transform(people).select(
         *shown,
         F.lit(classes)[F.col("prediction").cast("int")].alias("predicted"),

@@ -40,4 +40,5 @@ def suggest_missing_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def person_record_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person record with the person it belongs to, once records of one person are found and merged."""
     catalog = Catalog(spark, data_dir)
-    return merging.merge_records(catalog.names, matching.score_pairs(catalog.names, catalog.titles, catalog.people_crosswalk))
+    scored = matching.score_pairs(catalog.names, catalog.titles, catalog.people_crosswalk)
+    return merging.merge_records(catalog.names, scored)

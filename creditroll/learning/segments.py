@@ -25,7 +25,8 @@ def segment_people(
     """
     shares = [f"{category.name}_share" for category in categories]
     mix = [F.avg(category.matches.cast("int")).alias(share) for category, share in zip(categories, shares)]
-    people = materialize(listings(names, typed_titles).groupBy("nconst").agg(F.count("*").alias("titles"), *mix), "people")
+    per_person = listings(names, typed_titles).groupBy("nconst").agg(F.count("*").alias("titles"), *mix)
+    people = materialize(per_person, "people")
     mixes = materialize(people.groupBy(*shares).agg(F.count("*").alias("people")), "mixes")
     if mixes.isEmpty():
         return people.select("nconst", "titles", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))

@@ -19,7 +19,7 @@ def trait(name: str, value: Column) -> Column:
 
 
 def with_career_traits(names: DataFrame, titles: DataFrame) -> DataFrame:
-    """Add ``traits``: what is known of a person's life dates, and the number, types, decades and genres of their titles."""
+    """Add ``traits``: a person's known life dates, and the number, types, decades and genres of their titles."""
     described = F.concat_ws(",", trait("type", F.col("iType")), trait("decade", decade_label("iYear")), "genres")
     listed = listings(names, type_titles(titles, "genres").select("tconst", described.alias("described")))
     careers = listed.groupBy("nconst").agg(

@@ -22,9 +22,8 @@ def predict_years(names: DataFrame, titles: DataFrame) -> DataFrame:
     """
     listed = type_titles(titles).join(mentions(names).select("tconst").distinct(), "tconst", "left_semi")
     listed = materialize(listed.select("tconst", subset("tconst", "iYear").alias("subset"), "iYear"), "titles")
-    first, last, quantiles = (
-        listed.filter(is_train()).agg(F.min("iYear"), F.max("iYear"), F.percentile_approx("iYear", [0.002, 0.5, 0.998])).first()
-    )
+    spread = [F.min("iYear"), F.max("iYear"), F.percentile_approx("iYear", [0.002, 0.5, 0.998])]
+    first, last, quantiles = listed.filter(is_train()).agg(*spread).first()
     if first is None:
         return listed.withColumn("predicted_year", F.lit(None).cast("double"))
 
@@ -33,7 +32,8 @@ def predict_years(names: DataFrame, titles: DataFrame) -> DataFrame:
     labelled = listed.withColumn("label", F.when(is_train(), _clamp(F.col("iYear"), early, late) - middle))
     born = to_int("birthYear")
     people = names.withColumn("born", F.when(born.between(early - _LIFETIME, late), born - middle))
-    evidence = materialize(_evidence(listings(people, labelled, "born")), "evidence").withColumn("features", _features())
+    evidence = materialize(_evidence(listings(people, labelled, "born")), "evidence")
+    evidence = evidence.withColumn("features", _features())
 
     model = LinearRegression(regParam=1e-3, solver="normal").fit(evidence.filter(is_train()))
     predicted = _clamp(F.col("prediction") + middle, float(first), float(last))

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +12,8 @@ SAMPLE_SETTING = "spark.creditroll.hotKeys.sampleFraction"
 _DEFAULT_MIN_BYTES = 64 * 1024 * 1024
 _DEFAULT_SAMPLE = 0.01
 
-# Hot keys are cut into slices of at most a quarter of an average shuffle partition.
-_SLICES_PER_PARTITION = 4
+# Hot keys are cut into slices of at most a sixteenth of an average shuffle partition.
+_SLICES_PER_PARTITION = 16
 
 
 class SaltedRows:
@@ -34,6 +33,8 @@ class SaltedRows:
         """An inner, left, semi or anti join with a table that has few rows per key."""
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"A {how} join would return the table's rows once per slice.")
+        if any(dict(table.dtypes)[key] != dict(self._rows.dtypes)[key] for key in self._keys):
+            raise TypeError(f"The types of {self._keys} differ between the two sides, so their hashes would too.")
         if self._hot_keys is None:
             return self._rows.join(table, self._keys, how)
         # The salt comes from the row itself, so a retried task sends each row where it went before.
@@ -77,19 +78,15 @@ def input_bytes(rows: DataFrame) -> int:
 def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
     """The hash of each hot key and the number of slices it needs; ``None`` if no key can overload a task.
 
-    The result has at most four rows of twelve bytes per shuffle partition, whatever the size of the data.
+    A hot key fills more than a slice. So there are fewer of them than slices, whatever the size of the data, and
+    at twelve bytes each they are safe to fetch and broadcast. Fetching fixes the list for both sides of the join.
     """
     spark = rows.sparkSession
     if input_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES))):
         return None
     all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    fraction = float(spark.conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE)))
-    sample = rows.select(*keys).sample(fraction, seed=0).select(F.xxhash64(*keys).alias("key_hash"))
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).limit(all_slices + 1).collect())
-    total = counts.pop(None, 0)
-    hot = {key_hash: count * all_slices // total + 1 for key_hash, count in counts.items() if count * all_slices > total}
-    if not hot:
-        return None
-    return spark.createDataFrame(
-        pa.table({"_key_hash": pa.array(hot, pa.int64()), "_slices": pa.array(hot.values(), pa.int32())})
-    )
+    sample = rows.select(*keys).sample(float(spark.conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE))), seed=0)
+    counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    slices = F.ceil(F.col("count") * all_slices / counts.agg(F.sum("count")).scalar()).cast("int")
+    hot = counts.select("_key_hash", slices.alias("_slices")).filter(F.col("_slices") > 1).toArrow()
+    return spark.createDataFrame(hot) if hot.num_rows else None

@@ -33,3 +33,10 @@ def pairs_within(rows: DataFrame, group: Sequence[str], item: str, block_rows: i
     left = placed.toDF(*group, "a", "_a_block", "_b_block").repartition(tasks, *tile)
     right = placed.toDF(*group, "b", "_b_block", "_a_block").repartition(tasks, *tile)
     return left.join(right, tile).filter(F.col("a")[item] < F.col("b")[item]).select(*group, "a", "b")
+
+
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each row as it is and, where they differ, once more with ``a`` and ``b`` swapped."""
+    given, swapped = F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    orders = F.when(F.col("a") == F.col("b"), F.array(given)).otherwise(F.array(given, swapped))
+    return pairs.select(F.inline(orders), *[column for column in pairs.columns if column not in ("a", "b")])

@@ -60,13 +60,11 @@ def route_credits(credits: DataFrame, categories: Sequence[Category] = CATEGORIE
 def roll_up_people(routed_credits: DataFrame) -> DataFrame:
     """Per category and person: distinct titles, distinct sets of external title ids, and the span of years.
 
-    The two sets cannot outgrow the person's own list. Counting them takes one shuffle of a row per person,
-    where two distinct counts would triple the credits and shuffle twice.
+    One shuffle by person serves every step, where two distinct counts would triple the credits and shuffle twice.
     """
-    return routed_credits.groupBy("category", "nconst").agg(
-        F.size(F.collect_set("tconst")).cast("long").alias("content"),
-        F.size(F.collect_set("QID")).cast("long").alias("contentQID"),
-        *year_span(),
+    titles = routed_credits.select("category", "nconst", "tconst", "iYear", "QID").repartition("nconst").distinct()
+    return titles.groupBy("category", "nconst").agg(
+        F.count("*").alias("content"), F.count_distinct("QID").alias("contentQID"), *year_span()
     )
 
 

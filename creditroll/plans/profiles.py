@@ -17,10 +17,14 @@ def summarise_people(distinct_credits: DataFrame, categories: Sequence[Category]
 
     Unknown titles count as titles without a year or category.
     """
-    return distinct_credits.groupBy("nconst").agg(
+    bits = {category: 1 << position for position, category in enumerate(categories)}
+    category_bits = sum(category.matches.cast("long") * bit for category, bit in bits.items())
+    # After the join on titles a person's credits are scattered, so combining them before the shuffle gains nothing.
+    by_person = distinct_credits.select("nconst", "iYear", category_bits.alias("bits")).repartition("nconst")
+    return by_person.groupBy("nconst").agg(
         F.count("*").alias("content"),
         *year_span(),
-        *[F.bool_or(category.matches).alias(category.flag) for category in categories],
+        *[(F.bit_or("bits").bitwiseAND(bit) > 0).alias(category.flag) for category, bit in bits.items()],
         _year_list().alias("iYears"),
     )
 
@@ -62,5 +66,5 @@ def _with_credits(profiles: DataFrame) -> DataFrame:
 def _year_list() -> Column:
     """Years ascending, then ``NA`` for each title without one. It is no longer than the person's own title list."""
     years = F.sort_array(F.collect_list("iYear")).cast("array<string>")
-    undated = F.array_repeat(F.lit(NULL_TEXT), F.count_if(F.isnull("iYear")).cast("int"))
+    undated = F.array_repeat(F.lit(NULL_TEXT), (F.count("*") - F.count("iYear")).cast("int"))
     return F.concat_ws(",", years, undated)

@@ -35,7 +35,8 @@ def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
 def unambiguous_records(records: DataFrame, key: str) -> DataFrame:
     """One row per id whose records are all equal. Two records per id cross the shuffle, however many it has."""
     record = F.struct(*[column for column in records.columns if column != key])
-    extremes = records.filter(F.isnotnull(key)).groupBy(key).agg(F.min(record).alias("low"), F.max(record).alias("high"))
+    identified = records.filter(F.isnotnull(key))
+    extremes = identified.groupBy(key).agg(F.min(record).alias("low"), F.max(record).alias("high"))
     return extremes.filter(F.col("low") == F.col("high")).select(key, "low.*")
 
 
@@ -46,8 +47,9 @@ def edition_diff(earlier: DataFrame, current: DataFrame, key: str) -> DataFrame:
     after = current.select(key, F.struct(*fields).alias("after"))
     differing = [F.when(~F.col("before")[field].eqNullSafe(F.col("after")[field]), field) for field in fields]
     status = F.when(F.isnull("before"), "added").when(F.isnull("after"), "removed").otherwise("changed")
+    changed_fields = F.when(status == "changed", F.concat_ws(",", *differing))
     return (
         before.join(after, key, "full")
         .filter(~F.col("before").eqNullSafe(F.col("after")))
-        .select(key, status.alias("status"), F.when(status == "changed", F.concat_ws(",", *differing)).alias("changed_fields"))
+        .select(key, status.alias("status"), changed_fields.alias("changed_fields"))
     )

@@ -28,12 +28,13 @@ def profile_missing_values(table: DataFrame, number_columns: Sequence[str] = NUM
     every_column = table.sparkSession.range(len(table.columns), numPartitions=1).toDF("position")
     values = stack([cells.groupBy("position", "value").count(), every_column])
     holds_numbers = F.col("column_name").isin(*number_columns)
+    unreadable = holds_numbers & (value != MISSING) & to_int(value).isNull()
     named = values.withColumn("column_name", names[F.col("position").cast("int")])
     return named.groupBy("column_name").agg(
         sum_or_zero("count").alias("row_count"),
         rows_where(value.isNull()).alias("null_count"),
         rows_where(value == MISSING).alias("marker_count"),
-        F.when(holds_numbers, rows_where(holds_numbers & (value != MISSING) & to_int(value).isNull())).alias("not_numeric"),
+        F.when(holds_numbers, rows_where(unreadable)).alias("not_numeric"),
         F.count_if(value != MISSING).alias("distinct_values"),
         F.max(F.length(value)).alias("max_length"),
     )
@@ -43,7 +44,9 @@ def audit_lists(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per list column and length: its rows, and how many hold a repeated, empty, padded or marker token."""
     field, items = marker_to_null("field"), F.col("items")
     lists = table.unpivot([], list(columns), "column_name", "field").select(
-        "column_name", F.coalesce(tokens(field), F.array()).alias("items"), field.rlike(r"(\A|,) | (,|\z)").alias("padded")
+        "column_name",
+        F.coalesce(tokens(field), F.array()).alias("items"),
+        field.rlike(r"(\A|,) | (,|\z)").alias("padded"),
     )
     return lists.groupBy("column_name", F.size(items).alias("list_length")).agg(
         F.count("*").alias("row_count"),

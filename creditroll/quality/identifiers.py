@@ -16,7 +16,9 @@ def dangling_titles(names: DataFrame, titles: DataFrame) -> DataFrame:
     title_ids = titles.select("tconst")
     unknown = lookup(mentions(names), title_ids, "tconst", "left_anti")
     per_token = unknown.groupBy(F.col("tconst").alias("token")).agg(
-        F.count("*").alias("mentions"), F.count_distinct("nconst").alias("people"), F.min("nconst").alias("first_nconst")
+        F.count("*").alias("mentions"),
+        F.count_distinct("nconst").alias("people"),
+        F.min("nconst").alias("first_nconst"),
     )
     return _find(per_token, F.lower(F.trim("token")), title_ids, "repaired_tconst")
 

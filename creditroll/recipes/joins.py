@@ -27,11 +27,12 @@ def unlisted_titles_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def people_with_external_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people who have an external id, with their ids."""
     catalog = Catalog(spark, data_dir)
-    return catalog.names.select("nconst", "primaryName").join(external_ids(catalog.people_crosswalk, "nconst"), "nconst")
+    ids = external_ids(catalog.people_crosswalk, "nconst")
+    return catalog.names.select("nconst", "primaryName").join(ids, "nconst")
 
 
 def people_missing_from_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The people that no crosswalk row names. Null ids in the crosswalk, which would empty a ``NOT IN``, are harmless."""
+    """The people that no crosswalk row names. Its null ids, which would empty a ``NOT IN``, are harmless."""
     catalog = Catalog(spark, data_dir)
     named = catalog.people_crosswalk.select(F.col("imdb").alias("nconst")).distinct()
     return catalog.names.select("nconst", "primaryName").join(named, "nconst", "left_anti")

@@ -50,7 +50,8 @@ def release_decades(spark: SparkSession, data_dir: str) -> DataFrame:
 def finite_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each release year as a lenient floating-point reader takes it, with ``Inf`` and ``NaN`` cleared."""
     lenient = F.nanvl(F.col("startYear").try_cast("double"), F.lit(None))
-    return Catalog(spark, data_dir).titles.select("tconst", "startYear", numbers.infinite_to_null(lenient).alias("year"))
+    year = numbers.infinite_to_null(lenient).alias("year")
+    return Catalog(spark, data_dir).titles.select("tconst", "startYear", year)
 
 
 def adult_share_per_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,20 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The jobs give the same results under any settings; these make them faster.
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Catalog ids share long beginnings and sort slowly, so hash a join's partitions where they measure small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Room for a sketch per profession and decade before an aggregation falls back to sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
+    # Jobs have many stages, and the iterative ones build many plans.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -59,11 +59,13 @@ def frequent_titles(mentions: DataFrame, share: float = 0.001) -> DataFrame:
     """
     tracked, reported = F.lit(math.ceil(12 / share)), F.lit(math.ceil(2 / share))
     partial = mentions.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", F.col("tconst"), tracked).alias("sketch"), F.count("*").alias("total")
+        F.call_function("approx_top_k_accumulate", F.col("tconst"), tracked).alias("sketch"),
+        F.count("*").alias("total"),
     )
     # Grouping by a constant yields no row for no input, where Spark could not merge zero sketches.
     merged = partial.groupBy(F.lit(True)).agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"), F.sum("total").alias("total")
+        F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
+        F.sum("total").alias("total"),
     )
     counted = merged.select(F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), reported)), "total")
     frequent = counted.filter(F.col("count") >= 0.75 * share * F.col("total"))
@@ -72,7 +74,8 @@ def frequent_titles(mentions: DataFrame, share: float = 0.001) -> DataFrame:
 
 def title_overlap(profession_listings: DataFrame) -> DataFrame:
     """For every two professions, the Jaccard similarity of their sets of titles. Only their sketches are paired."""
-    per_profession = profession_listings.groupBy(PROFESSION).agg(F.theta_sketch_agg(F.xxhash64("tconst"), THETA_BITS).alias("titles"))
+    sketch = F.theta_sketch_agg(F.xxhash64("tconst"), THETA_BITS)
+    per_profession = profession_listings.groupBy(PROFESSION).agg(sketch.alias("titles"))
     pairs = pairs_within(materialize(per_profession, "sketches"), [], PROFESSION, _SKETCHES_PER_BLOCK)
     in_both = F.theta_sketch_estimate(F.theta_intersection("a.titles", "b.titles"))
     in_either = F.theta_sketch_estimate(F.theta_union("a.titles", "b.titles", THETA_BITS + 1))

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from creditroll import schemas
-from creditroll.sources.crosswalks import read_crosswalk
+from creditroll.sources.crosswalks import find_crosswalk, read_crosswalk
 
 
 @dataclass(frozen=True)
 class Catalog:
-    """Lazy access to the tables in ``folder``, each a file or folder named ``<table>.parquet``."""
+    """Lazy access to the tables in ``folder``, each a file or folder named ``<table>.parquet``.
+
+    The crosswalks may be CSV instead.
+    """
 
     spark: SparkSession
     folder: str
@@ -29,12 +32,12 @@ class Catalog:
     @property
     def people_crosswalk(self) -> DataFrame:
         """Pairs of person id and external id, many to many."""
-        return read_crosswalk(self.spark, self.path("xwalk_people"))
+        return read_crosswalk(self.spark, self.crosswalk_path("xwalk_people"))
 
     @property
     def title_crosswalk(self) -> DataFrame:
         """Pairs of title id and external id, many to many."""
-        return read_crosswalk(self.spark, self.path("xwalk_titles"))
+        return read_crosswalk(self.spark, self.crosswalk_path("xwalk_titles"))
 
     @property
     def name_dump_lines(self) -> DataFrame:
@@ -56,9 +59,9 @@ class Catalog:
         """Edits to titles since the current dump; they may be repeated and late."""
         return self._read("title_changes", schemas.TITLE_CHANGES)
 
-    def path(self, table: str) -> str:
-        """Where a table is stored."""
-        return f"{self.folder}/{table}.parquet"
+    def crosswalk_path(self, table: str) -> str:
+        """Where a crosswalk is stored."""
+        return find_crosswalk(self.spark, f"{self.folder}/{table}")
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -3,10 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.schemas import CROSSWALK, NULL_TEXT
+from creditroll.sources import files
 
 CSV_SUFFIXES = (".csv", ".csv.gz")
 
 
+def find_crosswalk(spark: SparkSession, stem: str) -> str:
+    """The path of the export that is named ``stem`` plus a Parquet or CSV suffix."""
+    for suffix in (".parquet", *CSV_SUFFIXES):
+        if files.exists(spark, stem + suffix):
+            return stem + suffix
+    raise FileNotFoundError(f"No Parquet or CSV crosswalk at {stem}")
+
+
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
     """The ``(imdb, QID)`` pairs of an export: CSV with a header if the path ends that way, else Parquet.
 

@@ -52,7 +52,7 @@ class UpsertTable:
         return self._read(_BATCH, version)
 
     def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the newest. Only the batches are ranked; the snapshot is just filtered."""
+        """The table as of a version, by default the newest. Batches are ranked; the snapshot is only filtered."""
         base, later = self._parts(self.version if version is None else version)
         snapshot = self._read(_SNAPSHOT, base)
         if not later:

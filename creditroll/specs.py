@@ -11,7 +11,11 @@ from pathlib import Path
 _VIEWS = Path(__file__).parent / "sql" / "catalog_views.sql"
 
 
+def statement_path(query: Callable) -> Path:
+    """Where a query's statement lies. Estimates and models have none."""
+    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+
+
 def sql_for(query: Callable) -> str:
     """One self-contained DuckDB statement that returns the same rows as ``query``."""
-    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return f"{_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return f"{_VIEWS.read_text('utf-8')}SELECT * FROM (\n{statement_path(query).read_text('utf-8')})"

@@ -74,7 +74,10 @@ def _close_pairs(credits: DataFrame, title_edits: DataFrame, within: timedelta)
     """Joining on the period as well as the title keeps a much edited title from meeting all of its credits."""
     period = period_number("changed_at", within)
     listed = credits.select(
-        F.col("change_id").alias("name_change_id"), "tconst", F.col("changed_at").alias("listed_at"), period.alias("period")
+        F.col("change_id").alias("name_change_id"),
+        "tconst",
+        F.col("changed_at").alias("listed_at"),
+        period.alias("period"),
     )
     edited = title_edits.select(
         F.col("change_id").alias("title_change_id"),

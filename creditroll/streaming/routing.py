@@ -13,7 +13,9 @@ TABLE = "routed_credits"
 _COLUMNS = ("change_id", "tconst", "category", "nconst", "changed_at", "iYear")
 
 
-def start_routing(name_edits: DataFrame, typed_titles: DataFrame, out: Outputs, interval: str | None = None) -> StreamingQuery:
+def start_routing(
+    name_edits: DataFrame, typed_titles: DataFrame, out: Outputs, interval: str | None = None
+) -> StreamingQuery:
     """Append a row per edit, known title in its list and category of that title. An edit counts once."""
     lists = name_edits.filter(~is_delete()).select("change_id", "changed_at", "nconst", "knownForTitles")
 

@@ -21,7 +21,9 @@ def read_batches(out: Outputs, name: str, columns: str) -> DataFrame:
     return out.spark.read.schema(f"{columns}, batch long").parquet(out.path(name))
 
 
-def start_upserts(totals: DataFrame, out: Outputs, name: str, keys: Sequence[str], interval: str | None) -> StreamingQuery:
+def start_upserts(
+    totals: DataFrame, out: Outputs, name: str, keys: Sequence[str], interval: str | None
+) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregate by writing only the groups that each batch touches."""
     table = out.upsert_table(name, keys)
     table.create(out.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in totals.schema]))

@@ -2,7 +2,9 @@
 
 import gzip
 import random
+import re
 from datetime import datetime, timedelta, timezone
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow as pa
@@ -23,7 +25,7 @@ SCHEMAS = {
     "title_changes": schemas.TITLE_CHANGES,
 }
 
-ODD_NAMES = [None, MISSING, "", "  ", "NA", '"Bo', 'a "b" c', "a,b", "back\\", "two\nlines", "cr\r\nlf", " pad ", "Zoë 🎬"]
+ODD_NAMES = [None, MISSING, "", "  ", "NA", '"Bo', 'a "b" c', "a,b", "back\\", "a\nb", "a\r\nb", " pad ", "Zoë 🎬"]
 ODD_NUMBERS = [None, MISSING, "", "NA", "19??", "Inf", "NaN", "-Infinity", "1994-1995", "12d", "0x10", "\t1999", "1e99"]
 ODD_YEARS = ["1999.0", " 2004 ", "1.999e3", "+1987", "1999.9", "-5", "0", "1850", "2031", "2147483647", "2147483648"]
 PROFESSIONS = ["actor"] * 6 + ["actress", "director", "writer", "editor"] * 2 + ["", MISSING, " actor", "Actor", "NA"]
@@ -76,6 +78,32 @@ def dump_line(record):
     return "\t".join("NA" if field is None else field for field in record)
 
 
+def catalog_of_lists(folder, lists):
+    """A catalog from each person's title ids, in which every listed title exists."""
+    people = [person(nconst, titles=",".join(listed) or MISSING) for nconst, listed in lists.items()]
+    works = [title(tconst) for tconst in sorted(set().union(*lists.values()))]
+    return write_catalog(folder, {"name_basics": people, "title_basics": works})
+
+
+def read_rows(data_dir, table):
+    return pq.read_table(f"{data_dir}/{table}.parquet").to_pylist()
+
+
+def read_title_sets(data_dir):
+    """Each person's set of known titles, worked out in plain Python."""
+    known = {row["tconst"] for row in read_rows(data_dir, "title_basics")}
+    people = read_rows(data_dir, "name_basics")
+    return {row["nconst"]: set((row["knownForTitles"] or "").split(",")) & known for row in people}
+
+
+def whole_number(text):
+    """The int that a text field stands for, worked out in plain Python."""
+    if text is None or not re.fullmatch(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *", text):
+        return None
+    value = Decimal(text)
+    return int(value) if -(2**31) - 1 < value < 2**31 else None
+
+
 def small_tables():
     """Eight people and nine titles, each there for one edge case."""
     return {
@@ -100,7 +128,7 @@ def small_tables():
             title("tt8", "movie", "2020"),
             title("tt9", "podcast", "2021", adult=MISSING),
         ],
-        "xwalk_people": [("nm1", "Q9"), ("nm1", "Q10"), ("nm1", "Q9"), ("nm4", "Q40"), ("nm6", "Q60"), ("nm404", "Q404")],
+        "xwalk_people": [("nm1", "Q9"), ("nm1", "Q10"), ("nm1", "Q9"), ("nm4", "Q40"), ("nm6", "Q60"), ("nm99", "Q99")],
         "xwalk_titles": [("tt1", "Q101"), ("tt2", "Q102"), ("tt2", "Q103"), ("tt8", "Q108")],
     }
 
@@ -124,7 +152,8 @@ def messy_tables(seed, people=160, titles=90):
             listed = rng.choice(["tt0", f"{listed or 'tt1'},tt0"])
         name = rng.choice(ODD_NAMES + ["Ann Lee", "ANN  LEE", " ann lee", "Éva", "éva", f"Person {number}"] * 2)
         born, died = (rng.choice(ODD_NUMBERS + ["1950", "1950.0", "1971"] * 3) for _ in range(2))
-        return person(f"nm{number}", comma_list(lambda: rng.choice(PROFESSIONS), [1, 1, 2, 3, 7]), listed, name, born, died)
+        professions = comma_list(lambda: rng.choice(PROFESSIONS), [1, 1, 2, 3, 7])
+        return person(f"nm{number}", professions, listed, name, born, died)
 
     def any_title(number):
         year = rng.choice([rng.choice(ODD_NUMBERS), rng.choice(ODD_YEARS)] + [str(rng.randrange(1890, 2030))] * 3)

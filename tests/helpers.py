@@ -1,9 +1,11 @@
 """Comparing results, reading plans and changing settings for the length of a test."""
 
 import contextlib
+import csv
 import io
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -23,14 +25,21 @@ def rows(table):
 def assert_matches_sql(spark, query, data_dir):
     """Check a query's columns, types and rows against its SQL statement on DuckDB."""
     result = query(spark, data_dir)
+    types, expected = run_sql(query, data_dir)
+    assert result.dtypes == types
+    assert_same_rows(result, expected)
+    return result
+
+
+def run_sql(query, data_dir):
+    """The column types, as Spark names them, and the rows of a query's SQL statement."""
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
         database.execute(f"CREATE TABLE expected AS {sql_for(query)}")
         described = database.sql("DESCRIBE expected").fetchall()
-        expected = database.sql("FROM expected").fetchall()
-    assert result.dtypes == [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
-    assert_same_rows(result, expected)
+        types = [(name, SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in described]
+        return types, database.sql("FROM expected").fetchall()
 
 
 def assert_same_rows(actual, expected):
@@ -43,6 +52,17 @@ def assert_same_rows(actual, expected):
         assert got == close, f"unexpected: {got}, missing: {wanted}"
 
 
+def csv_rows(folder):
+    """The rows of each CSV file in a folder, header included, in the order of the file names."""
+    texts = [path.read_bytes().decode() for path in sorted(Path(folder).glob("part-*.csv"))]
+    return [list(csv.reader(io.StringIO(text, newline=""))) for text in texts]
+
+
+def data_files(folder):
+    """The data files under a folder. Spark names them anew on every write."""
+    return set(Path(folder).rglob("part-*"))
+
+
 def physical_plan(table):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         table.explain()
