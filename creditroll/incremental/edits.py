@@ -41,12 +41,12 @@ def start_table(table: UpsertTable, records: DataFrame) -> None:
 def merge_edits(table: UpsertTable, edits: DataFrame, version: int | None = None) -> DataFrame:
     """Store those edits of a batch that are newer than what the table holds, and return them."""
     version = table.version + 1 if version is None else version
-    edited_before = table.read(version - 1).filter(F.isnotnull("change_id"))
-    rivals = edited_before.join(edits.select(*table.keys).distinct(), table.keys, "left_semi")
-    held = rivals.select(*table.keys, F.struct(*EDIT_ORDER).alias("held"))
-    contested = latest_edits(edits, *table.keys).join(held, table.keys, "left")
-    winners = contested.filter(F.isnull("held") | (F.col("held") < F.struct(*EDIT_ORDER)))
-    return table.upsert(winners.drop("held"), version)
+    earlier = table.read_with_replaced(version - 1).filter(F.isnotnull("change_id")).select(*table.keys, *EDIT_ORDER)
+    rivals = earlier.join(edits.select(*table.keys).distinct(), table.keys, "left_semi")
+    # A stored edit beats its own repeat, because true sorts after false.
+    contest = stack([edits.withColumn("stored", F.lit(False)), rivals.withColumn("stored", F.lit(True))])
+    winners = latest_per_key(contest, table.keys, [*EDIT_ORDER, "stored"])
+    return table.upsert(winners.filter(~F.col("stored")).drop("stored"), version)
 
 
 def live_records(table: UpsertTable, version: int | None = None) -> DataFrame:

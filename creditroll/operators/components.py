@@ -1,13 +1,14 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020).
 
-In each pass every node joins the neighbour with the least hash, which shrinks any graph, a long chain included,
-by a constant factor. So passes are logarithmic in number, and together cost a small multiple of the first.
+In each pass every node points at its neighbour with the least hash and merges with where the pointers lead. That
+shrinks any graph, a long chain included, by a constant factor, so the number of passes is logarithmic.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.operators.joins import lookup
+from creditroll.operators.pairs import both_ways
 from creditroll.sources.workspace import materialize
 
 
@@ -50,10 +51,20 @@ def _simple(edges: DataFrame) -> DataFrame:
 
 
 def _merges(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    a, b = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in "ab")
-    offers = edges.select(F.least(a, b).alias("offer"), F.explode(F.array("a", "b")).alias("node"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("label"))
+    """For each node, the lesser by hash of the nodes that are two and three pointers away.
+
+    Pointers end in pairs that point at each other. Taking the lesser of two successive nodes merges such a pair,
+    and with it a whole star, whichever of its nodes has the least hash.
+    """
+
+    def ranked(column: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
+
+    least_neighbours = both_ways(edges).groupBy("a").agg(F.min(ranked("b"))["node"])
+    pointers = materialize(least_neighbours.toDF("node", "second"), "pointers")
+    two_away = _relabel(pointers, "second", pointers)
+    three_away = _relabel(two_away.withColumn("third", F.col("second")), "third", pointers)
+    return three_away.select("node", F.least(ranked("second"), ranked("third"))["node"].alias("label"))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,12 +23,13 @@ def ordered_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
     """Add each row's position in one overall order, from 1 and without gaps or repeats."""
     sliced = ordered_slices(rows, order)
-    # One row per shuffle partition, which bounds both the window and the broadcast.
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.min("_place").alias("first_place"))
-    rows_before = F.sum("size").over(Window.orderBy("_slice")) - F.col("size")
-    shifts = sizes.select("_slice", (rows_before - F.col("first_place") + 1).alias("_shift"))
-    position = F.col("_place") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), "_slice").select(*rows.columns, position.alias(name))
+    # One row per shuffle partition, which bounds what is fetched and broadcast.
+    per_slice = sliced.groupBy("_slice").agg(F.count("*").alias("rows"), F.min("_place").alias("first_place"))
+    slices = per_slice.toArrow().sort_by("_slice")
+    sizes, first_places = slices["rows"].to_numpy(), slices["first_place"].to_numpy()
+    shifts = pa.table({"_slice": slices["_slice"], "_shift": sizes.cumsum() - sizes + 1 - first_places})
+    shifted = sliced.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_slice")
+    return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
 def top_per_group(

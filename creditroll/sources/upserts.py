@@ -61,6 +61,11 @@ class UpsertTable:
         newest = latest_per_key(batches, self.keys, ["_version"])
         return stack([snapshot.join(batches, self.keys, "left_anti"), newest]).select(*snapshot.columns)
 
+    def read_with_replaced(self, version: int) -> DataFrame:
+        """Like ``read``, but rows that a batch has replaced may still be among them, which makes it a plain scan."""
+        base, later = self._parts(version)
+        return stack([self._read(_SNAPSHOT, base), *[self._read(_BATCH, number) for number in later]])
+
     def obsolete_folders(self) -> list[str]:
         """The folders that neither the starting version nor the last two need, for a retention job to remove."""
         base, _ = self._parts(max(self.version - 1, 0))
