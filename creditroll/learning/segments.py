@@ -28,7 +28,7 @@ def segment_people(
     per_person = listings(names, typed_titles).groupBy("nconst").agg(F.count("*").alias("titles"), *mix)
     people = materialize(per_person, "people")
     mixes = materialize(people.groupBy(*shares).agg(F.count("*").alias("people")), "mixes")
-    if mixes.isEmpty():
+    if len(mixes.take(2)) < 2:
         return people.select("nconst", "titles", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
 
     features = array_to_vector(F.array(*shares))
