@@ -56,7 +56,7 @@ def _met_in_tails(circles: DataFrame, head_titles: int) -> DataFrame:
     """The people of each other circle that shares a title with this one although their heads do not meet."""
     circle = F.struct("circle", "weight", "head")
     tail = F.slice("shared", head_titles + 1, F.size("shared"))
-    in_tail = circles.select(circle.alias("a"), F.explode(tail).alias("tconst"))
+    in_tail = materialize(circles.select(circle.alias("a"), F.explode(tail).alias("tconst")), "tails")
     anywhere = circles.select(circle.alias("b"), F.explode("shared").alias("tconst"))
     meetings = lookup(anywhere, in_tail, "tconst").filter(~F.arrays_overlap("a.head", "b.head"))
     met = both_ways(meetings.select("a", "b")).select("a.circle", "b.circle", "b.weight")

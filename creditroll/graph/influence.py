@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import SaltedRows
+from creditroll.operators.joins import SaltedRows, lookup
 from creditroll.sources.workspace import materialize
 
 # Within one plan Spark shuffles the edges by title only once. Storing the scores bounds the plan and any rework.
@@ -16,23 +16,35 @@ def rank_titles(listings: DataFrame, iterations: int = 20, damping: float = 0.85
     Titles hear only from people and people only from titles, so the final title scores depend on just one side
     per iteration. The other half of the updates is left out, and two iterations make one trip there and back.
     """
-    edges = materialize(listings.select("nconst", "tconst"), "edges")
-    by_title, person = SaltedRows(edges, "tconst"), Window.partitionBy("nconst")
+    titles, edges = _numbered(materialize(listings.select("nconst", "tconst"), "listings"))
+    by_title = SaltedRows(edges, "title")
 
     def updated(received: Column) -> Column:
         return (1 - damping) + damping * received
 
     def to_titles(rows: DataFrame, person_score: Column) -> DataFrame:
-        sent = rows.select("tconst", (person_score / F.count("*").over(person)).alias("share"))
-        return sent.groupBy("tconst").agg(F.count("*").alias("people"), updated(F.sum("share")).alias("score"))
+        sent = rows.select("title", (person_score / F.col("titles")).alias("share"))
+        return sent.groupBy("title").agg(F.count("*").alias("people"), updated(F.sum("share")).alias("score"))
 
-    if iterations % 2:
-        scores = to_titles(edges, F.lit(1.0))
-    else:
-        scores = edges.groupBy("tconst").agg(F.count("*").alias("people"), F.lit(1.0).alias("score"))
+    scores = to_titles(edges, F.lit(1.0)) if iterations % 2 else titles.withColumn("score", F.lit(1.0))
     for trip in range(iterations // 2):
         if trip and trip % _TRIPS_PER_PLAN == 0:
             scores = materialize(scores, "scores")
-        sent = by_title.join(scores.select("tconst", (F.col("score") / F.col("people")).alias("share")))
-        scores = to_titles(sent, updated(F.sum("share").over(person)))
-    return scores
+        sent = by_title.join(scores.select("title", (F.col("score") / F.col("people")).alias("share")))
+        scores = to_titles(sent, updated(F.sum("share").over(Window.partitionBy("person"))))
+    return titles.join(scores.select("title", "score"), "title").select("tconst", "people", "score")
+
+
+def _numbered(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The titles and the edges with numbers for ids, which halves the cost of every trip's shuffles and sorts.
+
+    Numbers are drawn in the task that stores them, so a retried task cannot disagree with any other.
+    """
+    counted = listings.groupBy("tconst").agg(F.count("*").alias("people"))
+    titles = materialize(counted.withColumn("title", F.monotonically_increasing_id()), "titles")
+    rows = lookup(listings, titles, "tconst").select("nconst", "title").repartition("nconst")
+    person = Window.partitionBy("nconst")
+    edges = rows.withColumn("row", F.monotonically_increasing_id()).select(
+        "title", F.min("row").over(person).alias("person"), F.count("*").over(person).alias("titles")
+    )
+    return titles, materialize(edges, "edges")

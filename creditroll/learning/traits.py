@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from creditroll.functions.lists import tokens
 from creditroll.functions.numbers import decade_label, to_int
-from creditroll.plans.credits import listings
+from creditroll.plans.credits import by_person, listings
 from creditroll.plans.linking import type_titles
 
 # Hashing fixes the size of the models, whatever values the data holds.
@@ -22,7 +22,7 @@ def with_career_traits(names: DataFrame, titles: DataFrame) -> DataFrame:
     """Add ``traits``: a person's known life dates, and the number, types, decades and genres of their titles."""
     described = F.concat_ws(",", trait("type", F.col("iType")), trait("decade", decade_label("iYear")), "genres")
     listed = listings(names, type_titles(titles, "genres").select("tconst", described.alias("described")))
-    careers = listed.groupBy("nconst").agg(
+    careers = by_person(listed).agg(
         F.count("*").alias("titles"), F.array_distinct(tokens(F.listagg("described", ","))).alias("of_titles")
     )
     own = F.array(

@@ -6,7 +6,7 @@ attributes. A *listing* is a distinct pair of a person and a title that the cata
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from creditroll.functions.aggregates import year_span
@@ -47,6 +47,14 @@ def listings(people: DataFrame, titles: DataFrame, *keep: Column | str) -> DataF
     return with_titles(distinct_mentions(people, *keep), titles, "inner")
 
 
+def by_person(credits: DataFrame) -> GroupedData:
+    """Group credits for aggregates that gather values. A group is no larger than the list in the person's own record.
+
+    Gathering cannot shrink what is shuffled, so the rows are shuffled first and spared a sort on the map side.
+    """
+    return credits.repartition("nconst").groupBy("nconst")
+
+
 def unlisted_titles(titles: DataFrame, people: DataFrame) -> DataFrame:
     """The titles that nobody lists. Mentions are made distinct first, so a popular title is one row in the join."""
     return titles.join(mentions(people).select("tconst").distinct(), "tconst", "left_anti")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditroll.functions.aggregates import year_span
 from creditroll.functions.categories import CATEGORIES, Category
 from creditroll.functions.numbers import infinite_to_null, is_infinite
+from creditroll.plans.credits import by_person
 from creditroll.plans.linking import attach_ids
 from creditroll.schemas import NULL_TEXT, PROFESSION, PROFILES
 
@@ -19,9 +20,7 @@ def summarise_people(distinct_credits: DataFrame, categories: Sequence[Category]
     """
     bits = {category: 1 << position for position, category in enumerate(categories)}
     category_bits = sum(category.matches.cast("long") * bit for category, bit in bits.items())
-    # After the join on titles a person's credits are scattered, so combining them before the shuffle gains nothing.
-    by_person = distinct_credits.select("nconst", "iYear", category_bits.alias("bits")).repartition("nconst")
-    return by_person.groupBy("nconst").agg(
+    return by_person(distinct_credits.select("nconst", "iYear", category_bits.alias("bits"))).agg(
         F.count("*").alias("content"),
         *year_span(),
         *[(F.bit_or("bits").bitwiseAND(bit) > 0).alias(category.flag) for category, bit in bits.items()],

@@ -49,7 +49,7 @@ def test_collaborators(catalog, lists, casts, head_titles):
 def test_related_titles(catalog, casts, short_list):
     expected = []
     for tconst, cast in casts.items():
-        scored = [(other, len(cast & theirs), len(cast & theirs) / len(cast | theirs)) for other, theirs in casts.items()]
+        scored = [(other, len(cast & its), len(cast & its) / len(cast | its)) for other, its in casts.items()]
         best = sorted((s for s in scored if s[0] != tconst and s[1] >= 2), key=lambda s: (-s[2], s[0]))[:3]
         expected += [(tconst, rank, *match) for rank, match in enumerate(best, start=1)]
     assert rows(related.most_related(catalog.names, catalog.titles, 3, short_list)) == rows(expected)

@@ -80,7 +80,8 @@ def test_reloading_a_category_can_empty_it_and_leaves_the_other_files_alone(spar
 
 def test_history_tells_what_held_at_any_moment(spark):
     changes = spark.createDataFrame([*FIRST, *SECOND, upsert(10, 3, person("nm4"))], schemas.NAME_CHANGES)
-    periods = history.field_history(spark.createDataFrame(PEOPLE, schemas.NAMES), changes, "nconst", "primaryProfession")
+    people = spark.createDataFrame(PEOPLE, schemas.NAMES)
+    periods = history.field_history(people, changes, "nconst", "primaryProfession")
 
     def held_at(number):
         return dict(history.as_of(periods, F.lit(hour(number))).select("nconst", "primaryProfession").collect())

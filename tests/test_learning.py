@@ -71,7 +71,8 @@ def test_years_beat_the_median(spark, data_dir):
 def test_years_stay_in_range_and_do_not_depend_on_held_out_years(messy):
     altered = overwrite_held_out(messy.titles, "tconst", "startYear", "1900")
     plain, blind = (years.predict_years(messy.names, titles).collect() for titles in (messy.titles, altered))
-    predicted, known = {row.tconst: row.predicted_year for row in plain}, [r.iYear for r in plain if r.subset == "train"]
+    predicted = {row.tconst: row.predicted_year for row in plain}
+    known = [row.iYear for row in plain if row.subset == "train"]
     assert predicted == pytest.approx({row.tconst: row.predicted_year for row in blind})
     assert set(predicted) == set().union(*read_title_sets(messy.folder).values())
     assert all(min(known) <= year <= max(known) for year in predicted.values())
@@ -132,15 +133,17 @@ def test_segments_are_tight_and_distances_are_to_their_means(spark, request, fol
 def test_suggestions_find_hidden_titles_far_more_often_than_popularity(spark, data_dir):
     visible, hidden = split_hidden(read_title_sets(data_dir))
     chart = [tconst for tconst, _ in Counter(t for listed in visible.values() for t in listed).most_common(500)]
-    by_popularity = sum(tconst in [t for t in chart if t not in visible[nconst]][:10] for nconst, tconst in hidden.items())
+    popular = {nconst: [tconst for tconst in chart if tconst not in visible[nconst]][:10] for nconst in hidden}
+    by_popularity = sum(tconst in popular[nconst] for nconst, tconst in hidden.items())
     suggested = set(queries.suggest_missing_credits(spark, data_dir).select("nconst", "tconst").collect())
     assert len(suggested & set(hidden.items())) > 3 * by_popularity
 
 
 def test_everyone_gets_ten_new_titles_unless_fewer_exist(spark, tmp_path, as_if_large):
     titles = [f"tt{n}" for n in range(40)]
-    lists = {"nm1": titles[:25], "nm2": titles[:34], "nm5": ["tt1", "tt39", "tt39", "typo"], "nm6": ["tt38"], "nm7": [""]}
-    people = [person(nconst, titles=",".join(listed)) for nconst, listed in lists.items()] + [person("nm8", titles=None)]
+    lists = {"nm1": titles[:25], "nm2": titles[:34], "nm5": ["tt1", "tt39", "tt39", "typo"], "nm6": ["tt38"]}
+    people = [person(nconst, titles=",".join(listed)) for nconst, listed in lists.items()]
+    people += [person("nm7", titles=""), person("nm8", titles=None)]
     folder = write_catalog(tmp_path, {"name_basics": people, "title_basics": list(map(title, titles))})
     visible, _ = split_hidden(read_title_sets(folder))
 
