@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame
 
 from creditroll.jobs import ingest, load, publish, refresh, rollups
 from creditroll.session import start_session
-from creditroll.sources.parquet import store
 
 # Each job's command, its function, and the paths that it takes after the session.
 JOBS = {
     "ingest": (ingest.run_ingest, ["input_dir", "output_dir"]),
     "refresh": (refresh.run_full_refresh, ["input_dir", "output_dir"]),
-    "load-names": (load.load_name_dump, ["dump", "table_dir", "quarantine_dir"]),
-    "load-titles": (load.load_title_dump, ["dump", "table_dir", "quarantine_dir"]),
-    "roll-up": (rollups.roll_up_folder, ["credits_dir", "rollups_dir"]),
+    "load-names": (load.load_name_dump, ["dump", "output_dir"]),
+    "load-titles": (load.load_title_dump, ["dump", "output_dir"]),
+    "roll-up": (rollups.roll_up_folder, ["credits_dir", "output_dir"]),
     "import-rollup": (rollups.import_legacy_rollup, ["rollup_dir"]),
     "publish": (publish.publish_reports, ["tables_dir"]),
     "feed": (publish.read_summary_feed, ["report_csv"]),
@@ -54,14 +53,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job, paths = JOBS[options.command]
         result = job(spark, *[getattr(options, path) for path in paths])
     if options.save:
-        result = store(result, options.save)
+        result.write.parquet(options.save)
+        result = spark.read.parquet(options.save)
     result.show(options.show, truncate=60)
 
 
 def _parser(queries: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master; leave out under spark-submit")
-    shared.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet, replacing PATH")
+    shared.add_argument("--save", metavar="PATH", help="also store the whole result as Parquet in a new folder")
     shared.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default 20)")
 
     parser = argparse.ArgumentParser(prog="creditroll", description=__doc__)

@@ -62,7 +62,7 @@ def store_category_credits(people: DataFrame, titles: DataFrame, out: Outputs) -
 def store_category_rollups(people: DataFrame, linked_titles: DataFrame, out: Outputs) -> DataFrame:
     """Store the credits by category, then roll the stored files up per person."""
     store_category_credits(people, linked_titles, out)
-    return roll_up_folder(out.spark, out.path(outputs.CATEGORY_CREDITS), out.path(outputs.CATEGORY_PEOPLE))
+    return roll_up_folder(out.spark, out.path(outputs.CATEGORY_CREDITS), out.folder)
 
 
 def account_for_outputs(out: Outputs) -> DataFrame:

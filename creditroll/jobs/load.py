@@ -29,11 +29,11 @@ class RawInputs:
 
     @classmethod
     def locate(cls, spark: SparkSession, inputs: "RawInputs | str") -> "RawInputs":
-        """Inputs as given, or those in a folder: ``names/``, ``titles/``, ``xwalk_people.*`` and ``xwalk_titles.*``."""
+        """Inputs as given, or a folder's ``name_dump``, ``title_dump``, ``xwalk_people.*`` and ``xwalk_titles.*``."""
         if isinstance(inputs, cls):
             return inputs
         people, titles = (find_crosswalk(spark, f"{inputs}/{name}") for name in ("xwalk_people", "xwalk_titles"))
-        return cls(f"{inputs}/names", f"{inputs}/titles", people, titles)
+        return cls(f"{inputs}/name_dump", f"{inputs}/title_dump", people, titles)
 
 
 def usable_records(spark: SparkSession, dump_path: str, schema: StructType, quarantine_path: str) -> DataFrame:
@@ -54,14 +54,18 @@ def usable_records(spark: SparkSession, dump_path: str, schema: StructType, quar
     return identified.join(store(rejected, quarantine_path).select(key).distinct(), "left_anti")
 
 
-def load_name_dump(spark: SparkSession, dump_path: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Replace the table at ``table_path`` with the people of a dump."""
-    return store(linking.core_people(usable_records(spark, dump_path, schemas.NAMES, quarantine_path)), table_path)
+def load_name_dump(spark: SparkSession, dump_path: str, output_dir: str) -> DataFrame:
+    """Store the people of a dump, one row each, and beside them the records that were set aside."""
+    out = Outputs(spark, output_dir)
+    names = usable_records(spark, dump_path, schemas.NAMES, out.path(outputs.QUARANTINED_NAMES))
+    return out.store(outputs.LOADED_PEOPLE, linking.core_people(names))
 
 
-def load_title_dump(spark: SparkSession, dump_path: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Replace the table at ``table_path`` with the typed titles of a dump."""
-    return store(linking.type_titles(usable_records(spark, dump_path, schemas.TITLES, quarantine_path)), table_path)
+def load_title_dump(spark: SparkSession, dump_path: str, output_dir: str) -> DataFrame:
+    """Store the typed titles of a dump, one row each, and beside them the records that were set aside."""
+    out = Outputs(spark, output_dir)
+    titles = usable_records(spark, dump_path, schemas.TITLES, out.path(outputs.QUARANTINED_TITLES))
+    return out.store(outputs.LOADED_TITLES, linking.type_titles(titles))
 
 
 def load_linked_people(inputs: RawInputs, out: Outputs) -> DataFrame:

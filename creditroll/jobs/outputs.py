@@ -10,6 +10,8 @@ from creditroll.sources import parquet
 from creditroll.sources.upserts import UpsertTable
 from creditroll.sources.workspace import temporary_folder
 
+LOADED_PEOPLE = "loaded_people"
+LOADED_TITLES = "loaded_titles"
 LINKED_PEOPLE = "linked_people"
 LINKED_TITLES = "linked_titles"
 QUARANTINED_NAMES = "quarantine/names"
@@ -28,7 +30,7 @@ DECADE_REPORT = "decade_report"
 
 @dataclass(frozen=True)
 class Outputs:
-    """Named tables under one folder."""
+    """Named tables under one folder. Jobs replace their own tables in it and leave everything else alone."""
 
     spark: SparkSession
     folder: str

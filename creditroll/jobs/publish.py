@@ -37,11 +37,11 @@ def read_summary_feed(
     return reports.build_summary_feed(read_csv(spark, report_csv, schemas.REPORT), count_divisor, adult_divisor)
 
 
-def export_people(names: DataFrame, path: str) -> DataFrame:
+def export_people(names: DataFrame, out: Outputs) -> DataFrame:
     """Write all people as CSV files in order of id, and return them as a recipient would read them."""
-    people = core_people(names)
+    people, path = core_people(names), out.csv_path("people")
     write_ordered_csv(people, path, ["nconst"])
-    return read_csv(names.sparkSession, path, people.schema)
+    return read_csv(out.spark, path, people.schema)
 
 
 def _report_inputs(out: Outputs) -> tuple[DataFrame, DataFrame]:

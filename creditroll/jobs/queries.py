@@ -91,7 +91,7 @@ def residual_review(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def people_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export all people as CSV in order of id, and read them back."""
-    return publish.export_people(Catalog(spark, data_dir).names, Outputs.at(spark, output_dir).csv_path("people"))
+    return publish.export_people(Catalog(spark, data_dir).names, Outputs.at(spark, output_dir))
 
 
 def _store_report_inputs(spark: SparkSession, data_dir: str, output_dir: str | None) -> Outputs:

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll import schemas
+from creditroll.jobs.outputs import CATEGORY_PEOPLE, Outputs
 from creditroll.plans.credits import roll_up_people
 from creditroll.plans.profiles import repair_legacy_rollup
-from creditroll.sources.parquet import file_label, narrowed, read_tree, store, widened
+from creditroll.sources.parquet import file_label, narrowed, read_tree, widened
 
 
-def roll_up_folder(spark: SparkSession, credits_dir: str, rollups_dir: str) -> DataFrame:
+def roll_up_folder(spark: SparkSession, credits_dir: str, output_dir: str) -> DataFrame:
     """Roll the ``*.parquet`` credit files under a folder up to one row per category and person.
 
     A file's category comes from its name or its folder's. All categories share one scan and one shuffle, and
-    replace ``rollups_dir`` as one table with a folder per category.
+    are stored as one table with a folder per category, replacing the old rollups.
     """
     scanned = read_tree(spark, credits_dir, widened(schemas.CREDITS), "*.parquet")
     routed = scanned.select(file_label().alias("category"), *narrowed(schemas.CREDITS))
-    return store(roll_up_people(routed), rollups_dir, ["category"])
+    return Outputs(spark, output_dir).store(CATEGORY_PEOPLE, roll_up_people(routed), ["category"])
 
 
 def import_legacy_rollup(spark: SparkSession, path: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditroll.schemas import NULL_TEXT
+from creditroll.sources.files import landing_options
 
 HEADER_LINE = 1
 
@@ -46,7 +47,7 @@ def read_dump(spark: SparkSession, path: str, schema: StructType, by_header: boo
 
 def read_dump_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
     """The same records as a stream of the files that land in a folder."""
-    return _records(spark.readStream.options(**_FORMAT, maxFilesPerTrigger=files_per_batch).csv(folder, schema))
+    return _records(spark.readStream.options(**_FORMAT, **landing_options(files_per_batch)).csv(folder, schema))
 
 
 def parse_dump_lines(lines: DataFrame, schema: StructType) -> DataFrame:

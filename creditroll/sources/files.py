@@ -5,6 +5,11 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 
+def landing_options(files_per_batch: int) -> dict[str, str]:
+    """Options for streaming a folder. By default Spark skips a file dated over a week before the newest one."""
+    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -19,7 +19,7 @@ _REPLAY_FILE_BYTES = 4 * 1024 * 1024
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
     """The rows of the Parquet files that land in a folder, as a stream."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).options(**files.landing_options(files_per_batch)).parquet(folder)
 
 
 def replay(log: DataFrame, folder: str, batches: int = 3) -> DataFrame:

@@ -22,26 +22,26 @@ UNUSABLE = [person("nm9", "actor", "tt8"), person("nm9", "editor", "tt8"), perso
 def input_dir(tmp_path):
     """The small catalog as dumps, with one person in both files and three records that cannot be used."""
     folder, tables = tmp_path / "input", small_tables()
-    write_dump(folder / "names/a.tsv.gz", schemas.NAMES, tables["name_basics"][:5] + UNUSABLE[:1])
-    write_dump(folder / "names/b.tsv.gz", schemas.NAMES, tables["name_basics"][4:] + UNUSABLE[1:] + [""])
-    write_dump(folder / "titles/a.tsv.gz", schemas.TITLES, tables["title_basics"])
+    write_dump(folder / "name_dump/a.tsv.gz", schemas.NAMES, tables["name_basics"][:5] + UNUSABLE[:1])
+    write_dump(folder / "name_dump/b.tsv.gz", schemas.NAMES, tables["name_basics"][4:] + UNUSABLE[1:] + [""])
+    write_dump(folder / "title_dump/a.tsv.gz", schemas.TITLES, tables["title_basics"])
     write_table(folder / "xwalk_people.parquet", schemas.CROSSWALK, tables["xwalk_people"])
     (folder / "xwalk_titles.csv").write_text("\n".join(map(",".join, [("imdb", "QID"), *tables["xwalk_titles"]])))
     return folder
 
 
 def test_unusable_records_are_quarantined_with_their_reason(spark, input_dir, tmp_path):
-    people = load.load_name_dump(spark, f"{input_dir}/names", f"{tmp_path}/people", f"{tmp_path}/quarantine")
+    people = load.load_name_dump(spark, f"{input_dir}/name_dump", str(tmp_path))
     assert sorted(row.nconst for row in people.collect()) == [f"nm{n}" for n in range(1, 9)]
     reasons = ["conflicting_records", "conflicting_records", "missing_id"]
     expected = [(reason, *record) for reason, record in zip(reasons, UNUSABLE)]
-    assert rows(spark.read.parquet(f"{tmp_path}/quarantine")) == rows(expected)
+    assert rows(spark.read.parquet(f"{tmp_path}/quarantine/names")) == rows(expected)
 
 
 def test_titles_conflict_on_fields_that_are_not_kept(spark, tmp_path):
     lines = [title("tt1", year="1999.0"), title("tt2", year="TBA"), title("tt3"), title("tt3", genres="News")]
     write_dump(tmp_path / "titles.tsv.gz", schemas.TITLES, lines)
-    titles = load.load_title_dump(spark, f"{tmp_path}/titles.tsv.gz", f"{tmp_path}/titles", f"{tmp_path}/quarantine")
+    titles = load.load_title_dump(spark, f"{tmp_path}/titles.tsv.gz", str(tmp_path))
     assert rows(titles) == rows([("tt1", "movie", 1999, 0), ("tt2", "movie", None, 0)])
 
 
@@ -69,7 +69,7 @@ def test_ingest_accounts_for_sixteen_outputs_and_a_rerun_replaces_them(spark, in
         "people/isAdult": (1, 0),
     }
 
-    write_dump(input_dir / "titles/a.tsv.gz", schemas.TITLES, [title("tt1", "short")])
+    write_dump(input_dir / "title_dump/a.tsv.gz", schemas.TITLES, [title("tt1", "short")])
     again = run()
     assert len(again) == 16
     assert {name for name, (count, _) in again.items() if "/" in name and count} == {"titles/Shorts", "people/Shorts"}
@@ -100,7 +100,7 @@ def test_refresh_starts_over_only_when_its_inputs_have_changed(spark, input_dir,
     assert rows(refresh.run_full_refresh(spark, str(input_dir), out)) == rows(SUMMARY_ROWS)
     assert data_files(out) == written
 
-    write_dump(input_dir / "names/c.tsv.gz", schemas.NAMES, [person("nm10", "agent", "tt8")])
+    write_dump(input_dir / "name_dump/c.tsv.gz", schemas.NAMES, [person("nm10", "agent", "tt8")])
     with_agent = [*SUMMARY_ROWS, ("agent", 1, 1, 1, 2020, 2020)]
     assert rows(refresh.run_full_refresh(spark, str(input_dir), out)) == rows(with_agent)
 
@@ -113,7 +113,7 @@ def test_folder_rollup_takes_categories_from_names_and_paths_and_skips_other_fil
     write_table(tmp_path / "credits/category=Movies/b.parquet", widened(schemas.CREDITS), [with_doubles])
     (tmp_path / "credits/notes.txt").write_text("not a table")
 
-    assert rows(rollups.roll_up_folder(spark, f"{tmp_path}/credits", f"{tmp_path}/rollups")) == rows(
+    assert rows(rollups.roll_up_folder(spark, f"{tmp_path}/credits", str(tmp_path))) == rows(
         [("TV", "nm1", 1, 1, 1994, 1994), ("Shorts", "nm1", 1, 1, 1994, 1994), ("Movies", "nm1", 2, 1, 1994, 2001)]
     )
 

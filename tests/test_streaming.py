@@ -1,5 +1,6 @@
 """Each streaming job is stopped at the worst moment, resumed with more input, and must end with the batch answer."""
 
+import os
 import random
 from pathlib import Path
 
@@ -103,12 +104,13 @@ def test_profession_coverage_also_survives_a_stop_between_its_two_tables(messy,
     assert_same_rows(coverage.read_coverage(out), run_sql(queries.stream_profession_coverage, messy.folder)[1])
 
 
-def test_each_landed_dump_file_is_appended_once(out, tmp_path):
+def test_each_landed_dump_file_is_appended_once_however_old_its_date(out, tmp_path):
     landing = tmp_path / "landing"
     write_dump(landing / "a.tsv.gz", schemas.NAMES, [person("nm1", "actor,actor,"), person(None), ""])
     dump_files.start_profession_loader(str(landing), out).awaitTermination()
     forget_first_commit(out)
     write_dump(landing / "b.tsv.gz", schemas.NAMES, [person("nm2", None), person("nm1", "\\N")])
+    os.utime(landing / "b.tsv.gz", (86400, 86400))
     dump_files.start_profession_loader(str(landing), out).awaitTermination()
     assert rows(dump_files.read_landed_professions(out)) == rows(
         [("nm1", "actor"), ("nm1", "actor"), ("nm1", ""), ("nm2", None), ("nm1", "\\N")]
