@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.operators.joins import narrow_to
 from creditroll.operators.ranking import latest_per_key
 from creditroll.operators.reshape import stack
 from creditroll.sources.upserts import UpsertTable
@@ -43,7 +44,7 @@ def merge_edits(table: UpsertTable, edits: DataFrame, version: int | None = None
     """Store those edits of a batch that are newer than what the table holds, and return them."""
     version = table.version + 1 if version is None else version
     earlier = table.read_with_replaced(version - 1).filter(F.isnotnull("change_id")).select(*table.keys, *EDIT_ORDER)
-    rivals = earlier.join(edits.select(*table.keys).distinct(), table.keys, "left_semi")
+    rivals = narrow_to(earlier, edits, *table.keys)
     # A stored edit beats its own repeat, because true sorts after false.
     contest = stack([edits.withColumn("stored", F.lit(False)), rivals.withColumn("stored", F.lit(True))])
     winners = latest_per_key(contest, table.keys, [*EDIT_ORDER, "stored"])

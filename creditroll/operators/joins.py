@@ -35,6 +35,8 @@ class SaltedRows:
             raise ValueError(f"A {how} join would return the table's rows once per slice.")
         if any(dict(table.dtypes)[key] != dict(self._rows.dtypes)[key] for key in self._keys):
             raise TypeError(f"The types of {self._keys} differ between the two sides, so their hashes would too.")
+        if how == "inner":
+            return self._join_matching(table)
         if self._hot_keys is None:
             return self._rows.join(table, self._keys, how)
         # The salt comes from the row itself, so a retried task sends each row where it went before.
@@ -44,6 +46,15 @@ class SaltedRows:
         copies = self._with_slices(table).withColumn("_salt", every_salt).drop("_slices")
         return salted.join(copies, [*self._keys, "_salt"], how).drop("_salt")
 
+    def _join_matching(self, table: DataFrame) -> DataFrame:
+        """An inner join in which only the table can be broadcast.
+
+        Spark sizes exploded rows as if there were one per list, and would broadcast many times its limit. It cannot
+        do that in a left join, and a null-safe test across both sides does not turn that back into an inner join.
+        """
+        mark = F.hash(*self._keys)
+        return self.join(table.withColumn("_mark", mark), "left").filter(mark.eqNullSafe(F.col("_mark"))).drop("_mark")
+
     def _with_slices(self, side: DataFrame) -> DataFrame:
         marked = side.join(F.broadcast(self._hot_keys), F.xxhash64(*self._keys) == F.col("_key_hash"), "left")
         return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_key_hash")
@@ -52,11 +63,16 @@ class SaltedRows:
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold most, to a table that has few rows per key.
 
-    Whether the table is broadcast is left to Spark, which checks its size.
+    The rows are never broadcast. Whether the table is, is left to Spark, which checks its size.
     """
     return SaltedRows(rows, on).join(table, how)
 
 
+def narrow_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
+    """The table's rows whose keys occur in a batch. If the batch is small, the table is scanned but not shuffled."""
+    return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
+
+
 def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which a null key matches a null key, as needed between two aggregates of one grouping."""
     renamed = {key: f"_right_{key}" for key in keys}

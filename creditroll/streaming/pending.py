@@ -14,7 +14,7 @@ from creditroll.functions.lists import named_tokens
 from creditroll.functions.times import elapsed, period_number
 from creditroll.incremental.edits import is_delete
 from creditroll.jobs.outputs import Outputs
-from creditroll.operators.joins import lookup
+from creditroll.operators.joins import lookup, narrow_to
 from creditroll.operators.reshape import stack, stack_labelled
 from creditroll.streaming.feeds import for_each_stored_batch, start
 from creditroll.streaming.sinks import append_batch, read_batches
@@ -60,9 +60,7 @@ def read_pending(out: Outputs) -> DataFrame:
 def _unknown_sightings(edits: DataFrame, titles: DataFrame) -> DataFrame:
     title_ids = F.when(F.col("feed") == "names", named_tokens("knownForTitles")).otherwise(F.array("tconst"))
     sightings = edits.withColumn("tconst", F.explode(title_ids)).drop("knownForTitles")
-    # Narrowing the catalog to the batch's ids first keeps a small batch from shuffling all titles.
-    known = titles.select("tconst").join(sightings.select("tconst").distinct(), "tconst", "left_semi")
-    return lookup(sightings, known, "tconst", "left_anti")
+    return lookup(sightings, narrow_to(titles, sightings, "tconst"), "tconst", "left_anti")
 
 
 def _stored(out: Outputs, feed: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditroll.incremental.edits import is_delete
 from creditroll.jobs.outputs import Outputs
-from creditroll.plans.credits import listings, route_credits
+from creditroll.operators.joins import narrow_to
+from creditroll.plans.credits import listings, mentions, route_credits
 from creditroll.streaming.feeds import for_each_stored_batch, start
 from creditroll.streaming.sinks import append_batch, read_batches
 
@@ -20,7 +21,8 @@ def start_routing(
     lists = name_edits.filter(~is_delete()).select("change_id", "changed_at", "nconst", "knownForTitles")
 
     def route(edits: DataFrame, batch_id: int) -> None:
-        routed = route_credits(listings(edits, typed_titles, "change_id", "changed_at"))
+        titles = narrow_to(typed_titles, mentions(edits), "tconst")
+        routed = route_credits(listings(edits, titles, "change_id", "changed_at"))
         append_batch(routed.select(*_COLUMNS), out.path(TABLE), batch_id, ["category"])
 
     return start(for_each_stored_batch(lists.dropDuplicates(["change_id"]), out, TABLE, route), out, TABLE, interval)

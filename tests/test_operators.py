@@ -52,6 +52,12 @@ def test_a_small_lookup_is_not_salted(skewed, every_third_key):
     assert "_salt" not in physical_plan(lookup(skewed, every_third_key, "key"))
 
 
+def test_exploded_rows_are_not_broadcast_although_they_look_smaller_than_the_table(spark, every_third_key):
+    exploded = spark.range(10).select(F.explode(F.sequence("id", F.lit(100_000))).alias("key"))
+    assert "BuildLeft" in physical_plan(exploded.join(every_third_key, "key"))
+    assert "BuildLeft" not in physical_plan(lookup(exploded, every_third_key, "key"))
+
+
 def test_a_lookup_refuses_what_salting_would_get_wrong(skewed, every_third_key):
     with pytest.raises(ValueError, match="full"):
         lookup(skewed, every_third_key, "key", "full")
