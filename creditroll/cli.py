@@ -41,17 +41,21 @@ def available_queries() -> dict[str, Callable[..., DataFrame]]:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and show or save its result."""
     queries = available_queries()
-    options = _parser(queries).parse_args(arguments)
+    parser = _parser(queries)
+    options = parser.parse_args(arguments)
     if options.command == "list":
         print("\n".join(f"{name}: {_summary(query)}" for name, query in queries.items()))
         return
 
-    spark = start_session(options.master)
     if options.command == "query":
-        result = queries[options.name](spark, options.data_dir)
+        job, paths = queries[options.name], ["data_dir", "output_dir"] if options.output_dir else ["data_dir"]
+        if paths[-1] not in inspect.signature(job).parameters:
+            parser.error(f"{options.name} stores no tables of its own; use --save to keep its result")
     else:
         job, paths = JOBS[options.command]
-        result = job(spark, *[getattr(options, path) for path in paths])
+
+    spark = start_session(options.master)
+    result = job(spark, *[getattr(options, path) for path in paths])
     if options.save:
         result.write.parquet(options.save)
         result = spark.read.parquet(options.save)
@@ -73,6 +77,7 @@ def _parser(queries: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
     query = commands.add_parser("query", parents=[shared], help="Run a query on a catalog folder.")
     query.add_argument("name", choices=sorted(queries), metavar="name")
     query.add_argument("data_dir")
+    query.add_argument("output_dir", nargs="?", help="where a query that stores tables keeps them")
     commands.add_parser("list", help="List the queries.")
     return parser
 

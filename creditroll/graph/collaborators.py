@@ -53,11 +53,21 @@ def _met_in_heads(circles: DataFrame, head_titles: int) -> DataFrame:
 
 
 def _met_in_tails(circles: DataFrame, head_titles: int) -> DataFrame:
-    """The people of each other circle that shares a title with this one although their heads do not meet."""
-    circle = F.struct("circle", "weight", "head")
-    tail = F.slice("shared", head_titles + 1, F.size("shared"))
-    in_tail = materialize(circles.select(circle.alias("a"), F.explode(tail).alias("tconst")), "tails")
-    anywhere = circles.select(circle.alias("b"), F.explode("shared").alias("tconst"))
-    meetings = lookup(anywhere, in_tail, "tconst").filter(~F.arrays_overlap("a.head", "b.head"))
+    """The people of each other circle that shares a title with this one although their heads do not meet.
+
+    The circles on one title that have the same head form a *camp*, and heads are compared per camp. So a crowd of
+    nearly equal long lists is ruled out by a single comparison instead of one per pair.
+    """
+    tail_titles = circles.select(F.explode(F.slice("shared", head_titles + 1, F.size("shared"))).alias("tconst"))
+    entries = circles.select(F.struct("circle", "weight").alias("member"), "head", F.explode("shared").alias("tconst"))
+    entries = materialize(lookup(entries, tail_titles.distinct(), "tconst", "left_semi"), "entries")
+    camps = entries.select("tconst", "head").distinct().withColumn("camp", F.monotonically_increasing_id())
+    camps = materialize(camps, "camps")
+    members = materialize(lookup(entries, camps, ["tconst", "head"]).select("camp", "member"), "members")
+
+    in_tail = camps.filter(~F.array_contains("head", F.col("tconst"))).toDF("tconst", "a_head", "a_camp")
+    facing = lookup(camps.toDF("tconst", "b_head", "b_camp"), in_tail, "tconst")
+    apart = materialize(facing.filter(~F.arrays_overlap("a_head", "b_head")).select("a_camp", "b_camp"), "apart")
+    meetings = lookup(lookup(members.toDF("a_camp", "a"), apart, "a_camp"), members.toDF("b_camp", "b"), "b_camp")
     met = both_ways(meetings.select("a", "b")).select("a.circle", "b.circle", "b.weight")
     return met.toDF("circle", "met", "others").distinct().drop("met")

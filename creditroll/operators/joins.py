@@ -1,12 +1,14 @@
 """Equi-joins that stay balanced under hot keys, and a join whose null keys match."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.operators.sizes import input_bytes, shuffle_partitions, will_be_broadcast
+
 MIN_BYTES_SETTING = "spark.creditroll.hotKeys.minInputBytes"
 SAMPLE_SETTING = "spark.creditroll.hotKeys.sampleFraction"
 _DEFAULT_MIN_BYTES = 64 * 1024 * 1024
@@ -27,7 +29,8 @@ class SaltedRows:
     def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
         self._rows = rows
         self._keys = [on] if isinstance(on, str) else list(on)
-        self._hot_keys = _find_hot_keys(rows, self._keys)
+        min_bytes = int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))
+        self._fits_one_task = input_bytes(rows) < min_bytes
 
     def join(self, table: DataFrame, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join with a table that has few rows per key."""
@@ -37,7 +40,7 @@ class SaltedRows:
             raise TypeError(f"The types of {self._keys} differ between the two sides, so their hashes would too.")
         if how == "inner":
             return self._join_matching(table)
-        if self._hot_keys is None:
+        if self._fits_one_task or will_be_broadcast(table) or self._hot_keys is None:
             return self._rows.join(table, self._keys, how)
         # The salt comes from the row itself, so a retried task sends each row where it went before.
         salt = F.pmod(F.hash(*self._rows.columns), "_slices")
@@ -59,11 +62,27 @@ class SaltedRows:
         marked = side.join(F.broadcast(self._hot_keys), F.xxhash64(*self._keys) == F.col("_key_hash"), "left")
         return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_key_hash")
 
+    @cached_property
+    def _hot_keys(self) -> DataFrame | None:
+        """The hash of each hot key and the number of slices it needs; ``None`` if there is no such key.
+
+        A hot key fills more than a slice. So there are fewer of them than slices, whatever the size of the data,
+        and at twelve bytes each they are safe to fetch and broadcast. Fetching fixes the list for both sides.
+        """
+        spark = self._rows.sparkSession
+        all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        fraction = float(spark.conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE)))
+        sample = self._rows.select(*self._keys).sample(fraction, seed=0)
+        counts = sample.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
+        slices = F.ceil(F.col("count") * all_slices / counts.agg(F.sum("count")).scalar()).cast("int")
+        hot = counts.select("_key_hash", slices.alias("_slices")).filter(F.col("_slices") > 1).toArrow()
+        return spark.createDataFrame(hot) if hot.num_rows else None
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, of which one key may hold most, to a table that has few rows per key.
 
-    The rows are never broadcast. Whether the table is, is left to Spark, which checks its size.
+    The rows are never broadcast. The table is where Spark finds it small enough; beyond that, hot keys are salted.
     """
     return SaltedRows(rows, on).join(table, how)
 
@@ -78,31 +97,3 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str])
     renamed = {key: f"_right_{key}" for key in keys}
     same_keys = reduce(and_, [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()])
     return left.join(right.withColumnsRenamed(renamed), same_keys, "left").drop(*renamed.values())
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the inputs that the rows derive from; huge if Spark does not know it."""
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(index).stats().sizeInBytes()) for index in range(inputs.size()))
-
-
-def _find_hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame | None:
-    """The hash of each hot key and the number of slices it needs; ``None`` if no key can overload a task.
-
-    A hot key fills more than a slice. So there are fewer of them than slices, whatever the size of the data, and
-    at twelve bytes each they are safe to fetch and broadcast. Fetching fixes the list for both sides of the join.
-    """
-    spark = rows.sparkSession
-    if input_bytes(rows) < int(spark.conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES))):
-        return None
-    all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-    sample = rows.select(*keys).sample(float(spark.conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE))), seed=0)
-    counts = sample.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
-    slices = F.ceil(F.col("count") * all_slices / counts.agg(F.sum("count")).scalar()).cast("int")
-    hot = counts.select("_key_hash", slices.alias("_slices")).filter(F.col("_slices") > 1).toArrow()
-    return spark.createDataFrame(hot) if hot.num_rows else None

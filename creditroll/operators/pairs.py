@@ -6,7 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import lookup, shuffle_partitions
+from creditroll.operators.joins import lookup
+from creditroll.operators.sizes import shuffle_partitions
 
 BLOCK_ROWS = 256
 

@@ -18,9 +18,6 @@ _SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Room for a sketch per profession and decade before an aggregation falls back to sorting.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
-    # A task can keep a file open per category, and then need not sort its credits before writing them.
-    "spark.sql.maxConcurrentOutputFileWriters": "8",
-    "spark.sql.optimizer.plannedWrite.enabled": "false",
     # Jobs have many stages, and the iterative ones build many plans.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from creditroll.jobs.outputs import Outputs
-from creditroll.operators.joins import input_bytes, shuffle_partitions
+from creditroll.operators.sizes import input_bytes, shuffle_partitions
 from creditroll.sources import files
 from creditroll.sources.parquet import store
 

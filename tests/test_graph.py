@@ -84,3 +84,11 @@ def test_a_huge_cast_and_huge_lists_are_not_expanded_into_pairs(spark, tmp_path)
     assert counts.collect() == [(size + 1, size + 2)]
     matches = queries.related_titles(spark, data_dir).groupBy("shared_people", "similarity").count()
     assert matches.collect() == [(2, 0.5, 5 * size)]
+
+
+def test_a_crowd_of_nearly_equal_long_lists_is_not_expanded_into_pairs(spark, tmp_path):
+    """Everyone lists the same six titles, and one more with a single partner."""
+    size, common = 30_000, {f"hit{n}" for n in range(6)}
+    catalog = Catalog(spark, catalog_of_lists(tmp_path, {f"nm{n}": common | {f"tt{n // 2}"} for n in range(size)}))
+    counted = collaborators.count_collaborators(catalog.names, catalog.titles, head_titles=2)
+    assert counted.groupBy("collaborators").count().collect() == [(size - 1, size)]

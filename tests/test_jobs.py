@@ -133,7 +133,10 @@ def test_command_line_runs_jobs_and_queries(spark, input_dir, small_dir, tmp_pat
     cli.main(["feed", f"{tmp_path}/out/profession_report.csv"])
     assert "people_size" in capsys.readouterr().out
 
-    cli.main(["query", "unknown_profession", small_dir, "--save", f"{tmp_path}/saved"])
-    assert spark.read.parquet(f"{tmp_path}/saved").collect() == [("nm3", None)]
+    cli.main(["query", "unknown_profession", small_dir, f"{tmp_path}/out", "--save", f"{tmp_path}/saved"])
+    for table in ("out/unknown_profession", "saved"):
+        assert spark.read.parquet(f"{tmp_path}/{table}").collect() == [("nm3", None)]
+    with pytest.raises(SystemExit):
+        cli.main(["query", "title_reach", small_dir, f"{tmp_path}/out"])
     cli.main(["list"])
     assert "title_reach: Per title" in capsys.readouterr().out

@@ -52,6 +52,12 @@ def test_a_small_lookup_is_not_salted(skewed, every_third_key):
     assert "_salt" not in physical_plan(lookup(skewed, every_third_key, "key"))
 
 
+def test_a_table_that_spark_broadcasts_needs_no_salt(spark, as_if_large, skewed, every_third_key):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        plan = physical_plan(lookup(skewed, every_third_key, "key"))
+    assert "BroadcastHashJoin" in plan and "_salt" not in plan
+
+
 def test_exploded_rows_are_not_broadcast_although_they_look_smaller_than_the_table(spark, every_third_key):
     exploded = spark.range(10).select(F.explode(F.sequence("id", F.lit(100_000))).alias("key"))
     assert "BuildLeft" in physical_plan(exploded.join(every_third_key, "key"))
