@@ -13,14 +13,14 @@ from creditroll.plans.linking import mark_linked
 from creditroll.plans.professions import profession_tokens
 from creditroll.schemas import PROFESSION
 from creditroll.session import side_by_side
-from creditroll.streaming.feeds import for_each_stored_batch, start
+from creditroll.streaming.feeds import CATCH_UP, StreamOptions, for_each_stored_batch, start
 
 TABLE = "live_coverage"
 _PEOPLE = "live_coverage_people"
 
 
 def start_coverage(
-    name_edits: DataFrame, names: DataFrame, crosswalk: DataFrame, out: Outputs, interval: str | None = None
+    name_edits: DataFrame, names: DataFrame, crosswalk: DataFrame, out: Outputs, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Count ``names`` once, then correct the counts after each batch of edits.
 
@@ -44,7 +44,7 @@ def start_coverage(
         coverage.replace(_summed(stack([coverage.read(before), corrections])), after)
 
     edits = name_edits.select("nconst", "primaryProfession", *EDIT_COLUMNS)
-    return start(for_each_stored_batch(edits, out, TABLE, correct), out, TABLE, interval)
+    return start(for_each_stored_batch(edits, out, TABLE, correct), out, TABLE, options)
 
 
 def read_coverage(out: Outputs) -> DataFrame:

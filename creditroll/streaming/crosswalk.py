@@ -6,18 +6,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditroll.functions.aggregates import join_distinct
 from creditroll.jobs.outputs import Outputs
+from creditroll.streaming.feeds import CATCH_UP, StreamOptions
 from creditroll.streaming.sinks import start_upserts
 
 TABLE = "collapsed_crosswalk"
 _KEY = ["imdb"]
 
 
-def start_collapse(pairs: DataFrame, out: Outputs, interval: str | None = None) -> StreamingQuery:
+def start_collapse(pairs: DataFrame, out: Outputs, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Upsert the ids that each batch touches. An id's state is its set of external ids, so repeats change nothing."""
     collapsed = pairs.filter(F.isnotnull("imdb")).groupBy(*_KEY).agg(
         join_distinct("QID").alias("QID"), F.size(F.collect_set("QID")).cast("long").alias("qids")
     )
-    return start_upserts(collapsed, out, TABLE, _KEY, interval)
+    return start_upserts(collapsed, out, TABLE, _KEY, options)
 
 
 def read_collapsed(out: Outputs) -> DataFrame:

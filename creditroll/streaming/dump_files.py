@@ -8,18 +8,18 @@ from creditroll import schemas
 from creditroll.jobs.outputs import Outputs
 from creditroll.plans.professions import profession_tokens
 from creditroll.sources.dumps import read_dump_stream
-from creditroll.streaming.feeds import start
+from creditroll.streaming.feeds import CATCH_UP, StreamOptions, start
 
 TABLE = "landed_professions"
 
 
 def start_profession_loader(
-    landing_dir: str, out: Outputs, files_per_batch: int = 1000, interval: str | None = None
+    landing_dir: str, out: Outputs, files_per_batch: int = 1000, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append a row per profession token of each line with an id. The file sink's log makes this exactly once."""
     people = read_dump_stream(out.spark, landing_dir, schemas.NAMES, files_per_batch).filter(F.isnotnull("nconst"))
     writer = profession_tokens(people).writeStream.format("parquet").option("path", out.path(TABLE))
-    return start(writer, out, TABLE, interval)
+    return start(writer, out, TABLE, options)
 
 
 def read_landed_professions(out: Outputs) -> DataFrame:

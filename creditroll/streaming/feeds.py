@@ -1,7 +1,8 @@
 """Opening feeds and starting the queries that consume them."""
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -14,7 +15,28 @@ from creditroll.sources.parquet import store
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_REPLAY_FILE_BYTES = 4 * 1024 * 1024
+_REPLAY_FILE_BYTES = 2 * 1024 * 1024
+_LOG_BYTES_PER_STATE_STORE = 256 * 1024
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a job runs.
+
+    It polls at an ``interval`` such as ``"5 minutes"``, or else stops once it has caught up. Its state is spread
+    over ``state_partitions``, by default the session's shuffle partitions; Spark fixes that at the first start.
+    """
+
+    interval: str | None = None
+    state_partitions: int | None = None
+
+    @classmethod
+    def for_backfill(cls, log: DataFrame) -> "StreamOptions":
+        """Options for replaying a log. Each state store costs time in every batch, so a short log gets few."""
+        return cls(state_partitions=_pieces(log, _LOG_BYTES_PER_STATE_STORE))
+
+
+CATCH_UP = StreamOptions()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = 1000) -> DataFrame:
@@ -28,7 +50,7 @@ def replay(log: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     The log is laid out in ``folder`` once, so that a stopped backfill finds the same files again.
     """
     spark = log.sparkSession
-    files_per_batch = min(math.ceil((input_bytes(log) + 1) / batches / _REPLAY_FILE_BYTES), shuffle_partitions(spark))
+    files_per_batch = _pieces(log, batches * _REPLAY_FILE_BYTES)
     if not files.exists(spark, f"{folder}/_READY"):
         store(log.repartition(batches * files_per_batch), folder)
         files.write_marker(spark, f"{folder}/_READY")
@@ -51,17 +73,33 @@ def for_each_stored_batch(
     return stream.writeStream.foreachBatch(stage)
 
 
-def start(writer: DataStreamWriter, out: Outputs, name: str, interval: str | None) -> StreamingQuery:
-    """Start or resume a query. It polls at an ``interval`` such as ``"5 minutes"``, or else stops once caught up.
+def start(writer: DataStreamWriter, out: Outputs, name: str, options: StreamOptions) -> StreamingQuery:
+    """Start or resume a query. State goes to RocksDB unless the session names another store."""
+    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
+    state_settings = {
+        _STATE_STORE_SETTING: out.spark.conf.get(_STATE_STORE_SETTING, None) or _ROCKSDB,
+        "spark.sql.shuffle.partitions": str(options.state_partitions or shuffle_partitions(out.spark)),
+    }
+    with _while_starting(out.spark, state_settings):
+        return writer.option("checkpointLocation", out.path(f"_checkpoints/{name}")).trigger(**trigger).start()
 
-    State goes to RocksDB unless the session names another store. The query keeps its own copy of the setting.
-    """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = writer.option("checkpointLocation", out.path(f"_checkpoints/{name}")).trigger(**trigger)
-    if out.spark.conf.get(_STATE_STORE_SETTING, None):
-        return writer.start()
-    out.spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+
+@contextmanager
+def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """A query copies the session's settings as it starts, so the session can have its own back right away."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
-        return writer.start()
+        yield
     finally:
-        out.spark.conf.unset(_STATE_STORE_SETTING)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def _pieces(log: DataFrame, piece_bytes: int) -> int:
+    """How many pieces of this size the log makes, up to the number of shuffle partitions."""
+    return min(input_bytes(log) // piece_bytes + 1, shuffle_partitions(log.sparkSession))

@@ -10,6 +10,7 @@ from creditroll.functions.times import elapsed, utc_date
 from creditroll.incremental.edits import is_delete
 from creditroll.jobs.outputs import Outputs
 from creditroll.operators.reshape import stack, stack_labelled
+from creditroll.streaming.feeds import CATCH_UP, StreamOptions
 from creditroll.streaming.sinks import start_upserts
 
 TABLE = "daily_changes"
@@ -21,7 +22,7 @@ def start_monitor(
     title_edits: DataFrame,
     out: Outputs,
     late_after: timedelta = timedelta(hours=24),
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Count edits, deletes, distinct records and late arrivals per feed and UTC day. A late edit corrects its day.
 
@@ -47,7 +48,7 @@ def start_monitor(
         F.count("record").alias("records"),
         F.count_if("is_late").alias("late_edits"),
     )
-    return start_upserts(totals, out, TABLE, _KEY, interval)
+    return start_upserts(totals, out, TABLE, _KEY, options)
 
 
 def read_daily_changes(out: Outputs) -> DataFrame:

@@ -16,7 +16,7 @@ from creditroll.incremental.edits import is_delete
 from creditroll.jobs.outputs import Outputs
 from creditroll.operators.joins import lookup, narrow_to
 from creditroll.operators.reshape import stack, stack_labelled
-from creditroll.streaming.feeds import for_each_stored_batch, start
+from creditroll.streaming.feeds import CATCH_UP, StreamOptions, for_each_stored_batch, start
 from creditroll.streaming.sinks import append_batch, read_batches
 
 SIGHTINGS = "unknown_title_sightings"
@@ -29,7 +29,7 @@ def start_matching(
     titles: DataFrame,
     out: Outputs,
     within: timedelta = timedelta(hours=24),
-    interval: str | None = None,
+    options: StreamOptions = CATCH_UP,
 ) -> StreamingQuery:
     """Store both feeds' sightings of ids that ``titles`` lacks, and the pairs made at most ``within`` apart."""
     edits = stack_labelled("feed", names=name_edits, titles=title_edits).filter(~is_delete())
@@ -46,7 +46,7 @@ def start_matching(
         append_batch(stack(found), out.path(MATCHES), batch_id)
 
     writer = for_each_stored_batch(edits.dropDuplicates(["feed", "change_id"]), out, MATCHES, match)
-    return start(writer, out, MATCHES, interval)
+    return start(writer, out, MATCHES, options)
 
 
 def read_pending(out: Outputs) -> DataFrame:

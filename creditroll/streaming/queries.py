@@ -9,21 +9,22 @@ from creditroll.jobs.outputs import Outputs
 from creditroll.plans.linking import type_titles
 from creditroll.sources.catalog import Catalog
 from creditroll.streaming import coverage, crosswalk, monitor, pending, routing
-from creditroll.streaming.feeds import replay
+from creditroll.streaming.feeds import StreamOptions, replay
 
 
 def stream_crosswalk_collapse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The one-row-per-id people crosswalk, kept current while id pairs arrive."""
-    out = Outputs.at(spark, output_dir)
-    pairs = replay(Catalog(spark, data_dir).people_crosswalk, out.path("feeds/xwalk_people"))
-    crosswalk.start_collapse(pairs, out).awaitTermination()
+    log, out = Catalog(spark, data_dir).people_crosswalk, Outputs.at(spark, output_dir)
+    pairs = replay(log, out.path("feeds/xwalk_people"))
+    crosswalk.start_collapse(pairs, out, StreamOptions.for_backfill(log)).awaitTermination()
     return crosswalk.read_collapsed(out)
 
 
 def stream_credit_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The credits of arriving person edits, enriched and routed to category folders."""
     catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
-    routing.start_routing(_name_feed(catalog, out), type_titles(catalog.titles), out).awaitTermination()
+    edits, options = _name_feed(catalog, out), StreamOptions.for_backfill(catalog.name_changes)
+    routing.start_routing(edits, type_titles(catalog.titles), out, options).awaitTermination()
     return routing.read_routed(out)
 
 
@@ -37,14 +38,17 @@ def stream_profession_coverage(spark: SparkSession, data_dir: str, output_dir: s
 def stream_daily_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Volume, deletes, records touched and late arrivals of both edit feeds, per day of editing."""
     catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
-    monitor.start_monitor(_name_feed(catalog, out), _title_feed(catalog, out), out).awaitTermination()
+    feeds = _name_feed(catalog, out), _title_feed(catalog, out)
+    monitor.start_monitor(*feeds, out, options=StreamOptions.for_backfill(catalog.name_changes)).awaitTermination()
     return monitor.read_daily_changes(out)
 
 
 def stream_pending_credits(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Credits for titles that the dump lacks, with the title edits made within a day of them, if any."""
     catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
-    pending.start_matching(_name_feed(catalog, out), _title_feed(catalog, out), catalog.titles, out).awaitTermination()
+    feeds = _name_feed(catalog, out), _title_feed(catalog, out)
+    options = StreamOptions.for_backfill(catalog.name_changes)
+    pending.start_matching(*feeds, catalog.titles, out, options=options).awaitTermination()
     return pending.read_pending(out)
 
 

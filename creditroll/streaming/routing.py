@@ -7,7 +7,7 @@ from creditroll.incremental.edits import is_delete
 from creditroll.jobs.outputs import Outputs
 from creditroll.operators.joins import narrow_to
 from creditroll.plans.credits import listings, mentions, route_credits
-from creditroll.streaming.feeds import for_each_stored_batch, start
+from creditroll.streaming.feeds import CATCH_UP, StreamOptions, for_each_stored_batch, start
 from creditroll.streaming.sinks import append_batch, read_batches
 
 TABLE = "routed_credits"
@@ -15,7 +15,7 @@ _COLUMNS = ("change_id", "tconst", "category", "nconst", "changed_at", "iYear")
 
 
 def start_routing(
-    name_edits: DataFrame, typed_titles: DataFrame, out: Outputs, interval: str | None = None
+    name_edits: DataFrame, typed_titles: DataFrame, out: Outputs, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append a row per edit, known title in its list and category of that title. An edit counts once."""
     lists = name_edits.filter(~is_delete()).select("change_id", "changed_at", "nconst", "knownForTitles")
@@ -25,7 +25,7 @@ def start_routing(
         routed = route_credits(listings(edits, titles, "change_id", "changed_at"))
         append_batch(routed.select(*_COLUMNS), out.path(TABLE), batch_id, ["category"])
 
-    return start(for_each_stored_batch(lists.dropDuplicates(["change_id"]), out, TABLE, route), out, TABLE, interval)
+    return start(for_each_stored_batch(lists.dropDuplicates(["change_id"]), out, TABLE, route), out, TABLE, options)
 
 
 def read_routed(out: Outputs) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creditroll.jobs.outputs import Outputs
-from creditroll.streaming.feeds import start
+from creditroll.streaming.feeds import StreamOptions, start
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -22,7 +22,7 @@ def read_batches(out: Outputs, name: str, columns: str) -> DataFrame:
 
 
 def start_upserts(
-    totals: DataFrame, out: Outputs, name: str, keys: Sequence[str], interval: str | None
+    totals: DataFrame, out: Outputs, name: str, keys: Sequence[str], options: StreamOptions
 ) -> StreamingQuery:
     """Keep a stored table equal to a streaming aggregate by writing only the groups that each batch touches."""
     table = out.upsert_table(name, keys)
@@ -35,4 +35,4 @@ def start_upserts(
         else:
             table.upsert(touched, batch_id + 1)
 
-    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), out, name, interval)
+    return start(totals.writeStream.outputMode("update").foreachBatch(upsert), out, name, options)

@@ -12,7 +12,7 @@ from creditroll.jobs.outputs import Outputs
 from creditroll.plans.linking import type_titles
 from creditroll.sources import files
 from creditroll.streaming import coverage, crosswalk, dump_files, monitor, pending, queries, routing
-from creditroll.streaming.feeds import read_feed
+from creditroll.streaming.feeds import StreamOptions, read_feed, replay
 from tests.catalogs import SCHEMAS, person, read_rows, write_dump, write_table
 from tests.helpers import assert_same_rows, rows, run_sql, settings
 
@@ -117,14 +117,28 @@ def test_each_landed_dump_file_is_appended_once_however_old_its_date(out, tmp_pa
     )
 
 
-def test_a_polling_job_picks_up_what_lands_while_it_runs(messy, feeds, out):
-    feeds.deliver(0)
-    query = crosswalk.start_collapse(feeds["xwalk_people"], out, interval="1 second")
+def test_a_polling_job_picks_up_what_lands_while_it_runs(spark, out, tmp_path):
+    folder = f"{tmp_path}/pairs"
+
+    def land(external_id):
+        spark.createDataFrame([("nm1", external_id)], schemas.CROSSWALK).coalesce(1).write.parquet(folder, "append")
+
+    land("Q2")
+    query = crosswalk.start_collapse(read_feed(spark, folder, schemas.CROSSWALK), out, StreamOptions("1 second"))
     try:
         query.processAllAvailable()
-        late = messy.spark.createDataFrame([("nm1000", "Q2"), ("nm1000", "Q1")], schemas.CROSSWALK)
-        late.coalesce(1).write.mode("append").parquet(str(Path(out.folder).with_name("feeds") / "xwalk_people"))
+        land("Q1")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert crosswalk.read_collapsed(out).filter("imdb = 'nm1000'").collect() == [("nm1000", "Q1 || Q2", 2)]
+    assert crosswalk.read_collapsed(out).collect() == [("nm1", "Q1 || Q2", 2)]
+
+
+def test_a_backfill_runs_in_several_batches_and_leaves_the_session_as_it_was(spark, messy, out):
+    before, log = spark.conf.getAll, messy.people_crosswalk
+    query = crosswalk.start_collapse(replay(log, out.path("feed")), out, StreamOptions.for_backfill(log))
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert len(query.recentProgress) == 3
+    assert state.numShufflePartitions == 1 and "rocksdbGetCount" in state.customMetrics
+    assert spark.conf.getAll == before
