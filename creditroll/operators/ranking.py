@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditroll.operators.joins import lookup
 from creditroll.sources.workspace import materialize
 
 
@@ -32,6 +33,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     return shifted.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
 
+def number_within(rows: DataFrame, key: str, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's position among those with its non-null key. A large group is shared among tasks."""
+    numbered = number_rows(rows, [key, *order], name)
+    starts = numbered.groupBy(key).agg(F.min(name).alias("_start"))
+    return lookup(numbered, starts, key).select(*rows.columns, (F.col(name) - F.col("_start") + 1).alias(name))
+
+
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
 ) -> DataFrame:

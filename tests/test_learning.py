@@ -1,5 +1,6 @@
 """The models: held-out accuracy on the sample catalog, and sound output on small made-up and messy ones."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from creditroll.functions.categories import CATEGORIES
 from creditroll.learning import links, professions, queries, years
 from creditroll.learning.holdout import is_held_out
+from creditroll.learning.suggestions import CONTEXT, DISCOUNT, PRIOR_PEOPLE, TOKEN_SCORE
 from tests.catalogs import catalog_of_lists, person, read_rows, read_title_sets, title, whole_number, write_catalog
+from tests.helpers import rows
 
 MODELS = [
     queries.predict_unknown_profession,
@@ -139,19 +142,31 @@ def test_suggestions_find_hidden_titles_far_more_often_than_popularity(spark, da
     assert len(suggested & set(hidden.items())) > 3 * by_popularity
 
 
-def test_everyone_gets_ten_new_titles_unless_fewer_exist(spark, tmp_path, as_if_large):
-    titles = [f"tt{n}" for n in range(40)]
-    lists = {"nm1": titles[:25], "nm2": titles[:34], "nm5": ["tt1", "tt39", "tt39", "typo"], "nm6": ["tt38"]}
-    people = [person(nconst, titles=",".join(listed)) for nconst, listed in lists.items()]
-    people += [person("nm7", titles=""), person("nm8", titles=None)]
+def test_suggestions_equal_scoring_every_title_for_every_person(spark, tmp_path, as_if_large):
+    rng, titles = random.Random(0), [f"tt{n}" for n in range(90)]
+    sizes = [84, 60, 25, 7] + [1, 2, 3, 4] * 15
+    fields = [",".join(["tt0", *rng.sample(titles[:85], size)]) for size in sizes] + ["tt1,tt1,typo", "", None]
+    people = [person(f"nm{number}", titles=field) for number, field in enumerate(fields)]
     folder = write_catalog(tmp_path, {"name_basics": people, "title_basics": list(map(title, titles))})
+
     visible, _ = split_hidden(read_title_sets(folder))
+    together = Counter(
+        (a, b)
+        for listed in visible.values()
+        for (i, a), (j, b) in itertools.product(enumerate(sorted(listed)), repeat=2)
+        if abs(i - j) <= CONTEXT
+    )
+
+    def score(listed, b):
+        shares = [(together[a, b] - DISCOUNT) / (together[a, a] + PRIOR_PEOPLE) for a in listed]
+        return max(together[b, b] * TOKEN_SCORE, *shares)
 
-    result = queries.suggest_missing_credits(spark, folder).toPandas().sort_values("suggestion_rank")
-    assert result.groupby("nconst").size().to_dict() == {"nm1": 10, "nm2": 6, "nm5": 10, "nm6": 10}
-    for nconst, own in result.groupby("nconst"):
-        assert list(own.suggestion_rank) == list(range(1, len(own) + 1)) and own.score.is_monotonic_decreasing
-        assert own.tconst.is_unique and set(own.tconst) <= set(titles) - visible[nconst]
+    expected = []
+    for nconst, listed in visible.items():
+        best = sorted((-score(listed, tconst), tconst) for tconst in set(titles) - listed)[:10]
+        expected += [(nconst, rank, tconst, -negated) for rank, (negated, tconst) in enumerate(best, start=1)]
+    assert sum(row[0] == "nm0" for row in expected) < 10
+    assert rows(queries.suggest_missing_credits(spark, folder)) == rows(expected)
 
 
 def test_matching_finds_planted_copies_that_no_external_id_gives_away(spark, tmp_path):

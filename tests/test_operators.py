@@ -4,6 +4,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from creditroll.operators import reshape
@@ -11,7 +12,7 @@ from creditroll.operators.components import connected_components
 from creditroll.operators.joins import left_join_null_safe, lookup
 from creditroll.operators.pairs import pairs_within
 from creditroll.operators.periods import validity_periods
-from creditroll.operators.ranking import number_rows, top_per_group
+from creditroll.operators.ranking import number_rows, number_within, top_per_group
 from tests.helpers import physical_plan, rows, settings
 
 KEEP_PARTITIONS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -101,6 +102,13 @@ def test_rows_are_numbered_across_partitions(spark, skewed):
     assert rows(numbered) == rows([(*row, position) for position, row in enumerate(expected, start=1)])
 
 
+def test_rows_are_numbered_within_a_group_that_spans_partitions(spark, skewed):
+    in_a_window = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id")))
+    keyed = skewed.dropna()
+    with settings(spark, KEEP_PARTITIONS):
+        assert rows(number_within(keyed, "key", [F.desc("id")], "place")) == rows(keyed.select("*", in_a_window))
+
+
 def test_a_top_list_is_cut_before_the_shuffle(skewed):
     top = top_per_group(skewed, ["key"], [F.desc("id")], 2, "rank")
     assert "row_number(), 2, Partial" in physical_plan(top)
