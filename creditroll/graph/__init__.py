@@ -1 +1 @@
-"""The catalog as a graph of people and the titles they list. No title's people are ever paired with each other."""
+"""The catalog as a graph of people and the titles they list. Popular titles are not expanded into pairs."""

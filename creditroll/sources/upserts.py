@@ -1,6 +1,8 @@
 """A keyed Parquet table that takes batches of changed rows without being rewritten."""
 
+import math
 from collections.abc import Sequence
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +32,8 @@ class UpsertTable:
     @property
     def version(self) -> int:
         """The newest complete version; the table starts at 0."""
-        return max(self._versions(_SNAPSHOT) + self._versions(_BATCH))
+        base, later = self._parts(None)
+        return base + len(later)
 
     def create(self, rows: DataFrame) -> None:
         """Store the starting rows, unless the table is there already."""
@@ -45,7 +48,10 @@ class UpsertTable:
 
         Keys must be unique and not null. Returns the batch as stored.
         """
-        version = self.version + 1 if version is None else version
+        following = self.version + 1
+        version = following if version is None else version
+        if version > following:
+            raise ValueError(f"Version {version} would leave a gap in {self.folder}, whose next is {following}.")
         self._commit(_BATCH, version, rows)
         if len(self._parts(version)[1]) >= self._compact_after:
             self.replace(self.read(version), version)
@@ -53,7 +59,7 @@ class UpsertTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as of a version, by default the newest. Batches are ranked; the snapshot is only filtered."""
-        base, later = self._parts(self.version if version is None else version)
+        base, later = self._parts(version)
         snapshot = self._read(_SNAPSHOT, base)
         if not later:
             return snapshot
@@ -66,24 +72,30 @@ class UpsertTable:
         base, later = self._parts(version)
         return stack([self._read(_SNAPSHOT, base), *[self._read(_BATCH, number) for number in later]])
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders that neither the starting version nor the last two need, for a retention job to remove."""
+    def obsolete_paths(self) -> list[str]:
+        """What neither the starting version nor the last two need, for a retention job to remove in this order."""
         base, _ = self._parts(max(self.version - 1, 0))
-        snapshots = [self._path(_SNAPSHOT, number) for number in self._versions(_SNAPSHOT) if 0 < number < base]
-        return snapshots + [self._path(_BATCH, number) for number in self._versions(_BATCH) if number <= base]
-
-    def _parts(self, version: int) -> tuple[int, list[int]]:
-        base = max(number for number in self._versions(_SNAPSHOT) if number <= version)
-        return base, [number for number in self._versions(_BATCH) if base < number <= version]
+        old = [(_SNAPSHOT, number) for number in self._versions(_SNAPSHOT) if 0 < number < base]
+        old += [(_BATCH, number) for number in self._versions(_BATCH) if number <= base]
+        return [path for part in old for path in (self._marker(*part), self._path(*part))]
+
+    def _parts(self, version: int | None) -> tuple[int, list[int]]:
+        """The snapshot and the later batches that make up a version, by default the newest."""
+        last = math.inf if version is None else version
+        base = max(number for number in self._versions(_SNAPSHOT) if number <= last)
+        later = takewhile(lambda n: n <= last and files.exists(self.spark, self._marker(_BATCH, n)), count(base + 1))
+        batches = list(later)
+        if version not in (None, base + len(batches)):
+            raise LookupError(f"{self.folder} has no version {version}.")
+        return base, batches
 
     def _versions(self, kind: str) -> list[int]:
         return [int(name) for name in files.child_names(self.spark, f"{self.folder}/_commits/{kind}")]
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
-        marker = f"{self.folder}/_commits/{kind}/{version:08d}"
-        if not files.exists(self.spark, marker):
+        if not files.exists(self.spark, self._marker(kind, version)):
             self._schema = store(rows, self._path(kind, version)).schema
-            files.write_marker(self.spark, marker)
+            files.write_marker(self.spark, self._marker(kind, version))
 
     def _read(self, kind: str, version: int) -> DataFrame:
         if self._schema is None:
@@ -92,3 +104,6 @@ class UpsertTable:
 
     def _path(self, kind: str, version: int) -> str:
         return f"{self.folder}/{kind}-{version:08d}"
+
+    def _marker(self, kind: str, version: int) -> str:
+        return f"{self.folder}/_commits/{kind}/{version:08d}"

@@ -126,8 +126,9 @@ def test_upserts_keep_every_version_and_never_rewrite_the_start(spark, tmp_path)
     assert dict(reopened.read().collect()) == {"a": 2, "b": 3, "c": 1}
     assert dict(reopened.read(1).collect()) == {"a": 1, "b": 0, "c": 1}
     assert first_files <= data_files(tmp_path)
-    assert [Path(folder).name for folder in reopened.obsolete_folders()] == ["batch-00000001", "batch-00000002"]
     assert {Path(path).parent.name for path in reopened.read().inputFiles()} == {"snapshot-00000002", "batch-00000003"}
+    obsolete = [str(Path(path).relative_to(tmp_path)) for path in reopened.obsolete_paths()]
+    assert obsolete == ["_commits/batch/00000001", "batch-00000001", "_commits/batch/00000002", "batch-00000002"]
 
 
 def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, tmp_path):
@@ -140,3 +141,12 @@ def test_an_unfinished_version_is_invisible_and_a_finished_one_is_final(spark, t
     table.upsert(keyed(spark, a=2), version=1)
     table.create(keyed(spark, z=0))
     assert dict(table.read().collect()) == {"a": 1}
+
+
+def test_a_version_cannot_be_skipped_or_read_before_it_exists(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["key"])
+    table.create(keyed(spark, a=0))
+    with pytest.raises(ValueError, match="gap"):
+        table.upsert(keyed(spark, a=1), version=2)
+    with pytest.raises(LookupError, match="no version 1"):
+        table.read(1)
