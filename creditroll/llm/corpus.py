@@ -12,9 +12,10 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
-LABELS = "doc_id long, quality int, toxic int"
-BENCHMARK = "item_id long, text string"
+from creditroll.operators.sizes import input_bytes
+
+BROADCAST_SETTING = "spark.creditroll.corpus.maxBroadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -26,17 +27,17 @@ class Corpus:
 
     @property
     def documents(self) -> DataFrame:
-        """One row per document, with at least the columns of ``DOCUMENTS``."""
+        """One row per document: ``doc_id, text, lang`` and any further columns."""
         return self._read("documents")
 
     @property
     def labels(self) -> DataFrame:
-        """Judgements of some documents, with the columns of ``LABELS``; 1 means yes."""
+        """Judgements of some documents: ``doc_id, quality, toxic``, where 1 means yes."""
         return self._read("labels")
 
     @property
     def benchmark(self) -> DataFrame:
-        """The test items that must stay out of the training data, with the columns of ``BENCHMARK``."""
+        """The test items that must stay out of the training data: ``item_id, text``."""
         return self._read("benchmark")
 
     def _read(self, table: str) -> DataFrame:
@@ -63,6 +64,12 @@ def uniform(*columns: Column | str) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(*columns), 12) + 0.5) / float(1 << 52)
 
 
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Have a stored table broadcast if its files are within the limit; beyond it, the join shuffles both sides."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(stored) if input_bytes(stored) <= limit else stored
+
+
 def share_code(spark: SparkSession) -> None:
     """Let Python workers look for this package where the application found it, as a local session needs.
 
