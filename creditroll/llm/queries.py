@@ -4,8 +4,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.llm.chunk_dedup import remove_repeated_chunks
-from creditroll.llm.corpus import Corpus
+from creditroll.llm.corpus import Corpus, broadcast_if_small
+from creditroll.llm.decontamination import flag_contaminated, split_items
+from creditroll.llm.importance import fit_log_ratios, resample
+from creditroll.llm.language_id import fit_language_identifier, identify_languages
+from creditroll.llm.lm_scoring import fit_recurrent_model, score_documents
+from creditroll.llm.packing import cut_pieces, place_pieces
+from creditroll.llm.pseudonyms import configured_secret, pseudonymise
+from creditroll.llm.quality_rules import apply_quality_rules
+from creditroll.llm.simhash import near_duplicate_groups
 from creditroll.llm.suffix_dedup import remove_repeated_substrings
+from creditroll.llm.tokens import tokenizer_file
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality signals, and whether the cutoffs calibrated for its language keep it."""
+    corpus = Corpus(spark, data_dir)
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = apply_quality_rules(corpus.documents, corpus.labels, stratum="lang")
+    return judged.select("doc_id", *counts, "base_failed", "kept", "stratum", "severity", "leniency")
 
 
 def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,12 +31,68 @@ def chunk_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return trimmed.select(*_removal_figures(), "n_chunks", F.col("kept").cast("string").alias("text"))
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds test items of the benchmark, and which."""
+    corpus = Corpus(spark, data_dir)
+    return flag_contaminated(corpus.documents, split_items(corpus.benchmark))
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in 50-byte strings of earlier documents, and a digest of the rest."""
     trimmed = remove_repeated_substrings(Corpus(spark, data_dir).documents, min_bytes=50)
     return trimmed.select(*_removal_figures(), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hex, and the least id that fingerprints within three bits lead to."""
+    groups = near_duplicate_groups(Corpus(spark, data_dir).documents, shingle_words=3, radius=3)
+    return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by models that never saw the held-out quarter of the documents."""
+    docs, held_out = Corpus(spark, data_dir).documents, _held_out(folds=4)
+    judged = identify_languages(docs, fit_language_identifier(docs.filter(~held_out)))
+    return judged.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "cross_entropy", "rejected")
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to those labelled good and not toxic, and whether resampling selects it.
+
+    The sample is as large a share of the corpus as such documents are of the labelled ones.
+    """
+    corpus = Corpus(spark, data_dir)
+    docs, wanted = corpus.documents, (F.col("quality") == 1) & ~F.col("toxic").eqNullSafe(1)
+    target = docs.join(broadcast_if_small(corpus.labels.filter(wanted).select("doc_id")), "doc_id", "left_semi")
+    share = corpus.labels.agg(F.coalesce(F.avg(wanted.cast("int")), F.lit(1.0))).first()[0]
+    return resample(docs, fit_log_ratios(target, docs), size=round(share * docs.count()))
+
+
+def pseudonymised_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with pseudonyms for its personal data, and what was replaced."""
+    return pseudonymise(Corpus(spark, data_dir).documents, configured_secret(spark))
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum of its ids."""
+    pieces = cut_pieces(Corpus(spark, data_dir).documents, tokenizer_file())
+    return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under models that never saw the held-out seventh of the documents."""
+    docs, held_out = Corpus(spark, data_dir).documents, _held_out(folds=7)
+    model = fit_recurrent_model(docs.filter(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    scored = score_documents(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a document is in the fold that no model learns from. One without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
+
+
 def _removal_figures() -> list[Column | str]:
     n_removed = F.col("n_bytes") - F.length("kept")
     return ["doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans")]
