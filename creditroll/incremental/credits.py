@@ -7,7 +7,7 @@ from creditroll.functions.categories import Category
 from creditroll.incremental.edits import is_delete, latest_edits
 from creditroll.operators.joins import lookup
 from creditroll.operators.reshape import stack
-from creditroll.plans.credits import distinct_credits, mentions, with_titles
+from creditroll.plans.credits import distinct_credits, known_credits
 from creditroll.plans.linking import type_titles
 from creditroll.sources.parquet import store
 from creditroll.sources.upserts import UpsertTable
@@ -58,8 +58,7 @@ def reload_category(path: str, category: Category, people: DataFrame, titles: Da
 
     The folder is written directly, as a dynamic partition overwrite would keep a category that has become empty.
     """
-    credits = with_titles(mentions(people), titles.filter(category.matches), "inner")
-    store(credits, f"{path}/category={category.name}")
+    store(known_credits(people, titles.filter(category.matches)), f"{path}/category={category.name}")
 
 
 def _edited_titles(title_changes: DataFrame) -> DataFrame:

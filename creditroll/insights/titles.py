@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from creditroll.functions.lists import named_tokens, tokens
 from creditroll.functions.numbers import decade_label, percent
 from creditroll.operators.reshape import stack, with_subtotals
-from creditroll.plans.credits import listings, mentions
+from creditroll.plans.credits import listings, mentioned_ids
 from creditroll.plans.linking import mark_linked, mark_present, type_titles
 from creditroll.schemas import PROFESSION
 
@@ -14,7 +14,7 @@ from creditroll.schemas import PROFESSION
 def coverage_by_type(titles: DataFrame, title_crosswalk: DataFrame, names: DataFrame) -> DataFrame:
     """Per title type and decade, with subtotals: how many titles are linked, listed, or listed but not linked."""
     marked = mark_linked(type_titles(titles), title_crosswalk, "tconst")
-    marked = mark_present(marked, mentions(names), "tconst", "listed").withColumn("decade", decade_label("iYear"))
+    marked = mark_present(marked, mentioned_ids(names), "listed").withColumn("decade", decade_label("iYear"))
     counts = with_subtotals(
         marked,
         "iType",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from creditroll.functions.numbers import to_int
 from creditroll.learning.holdout import is_train, subset
-from creditroll.plans.credits import listings, mentions
+from creditroll.plans.credits import listings, mentioned_ids
 from creditroll.plans.linking import type_titles
 from creditroll.sources.workspace import materialize
 
@@ -20,7 +20,7 @@ def predict_years(names: DataFrame, titles: DataFrame) -> DataFrame:
 
     A title's own year never informs its prediction, and only training titles' years inform anyone else's.
     """
-    listed = type_titles(titles).join(mentions(names).select("tconst").distinct(), "tconst", "left_semi")
+    listed = type_titles(titles).join(mentioned_ids(names), "tconst", "left_semi")
     listed = materialize(listed.select("tconst", subset("tconst", "iYear").alias("subset"), "iYear"), "titles")
     spread = [F.min("iYear"), F.max("iYear"), F.percentile_approx("iYear", [0.002, 0.5, 0.998])]
     first, last, quantiles = listed.filter(is_train()).agg(*spread).first()

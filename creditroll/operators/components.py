@@ -7,24 +7,26 @@ shrinks any graph, a long chain included, by a constant factor, so the number of
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import lookup
+from creditroll.operators.joins import SaltedRows, lookup, sample_of
 from creditroll.operators.pairs import both_ways
-from creditroll.sources.workspace import materialize
+from creditroll.sources.workspace import RollingTable, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, label`` for each node that a two-column table of edges ties to another; labels are nodes too."""
-    edges = materialize(_simple(edges.toDF("a", "b")), "edges")
     passes = []
-    while not edges.isEmpty():
-        merges = materialize(_merges(edges, seed=len(passes)), "merges")
-        edges = materialize(_simple(_relabel(_relabel(edges, "a", merges), "b", merges)), "edges")
-        passes.append(merges)
-
-    labels = passes.pop() if passes else edges.toDF("node", "label")
+    with RollingTable("edges") as remaining, RollingTable("pointers") as pointers:
+        edges = remaining.replace(_simple(edges.toDF("a", "b")))
+        while not edges.isEmpty():
+            merges = materialize(_merges(pointers.replace(_pointers(edges, len(passes))), len(passes)), "merges")
+            half_done = _relabel(edges, "a", merges)
+            edges = remaining.replace(_simple(_relabel(half_done, "b", merges, sample_of(edges))))
+            passes.append(merges)
+
+    labels = passes.pop() if passes else edges.sparkSession.createDataFrame([], edges.toDF("node", "label").schema)
     for merges in reversed(passes):
         labels = _relabel(merges, "label", labels)
-    return materialize(labels, "labels")
+    return materialize(labels, "labels") if passes else labels
 
 
 def groups_by_shared_items(links: DataFrame, member: str, item: str) -> DataFrame:
@@ -38,7 +40,7 @@ def groups_by_shared_items(links: DataFrame, member: str, item: str) -> DataFram
     anchors = materialize(links.groupBy(member).agg(F.min(item).alias("label")), "anchors")
     labels = connected_components(lookup(links, anchors, member).select("label", item))
 
-    placed = _relabel(anchors, "label", labels)
+    placed = materialize(_relabel(anchors, "label", labels), "members")
     groups = placed.groupBy("label").agg(F.min(member).alias("group_id"), F.count("*").alias("members"))
     items = labels.groupBy("label").agg(F.count("*").alias("items"))
     described = groups.join(items, "label", "left").fillna({"items": 1})
@@ -50,24 +52,27 @@ def _simple(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merges(edges: DataFrame, seed: int) -> DataFrame:
+def _ranked(column: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
+
+
+def _pointers(edges: DataFrame, seed: int) -> DataFrame:
+    return both_ways(edges).groupBy("a").agg(F.min(_ranked("b", seed))["node"]).toDF("node", "first")
+
+
+def _merges(pointers: DataFrame, seed: int) -> DataFrame:
     """For each node, the lesser by hash of the nodes that are two and three pointers away.
 
     Pointers end in pairs that point at each other. Taking the lesser of two successive nodes merges such a pair,
     and with it a whole star, whichever of its nodes has the least hash.
     """
-
-    def ranked(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("node"))
-
-    least_neighbours = both_ways(edges).groupBy("a").agg(F.min(ranked("b"))["node"])
-    pointers = materialize(least_neighbours.toDF("node", "second"), "pointers")
-    two_away = _relabel(pointers, "second", pointers)
-    three_away = _relabel(two_away.withColumn("third", F.col("second")), "third", pointers)
-    return three_away.select("node", F.least(ranked("second"), ranked("third"))["node"].alias("label"))
+    pointing = SaltedRows(pointers, "first")
+    two_steps = pointing.join(pointers.toDF("first", "second"), "left").select("node", "first", "second")
+    three_steps = pointing.join(two_steps.toDF("first", "second", "third"), "left")
+    return three_steps.select("node", F.least(_ranked("second", seed), _ranked("third", seed))["node"].alias("label"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, sample: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in a column by their labels; a node without one stands for itself."""
-    found = lookup(rows, labels.toDF(column, "_label"), column, "left")
+    found = lookup(rows, labels.toDF(column, "_label"), column, "left", sample)
     return found.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)

@@ -18,16 +18,23 @@ _DEFAULT_SAMPLE = 0.01
 _SLICES_PER_PARTITION = 16
 
 
+def sample_of(rows: DataFrame) -> DataFrame:
+    """The share of the rows in which hot keys are looked for."""
+    return rows.sample(fraction=float(rows.sparkSession.conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE))), seed=0)
+
+
 class SaltedRows:
     """The many side of many-to-one joins, with the rows of each hot key spread over several tasks.
 
     Spark's adaptive skew handling steps aside when the other side is an aggregate or a join on the same key,
     which is the usual case here, so hot keys are found up front. A sample only decides how far keys are
     spread; every row is joined. Create one of these to join the same rows repeatedly, else use ``lookup``.
+
+    Rows that are costly to compute should come with a ``sample`` of their keys made from a ``sample_of`` their input.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]) -> None:
-        self._rows = rows
+    def __init__(self, rows: DataFrame, on: str | Sequence[str], sample: DataFrame | None = None) -> None:
+        self._rows, self._sample = rows, sample
         self._keys = [on] if isinstance(on, str) else list(on)
         min_bytes = int(rows.sparkSession.conf.get(MIN_BYTES_SETTING, str(_DEFAULT_MIN_BYTES)))
         self._fits_one_task = input_bytes(rows) < min_bytes
@@ -71,24 +78,25 @@ class SaltedRows:
         """
         spark = self._rows.sparkSession
         all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
-        fraction = float(spark.conf.get(SAMPLE_SETTING, str(_DEFAULT_SAMPLE)))
-        sample = self._rows.select(*self._keys).sample(fraction, seed=0)
+        sample = sample_of(self._rows.select(*self._keys)) if self._sample is None else self._sample
         counts = sample.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
         slices = F.ceil(F.col("count") * all_slices / counts.agg(F.sum("count")).scalar()).cast("int")
         hot = counts.select("_key_hash", slices.alias("_slices")).filter(F.col("_slices") > 1).toArrow()
         return spark.createDataFrame(hot) if hot.num_rows else None
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "inner", sample: DataFrame | None = None
+) -> DataFrame:
     """Join rows, of which one key may hold most, to a table that has few rows per key.
 
     The rows are never broadcast. The table is where Spark finds it small enough; beyond that, hot keys are salted.
     """
-    return SaltedRows(rows, on).join(table, how)
+    return SaltedRows(rows, on, sample).join(table, how)
 
 
 def narrow_to(table: DataFrame, batch: DataFrame, *keys: str) -> DataFrame:
-    """The table's rows whose keys occur in a batch. If the batch is small, the table is scanned but not shuffled."""
+    """The table's rows whose keys occur in a stored batch. If that is small, the table is not shuffled."""
     return table.join(batch.select(*keys).distinct(), list(keys), "left_semi")
 
 

@@ -20,7 +20,7 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
-def stack_labelled(label: str, **tables: DataFrame) -> DataFrame:
+def stack_labelled(label: str, /, **tables: DataFrame) -> DataFrame:
     """``stack`` with a first column ``label`` that names the table each row came from."""
     return stack(table.select(F.lit(name).alias(label), "*") for name, table in tables.items())
 
@@ -30,12 +30,14 @@ def sum_across(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(column).alias(column) for column in rows.columns if column not in keys])
 
 
-def with_subtotals(rows: DataFrame, key: str, detail: str, *measures: Column) -> DataFrame:
+def with_subtotals(rows: DataFrame, key: str | Sequence[str], detail: str, *measures: Column) -> DataFrame:
     """The measures per ``key`` and ``detail``, plus a ``Summary`` row per ``key``, in one pass over the rows.
 
     ``detail`` becomes text. Subtotals are computed from the rows, so distinct counts are right in them too.
     """
-    grouped = rows.groupingSets([[key, detail], [key]], key, detail).agg(*measures, F.grouping(detail).alias("_total"))
+    keys = [key] if isinstance(key, str) else list(key)
+    sets = rows.groupingSets([[*keys, detail], keys], *keys, detail)
+    grouped = sets.agg(*measures, F.grouping(detail).alias("_total"))
     label = F.when(F.col("_total") == 1, SUMMARY).otherwise(F.col(detail).cast("string"))
     return grouped.withColumn(detail, label).drop("_total")
 

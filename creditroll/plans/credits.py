@@ -4,7 +4,7 @@ A *mention* is any token of a title list, repeated, empty or unknown. A *credit*
 attributes. A *listing* is a distinct pair of a person and a title that the catalog really has.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from creditroll.functions.aggregates import year_span
 from creditroll.functions.categories import CATEGORIES, Category, category_names
 from creditroll.functions.lists import title_tokens
-from creditroll.operators.joins import lookup
+from creditroll.operators.joins import lookup, sample_of
 from creditroll.operators.ranking import number_rows
 
 
@@ -26,25 +26,29 @@ def distinct_mentions(people: DataFrame, *keep: Column | str) -> DataFrame:
     return people.select("nconst", F.explode(F.array_distinct(title_tokens())).alias("tconst"), *keep)
 
 
-def with_titles(mentioned: DataFrame, titles: DataFrame, how: str = "left") -> DataFrame:
-    """Add the columns of ``titles`` to mentions. An unknown title has nulls, or drops out of an inner join."""
-    added = [column for column in titles.columns if column != "tconst"]
-    return lookup(mentioned, titles, "tconst", how).select(*mentioned.columns, *added)
+def mentioned_ids(people: DataFrame) -> DataFrame:
+    """Each mentioned ``tconst`` once, for a shuffle join. Spark would size a broadcast as if lists had one token."""
+    return mentions(people).select("tconst").distinct().hint("merge")
 
 
 def build_credits(people: DataFrame, titles: DataFrame) -> DataFrame:
     """The credits table: every mention with the columns of ``titles``."""
-    return with_titles(mentions(people), titles)
+    return _with_titles(people, mentions, titles, "left")
+
+
+def known_credits(people: DataFrame, titles: DataFrame) -> DataFrame:
+    """The credits whose title is among ``titles``, repeats included."""
+    return _with_titles(people, mentions, titles, "inner")
 
 
 def distinct_credits(people: DataFrame, titles: DataFrame, *keep: Column | str) -> DataFrame:
     """Credits without repeats; unknown titles stay."""
-    return with_titles(distinct_mentions(people, *keep), titles)
+    return _with_titles(people, distinct_mentions, titles, "left", *keep)
 
 
 def listings(people: DataFrame, titles: DataFrame, *keep: Column | str) -> DataFrame:
     """Every listing, with the person's columns in ``keep`` and the columns of ``titles``."""
-    return with_titles(distinct_mentions(people, *keep), titles, "inner")
+    return _with_titles(people, distinct_mentions, titles, "inner", *keep)
 
 
 def by_person(credits: DataFrame) -> GroupedData:
@@ -57,7 +61,7 @@ def by_person(credits: DataFrame) -> GroupedData:
 
 def unlisted_titles(titles: DataFrame, people: DataFrame) -> DataFrame:
     """The titles that nobody lists. Mentions are made distinct first, so a popular title is one row in the join."""
-    return titles.join(mentions(people).select("tconst").distinct(), "tconst", "left_anti")
+    return titles.join(mentioned_ids(people), "tconst", "left_anti")
 
 
 def route_credits(credits: DataFrame, categories: Sequence[Category] = CATEGORIES) -> DataFrame:
@@ -81,3 +85,12 @@ def order_by_year(credits: DataFrame) -> DataFrame:
     order = [F.asc_nulls_last("iYear"), "nconst", "tconst"]
     numbered = number_rows(credits.select("iYear", "nconst", "tconst"), order, "sort_position")
     return numbered.select("sort_position", "iYear", "nconst", "tconst")
+
+
+def _with_titles(
+    people: DataFrame, expand: Callable[..., DataFrame], titles: DataFrame, how: str, *keep: Column | str
+) -> DataFrame:
+    """Hot titles are looked for in a sample of the people, which is drawn before their lists are expanded."""
+    mentioned = expand(people, *keep)
+    added = [column for column in titles.columns if column != "tconst"]
+    return lookup(mentioned, titles, "tconst", how, expand(sample_of(people))).select(*mentioned.columns, *added)

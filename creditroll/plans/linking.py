@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from creditroll.functions.aggregates import join_distinct
 from creditroll.functions.numbers import to_int
+from creditroll.schemas import CORE_NAMES
 
 
 def collapse_crosswalk(crosswalk: DataFrame) -> DataFrame:
@@ -25,15 +26,19 @@ def attach_ids(records: DataFrame, crosswalk: DataFrame, key: str) -> DataFrame:
     return records.join(external_ids(crosswalk, key), key, "left")
 
 
-def mark_present(records: DataFrame, others: DataFrame, key: str, name: str) -> DataFrame:
-    """Add ``name``: whether each record's key occurs among ``others``, however often."""
-    present = others.select(key).distinct().withColumn(name, F.lit(True))
-    return records.join(present, key, "left").fillna({name: False})
+def mark_present(records: DataFrame, keys: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: whether each record is among the distinct ``keys``."""
+    return records.join(keys.withColumn(name, F.lit(True)), keys.columns, "left").fillna({name: False})
+
+
+def linked_ids(crosswalk: DataFrame, key: str) -> DataFrame:
+    """Each catalog id, named ``key``, that has an external id."""
+    return crosswalk.dropna(subset=["imdb", "QID"]).select(F.col("imdb").alias(key)).distinct()
 
 
 def mark_linked(records: DataFrame, crosswalk: DataFrame, key: str) -> DataFrame:
     """Add whether each record is ``linked`` to an external id, which is cheaper than attaching the ids."""
-    return mark_present(records, crosswalk.dropna(subset=["imdb", "QID"]).withColumnRenamed("imdb", key), key, "linked")
+    return mark_present(records, linked_ids(crosswalk, key), "linked")
 
 
 def type_titles(titles: DataFrame, *keep: str) -> DataFrame:
@@ -49,7 +54,7 @@ def type_titles(titles: DataFrame, *keep: str) -> DataFrame:
 
 def core_people(names: DataFrame) -> DataFrame:
     """The columns of raw people that the catalog keeps."""
-    return names.select("nconst", "primaryName", "primaryProfession", "knownForTitles")
+    return names.select(*CORE_NAMES.names)
 
 
 def link_people(names: DataFrame, crosswalk: DataFrame) -> DataFrame:

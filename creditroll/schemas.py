@@ -51,6 +51,9 @@ TITLES = StructType(
         "genres",
     )
 )
+# The fields of the dumps that the stored tables keep.
+CORE_NAMES = StructType(_text("nconst", "primaryName", "primaryProfession", "knownForTitles"))
+CORE_TITLES = StructType(_text("tconst", "titleType", "startYear", "isAdult"))
 CROSSWALK = StructType(_text("imdb", "QID"))
 DUMP_LINES = StructType(_text("file_name") + _fields(LongType(), "line_no") + _text("line_text"))
 NAME_CHANGES = StructType(_EDIT_HEADER + NAMES.fields)
@@ -58,7 +61,7 @@ TITLE_CHANGES = StructType(_EDIT_HEADER + TITLES.fields)
 
 TYPED_TITLES = StructType(_text("tconst", "iType") + _fields(IntegerType(), "iYear", "isAdult"))
 LINKED_TITLES = StructType(TYPED_TITLES.fields + _text("QID"))
-LINKED_PEOPLE = StructType(_text("nconst", "primaryName", "primaryProfession", "knownForTitles", "QID"))
+LINKED_PEOPLE = StructType(CORE_NAMES.fields + _text("QID"))
 PERSON_IDS = StructType(_text("nconst", "QID"))
 PROFESSIONS = StructType(_text("nconst", "QID", PROFESSION))
 CREDITS = StructType(_text("nconst") + LINKED_TITLES.fields)

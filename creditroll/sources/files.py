@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -21,6 +23,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI, which is the same however the path was spelled."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of what lies directly in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
@@ -42,3 +50,24 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a new folder that is removed again at the end of the block."""
+    make_temporary_folder(spark, path)
+    file_system, location = _locate(spark, path)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
+def move_into_place(spark: SparkSession, source: str, target: str) -> None:
+    """Let a finished file take the place of an output. On HDFS, readers see the old file or the new, and no gap."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    file_system, location = _locate(spark, target)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(hadoop.Path(source), location, options)

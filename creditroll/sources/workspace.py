@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,3 +43,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     need from it, and Spark plans their joins on its real size.
     """
     return store(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")
+
+
+class RollingTable:
+    """The working table of an iteration. Each version is removed once the next is stored, and the last on exit."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._held = ExitStack()
+
+    def __enter__(self) -> "RollingTable":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._held.close()
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Store the next version, which may be computed from the present one."""
+        spark, superseded, self._held = rows.sparkSession, self._held, ExitStack()
+        with superseded:
+            folder = self._held.enter_context(files.scratch_folder(spark, new_folder(spark, self._label)))
+            return store(rows, f"{folder}/rows")
