@@ -9,12 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.functions.aggregates import count_distinct_with_null, sum_or_zero
-from creditroll.functions.numbers import with_thousands
-from creditroll.operators.joins import left_join_null_safe
-from creditroll.operators.reshape import with_subtotals
-from creditroll.plans.decades import Decades, decade_cells, decade_counts, observed_decades, profile_years
+from creditroll.functions.lists import marker_to_null, tokens
+from creditroll.functions.numbers import decade, with_thousands
+from creditroll.operators.reshape import observed_values, with_subtotals
+from creditroll.plans.decades import Decades, decade_cells
 from creditroll.plans.profiles import distinct_members
-from creditroll.schemas import FLAGS, PROFESSION, SUMMARY
+from creditroll.schemas import FLAGS, NULL_TEXT, PROFESSION, REPORT, SUMMARY
+from creditroll.sources.workspace import materialize
 
 REPORT_KEY = (PROFESSION, "content")
 
@@ -56,15 +57,25 @@ def build_profession_report(professions: DataFrame, profiles: DataFrame) -> Data
 
 
 def build_decade_report(professions: DataFrame, profiles: DataFrame, decades: Decades | None = None) -> DataFrame:
-    """The measures over each profession's distinct people, with subtotals and a column per release decade."""
-    decades = observed_decades(profile_years(profiles)) if decades is None else decades
-    people = distinct_members(professions, profiles)
-    measures = with_subtotals(people, *REPORT_KEY, *report_measures(count_repeats=False, count_null_id=False))
-    report = measures.withColumnsRenamed({"minReleaseYear": "minKnownForYear", "maxReleaseYear": "maxKnownForYear"})
-    if not decades:
-        return report
-    counts = decade_counts(profile_years(people), REPORT_KEY, F.col("tokens"))
-    return left_join_null_safe(report, with_subtotals(counts, *REPORT_KEY, *decade_cells(decades)), REPORT_KEY)
+    """The measures over each profession's distinct people, with subtotals and a column per release decade.
+
+    A member gives one row as a person and one for each year, so a single join and aggregation yield both the
+    measures and the decade counts. The decades are taken from that small long table.
+    """
+    entries = F.array_prepend(tokens(F.coalesce("iYears", F.lit(NULL_TEXT))), F.lit(None).cast("string"))
+    rows = distinct_members(professions, profiles).withColumn("entry", F.explode(entries))
+    is_person, year = F.isnull("entry"), marker_to_null("entry", NULL_TEXT).try_cast("int")
+    rows = rows.withColumns({"is_person": is_person, "decade": decade(year), "QID": F.when(is_person, F.col("QID"))})
+    measures = [*report_measures(count_repeats=False, count_null_id=False), F.sum("tokens").alias("titles")]
+    counts = with_subtotals(rows, [PROFESSION, "is_person", "decade"], "content", *measures)
+    if decades is None:
+        counts = materialize(counts, "decade-counts")
+        decades = observed_values(counts.filter(~F.col("is_person")), "decade")
+
+    of_people = [F.max(F.when(F.col("is_person"), F.col(name))).alias(name) for name in REPORT.names[len(REPORT_KEY) :]]
+    counts = counts.withColumn("titles", F.when(~F.col("is_person"), F.col("titles")))
+    report = counts.groupBy(*REPORT_KEY).agg(*of_people, *decade_cells(decades))
+    return report.withColumnsRenamed({"minReleaseYear": "minKnownForYear", "maxReleaseYear": "maxKnownForYear"})
 
 
 def build_summary_feed(

@@ -4,6 +4,8 @@ import re
 
 import pytest
 
+from creditroll.insights.queries import title_link_coverage
+from creditroll.operators.joins import sample_of
 from creditroll.plans import credits, queries, reports
 from creditroll.recipes.rows import television_titles
 from creditroll.schemas import CREDITS, PROFESSIONS, PROFILES
@@ -55,3 +57,23 @@ def test_the_report_shuffles_each_input_once_and_multiplies_rows_only_for_subtot
     report = reports.build_profession_report(*inputs)
     assert [keys for keys in shuffle_keys(report) if "nconst" in keys] == ["nconst", "nconst"]
     assert physical_plan(report).count("Expand") == 1
+
+
+def test_the_decade_report_joins_its_inputs_once(spark):
+    inputs = [spark.createDataFrame([], schema) for schema in (PROFESSIONS, PROFILES)]
+    plan = physical_plan(reports.build_decade_report(*inputs, decades=[1990, None]))
+    assert (plan.count("Join"), plan.count("Scan")) == (1, 2)
+
+
+def test_no_broadcast_is_planned_above_an_explode(spark, small):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        for table in (credits.unlisted_titles(small.titles, small.names), title_link_coverage(spark, small.folder)):
+            lines = physical_plan(table).splitlines()
+            depths = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+            [explode] = [number for number, line in enumerate(lines) if "Generate" in line]
+            above = [lines[n] for n in range(explode) if depths[n] < min(depths[n + 1 : explode + 1])]
+            assert "Join" in "".join(above) and "BroadcastExchange" not in "".join(above)
+
+
+def test_hot_keys_are_looked_for_in_the_same_sample_every_time(spark):
+    assert re.search(r"Sample 0.0, 0.01, false, 0\b", physical_plan(sample_of(spark.range(10))))
