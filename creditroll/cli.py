@@ -16,6 +16,7 @@ JOBS = {
     "refresh": (refresh.run_full_refresh, ["input_dir", "output_dir"]),
     "load-names": (load.load_name_dump, ["dump", "output_dir"]),
     "load-titles": (load.load_title_dump, ["dump", "output_dir"]),
+    "load": (load.load_dumps, ["name_dump", "title_dump", "output_dir"]),
     "roll-up": (rollups.roll_up_folder, ["credits_dir", "output_dir"]),
     "import-rollup": (rollups.import_legacy_rollup, ["rollup_dir"]),
     "publish": (publish.publish_reports, ["tables_dir"]),
@@ -55,7 +56,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         job, paths = JOBS[options.command]
 
     spark = start_session(options.master)
-    result = job(spark, *[getattr(options, path) for path in paths])
+    switches = {"by_header": True} if getattr(options, "by_header", False) else {}
+    result = job(spark, *[getattr(options, path) for path in paths], **switches)
     if options.save:
         result.write.parquet(options.save)
         result = spark.read.parquet(options.save)
@@ -74,6 +76,8 @@ def _parser(queries: dict[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
         command = commands.add_parser(name, parents=[shared], help=_summary(job))
         for path in paths:
             command.add_argument(path)
+        if "by_header" in inspect.signature(job).parameters:
+            command.add_argument("--by-header", action="store_true", help="find dump columns by name, not position")
     query = commands.add_parser("query", parents=[shared], help="Run a query on a catalog folder.")
     query.add_argument("name", choices=sorted(queries), metavar="name")
     query.add_argument("data_dir")

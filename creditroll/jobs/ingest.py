@@ -6,22 +6,28 @@ from pyspark.sql import functions as F
 from creditroll import schemas
 from creditroll.functions.categories import CATEGORIES
 from creditroll.jobs import outputs
-from creditroll.jobs.load import RawInputs, load_linked_people, load_linked_titles
+from creditroll.jobs.load import RawInputs, read_both, store_linked_people, store_linked_titles
 from creditroll.jobs.outputs import Outputs
-from creditroll.jobs.rollups import roll_up_folder
+from creditroll.jobs.rollups import store_rollups
 from creditroll.operators.reshape import stack, stack_labelled
 from creditroll.plans import credits, professions
 from creditroll.session import side_by_side
 
 
-def run_ingest(spark: SparkSession, inputs: RawInputs | str, output_dir: str) -> DataFrame:
+def run_ingest(spark: SparkSession, inputs: RawInputs | str, output_dir: str, by_header: bool = False) -> DataFrame:
     """Load and link the dumps, split them into the stored tables, and return the row counts of those.
 
     The tables are the professions and their link coverage, the two leftover sets, and each of the six
-    categories' credits and people. A rerun replaces all of them.
+    categories' credits and people. A rerun replaces all of them. With ``by_header``, the dumps' columns are found by
+    name rather than by position.
     """
     raw, out = RawInputs.locate(spark, inputs), Outputs(spark, output_dir)
-    people, titles = side_by_side(spark, lambda: load_linked_people(raw, out), lambda: load_linked_titles(raw, out))
+    name_records, title_records = read_both(spark, raw.name_dump, raw.title_dump, by_header)
+    people, titles = side_by_side(
+        spark,
+        lambda: store_linked_people(name_records, raw.people_crosswalk, out),
+        lambda: store_linked_titles(title_records, raw.title_crosswalk, out),
+    )
     side_by_side(
         spark,
         lambda: store_unknown_profession(people, out),
@@ -55,14 +61,14 @@ def store_coverage(stored_professions: DataFrame, out: Outputs) -> DataFrame:
 
 def store_category_credits(people: DataFrame, titles: DataFrame, out: Outputs) -> DataFrame:
     """Store the credits with a folder per category, in one pass. A category without credits has no folder."""
-    known = credits.with_titles(credits.mentions(people), titles, "inner")
-    return out.store(outputs.CATEGORY_CREDITS, credits.route_credits(known), ["category"])
+    routed = credits.route_credits(credits.known_credits(people, titles))
+    return out.store(outputs.CATEGORY_CREDITS, routed, ["category"])
 
 
 def store_category_rollups(people: DataFrame, linked_titles: DataFrame, out: Outputs) -> DataFrame:
     """Store the credits by category, then roll the stored files up per person."""
     store_category_credits(people, linked_titles, out)
-    return roll_up_folder(out.spark, out.path(outputs.CATEGORY_CREDITS), out.folder)
+    return store_rollups(out.path(outputs.CATEGORY_CREDITS), out)
 
 
 def account_for_outputs(out: Outputs) -> DataFrame:

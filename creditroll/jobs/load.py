@@ -4,14 +4,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from creditroll import schemas
 from creditroll.jobs import outputs
 from creditroll.jobs.outputs import Outputs
-from creditroll.operators.joins import SaltedRows
+from creditroll.operators.joins import lookup
 from creditroll.operators.reshape import stack_labelled
 from creditroll.plans import linking
+from creditroll.quality.dumps import record_per_id
+from creditroll.session import side_by_side
 from creditroll.sources.crosswalks import find_crosswalk, read_crosswalk
 from creditroll.sources.dumps import read_dump
 from creditroll.sources.parquet import store
@@ -36,47 +37,76 @@ class RawInputs:
         return cls(f"{inputs}/name_dump", f"{inputs}/title_dump", people, titles)
 
 
-def usable_records(spark: SparkSession, dump_path: str, schema: StructType, quarantine_path: str) -> DataFrame:
-    """The records of a dump with one row per id, the id being the first field. Equal records count once.
+def read_names(spark: SparkSession, dump_path: str, by_header: bool = False) -> DataFrame:
+    """The records of a people dump. Read by header, only the fields that are kept have to be there."""
+    return read_dump(spark, dump_path, schemas.CORE_NAMES if by_header else schemas.NAMES, by_header)
+
+
+def read_titles(spark: SparkSession, dump_path: str, by_header: bool = False) -> DataFrame:
+    """The records of a title dump. Read by header, only the fields that are kept have to be there."""
+    return read_dump(spark, dump_path, schemas.CORE_TITLES if by_header else schemas.TITLES, by_header)
+
+
+def read_both(spark: SparkSession, name_dump: str, title_dump: str, by_header: bool) -> list[DataFrame]:
+    """The records of both dumps. A job calls this first, so that a bad header stops it before it replaces anything."""
+    return side_by_side(
+        spark, lambda: read_names(spark, name_dump, by_header), lambda: read_titles(spark, title_dump, by_header)
+    )
+
+
+def usable_records(records: DataFrame, quarantine_path: str) -> DataFrame:
+    """The records with one row per id, the id being the first field. Equal records count once.
 
     Records without an id, and all records of an id whose records differ, are written to ``quarantine_path``
-    with their ``reason``. The dump is decompressed only once.
+    with their ``reason``. One aggregation by id finds both the usable records and the conflicts.
     """
-    key = schema.names[0]
-    records = materialize(read_dump(spark, dump_path, schema).distinct(), "records")
-    identified = SaltedRows(records.filter(F.isnotnull(key)), key)
-    conflicting_ids = records.groupBy(key).count().filter(F.col("count") > 1).select(key)
-    rejected = stack_labelled(
-        "reason",
-        missing_id=records.filter(F.isnull(key)),
-        conflicting_records=identified.join(conflicting_ids, "left_semi"),
-    )
-    return identified.join(store(rejected, quarantine_path).select(key).distinct(), "left_anti")
+    key = records.columns[0]
+    per_id = materialize(record_per_id(records, key), "records")
+    conflicts = materialize(per_id.filter("conflicting").select(key, "conflicting"), "conflicts")
+    reason = F.when(F.isnull(key), "missing_id").when(F.col("conflicting"), "conflicting_records")
+    judged = lookup(records, conflicts, key, "left").select(reason.alias("reason"), *records.columns)
+    store(judged.filter(F.isnotnull("reason")).distinct(), quarantine_path)
+    return per_id.filter(~F.col("conflicting")).drop("conflicting")
 
 
-def load_name_dump(spark: SparkSession, dump_path: str, output_dir: str) -> DataFrame:
+def load_name_dump(spark: SparkSession, dump_path: str, output_dir: str, by_header: bool = False) -> DataFrame:
     """Store the people of a dump, one row each, and beside them the records that were set aside."""
-    out = Outputs(spark, output_dir)
-    names = usable_records(spark, dump_path, schemas.NAMES, out.path(outputs.QUARANTINED_NAMES))
-    return out.store(outputs.LOADED_PEOPLE, linking.core_people(names))
+    return _store_people(read_names(spark, dump_path, by_header), Outputs(spark, output_dir))
 
 
-def load_title_dump(spark: SparkSession, dump_path: str, output_dir: str) -> DataFrame:
+def load_title_dump(spark: SparkSession, dump_path: str, output_dir: str, by_header: bool = False) -> DataFrame:
     """Store the typed titles of a dump, one row each, and beside them the records that were set aside."""
+    return _store_titles(read_titles(spark, dump_path, by_header), Outputs(spark, output_dir))
+
+
+def load_dumps(
+    spark: SparkSession, name_dump: str, title_dump: str, output_dir: str, by_header: bool = False
+) -> DataFrame:
+    """Store the people and the typed titles of both dumps, and return them as one list."""
     out = Outputs(spark, output_dir)
-    titles = usable_records(spark, dump_path, schemas.TITLES, out.path(outputs.QUARANTINED_TITLES))
-    return out.store(outputs.LOADED_TITLES, linking.type_titles(titles))
+    names, titles = read_both(spark, name_dump, title_dump, by_header)
+    stored = side_by_side(spark, lambda: _store_people(names, out), lambda: _store_titles(titles, out))
+    names, titles = (table.withColumnRenamed(table.columns[0], "record_id") for table in stored)
+    return stack_labelled("dump", names=names, titles=titles)
+
+
+def store_linked_people(records: DataFrame, crosswalk_path: str, out: Outputs) -> DataFrame:
+    """Store the usable records of a people dump with their external ids."""
+    names = usable_records(records, out.path(outputs.QUARANTINED_NAMES))
+    return out.store(outputs.LINKED_PEOPLE, linking.link_people(names, read_crosswalk(out.spark, crosswalk_path)))
 
 
-def load_linked_people(inputs: RawInputs, out: Outputs) -> DataFrame:
-    """Store the people of the dump with their external ids."""
-    names = usable_records(out.spark, inputs.name_dump, schemas.NAMES, out.path(outputs.QUARANTINED_NAMES))
-    crosswalk = read_crosswalk(out.spark, inputs.people_crosswalk)
-    return out.store(outputs.LINKED_PEOPLE, linking.link_people(names, crosswalk))
+def store_linked_titles(records: DataFrame, crosswalk_path: str, out: Outputs) -> DataFrame:
+    """Store the usable records of a title dump, typed and with their external ids."""
+    titles = usable_records(records, out.path(outputs.QUARANTINED_TITLES))
+    return out.store(outputs.LINKED_TITLES, linking.link_titles(titles, read_crosswalk(out.spark, crosswalk_path)))
 
 
-def load_linked_titles(inputs: RawInputs, out: Outputs) -> DataFrame:
-    """Store the typed titles of the dump with their external ids."""
-    titles = usable_records(out.spark, inputs.title_dump, schemas.TITLES, out.path(outputs.QUARANTINED_TITLES))
-    crosswalk = read_crosswalk(out.spark, inputs.title_crosswalk)
-    return out.store(outputs.LINKED_TITLES, linking.link_titles(titles, crosswalk))
+def _store_people(records: DataFrame, out: Outputs) -> DataFrame:
+    names = usable_records(records, out.path(outputs.QUARANTINED_NAMES))
+    return out.store(outputs.LOADED_PEOPLE, linking.core_people(names))
+
+
+def _store_titles(records: DataFrame, out: Outputs) -> DataFrame:
+    titles = usable_records(records, out.path(outputs.QUARANTINED_TITLES))
+    return out.store(outputs.LOADED_TITLES, linking.type_titles(titles))

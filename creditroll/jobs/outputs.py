@@ -26,6 +26,7 @@ CATEGORY_PEOPLE = "people"
 PROFILES = "profiles"
 PROFESSION_REPORT = "profession_report"
 DECADE_REPORT = "decade_report"
+FEED_REPORT = "feed_report"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,10 @@ class Outputs:
         """The outputs in ``folder``, or else in a new shared folder that lasts until the application ends."""
         return cls(spark, folder or temporary_folder(spark, "outputs"))
 
+    def within(self, name: str) -> "Outputs":
+        """A folder of its own for a job whose tables would otherwise replace another job's of the same names."""
+        return Outputs(self.spark, self.path(name))
+
     def path(self, name: str) -> str:
         """Where a table is stored as Parquet."""
         return f"{self.folder}/{name}"
@@ -56,6 +61,6 @@ class Outputs:
         """The declared columns of all files under a table's folder."""
         return parquet.read_tree(self.spark, self.path(name), schema)
 
-    def upsert_table(self, name: str, keys: Sequence[str]) -> UpsertTable:
+    def upsert_table(self, name: str, keys: Sequence[str], order: Sequence[str] = ()) -> UpsertTable:
         """A table that is changed in batches rather than replaced."""
-        return UpsertTable(self.spark, self.path(name), keys)
+        return UpsertTable(self.spark, self.path(name), keys, order=order)

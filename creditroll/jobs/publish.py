@@ -19,12 +19,19 @@ def publish_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def publish_profession_report(out: Outputs) -> DataFrame:
     """Replace the profession report and return it."""
-    return _publish(out, outputs.PROFESSION_REPORT, reports.build_profession_report(*_report_inputs(out)))
+    return publish_report(out, outputs.PROFESSION_REPORT, reports.build_profession_report(*_report_inputs(out)))
 
 
 def publish_decade_report(out: Outputs) -> DataFrame:
     """Replace the decade report, which has a column per observed decade, and return it."""
-    return _publish(out, outputs.DECADE_REPORT, reports.build_decade_report(*_report_inputs(out)))
+    return publish_report(out, outputs.DECADE_REPORT, reports.build_decade_report(*_report_inputs(out)))
+
+
+def publish_report(out: Outputs, name: str, report: DataFrame) -> DataFrame:
+    """Replace a report's CSV, and return the Parquet copy kept beside it, which can tell ``NA`` from null."""
+    stored = out.store(name, report)
+    write_report_csv(stored, out.csv_path(name), reports.REPORT_KEY)
+    return stored
 
 
 def read_summary_feed(
@@ -46,10 +53,3 @@ def export_people(names: DataFrame, out: Outputs) -> DataFrame:
 
 def _report_inputs(out: Outputs) -> tuple[DataFrame, DataFrame]:
     return out.read(outputs.PROFESSIONS, schemas.PROFESSIONS), out.read(outputs.PROFILES, schemas.PROFILES)
-
-
-def _publish(out: Outputs, name: str, report: DataFrame) -> DataFrame:
-    """Keep a Parquet copy beside the CSV, which cannot tell a profession spelled ``NA`` from a missing one."""
-    stored = out.store(name, report)
-    write_report_csv(stored, out.csv_path(name), reports.REPORT_KEY)
-    return stored

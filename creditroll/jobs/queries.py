@@ -4,16 +4,20 @@ Tables go to ``output_dir``, replacing older ones. Without one they go to a temp
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from creditroll.jobs import ingest, outputs, publish
 from creditroll.jobs.outputs import Outputs
 from creditroll.plans import reports
+from creditroll.plans.credits import distinct_credits
 from creditroll.plans.decades import with_fixed_decades
 from creditroll.plans.linking import type_titles
-from creditroll.plans.professions import without_profession
+from creditroll.plans.professions import profession_tokens, without_profession
+from creditroll.plans.profiles import summarise_people
 from creditroll.plans.queries import catalog_profiles, people_linked, titles_linked
 from creditroll.session import side_by_side
 from creditroll.sources.catalog import Catalog
+from creditroll.sources.csv import write_report_csv
 
 
 def unknown_profession(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -72,15 +76,20 @@ def summary_feed(
     count_divisor: float = reports.COUNT_DIVISOR,
     adult_divisor: float = reports.ADULT_DIVISOR,
 ) -> DataFrame:
-    """Publish the main report and turn its CSV into the page's table, with formatted counts and marker sizes."""
-    out = Outputs.at(spark, output_dir)
-    profession_report(spark, data_dir, out.folder)
-    return publish.read_summary_feed(spark, out.csv_path(outputs.PROFESSION_REPORT), count_divisor, adult_divisor)
+    """Write the main report and turn its CSV into the page's table, with formatted counts and marker sizes.
+
+    The page shows no external ids, so this copy of the report leaves them out and has a name of its own.
+    """
+    catalog, path = Catalog(spark, data_dir), Outputs.at(spark, output_dir).csv_path(outputs.FEED_REPORT)
+    profiles = summarise_people(distinct_credits(catalog.names, type_titles(catalog.titles)))
+    report = reports.build_profession_report(profession_tokens(catalog.names), profiles.withColumn("QID", F.lit("")))
+    write_report_csv(report.withColumn("in_wikidata", F.lit(None).cast("long")), path, reports.REPORT_KEY)
+    return publish.read_summary_feed(spark, path, count_divisor, adult_divisor)
 
 
 def residual_review(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store and reload the leftovers: titles that nobody lists and people without a known profession."""
-    catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
+    catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir).within("review")
     side_by_side(
         spark,
         lambda: ingest.store_unlisted_titles(type_titles(catalog.titles), catalog.names, out),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from creditroll import schemas
 from creditroll.jobs import outputs, publish
 from creditroll.jobs.ingest import store_professions
-from creditroll.jobs.load import RawInputs, load_linked_people, load_linked_titles
+from creditroll.jobs.load import RawInputs, read_both, store_linked_people, store_linked_titles
 from creditroll.jobs.outputs import Outputs
 from creditroll.plans.credits import build_credits
 from creditroll.plans.profiles import build_profiles
@@ -17,38 +17,48 @@ from creditroll.sources import files
 from creditroll.sources.crosswalks import read_crosswalk
 
 
-def run_full_refresh(spark: SparkSession, inputs: RawInputs | str, output_dir: str) -> DataFrame:
+def run_full_refresh(
+    spark: SparkSession, inputs: RawInputs | str, output_dir: str, by_header: bool = False
+) -> DataFrame:
     """Bring ``output_dir`` up to date with the inputs and return the profession report's ``Summary`` rows.
 
-    A finished stage leaves a marker in its folder that names the edition of the inputs. A later run skips the
-    stages that have the marker and redoes the rest, so nothing half written or out of date is ever read.
+    A finished stage leaves a marker in each of its outputs that names the edition of the inputs, and rewriting a
+    table takes its marker away. A later run skips the stages that have all their markers and redoes the rest, so
+    nothing half written or out of date is ever read. With ``by_header``, the dumps' columns are found by name.
     """
     raw, out = RawInputs.locate(spark, inputs), Outputs(spark, output_dir)
-    marker_name = f"_DONE-{input_edition(spark, raw)}"
+    edition, (names, titles) = side_by_side(
+        spark, lambda: input_edition(spark, raw), lambda: read_both(spark, raw.name_dump, raw.title_dump, by_header)
+    )
+    marker_name = f"_DONE-{edition}{'-by-header' if by_header else ''}"
 
-    def stage(folder: str, write: Callable[[], DataFrame]) -> Callable[[], None]:
+    def stage(write: Callable[[], DataFrame], *folders: str) -> Callable[[], None]:
         def run() -> None:
-            if not files.exists(spark, f"{folder}/{marker_name}"):
+            if not all(files.exists(spark, f"{folder}/{marker_name}") for folder in folders):
                 write()
-                files.write_marker(spark, f"{folder}/{marker_name}")
+                for folder in folders:
+                    files.write_marker(spark, f"{folder}/{marker_name}")
 
         return run
 
+    def report_stage(publish_report: Callable[[Outputs], DataFrame], name: str) -> Callable[[], None]:
+        return stage(lambda: publish_report(out), out.path(name), out.csv_path(name))
+
     side_by_side(
         spark,
-        stage(out.path(outputs.LINKED_PEOPLE), lambda: load_linked_people(raw, out)),
-        stage(out.path(outputs.LINKED_TITLES), lambda: load_linked_titles(raw, out)),
+        stage(lambda: store_linked_people(names, raw.people_crosswalk, out), out.path(outputs.LINKED_PEOPLE)),
+        stage(lambda: store_linked_titles(titles, raw.title_crosswalk, out), out.path(outputs.LINKED_TITLES)),
     )
     side_by_side(
         spark,
-        stage(out.path(outputs.PROFESSIONS), lambda: store_professions(_stored_people(out), out)),
-        stage(out.path(outputs.CREDITS), lambda: _store_credits(out)),
+        stage(lambda: store_professions(_stored_people(out), out), out.path(outputs.PROFESSIONS)),
+        stage(lambda: _store_credits(out), out.path(outputs.CREDITS)),
     )
-    side_by_side(spark, stage(out.path(outputs.PROFILES), lambda: _store_profiles(raw, out)))
+    side_by_side(spark, stage(lambda: _store_profiles(raw, out), out.path(outputs.PROFILES)))
     side_by_side(
         spark,
-        stage(out.csv_path(outputs.PROFESSION_REPORT), lambda: publish.publish_profession_report(out)),
-        stage(out.csv_path(outputs.DECADE_REPORT), lambda: publish.publish_decade_report(out)),
+        report_stage(publish.publish_profession_report, outputs.PROFESSION_REPORT),
+        report_stage(publish.publish_decade_report, outputs.DECADE_REPORT),
     )
     report = out.read(outputs.PROFESSION_REPORT, schemas.REPORT)
     return report.filter(F.col("content") == schemas.SUMMARY).drop("content", *schemas.FLAGS)

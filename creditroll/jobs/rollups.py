@@ -6,18 +6,28 @@ from creditroll import schemas
 from creditroll.jobs.outputs import CATEGORY_PEOPLE, Outputs
 from creditroll.plans.credits import roll_up_people
 from creditroll.plans.profiles import repair_legacy_rollup
-from creditroll.sources.parquet import file_label, narrowed, read_tree, widened
+from creditroll.sources.parquet import labelled_paths, narrowed, read_labelled, read_tree, widened
+
+CREDIT_FILES = "*.parquet"
 
 
 def roll_up_folder(spark: SparkSession, credits_dir: str, output_dir: str) -> DataFrame:
     """Roll the ``*.parquet`` credit files under a folder up to one row per category and person.
 
-    A file's category comes from its name or its folder's. All categories share one scan and one shuffle, and
-    are stored as one table with a folder per category, replacing the old rollups.
+    A file's category comes from its name or path. Credits that were stored without ``QID`` are refused, as their
+    titles would all count as unlinked.
     """
-    scanned = read_tree(spark, credits_dir, widened(schemas.CREDITS), "*.parquet")
-    routed = scanned.select(file_label().alias("category"), *narrowed(schemas.CREDITS))
-    return Outputs(spark, output_dir).store(CATEGORY_PEOPLE, roll_up_people(routed), ["category"])
+    for category, paths in labelled_paths(spark, credits_dir, "category", CREDIT_FILES).items():
+        if "QID" not in spark.read.parquet(*paths, recursiveFileLookup=True, pathGlobFilter=CREDIT_FILES).columns:
+            raise ValueError(f"The {category} credits under {credits_dir} have no QID column.")
+    return store_rollups(credits_dir, Outputs(spark, output_dir))
+
+
+def store_rollups(credits_dir: str, out: Outputs) -> DataFrame:
+    """Replace the rollups, a folder per category, from files of linked credits. All categories share one shuffle."""
+    scanned = read_labelled(out.spark, credits_dir, widened(schemas.CREDITS), "category", CREDIT_FILES)
+    routed = scanned.select("category", *narrowed(schemas.CREDITS))
+    return out.store(CATEGORY_PEOPLE, roll_up_people(routed), ["category"])
 
 
 def import_legacy_rollup(spark: SparkSession, path: str) -> DataFrame:

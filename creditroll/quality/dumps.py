@@ -32,12 +32,17 @@ def validate_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return per_file.join(unique, "file_name", "left").withColumn("repeated_id_lines", repeated).drop("count")
 
 
-def unambiguous_records(records: DataFrame, key: str) -> DataFrame:
-    """One row per id whose records are all equal. Two records per id cross the shuffle, however many it has."""
+def record_per_id(records: DataFrame, key: str) -> DataFrame:
+    """One record of each id, and whether the id has ``conflicting`` ones. A task sends two per id, however many."""
     record = F.struct(*[column for column in records.columns if column != key])
     identified = records.filter(F.isnotnull(key))
     extremes = identified.groupBy(key).agg(F.min(record).alias("low"), F.max(record).alias("high"))
-    return extremes.filter(F.col("low") == F.col("high")).select(key, "low.*")
+    return extremes.select(key, "low.*", (F.col("low") != F.col("high")).alias("conflicting"))
+
+
+def unambiguous_records(records: DataFrame, key: str) -> DataFrame:
+    """One row per id whose records are all equal."""
+    return record_per_id(records, key).filter(~F.col("conflicting")).drop("conflicting")
 
 
 def edition_diff(earlier: DataFrame, current: DataFrame, key: str) -> DataFrame:

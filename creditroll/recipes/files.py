@@ -13,7 +13,7 @@ from creditroll.plans.professions import build_professions, link_coverage
 from creditroll.plans.queries import people_linked, titles_linked
 from creditroll.sources.catalog import Catalog
 from creditroll.sources.csv import read_csv, write_report_csv
-from creditroll.sources.parquet import file_label, read_tree
+from creditroll.sources.parquet import read_labelled
 
 
 def raw_titles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,13 +39,11 @@ def stored_titles_by_category(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def stored_credit_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the credits by category, and count what the ``*.parquet`` files of each hold in one scan."""
+    """Store the credits by category, and count what the ``*.parquet`` files of each hold."""
     out = Outputs.at(spark, output_dir)
     credits_by_category(spark, data_dir, out.folder)
-    stored = read_tree(spark, out.path(outputs.CATEGORY_CREDITS), schemas.CREDITS, "*.parquet")
-    return stored.groupBy(file_label().alias("category")).agg(
-        F.count("*").alias("credits"), F.count("QID").alias("linked")
-    )
+    stored = read_labelled(spark, out.path(outputs.CATEGORY_CREDITS), schemas.CREDITS, "category", "*.parquet")
+    return stored.groupBy("category").agg(F.count("*").alias("credits"), F.count("QID").alias("linked"))
 
 
 def published_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

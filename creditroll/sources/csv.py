@@ -1,5 +1,6 @@
 """CSV that reads back as it was written: UTF-8, a header, inner quotes doubled and null spelled ``NA``."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditroll.schemas import NULL_TEXT
+from creditroll.sources import files
 
 _FORMAT = {
     "header": True,
@@ -25,8 +27,18 @@ def write_ordered_csv(rows: DataFrame, path: str, order: Sequence[str]) -> None:
 
 
 def write_report_csv(report: DataFrame, path: str, order: Sequence[str]) -> None:
-    """Replace ``path`` with one ordered file. One task writes it, so this is for aggregated reports only."""
-    _write(report.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order)), path)
+    """Replace the one ordered file in the folder ``path``. One task writes it, so this is for aggregated reports only.
+
+    The file is written aside and then takes the old one's place, so a stop leaves the old report readable.
+    """
+    spark = report.sparkSession
+    published = _data_files(spark, path) or ["part-00000.csv"]
+    if len(published) > 1:
+        raise FileExistsError(f"{path} holds several files, so it is not a report.")
+    with files.scratch_folder(spark, f"{path}/_new-{uuid.uuid4().hex}") as aside:
+        _write(report.repartition(1).sortWithinPartitions(*map(F.asc_nulls_last, order)), aside)
+        [written] = _data_files(spark, aside)
+        files.move_into_place(spark, f"{aside}/{written}", f"{path}/{published[0]}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -34,5 +46,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.options(**_FORMAT).csv(path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST")
 
 
+def _data_files(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in files.child_names(spark, folder) if not name.startswith(("_", "."))]
+
+
 def _write(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**_FORMAT).csv(path)

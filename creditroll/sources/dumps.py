@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from creditroll.schemas import NULL_TEXT
 from creditroll.sources.files import landing_options
+from creditroll.sources.workspace import materialize
 
 HEADER_LINE = 1
 
@@ -38,11 +39,18 @@ def is_blank(line: Column | str) -> Column:
 def read_dump(spark: SparkSession, path: str, schema: StructType, by_header: bool = False) -> DataFrame:
     """The records of a dump file or a folder of them, without headers and blank lines.
 
-    Fields are taken in the schema's order. With ``by_header`` they are found by name instead, for editions
-    that have added or moved columns. Gzip cannot be split, so each file is read by one task.
+    Fields are taken in the schema's order. With ``by_header`` they are found by their names in each file's own
+    header instead, which takes one more pass and fails right away if a header lacks one. Gzip cannot be split, so
+    each file is read by one task.
     """
-    fields = spark.read.options(**_FORMAT).csv(path, schema=None if by_header else schema)
-    return _records(fields.select(*schema.names))
+    reader = spark.read.options(**_FORMAT)
+    if not by_header:
+        return _records(reader.csv(path, schema))
+    layouts, width = _layouts(spark, path, schema.names)
+    by_position = reader.csv(path, ", ".join(f"field{number} string" for number in range(width)))
+    lines = by_position.select("_metadata.file_path", F.array(*by_position.columns).alias("fields"))
+    named = [F.element_at("fields", F.col(name)).alias(name) for name in schema.names]
+    return _records(lines.join(layouts, "file_path", "left").select(*named))
 
 
 def read_dump_stream(spark: SparkSession, folder: str, schema: StructType, files_per_batch: int) -> DataFrame:
@@ -56,6 +64,29 @@ def parse_dump_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return _records(split.select(*[F.get("fields", index).alias(name) for index, name in enumerate(schema.names)]))
 
 
+def _layouts(spark: SparkSession, path: str, names: list[str]) -> tuple[DataFrame, int]:
+    """Per ``file_path``, the position of each name in the file's header; and the greatest of all positions."""
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).filter("_metadata.file_block_start = 0")
+    # Only lines that could be a header keep their text, so next to nothing is shuffled.
+    numbered = lines.filter(~is_blank("value")).select(
+        "_metadata.file_path",
+        F.when(F.col("value").contains(names[0]), F.col("value")).otherwise("").alias("line"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    earliest = numbered.groupBy("file_path", "line").agg(F.min("number").alias("number"))
+    header = F.transform(F.split(F.min_by("line", "number"), "\t"), lambda name: F.btrim(name, F.lit(" \ufeff")))
+    positions = [F.array_position("header", name).cast("int").alias(name) for name in names]
+    headers = earliest.groupBy("file_path").agg(header.alias("header"))
+    layouts = materialize(headers.select("file_path", *positions), "layouts")
+
+    lacking = [F.min(F.when(F.col(name) == 0, F.col("file_path"))) for name in names]
+    width, *examples = layouts.agg(F.max(F.array_max(F.array(*names))), *lacking).first()
+    for name, file_path in zip(names, examples):
+        if file_path:
+            raise ValueError(f"The header of {file_path} lacks the column {name}.")
+    return layouts, width or 1
+
+
 def _records(fields: DataFrame) -> DataFrame:
     filled = fields.filter(~is_blank(F.concat_ws("", *fields.columns)))
     return filled.select(*[clean_field(name).alias(name) for name in fields.columns])

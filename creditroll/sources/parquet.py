@@ -1,11 +1,16 @@
 """Storing tables as Parquet, and reading folders of Parquet files that other tools have filled."""
 
+import re
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
+from creditroll.sources import files
+
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path``, stale partitions included, and return it as stored."""
@@ -47,14 +52,30 @@ def holding_folder() -> Column:
     return _unescaped(F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1))
 
 
-def file_label() -> Column:
-    """The group that a scanned row's file stands for.
+def labelled_paths(spark: SparkSession, root: str, label: str, pattern: str) -> dict[str, list[str]]:
+    """The files and folders under ``root`` that hold each group of matching files, by the name of the group.
 
-    ``Movies.parquet``, ``Movies/part-0.parquet`` and ``category=Movies/part-0.parquet`` all give ``Movies``.
+    A folder ``<label>=Movies`` names the group. Otherwise the first step below the root does, partition folders
+    aside: ``Movies.parquet``, ``Movies/data_0.parquet`` and ``day=1/Movies.parquet`` are all ``Movies``.
     """
-    folder, file_name = holding_folder(), F.col("_metadata.file_name")
-    name = F.when(file_name.startswith("part-") | folder.contains("="), folder).otherwise(_unescaped(file_name))
-    return F.substring_index(F.substring_index(name, "=", -1), ".parquet", 1)
+    depth = urlsplit(files.full_uri(spark, root)).path.rstrip("/").count("/")
+    groups: dict[str, set[str]] = {}
+    for uri in read_tree(spark, root, StructType(), pattern).inputFiles():
+        steps = unquote(uri).split("/")
+        below = list(enumerate(steps, start=1))[min(depth - urlsplit(uri).path.count("/"), -1) :]
+        named = [(end, step) for end, step in below if step.startswith(f"{label}=")]
+        end, step = (named or [(end, step) for end, step in below if "=" not in step] or below)[0]
+        name = unquote(step.partition("=")[2]) if named else step.removesuffix(".parquet")
+        groups.setdefault(name, set()).add(re.sub(r"[][{}*?\\]", r"\\\g<0>", "/".join(steps[:end])))
+    return {name: sorted(paths) for name, paths in sorted(groups.items())}
+
+
+def read_labelled(spark: SparkSession, root: str, schema: StructType, label: str, pattern: str) -> DataFrame:
+    """Like ``read_tree``, with a first column ``label`` that names each row's group among ``labelled_paths``."""
+    reader = spark.read.schema(schema).options(recursiveFileLookup=True, pathGlobFilter=pattern)
+    groups = labelled_paths(spark, root, label, pattern) or {"": [root]}
+    scans = [reader.parquet(*paths).select(F.lit(name).alias(label), "*") for name, paths in groups.items()]
+    return reduce(DataFrame.union, scans)
 
 
 def _unescaped(segment: Column) -> Column:

@@ -21,12 +21,15 @@ class UpsertTable:
 
     Writing a batch costs only its own size. Every ``compact_after`` batches they are folded into a new snapshot,
     which keeps reads short. A folder counts only once its marker is in ``_commits``, and is never changed after
-    that: a write that was cut off is invisible, and writing a version again does nothing.
+    that: a write that was cut off is invisible, and writing a version again does nothing. Rows are stored sorted by
+    ``order``, if that is given.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, keys: Sequence[str], compact_after: int = 16, order: Sequence[str] = ()
+    ) -> None:
         self.spark, self.folder, self.keys = spark, folder, list(keys)
-        self._compact_after = compact_after
+        self._compact_after, self._order = compact_after, order
         self._schema: StructType | None = None
 
     @property
@@ -94,7 +97,8 @@ class UpsertTable:
 
     def _commit(self, kind: str, version: int, rows: DataFrame) -> None:
         if not files.exists(self.spark, self._marker(kind, version)):
-            self._schema = store(rows, self._path(kind, version)).schema
+            ordered = rows.sort(*self._order) if self._order else rows
+            self._schema = store(ordered, self._path(kind, version)).schema
             files.write_marker(self.spark, self._marker(kind, version))
 
     def _read(self, kind: str, version: int) -> DataFrame:

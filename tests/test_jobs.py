@@ -1,10 +1,13 @@
 """The batch jobs from files to files. The dumps are made up, and their broken lines are broken on purpose."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql.types import StructType
 
 from creditroll import cli, schemas
-from creditroll.jobs import ingest, load, refresh, rollups
+from creditroll.incremental.queries import category_reload
+from creditroll.jobs import ingest, load, publish, queries, refresh, rollups
 from creditroll.sources.parquet import widened
 from tests.catalogs import person, small_tables, title, write_dump, write_table
 from tests.helpers import csv_rows, data_files, rows
@@ -118,6 +121,62 @@ def test_folder_rollup_takes_categories_from_names_and_paths_and_skips_other_fil
     )
 
 
+@pytest.mark.parametrize("layout", ["dt=2025-03-01/{}.parquet", "{}/data_0.parquet", "a [b]=1/category={}/x.parquet"])
+def test_folder_rollup_keeps_the_categories_of_any_layout_apart(spark, tmp_path, layout):
+    for category in ("Movies", "TV"):
+        write_table(tmp_path / "k=v" / layout.format(category), schemas.CREDITS, [("nm1", "tt1", None, 1, 0, None)])
+    rolled = rollups.roll_up_folder(spark, f"{tmp_path}/k=v/", str(tmp_path))
+    assert rows(rolled) == rows([("Movies", "nm1", 1, 0, 1, 1), ("TV", "nm1", 1, 0, 1, 1)])
+
+
+def test_reload_and_review_leave_the_linked_tables_alone(spark, input_dir, small_dir, tmp_path):
+    out = tmp_path / "out"
+    ingest.run_ingest(spark, str(input_dir), str(out))
+    ingested = data_files(out)
+    category_reload(spark, small_dir, str(out))
+    queries.residual_review(spark, small_dir, str(out))
+    assert ingested < data_files(out)
+    with pytest.raises(ValueError, match="no QID"):
+        rollups.roll_up_folder(spark, f"{out}/reloaded/titles", str(out))
+
+
+def test_the_feed_needs_no_crosswalk_and_leaves_the_report_alone(spark, tmp_path):
+    for name, schema in (("name_basics", schemas.NAMES), ("title_basics", schemas.TITLES)):
+        write_table(tmp_path / f"{name}.parquet", schema, small_tables()[name])
+    feed = queries.summary_feed(spark, str(tmp_path), str(tmp_path))
+    assert rows([row[:3] for row in feed.collect()]) == rows([(a, str(b), str(c)) for a, b, c, *_ in SUMMARY_ROWS])
+    assert not list(tmp_path.glob("profession_report*"))
+
+
+def test_a_refresh_that_was_stopped_on_other_inputs_leaves_no_trace(spark, input_dir, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    out, first = tmp_path / "out", load.RawInputs.locate(spark, str(input_dir))
+    write_dump(tmp_path / "other.tsv.gz", schemas.NAMES, [person("nm10", "agent", "tt8")])
+    refresh.run_full_refresh(spark, first, str(out))
+    published = csv_rows(out / "profession_report.csv")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(publish, "write_report_csv", stop)
+        refresh.run_full_refresh(spark, replace(first, name_dump=f"{tmp_path}/other.tsv.gz"), str(out))
+    assert csv_rows(out / "profession_report.csv") == published
+    assert rows(refresh.run_full_refresh(spark, first, str(out))) == rows(SUMMARY_ROWS)
+
+
+def test_jobs_find_moved_columns_by_header_and_replace_nothing_if_one_is_absent(spark, input_dir, tmp_path):
+    out, moved = f"{tmp_path}/out", StructType(schemas.NAMES.fields[::-1])
+    write_dump(input_dir / "name_dump/c.tsv.gz", moved, [person("nm10", "agent", "tt8")[::-1]])
+    with_agent = [*SUMMARY_ROWS, ("agent", 1, 1, 1, 2020, 2020)]
+    assert rows(refresh.run_full_refresh(spark, str(input_dir), out, by_header=True)) == rows(with_agent)
+
+    written = data_files(out)
+    write_dump(input_dir / "title_dump/b.tsv.gz", StructType(schemas.TITLES.fields[:5]), [title("tt10")[:5]])
+    for command in ("ingest", "refresh"):
+        with pytest.raises(ValueError, match="startYear"):
+            cli.main([command, str(input_dir), out, "--by-header"])
+    assert data_files(out) == written
+
+
 def test_legacy_infinities_become_nulls(spark, tmp_path):
     layout = StructType.fromDDL("nconst string, content int, minReleaseYear double, maxReleaseYear double")
     old = [("nm1", 2, 1994.0, 2000.0), ("nm2", 1, float("inf"), float("-inf")), ("nm3", 1, None, None)]

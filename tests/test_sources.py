@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from creditroll import schemas
-from creditroll.sources import csv, dumps, files, parquet, workspace
+from creditroll.sources import buckets, csv, dumps, files, parquet, workspace
 from creditroll.sources.crosswalks import find_crosswalk, read_crosswalk
 from creditroll.sources.upserts import UpsertTable
 from tests.catalogs import ODD_NAMES, write_dump, write_table
-from tests.helpers import csv_rows, data_files, rows, settings
+from tests.helpers import csv_rows, data_files, physical_plan, rows, settings
 
 AWKWARD_LINES = {
     'nm1\t"Bo\t\\N\t\\N\tactor\ttt1': ("nm1", '"Bo', "\\N", "\\N", "actor", "tt1"),
@@ -37,9 +37,18 @@ def test_dump_files_and_archived_lines_give_the_same_records(spark, tmp_path):
     assert rows(dumps.parse_dump_lines(spark.createDataFrame(archived, schemas.DUMP_LINES), schemas.NAMES)) == expected
 
 
-def test_dump_columns_can_be_found_by_header(spark, tmp_path):
-    write_dump(tmp_path / "ids.tsv.gz", StructType.fromDDL("QID string, note string, imdb string"), ["Q1\tx\tnm1"])
-    assert dumps.read_dump(spark, str(tmp_path), schemas.CROSSWALK, by_header=True).collect() == [("nm1", "Q1")]
+def test_dump_columns_are_found_in_the_header_of_each_file(spark, tmp_path):
+    def write(name, columns, *lines):
+        write_dump(tmp_path / name, SimpleNamespace(names=columns.split()), lines)
+
+    write("a.tsv.gz", "QID note imdb", "Q1\tx\tnm1", "Q2")
+    write("b.tsv.gz", "imdb QID", "nm3\tQ3\tsurplus", "QID\timdb")
+    found = dumps.read_dump(spark, str(tmp_path), schemas.CROSSWALK, by_header=True)
+    assert rows(found) == rows([("nm1", "Q1"), (None, "Q2"), ("nm3", "Q3"), ("QID", "imdb")])
+
+    write("c.tsv.gz", "id QID", "imdb\tQID")
+    with pytest.raises(ValueError, match="c.tsv.gz lacks the column imdb"):
+        dumps.read_dump(spark, str(tmp_path), schemas.CROSSWALK, by_header=True)
 
 
 def test_a_csv_crosswalk_is_read_by_column_name(spark, tmp_path):
@@ -111,6 +120,37 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
         files.make_temporary_folder(spark, str(tmp_path))
 
 
+def test_a_rolling_table_keeps_only_its_latest_version(spark):
+    def versions():
+        return len(list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*/countdown-*")))
+
+    with workspace.RollingTable("countdown") as table:
+        numbers = table.replace(spark.range(3))
+        numbers = table.replace(numbers.filter("id > 0"))
+        assert (numbers.count(), versions()) == (2, 1)
+    assert versions() == 0
+
+
+def test_a_report_stays_readable_until_its_replacement_is_whole(spark, tmp_path):
+    csv.write_report_csv(spark.range(2), str(tmp_path), ["id"])
+    with pytest.raises(Exception, match="stopped"):
+        csv.write_report_csv(spark.range(2).filter(F.raise_error("stopped").isNull()), str(tmp_path), ["id"])
+    assert csv_rows(tmp_path) == [[["id"], ["0"], ["1"]]]
+    csv.write_report_csv(spark.range(1), str(tmp_path), ["id"])
+    assert csv.read_csv(spark, str(tmp_path), spark.range(1).schema).collect() == [(0,)]
+    assert len(data_files(tmp_path)) == 1
+
+
+def test_the_buckets_of_a_batch_reach_the_scan_of_every_part_of_a_table(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), ["id", buckets.BUCKET], order=[buckets.BUCKET])
+    table.create(buckets.with_bucket(spark.range(1_000), "id"))
+    table.upsert(buckets.with_bucket(spark.range(990, 1_010), "id"))
+    found = table.read().filter(buckets.touched_by(buckets.with_bucket(spark.range(0, 2_000, 1_000), "id")))
+    assert sorted(row.id for row in found.collect()) == [0, 1_000]
+    plan = physical_plan(table.read().filter(buckets.touched_by(found)))
+    assert plan.count("FileScan") == plan.count(f"In({buckets.BUCKET}") == 3
+
+
 def keyed(spark, **values):
     return spark.createDataFrame(list(values.items()), "key string, value int").coalesce(1)
 
