@@ -40,11 +40,16 @@ def start_table(table: UpsertTable, records: DataFrame) -> None:
     table.create(records.withColumns({name: F.lit(None).cast(kind) for name, kind in types.items()}))
 
 
-def merge_edits(table: UpsertTable, edits: DataFrame, version: int | None = None) -> DataFrame:
-    """Store those edits of a batch that are newer than what the table holds, and return them."""
+def merge_edits(
+    table: UpsertTable, edits: DataFrame, version: int | None = None, touched: Column | None = None
+) -> DataFrame:
+    """Store those edits of a batch that are newer than what the table holds, and return them.
+
+    ``touched`` is a filter that the edited records' stored rows pass, so that the others need not be read.
+    """
     version = table.version + 1 if version is None else version
     earlier = table.read_with_replaced(version - 1).filter(F.isnotnull("change_id")).select(*table.keys, *EDIT_ORDER)
-    rivals = narrow_to(earlier, edits, *table.keys)
+    rivals = narrow_to(earlier if touched is None else earlier.filter(touched), edits, *table.keys)
     # A stored edit beats its own repeat, because true sorts after false.
     contest = stack([edits.withColumn("stored", F.lit(False)), rivals.withColumn("stored", F.lit(True))])
     winners = latest_per_key(contest, table.keys, [*EDIT_ORDER, "stored"])

@@ -9,14 +9,17 @@ from creditroll.functions.numbers import percent
 from creditroll.incremental.edits import EDIT_COLUMNS, is_delete, live_records, merge_edits, start_table
 from creditroll.jobs.outputs import Outputs
 from creditroll.operators.reshape import stack
-from creditroll.plans.linking import mark_linked
+from creditroll.plans.linking import linked_ids, mark_present
 from creditroll.plans.professions import profession_tokens
 from creditroll.schemas import PROFESSION
 from creditroll.session import side_by_side
+from creditroll.sources.buckets import BUCKET, touched_by, with_bucket
 from creditroll.streaming.feeds import CATCH_UP, StreamOptions, for_each_stored_batch, start
 
 TABLE = "live_coverage"
 _PEOPLE = "live_coverage_people"
+_LINKS = "live_coverage_links"
+_PERSON = ["nconst", BUCKET]
 
 
 def start_coverage(
@@ -25,25 +28,28 @@ def start_coverage(
     """Count ``names`` once, then correct the counts after each batch of edits.
 
     A person whose edit wins is subtracted as they were and added as they are, so nobody else is counted again.
-    That holds only while the crosswalk stays the same; start in a new folder when it is replaced.
+    People and linked ids are stored in buckets, and a batch reads only those that it touches. The crosswalk is read
+    once; start in a new folder when it is replaced.
     """
-    people, coverage = out.upsert_table(_PEOPLE, ["nconst"]), out.upsert_table(TABLE, [PROFESSION])
+    people, links = (out.upsert_table(name, _PERSON, order=[BUCKET]) for name in (_PEOPLE, _LINKS))
+    coverage = out.upsert_table(TABLE, [PROFESSION])
+    linked = linked_ids(crosswalk, "nconst")
     side_by_side(
         out.spark,
-        lambda: start_table(people, names.select("nconst", "primaryProfession")),
-        lambda: coverage.create(_summed(_signed_counts(names.withColumn("sign", F.lit(1)), crosswalk))),
+        lambda: start_table(people, with_bucket(names.select("nconst", "primaryProfession"), "nconst")),
+        lambda: links.create(with_bucket(linked, "nconst")),
+        lambda: coverage.create(_summed(_signed_counts(names.withColumn("sign", F.lit(1)), linked))),
     )
 
     def correct(edits: DataFrame, batch_id: int) -> None:
-        before, after = batch_id, batch_id + 1
-        winners = merge_edits(people, edits, after)
-        leaving = live_records(people, before).join(winners, "nconst", "left_semi").withColumn("sign", F.lit(-1))
-        entering = winners.filter(~is_delete()).withColumn("sign", F.lit(1))
-        their_ids = crosswalk.join(winners.select(F.col("nconst").alias("imdb")), "imdb", "left_semi")
-        corrections = _signed_counts(stack([leaving, entering]), their_ids)
-        coverage.replace(_summed(stack([coverage.read(before), corrections])), after)
+        before, after, touched = batch_id, batch_id + 1, touched_by(edits)
+        winners = merge_edits(people, edits, after, touched)
+        leaving = live_records(people, before).filter(touched).join(winners, "nconst", "left_semi")
+        moves = [leaving.withColumn("sign", F.lit(-1)), winners.filter(~is_delete()).withColumn("sign", F.lit(1))]
+        their_links = links.read().filter(touched).join(winners, "nconst", "left_semi").drop(BUCKET)
+        coverage.replace(_summed(stack([coverage.read(before), _signed_counts(stack(moves), their_links)])), after)
 
-    edits = name_edits.select("nconst", "primaryProfession", *EDIT_COLUMNS)
+    edits = with_bucket(name_edits.select("nconst", "primaryProfession", *EDIT_COLUMNS), "nconst")
     return start(for_each_stored_batch(edits, out, TABLE, correct), out, TABLE, options)
 
 
@@ -52,8 +58,8 @@ def read_coverage(out: Outputs) -> DataFrame:
     return out.upsert_table(TABLE, [PROFESSION]).read()
 
 
-def _signed_counts(people: DataFrame, crosswalk: DataFrame) -> DataFrame:
-    tokens = profession_tokens(mark_linked(people, crosswalk, "nconst"), "linked", "sign")
+def _signed_counts(people: DataFrame, linked: DataFrame) -> DataFrame:
+    tokens = profession_tokens(mark_present(people, linked, "linked"), "linked", "sign")
     return tokens.groupBy(PROFESSION, "sign").agg(
         (F.count("*") * F.col("sign")).alias("n"),
         (count_distinct_if(F.col("linked"), F.col("nconst")) * F.col("sign")).alias("nQID"),

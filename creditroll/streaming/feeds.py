@@ -3,8 +3,10 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -12,11 +14,13 @@ from creditroll.jobs.outputs import Outputs
 from creditroll.operators.sizes import input_bytes, shuffle_partitions
 from creditroll.sources import files
 from creditroll.sources.parquet import store
+from creditroll.sources.workspace import materialize
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _REPLAY_FILE_BYTES = 2 * 1024 * 1024
-_LOG_BYTES_PER_STATE_STORE = 256 * 1024
+_LOG_FILE = "log_file"
+_FILE_FACTS = ("path", "size", "modification_time")
 
 
 @dataclass(frozen=True)
@@ -30,11 +34,6 @@ class StreamOptions:
     interval: str | None = None
     state_partitions: int | None = None
 
-    @classmethod
-    def for_backfill(cls, log: DataFrame) -> "StreamOptions":
-        """Options for replaying a log. Each state store costs time in every batch, so a short log gets few."""
-        return cls(state_partitions=_pieces(log, _LOG_BYTES_PER_STATE_STORE))
-
 
 CATCH_UP = StreamOptions()
 
@@ -47,14 +46,21 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType, files_per_ba
 def replay(log: DataFrame, folder: str, batches: int = 3) -> DataFrame:
     """An archived log as a feed of several batches, to backfill a job. The jobs do not depend on the order of rows.
 
-    The log is laid out in ``folder`` once, so that a stopped backfill finds the same files again.
+    The log's files are laid out in ``folder``, each row with a mark of the file's path, size and time. A later call
+    lands only the files that are new or have changed. A changed file is landed whole, as the jobs ignore repeats.
     """
     spark = log.sparkSession
-    files_per_batch = _pieces(log, batches * _REPLAY_FILE_BYTES)
-    if not files.exists(spark, f"{folder}/_READY"):
-        store(log.repartition(batches * files_per_batch), folder)
-        files.write_marker(spark, f"{folder}/_READY")
-    return read_feed(spark, folder, log.schema, files_per_batch)
+    marked = log.withColumn(_LOG_FILE, F.xxhash64(*[f"_metadata.file_{fact}" for fact in _FILE_FACTS]))
+    finished = list(takewhile(lambda path: files.exists(spark, f"{path}/_READY"), (f"{folder}/{n}" for n in count())))
+    if finished:
+        landed = spark.read.schema(marked.schema).parquet(*finished).select(_LOG_FILE).distinct()
+        marked = marked.join(materialize(landed, "landed-files"), _LOG_FILE, "left_anti")
+
+    files_per_batch = min(input_bytes(log) // (batches * _REPLAY_FILE_BYTES) + 1, shuffle_partitions(spark))
+    if not finished or not marked.isEmpty():
+        store(marked.repartition(batches * files_per_batch), f"{folder}/{len(finished)}")
+        files.write_marker(spark, f"{folder}/{len(finished)}/_READY")
+    return read_feed(spark, f"{folder}/*", log.schema, files_per_batch)
 
 
 def for_each_stored_batch(
@@ -98,8 +104,3 @@ def _while_starting(spark: SparkSession, settings: dict[str, str]) -> Iterator[N
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
-
-
-def _pieces(log: DataFrame, piece_bytes: int) -> int:
-    """How many pieces of this size the log makes, up to the number of shuffle partitions."""
-    return min(input_bytes(log) // piece_bytes + 1, shuffle_partitions(log.sparkSession))

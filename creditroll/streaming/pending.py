@@ -1,7 +1,8 @@
 """Matching credits for titles that the catalog lacks with title edits made at about the same time.
 
 A stream-to-stream outer join needs a watermark, which would drop late edits and hold back unmatched credits. So
-both sides are stored as they arrive, and each batch joins only its own rows with the other side.
+both sides are stored as they arrive, by the period in which they were made. A batch joins its own rows with the
+other side's in the same and the neighbouring periods, however long ago those were, and reads nothing else.
 """
 
 from datetime import timedelta
@@ -16,11 +17,15 @@ from creditroll.incremental.edits import is_delete
 from creditroll.jobs.outputs import Outputs
 from creditroll.operators.joins import lookup, narrow_to
 from creditroll.operators.reshape import stack, stack_labelled
+from creditroll.sources import files
 from creditroll.streaming.feeds import CATCH_UP, StreamOptions, for_each_stored_batch, start
 from creditroll.streaming.sinks import append_batch, read_batches
 
 SIGHTINGS = "unknown_title_sightings"
 MATCHES = "pending_credit_matches"
+_SIGHTING = (
+    "feed string, change_id long, changed_at timestamp, tconst string, nconst string, titleType string, period long"
+)
 
 
 def start_matching(
@@ -36,8 +41,11 @@ def start_matching(
     edits = edits.select("feed", "change_id", "changed_at", "nconst", "knownForTitles", "tconst", "titleType")
 
     def match(batch: DataFrame, batch_id: int) -> None:
-        append_batch(_unknown_sightings(batch, titles), out.path(SIGHTINGS), batch_id, ["feed"])
-        credits, arrivals = _stored(out, "names"), _stored(out, "titles")
+        sightings = out.store(f"_staging/{SIGHTINGS}", _sightings(batch, within))
+        unknown = lookup(sightings, narrow_to(titles, sightings, "tconst"), "tconst", "left_anti")
+        append_batch(unknown.hint("rebalance", "period"), out.path(SIGHTINGS), batch_id, ["period"])
+        nearby = read_nearby(out, sightings)
+        credits, arrivals = (nearby.filter(F.col("feed") == feed) for feed in ("names", "titles"))
         new, earlier = F.col("batch") == batch_id, F.col("batch") < batch_id
         found = [
             _close_pairs(credits.filter(new), arrivals.filter(new | earlier), within),
@@ -51,31 +59,35 @@ def start_matching(
 
 def read_pending(out: Outputs) -> DataFrame:
     """Each pending credit with every title edit that matches it so far, or with nulls if none does."""
-    credits = _stored(out, "names").select(F.col("change_id").alias("name_change_id"), "tconst", "nconst")
+    credits = read_batches(out, SIGHTINGS, _SIGHTING).filter(F.col("feed") == "names")
+    credits = credits.select(F.col("change_id").alias("name_change_id"), "tconst", "nconst")
     matches = read_batches(out, MATCHES, "name_change_id long, tconst string, title_change_id long, iType string")
     joined = credits.join(matches, ["name_change_id", "tconst"], "left")
     return joined.select("name_change_id", "tconst", "title_change_id", "nconst", "iType")
 
 
-def _unknown_sightings(edits: DataFrame, titles: DataFrame) -> DataFrame:
-    title_ids = F.when(F.col("feed") == "names", named_tokens("knownForTitles")).otherwise(F.array("tconst"))
-    sightings = edits.withColumn("tconst", F.explode(title_ids)).drop("knownForTitles")
-    return lookup(sightings, narrow_to(titles, sightings, "tconst"), "tconst", "left_anti")
+def read_nearby(out: Outputs, sightings: DataFrame) -> DataFrame:
+    """The stored sightings from the periods of these and the ones next to them. Only period numbers are fetched."""
+    periods = {row.period + step for row in sightings.select("period").distinct().collect() for step in (-1, 0, 1)}
+    folders = [f"{out.path(SIGHTINGS)}/period={period}" for period in sorted(periods)]
+    reader = out.spark.read.schema(f"{_SIGHTING}, batch long").option("basePath", out.path(SIGHTINGS))
+    return reader.parquet(*[folder for folder in folders if files.exists(out.spark, folder)])
 
 
-def _stored(out: Outputs, feed: str) -> DataFrame:
-    columns = "change_id long, changed_at timestamp, tconst string, nconst string, titleType string, feed string"
-    return read_batches(out, SIGHTINGS, columns).filter(F.col("feed") == feed)
+def _sightings(edits: DataFrame, period_length: timedelta) -> DataFrame:
+    title_ids = F.when(F.col("feed") == "names", named_tokens("knownForTitles")).otherwise(F.array("tconst"))
+    dated = edits.withColumn("period", period_number("changed_at", period_length))
+    return dated.withColumn("tconst", F.explode(title_ids)).drop("knownForTitles")
 
 
 def _close_pairs(credits: DataFrame, title_edits: DataFrame, within: timedelta) -> DataFrame:
     """Joining on the period as well as the title keeps a much edited title from meeting all of its credits."""
-    period = period_number("changed_at", within)
+    period = F.col("period")
     listed = credits.select(
         F.col("change_id").alias("name_change_id"),
         "tconst",
         F.col("changed_at").alias("listed_at"),
-        period.alias("period"),
+        period,
     )
     edited = title_edits.select(
         F.col("change_id").alias("title_change_id"),

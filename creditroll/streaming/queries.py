@@ -1,6 +1,7 @@
 """The streaming jobs, backfilled from a catalog folder's logs. Each runs until caught up and returns its table.
 
-Tables and checkpoints go to ``output_dir``, where a stopped run is resumed, or else to a temporary shared folder.
+Tables and checkpoints go to ``output_dir``, or else to a temporary shared folder. A rerun in the same folder
+resumes after a stop and takes up what the logs have gained.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,22 +10,21 @@ from creditroll.jobs.outputs import Outputs
 from creditroll.plans.linking import type_titles
 from creditroll.sources.catalog import Catalog
 from creditroll.streaming import coverage, crosswalk, monitor, pending, routing
-from creditroll.streaming.feeds import StreamOptions, replay
+from creditroll.streaming.feeds import replay
 
 
 def stream_crosswalk_collapse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The one-row-per-id people crosswalk, kept current while id pairs arrive."""
     log, out = Catalog(spark, data_dir).people_crosswalk, Outputs.at(spark, output_dir)
     pairs = replay(log, out.path("feeds/xwalk_people"))
-    crosswalk.start_collapse(pairs, out, StreamOptions.for_backfill(log)).awaitTermination()
+    crosswalk.start_collapse(pairs, out).awaitTermination()
     return crosswalk.read_collapsed(out)
 
 
 def stream_credit_routing(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The credits of arriving person edits, enriched and routed to category folders."""
     catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
-    edits, options = _name_feed(catalog, out), StreamOptions.for_backfill(catalog.name_changes)
-    routing.start_routing(edits, type_titles(catalog.titles), out, options).awaitTermination()
+    routing.start_routing(_name_feed(catalog, out), type_titles(catalog.titles), out).awaitTermination()
     return routing.read_routed(out)
 
 
@@ -39,7 +39,7 @@ def stream_daily_changes(spark: SparkSession, data_dir: str, output_dir: str | N
     """Volume, deletes, records touched and late arrivals of both edit feeds, per day of editing."""
     catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
     feeds = _name_feed(catalog, out), _title_feed(catalog, out)
-    monitor.start_monitor(*feeds, out, options=StreamOptions.for_backfill(catalog.name_changes)).awaitTermination()
+    monitor.start_monitor(*feeds, out).awaitTermination()
     return monitor.read_daily_changes(out)
 
 
@@ -47,8 +47,7 @@ def stream_pending_credits(spark: SparkSession, data_dir: str, output_dir: str |
     """Credits for titles that the dump lacks, with the title edits made within a day of them, if any."""
     catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
     feeds = _name_feed(catalog, out), _title_feed(catalog, out)
-    options = StreamOptions.for_backfill(catalog.name_changes)
-    pending.start_matching(*feeds, catalog.titles, out, options=options).awaitTermination()
+    pending.start_matching(*feeds, catalog.titles, out).awaitTermination()
     return pending.read_pending(out)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditroll.incremental.edits import is_delete
 from creditroll.jobs.outputs import Outputs
-from creditroll.operators.joins import narrow_to
 from creditroll.plans.credits import listings, mentions, route_credits
 from creditroll.streaming.feeds import CATCH_UP, StreamOptions, for_each_stored_batch, start
 from creditroll.streaming.sinks import append_batch, read_batches
@@ -21,7 +20,8 @@ def start_routing(
     lists = name_edits.filter(~is_delete()).select("change_id", "changed_at", "nconst", "knownForTitles")
 
     def route(edits: DataFrame, batch_id: int) -> None:
-        titles = narrow_to(typed_titles, mentions(edits), "tconst")
+        mentioned = out.store(f"_staging/{TABLE}_titles", mentions(edits).select("tconst").distinct())
+        titles = typed_titles.join(mentioned, "tconst", "left_semi")
         routed = route_credits(listings(edits, titles, "change_id", "changed_at"))
         append_batch(routed.select(*_COLUMNS), out.path(TABLE), batch_id, ["category"])
 

@@ -13,7 +13,17 @@ from creditroll.plans.linking import type_titles
 from creditroll.sources import files
 from creditroll.streaming import coverage, crosswalk, dump_files, monitor, pending, queries, routing
 from creditroll.streaming.feeds import StreamOptions, read_feed, replay
-from tests.catalogs import SCHEMAS, person, read_rows, write_dump, write_table
+from tests.catalogs import (
+    SCHEMAS,
+    messy_tables,
+    person,
+    read_rows,
+    title,
+    upsert,
+    write_catalog,
+    write_dump,
+    write_table,
+)
 from tests.helpers import assert_same_rows, rows, run_sql, settings
 
 
@@ -136,9 +146,57 @@ def test_a_polling_job_picks_up_what_lands_while_it_runs(spark, out, tmp_path):
 
 def test_a_backfill_runs_in_several_batches_and_leaves_the_session_as_it_was(spark, messy, out):
     before, log = spark.conf.getAll, messy.people_crosswalk
-    query = crosswalk.start_collapse(replay(log, out.path("feed")), out, StreamOptions.for_backfill(log))
+    query = crosswalk.start_collapse(replay(log, out.path("feed")), out)
     query.awaitTermination()
     [state] = query.lastProgress.stateOperators
     assert len(query.recentProgress) == 3
-    assert state.numShufflePartitions == 1 and "rocksdbGetCount" in state.customMetrics
+    assert state.numShufflePartitions == 2 and "rocksdbGetCount" in state.customMetrics
     assert spark.conf.getAll == before
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.stream_crosswalk_collapse,
+        queries.stream_credit_routing,
+        queries.stream_profession_coverage,
+        queries.stream_daily_changes,
+        queries.stream_pending_credits,
+    ],
+)
+def test_a_rerun_on_a_grown_log_equals_a_fresh_run(spark, out, tmp_path, query):
+    tables = messy_tables(seed=2)
+    early = {name: tables[name][:20] for name in ("name_changes", "title_changes", "xwalk_people")}
+    if query is queries.stream_profession_coverage:
+        del early["xwalk_people"]
+    query(spark, write_catalog(tmp_path / "catalog", tables | early), out.folder)
+    grown = write_catalog(tmp_path / "catalog", tables)
+    assert_same_rows(query(spark, grown, out.folder), run_sql(query, grown)[1])
+
+
+def test_a_backfill_lands_each_log_file_once(spark, out, tmp_path):
+    for name in ("a", "a", "b"):
+        if not (path := tmp_path / f"log/{name}.parquet").exists():
+            write_table(path, schemas.CROSSWALK, [(name, "Q1")])
+        replay(spark.read.parquet(f"{tmp_path}/log"), out.path("feed"))
+    assert rows(out.read("feed", schemas.CROSSWALK)) == rows([("a", "Q1"), ("b", "Q1")])
+
+
+def test_a_late_edit_still_matches_and_reads_only_the_days_around_it(spark, small, out, tmp_path, monkeypatch):
+    feeds, read_nearby, periods_read = Feeds(small, tmp_path), pending.read_nearby, []
+
+    def watched(*arguments):
+        nearby = read_nearby(*arguments)
+        periods_read.append({Path(path).parents[1].name for path in nearby.inputFiles()})
+        return nearby
+
+    monkeypatch.setattr(pending, "read_nearby", watched)
+    daily = [upsert(day, 24 * day + 12, person(f"nm{day}", titles="new")) for day in range(12)]
+    write_table(tmp_path / "name_changes/0.parquet", schemas.NAME_CHANGES, daily)
+    for number, arrivals in enumerate([[], [upsert(100, 24 * 2 + 13, title("new"), received=24 * 11 + 13)]]):
+        write_table(tmp_path / f"title_changes/{number}.parquet", schemas.TITLE_CHANGES, arrivals)
+        pending.start_matching(feeds["name_changes"], feeds["title_changes"], small.titles, out).awaitTermination()
+
+    matched = pending.read_pending(out).dropna().select("name_change_id", "title_change_id")
+    assert rows(matched) == rows([(2, 100), (3, 100)])
+    assert list(map(len, periods_read)) == [12, 3]
