@@ -3,9 +3,9 @@
 The collaborators are the union of the people of a person's titles. Its size follows by inclusion and exclusion
 from how many people hold each subset of those titles, at a cost that does not depend on any title's popularity.
 
-Subsets double with every title, so this is done on the *head* of each list, its most listed titles. Two people
-whose heads do not meet can only share a title in the *tail* of one of the lists. Those are looked up directly,
-which is cheap because few lists have a tail and it holds their least listed titles.
+Subsets double with every title, so this is done on the *head* of each list, its most listed titles. Two people whose
+heads do not meet can only share a title in the *tail* of one of the lists. A title that is in few tails pairs those few
+lists with its other people. One that is in many tails is *crowded*: its people become bitmaps, which are united.
 """
 
 from pyspark.sql import DataFrame
@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 from creditroll.graph.lists import shared_title_lists
 from creditroll.operators.joins import lookup
 from creditroll.operators.pairs import both_ways
+from creditroll.operators.ranking import number_rows
 from creditroll.operators.reshape import stack
 from creditroll.sources.workspace import materialize
 
 HEAD_TITLES = 8
+FEW_TAILS = 64
 
 
-def count_collaborators(names: DataFrame, titles: DataFrame, head_titles: int = HEAD_TITLES) -> DataFrame:
+def count_collaborators(
+    names: DataFrame, titles: DataFrame, head_titles: int = HEAD_TITLES, few_tails: int = FEW_TAILS
+) -> DataFrame:
     """Per person: their titles, the other people who list any of them, and those people's listings of them.
 
-    ``head_titles`` only shifts work between the two methods; the result is the same for any value from 1.
+    ``head_titles``, from 1, and ``few_tails`` only shift work between the methods; the result is the same for any.
     """
     lists = shared_title_lists(names, titles).withColumn("shared", F.reverse("shared.tconst"))
     people = materialize(lists, "lists")
@@ -32,7 +36,8 @@ def count_collaborators(names: DataFrame, titles: DataFrame, head_titles: int =
     circles = materialize(folded.withColumn("circle", F.monotonically_increasing_id()), "circles")
     circles = circles.withColumn("head", F.slice("shared", 1, head_titles))
 
-    met = stack([_met_in_heads(circles, head_titles), _met_in_tails(circles, head_titles)])
+    entries = materialize(_entries(circles, head_titles, few_tails), "entries")
+    met = stack([_met_in_heads(circles, head_titles), _met_in_crowds(entries, people, circles), _met_in_tails(entries)])
     outside = met.groupBy("circle").agg(F.sum("others").alias("others"))
     collaborators = (F.col("weight") - 1 + F.zeroifnull("others")).alias("collaborators")
     per_list = circles.join(outside, "circle", "left").select("shared", collaborators)
@@ -52,22 +57,61 @@ def _met_in_heads(circles: DataFrame, head_titles: int) -> DataFrame:
     return terms.select("circle", (F.col("sign") * (F.col("holders") - F.col("weight"))).alias("others"))
 
 
-def _met_in_tails(circles: DataFrame, head_titles: int) -> DataFrame:
-    """The people of each other circle that shares a title with this one although their heads do not meet.
+def _entries(circles: DataFrame, head_titles: int, few_tails: int) -> DataFrame:
+    """A row per circle and title. The head and the crowded titles of a list are its *front*."""
+    listed = circles.select(
+        "circle", "weight", F.size("shared").alias("length"), F.posexplode("shared").alias("index", "tconst")
+    ).withColumn("in_head", F.col("index") < head_titles)
+    tails = materialize(listed.filter(~F.col("in_head")).groupBy("tconst").agg(F.count("*").alias("tails")), "tails")
+    crowded = F.zeroifnull("tails") > few_tails
+    flags = {"crowded": crowded, "paired": F.isnotnull("tails") & ~crowded, "in_front": F.col("in_head") | crowded}
+    return lookup(listed, tails, "tconst", "left").withColumns(flags).drop("index", "tails")
 
-    The circles on one title that have the same head form a *camp*, and heads are compared per camp. So a crowd of
-    nearly equal long lists is ruled out by a single comparison instead of one per pair.
+
+def _met_in_crowds(entries: DataFrame, people: DataFrame, circles: DataFrame) -> DataFrame:
+    """The people whose front meets this circle's although their head does not.
+
+    They are the bits of the fronts' union less those of the heads' union. A bitmap covers 32,768 people, and a circle
+    reads only the ranges in which a crowded title can add someone.
+    """
+    crowded = entries.filter("crowded")
+    involved = lookup(people, circles.join(crowded, "circle", "left_semi").select("shared", "circle"), "shared")
+    numbered = number_rows(involved.select("circle", "nconst"), ["circle", "nconst"], "number")
+    bits = numbered.select("circle", F.bitmap_bucket_number("number"), F.bitmap_bit_position("number"))
+    fronts = entries.filter("in_front").select("circle", "tconst", "in_head")
+    held = bits.toDF("circle", "range", "bit").join(fronts, "circle").groupBy("tconst", "range")
+    bitmaps = held.agg(
+        F.bitmap_construct_agg("bit").alias("in_fronts"),
+        F.bitmap_construct_agg(F.when(F.col("in_head"), F.col("bit"))).alias("in_heads"),
+        F.bool_and("in_head").alias("only_heads"),
+    )
+    bitmaps = materialize(bitmaps, "bitmaps")
+
+    adding = crowded.join(bitmaps, "tconst").filter(~(F.col("in_head") & F.col("only_heads")))
+    wanted = materialize(adding.select("circle", "range").distinct().join(fronts, "circle"), "ranges")
+    of_heads = F.when(F.col("in_head"), F.col("in_heads"))
+    gained = F.bitmap_count(F.bitmap_or_agg("in_fronts")) - F.bitmap_count(F.bitmap_or_agg(of_heads))
+    # Bitmaps take little room on disk and much in memory, so their size there must not earn them a broadcast.
+    united = lookup(wanted, bitmaps.hint("merge"), ["tconst", "range"]).groupBy("circle", "range")
+    return united.agg(gained.alias("others")).drop("range")
+
+
+def _met_in_tails(entries: DataFrame) -> DataFrame:
+    """The people of each other circle that shares a title with this one although their fronts do not meet.
+
+    That title is in few tails, so the pairs are at most that few times the listings. Whether the fronts meet is
+    looked up from the shorter list.
     """
-    tail_titles = circles.select(F.explode(F.slice("shared", head_titles + 1, F.size("shared"))).alias("tconst"))
-    entries = circles.select(F.struct("circle", "weight").alias("member"), "head", F.explode("shared").alias("tconst"))
-    entries = materialize(lookup(entries, tail_titles.distinct(), "tconst", "left_semi"), "entries")
-    camps = entries.select("tconst", "head").distinct().withColumn("camp", F.monotonically_increasing_id())
-    camps = materialize(camps, "camps")
-    members = materialize(lookup(entries, camps, ["tconst", "head"]).select("camp", "member"), "members")
-
-    in_tail = camps.filter(~F.array_contains("head", F.col("tconst"))).toDF("tconst", "a_head", "a_camp")
-    facing = lookup(camps.toDF("tconst", "b_head", "b_camp"), in_tail, "tconst")
-    apart = materialize(facing.filter(~F.arrays_overlap("a_head", "b_head")).select("a_camp", "b_camp"), "apart")
-    meetings = lookup(lookup(members.toDF("a_camp", "a"), apart, "a_camp"), members.toDF("b_camp", "b"), "b_camp")
-    met = both_ways(meetings.select("a", "b")).select("a.circle", "b.circle", "b.weight")
-    return met.toDF("circle", "met", "others").distinct().drop("met")
+    member = F.struct("length", "circle", "weight")
+    paired = entries.filter("paired")
+    tails = paired.filter(~F.col("in_head")).groupBy("tconst").agg(F.collect_list(member).alias("tails"))
+    facing = lookup(paired, tails, "tconst").select(member.alias("a"), F.explode("tails").alias("b"))
+    ordered = facing.filter(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
+    pairs = materialize(ordered.distinct(), "meetings")
+
+    fronts = entries.filter("in_front").select(member.alias("member"), "tconst")
+    of_shorter = pairs.join(fronts.toDF("a", "tconst"), "a")
+    counted_already = of_shorter.join(fronts.toDF("b", "tconst"), ["b", "tconst"], "left_semi")
+    return both_ways(pairs.join(counted_already, ["a", "b"], "left_anti")).select(
+        "a.circle", F.col("b.weight").alias("others")
+    )

@@ -2,12 +2,12 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import lookup
+from creditroll.operators.joins import SaltedRows
 from creditroll.sources.parquet import store
-from creditroll.sources.workspace import temporary_folder
+from creditroll.sources.workspace import RollingTable, temporary_folder
 
 
 def most_listed_title(listings: DataFrame) -> DataFrame:
@@ -18,20 +18,21 @@ def most_listed_title(listings: DataFrame) -> DataFrame:
 def distances_from(listings: DataFrame, start_titles: DataFrame) -> DataFrame:
     """``nconst, degree, via_tconst`` for everyone whom a chain of shared titles ties to one of the start titles.
 
-    The search steps from titles to people to titles, so it never pairs a title's people. Each step stores the
-    listings of those not reached before, which cuts the lineage and leaves less to read for the next.
+    The search steps from titles to people to titles, so it never pairs a title's people. ``listings`` should be
+    stored: each step joins them with its frontier alone and writes only the newly reached. Whoever was reached
+    before can only be of the last degree, so no step looks further back.
     """
     spark = listings.sparkSession
-    steps = temporary_folder(spark, "search")
-    waiting, frontier = listings.select("nconst", "tconst"), start_titles
-    for degree in count():
-        touched = lookup(waiting, frontier.withColumn("via_tconst", F.col("tconst")), "tconst", "left")
-        marked = touched.withColumn("via_tconst", F.min("via_tconst").over(Window.partitionBy("nconst")))
-        step = store(marked, f"{steps}/degree={degree}")
-        onward = step.filter(F.col("via_tconst") != F.col("tconst"))
-        if onward.isEmpty():
-            break
-        waiting, frontier = step.filter(F.isnull("via_tconst")).drop("via_tconst"), onward.select("tconst").distinct()
-
-    all_steps = spark.read.schema("nconst string, tconst string, via_tconst string, degree int").parquet(steps)
-    return all_steps.filter(F.col("via_tconst") == F.col("tconst")).select("nconst", "degree", "via_tconst")
+    steps, by_title = temporary_folder(spark, "search"), SaltedRows(listings.select("nconst", "tconst"), "tconst")
+    with RollingTable("frontier") as frontiers:
+        frontier, reached = frontiers.replace(start_titles), listings.limit(0)
+        for degree in count():
+            touched = by_title.join(frontier, "left_semi").groupBy("nconst").agg(F.min("tconst").alias("via_tconst"))
+            reached = store(touched.join(reached, "nconst", "left_anti"), f"{steps}/degree={degree}")
+            their_titles = listings.join(reached, "nconst", "left_semi").select("tconst").distinct()
+            frontier = frontiers.replace(their_titles.join(frontier, "tconst", "left_anti"))
+            if frontier.isEmpty():
+                break
+
+    all_steps = spark.read.schema("nconst string, via_tconst string, degree int").parquet(steps)
+    return all_steps.select("nconst", "degree", "via_tconst")

@@ -1,40 +1,34 @@
 """Each title's most similar titles, by the Jaccard similarity of their sets of people. The result is exact.
 
-A short list is expanded into its pairs of titles, a bounded number per listing. A long list never is:
-
-* It adds to the pairs that short lists have turned up by a lookup from each pair's less listed title.
-* For the remaining pairs, the titles that the same long lists hold form a *cohort*. All titles of one cohort share
-  equally many people with an outside title, so only the cohort's least listed few can be among its best matches.
+Pairs that some short list holds are counted one by one. All other pairs come from long lists, which
+``creditroll.graph.cohorts`` folds. The titles of one cohort share equally many of those with any other title, so only
+a cohort's least listed few can be among that title's best matches.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditroll.graph.cohorts import SHORT_LIST, CoListings, cohort_overlaps
 from creditroll.graph.lists import shared_title_lists
 from creditroll.operators.joins import lookup
-from creditroll.operators.pairs import both_ways, pairs_within
 from creditroll.operators.ranking import top_per_group
 from creditroll.operators.reshape import stack
 from creditroll.sources.workspace import materialize
 
 MIN_SHARED_PEOPLE = 2
-SHORT_LIST = 64
 
 
 def most_related(names: DataFrame, titles: DataFrame, count: int = 5, short_list: int = SHORT_LIST) -> DataFrame:
     """For each title, the ``count`` most similar of the titles that it shares two or more people with.
 
     ``short_list`` only shifts work between the two methods; the result is the same for any value.
-    Below, ``a``, ``b`` and ``title`` are structs of ``(people, tconst)``, which order by popularity.
     """
-    lists = shared_title_lists(names, titles).select("nconst", "shared", F.size("shared").alias("length"))
-    lists = materialize(lists.filter(F.col("length") > 1), "lists")
-    is_short = F.col("length") <= short_list
-    long_listings = lists.filter(~is_short).select("nconst", "length", F.explode("shared").alias("title"))
-
-    short_pairs = materialize(_pairs_in_lists(lists.filter(is_short)), "pairs")
-    seen = both_ways(_add_long_lists(short_pairs, long_listings))
-    candidates = stack([seen, _best_within_long_lists(long_listings, count)])
+    lists = shared_title_lists(names, titles).select(F.col("shared").alias("titles"))
+    together = CoListings(materialize(lists.filter(F.size("titles") > 1), "lists"), short_list)
+    overlaps = materialize(_overlaps_that_matter(together), "overlaps")
+    related = F.col("shared") >= MIN_SHARED_PEOPLE
+    from_long_lists = _best_of_cohorts(together.members, overlaps.filter(related), count)
+    candidates = stack([together.totals(overlaps).filter(related), from_long_lists])
     pairs = candidates.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
     scored = pairs.select(
@@ -47,50 +41,33 @@ def most_related(names: DataFrame, titles: DataFrame, count: int = 5, short_list
     return ranked.select("tconst", "related_rank", "related_tconst", "shared_people", "similarity")
 
 
-def _pairs_in_lists(short_lists: DataFrame) -> DataFrame:
-    """``a, b, shared``: how many of the lists hold both titles, where ``a`` is the less listed one."""
-    firsts = short_lists.select("shared", "length", F.posexplode("shared").alias("index", "a"))
-    pairs = firsts.select("a", F.explode(F.slice("shared", F.col("index") + 2, F.col("length"))).alias("b"))
-    return pairs.groupBy("a", "b").agg(F.count("*").alias("shared"))
+def _overlaps_that_matter(together: CoListings) -> DataFrame:
+    """``cohort_overlaps``, at least for the cohorts that share two people or a short pair.
 
+    One person's list cannot relate two titles alone, so it is not paired for the cohorts whose longest list it is.
+    That spares the largest expansions. Two cohorts can miss just one common list that way, which is looked up.
+    """
+    spared = (F.col("list") == F.col("longest")) & (F.col("weight") < MIN_SHARED_PEOPLE)
+    in_short_lists = together.short_pairs.select("cohort", "other").dropna()
+    counted = stack([cohort_overlaps(together.holdings.filter(~spared)), in_short_lists])
+    pairs = materialize(counted.groupBy("cohort", "other").agg(F.sum("shared").alias("shared")), "meetings")
 
-def _add_long_lists(pairs: DataFrame, long_listings: DataFrame) -> DataFrame:
-    """Add to ``shared`` the long lists that hold both titles, and keep the pairs that then count as related."""
-    holding = long_listings.select("nconst", "title")
-    with_a = lookup(pairs.select("a", "b"), holding.toDF("nconst", "a"), "a")
-    with_both = with_a.join(holding.toDF("nconst", "b"), ["nconst", "b"], "left_semi")
-    counted = stack([pairs, with_both.select("a", "b", F.lit(1).alias("shared"))])
-    return counted.groupBy("a", "b").agg(F.sum("shared").alias("shared")).filter(F.col("shared") >= MIN_SHARED_PEOPLE)
+    def missed(own: str, other: str) -> DataFrame:
+        spared_lists = together.holdings.filter(spared).select(F.col("cohort").alias(own), "list")
+        holders = together.holdings.select(F.col("cohort").alias(other), "list")
+        return lookup(pairs, spared_lists, own).join(holders, [other, "list"], "left_semi")
 
+    one_more = stack([missed("cohort", "other"), missed("other", "cohort")]).select("cohort", "other").distinct()
+    both = stack([pairs, one_more.withColumn("shared", F.lit(1))])
+    return both.groupBy("cohort", "other").agg(F.sum("shared").alias("shared"))
 
-def _best_within_long_lists(long_listings: DataFrame, count: int) -> DataFrame:
+
+def _best_of_cohorts(members: DataFrame, overlaps: DataFrame, count: int) -> DataFrame:
     """``a, b, shared`` for every title ``b`` that long lists alone could put among the best matches of ``a``."""
-    # A 128-bit fingerprint stands for a title's set of long lists, so that the set is never gathered in one place.
-    fingerprint = F.struct(*[F.bit_xor(F.xxhash64(F.lit(half), "nconst")).alias(half) for half in ("high", "low")])
-    longest = F.max(F.struct("length", "nconst"))["nconst"]
-    per_title = long_listings.groupBy("title").agg(fingerprint.alias("cohort"), longest.alias("longest"))
-    members = materialize(per_title, "cohorts")
     # One spare, because a title may lead its own cohort.
-    leaders = materialize(top_per_group(members, ["cohort"], ["title"], count + 1, "place"), "leaders")
-
-    offers = _related_cohorts(leaders.filter(F.col("place") == 1), long_listings).join(
-        leaders.select(F.col("cohort").alias("other"), F.col("title").alias("b")), "other"
-    )
+    leading = top_per_group(members, ["cohort"], ["title"], count + 1, "place")
+    leaders = leading.groupBy(F.col("cohort").alias("other")).agg(F.collect_list("title").alias("leaders"))
+    offers = lookup(overlaps, leaders, "other").withColumn("b", F.explode("leaders"))
     best = top_per_group(offers, ["cohort", "shared"], ["b"], count + 1, "place").select("cohort", "b", "shared")
     candidates = lookup(members.select("cohort", F.col("title").alias("a")), best, "cohort")
     return candidates.filter(F.col("a") != F.col("b")).drop("cohort")
-
-
-def _related_cohorts(delegates: DataFrame, long_listings: DataFrame) -> DataFrame:
-    """``cohort, other, shared`` for the cohorts, equal ones too, that have two or more long lists in common.
-
-    Two cohorts with two lists in common still have one without their longest, so that list is left out of the search.
-    """
-    searched = long_listings.join(delegates, "title").filter(F.col("nconst") != F.col("longest"))
-    searched = materialize(searched.select("nconst", "title"), "searched")
-    with_others = pairs_within(searched, ["nconst"], "title").select("a.title", "b.title")
-    meeting = with_others.union(searched.select("title", "title")).toDF("a", "b")
-    meeting = materialize(meeting.distinct().withColumn("shared", F.lit(0)), "meeting")
-    cohorts = delegates.select("title", "cohort")
-    related = both_ways(_add_long_lists(meeting, long_listings))
-    return related.join(cohorts.toDF("a", "cohort"), "a").join(cohorts.toDF("b", "other"), "b").drop("a", "b")

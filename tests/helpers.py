@@ -3,9 +3,11 @@
 import contextlib
 import csv
 import io
+import uuid
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
 import pytest
@@ -69,6 +71,20 @@ def physical_plan(table):
     return printed.getvalue()
 
 
+@contextlib.contextmanager
+def shuffled_rows(spark):
+    """Count, in ``total``, the rows that the jobs of a block write to shuffles."""
+    context, counter = spark.sparkContext, SimpleNamespace(total=0)
+    group = f"measured-{uuid.uuid4()}"
+    context.setLocalProperty("spark.jobGroup.id", group)
+    yield counter
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    counter.total = sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 @contextlib.contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
