@@ -1,41 +1,72 @@
 """Proposing a main profession from a person's name and titles."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.learning.holdout import is_train, subset
-from creditroll.learning.traits import trait, with_career_traits, with_features
+from creditroll.learning.traits import trait, with_career_traits
+from creditroll.operators.joins import lookup
+from creditroll.operators.reshape import stack
+from creditroll.operators.sizes import shuffle_partitions
 from creditroll.schemas import MISSING
 from creditroll.sources.workspace import materialize
 
-# The model holds a row of weights per profession that it can propose, so only the commonest are on offer.
-MAX_CLASSES = 256
+SMOOTHING = 0.05
+
+# The trait that everyone has, through which every label is scored for everyone. No real trait holds a comma.
+_ANYONE = ","
 
 
 def predict_professions(names: DataFrame, titles: DataFrame) -> DataFrame:
     """Everyone's first listed profession (``label``), the ``predicted`` one and the model's ``confidence``.
 
-    Naive Bayes learns in a single pass over the training people. The profession field gives nothing but their labels.
+    The model is naive Bayes, kept as a table so that it can hold any number of labels. People with the same traits
+    are scored once. The profession field gives nothing but the training people's labels.
     """
     first = F.substring_index("primaryProfession", ",", 1)
     given_name = F.substring_index(F.trim("primaryName"), " ", 1)
     endings = F.array(*[trait("ending", F.right(given_name, F.lit(letters))) for letters in (1, 2)])
     labelled = with_career_traits(names, titles).withColumn("label", F.when(~first.isin("", MISSING), first))
-    people = labelled.withColumns({"subset": subset("nconst", "label"), "traits": F.concat("traits", endings)})
-    shown = ["nconst", "subset", "label"]
-    people = with_features(materialize(people.select(*shown, "traits"), "people"))
-
-    commonest = people.filter(is_train()).groupBy("label").count().orderBy(F.desc("count"), "label")
-    classes = [row.label for row in commonest.take(MAX_CLASSES)]
-    if not classes:
-        return people.select(*shown, F.lit(None).cast("string").alias("predicted"), F.lit(0.0).alias("confidence"))
-
-    training = people.filter(is_train()).withColumn("class", F.array_position(F.lit(classes), F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class", smoothing=0.05).fit(training.filter(F.col("class") >= 0))
-    return model.transform(people).select(
-        *shown,
-        F.lit(classes)[F.col("prediction").cast("int")].alias("predicted"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    added = {"subset": subset("nconst", "label"), "traits": F.sort_array(F.array_union("traits", endings))}
+    people = materialize(labelled.select("nconst", "label", "traits").withColumns(added), "people")
+
+    verdicts = _classify(people.select("traits").distinct(), _log_weights(people.filter(is_train())))
+    judged = lookup(people, verdicts, "traits", "left")
+    return judged.select("nconst", "subset", "label", "predicted", F.zeroifnull("confidence").alias("confidence"))
+
+
+def _log_weights(training: DataFrame) -> DataFrame:
+    """``trait, label, weight, per_trait``, such that a label's log-score is the sum over a person's traits.
+
+    A label's row for ``_ANYONE`` holds its prior and the log-probability of a trait that it was never seen with.
+    The row of a trait that it was seen with holds the gain over that.
+    """
+    pairs = training.select("label", _each_trait())
+    counts, is_prior = materialize(pairs.groupBy("trait", "label").count(), "counts"), F.col("trait") == _ANYONE
+    n_traits = counts.filter(~is_prior).select("trait").distinct().count()
+    seen = counts.filter(~is_prior).select("trait", "label", F.log1p(F.col("count") / SMOOTHING).alias("weight"))
+    priors = counts.groupBy(F.lit(_ANYONE).alias("trait"), "label").agg(
+        F.log(F.sum(F.when(is_prior, F.col("count")))).alias("weight"),
+        F.log(SMOOTHING / (F.sum(F.when(~is_prior, F.col("count"))) + SMOOTHING * n_traits)).alias("per_trait"),
     )
+    return materialize(stack([seen, priors]), "weights")
+
+
+def _classify(trait_sets: DataFrame, weights: DataFrame) -> DataFrame:
+    """``traits, predicted, confidence``, the last being the label's posterior probability. Ties go to the least."""
+    sets = materialize(trait_sets.withColumn("set", F.monotonically_increasing_id()), "trait-sets")
+    # The join yields far more than it reads, so the number of tasks is fixed rather than fitted to its input.
+    spread = sets.repartition(shuffle_partitions(sets.sparkSession), "set")
+    held = spread.select("set", F.size("traits").alias("size"), _each_trait())
+    cost = F.round(-F.sum(F.col("weight") + F.col("size") * F.zeroifnull("per_trait")), 9)
+    costs = held.join(weights, "trait", "left").groupBy("set", "label").agg(cost.alias("cost"))
+
+    best = F.min(F.when(F.isnotnull("label"), F.struct("cost", "label")))
+    ranked = costs.groupBy("set").agg(best.alias("best"), F.collect_list("cost").alias("costs"))
+    odds = F.aggregate("costs", F.lit(0.0), lambda total, other: total + F.exp(F.col("best.cost") - other))
+    verdicts = ranked.select("set", "best.label", F.try_divide(F.lit(1), odds)).toDF("set", "predicted", "confidence")
+    return sets.join(verdicts, "set", "left").drop("set")
+
+
+def _each_trait() -> Column:
+    return F.explode(F.array_append("traits", _ANYONE)).alias("trait")

@@ -1,4 +1,4 @@
-"""Describing each person by a bag of short texts, which the classifiers take as hashed features."""
+"""Describing each person by a bag of short texts, which the classifiers count or take as hashed features."""
 
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame

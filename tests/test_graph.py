@@ -5,11 +5,12 @@ from collections import defaultdict
 
 import pytest
 
-from creditroll.graph import collaborators, influence, queries, related
+from creditroll.graph import collaborators, distance, influence, queries, related
+from creditroll.learning.queries import suggest_missing_credits
 from creditroll.plans.credits import listings
 from creditroll.sources.catalog import Catalog
 from tests.catalogs import catalog_of_lists
-from tests.helpers import assert_same_rows, rows
+from tests.helpers import assert_same_rows, rows, shuffled_rows
 
 
 @pytest.fixture(scope="module")
@@ -36,13 +37,14 @@ def catalog(spark, lists, tmp_path_factory):
     return Catalog(spark, catalog_of_lists(tmp_path_factory.mktemp("graph"), lists))
 
 
-@pytest.mark.parametrize("head_titles", [1, 3])
-def test_collaborators(catalog, lists, casts, head_titles):
+@pytest.mark.parametrize("head_titles, few_tails", [(1, 0), (1, 3), (3, 64)])
+def test_collaborators(catalog, lists, casts, head_titles, few_tails):
     expected = []
     for nconst, listed in lists.items():
         others = [other for tconst in listed for other in casts[tconst] - {nconst}]
         expected.append((nconst, len(listed), len(set(others)), len(others)))
-    assert rows(collaborators.count_collaborators(catalog.names, catalog.titles, head_titles)) == rows(expected)
+    counted = collaborators.count_collaborators(catalog.names, catalog.titles, head_titles, few_tails)
+    assert rows(counted) == rows(expected)
 
 
 @pytest.mark.parametrize("short_list", [1, 10, 100])
@@ -84,6 +86,7 @@ def test_a_huge_cast_and_huge_lists_are_not_expanded_into_pairs(spark, tmp_path)
     assert counts.collect() == [(size + 1, size + 2)]
     matches = queries.related_titles(spark, data_dir).groupBy("shared_people", "similarity").count()
     assert matches.collect() == [(2, 0.5, 5 * size)]
+    assert suggest_missing_credits(spark, data_dir).count() == 10 * size + 2
 
 
 def test_a_crowd_of_nearly_equal_long_lists_is_not_expanded_into_pairs(spark, tmp_path):
@@ -92,3 +95,25 @@ def test_a_crowd_of_nearly_equal_long_lists_is_not_expanded_into_pairs(spark, tm
     catalog = Catalog(spark, catalog_of_lists(tmp_path, {f"nm{n}": common | {f"tt{n // 2}"} for n in range(size)}))
     counted = collaborators.count_collaborators(catalog.names, catalog.titles, head_titles=2)
     assert counted.groupBy("collaborators").count().collect() == [(size - 1, size)]
+
+
+def test_work_grows_in_step_with_the_number_of_different_long_lists_over_popular_titles(spark, tmp_path):
+    rng, popular, work = random.Random(0), [f"tt{n}" for n in range(100)], []
+    for size in (1_000, 4_000):
+        lists = {f"nm{n}": set(rng.sample(popular, 12)) for n in range(size)}
+        catalog = Catalog(spark, catalog_of_lists(tmp_path / str(size), lists))
+        with shuffled_rows(spark) as counting:
+            counted = collaborators.count_collaborators(catalog.names, catalog.titles, few_tails=8).collect()
+        with shuffled_rows(spark) as relating:
+            assert related.most_related(catalog.names, catalog.titles, short_list=8).count() == 500
+        work.append((counting.total, relating.total))
+        for row in counted[:100]:
+            assert row.collaborators == sum(bool(lists[row.nconst] & other) for other in lists.values()) - 1
+    assert all(larger < 5 * smaller for smaller, larger in zip(*work))
+
+
+def test_the_search_writes_each_person_once(catalog):
+    listed = listings(catalog.names, catalog.titles.select("tconst"))
+    reached = distance.distances_from(listed, distance.most_listed_title(listed))
+    written = catalog.spark.read.parquet(*reached.inputFiles())
+    assert written.count() == reached.select("nconst").distinct().count() > 50

@@ -10,9 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from creditroll.functions.categories import CATEGORIES
+from creditroll.functions.names import are_alike
 from creditroll.learning import links, professions, queries, years
+from creditroll.learning.candidates import alike_names
 from creditroll.learning.holdout import is_held_out
-from creditroll.learning.suggestions import CONTEXT, DISCOUNT, PRIOR_PEOPLE, TOKEN_SCORE
+from creditroll.learning.suggestions import DISCOUNT, PRIOR_PEOPLE, TOKEN_SCORE, suggest_titles, visible_lists
+from creditroll.sources.catalog import Catalog
 from tests.catalogs import catalog_of_lists, person, read_rows, read_title_sets, title, whole_number, write_catalog
 from tests.helpers import rows
 
@@ -66,6 +69,14 @@ def test_professions_do_not_depend_on_held_out_labels(messy):
     assert {row.predicted for row in plain} <= {row.label for row in plain if row.subset == "train"}
 
 
+def test_the_rarest_of_many_professions_is_predicted_too(spark, tmp_path):
+    people = [person(f"nm{job}x{n}", f"job{job}", f"tt{job}") for job in range(300) for n in range(3 + (job < 256))]
+    works = [title(f"tt{job}", genres=f"genre{job}") for job in range(300)]
+    folder = write_catalog(tmp_path, {"name_basics": people, "title_basics": works})
+    _, test = train_and_test(queries.predict_unknown_profession(spark, folder))
+    assert len(test) == 300 and (test.predicted == test.label).all()
+
+
 def test_years_beat_the_median(spark, data_dir):
     train, test = train_and_test(queries.predict_missing_year(spark, data_dir))
     assert (test.predicted_year - test.iYear).abs().mean() < 0.3 * (train.iYear.median() - test.iYear).abs().mean()
@@ -142,20 +153,17 @@ def test_suggestions_find_hidden_titles_far_more_often_than_popularity(spark, da
     assert len(suggested & set(hidden.items())) > 3 * by_popularity
 
 
-def test_suggestions_equal_scoring_every_title_for_every_person(spark, tmp_path, as_if_large):
+@pytest.mark.parametrize("short_list", [2, 20, 100])
+def test_suggestions_equal_scoring_every_title_for_every_person(spark, tmp_path, as_if_large, short_list):
     rng, titles = random.Random(0), [f"tt{n}" for n in range(90)]
     sizes = [84, 60, 25, 7] + [1, 2, 3, 4] * 15
     fields = [",".join(["tt0", *rng.sample(titles[:85], size)]) for size in sizes] + ["tt1,tt1,typo", "", None]
+    fields += fields[1:3]
     people = [person(f"nm{number}", titles=field) for number, field in enumerate(fields)]
     folder = write_catalog(tmp_path, {"name_basics": people, "title_basics": list(map(title, titles))})
 
     visible, _ = split_hidden(read_title_sets(folder))
-    together = Counter(
-        (a, b)
-        for listed in visible.values()
-        for (i, a), (j, b) in itertools.product(enumerate(sorted(listed)), repeat=2)
-        if abs(i - j) <= CONTEXT
-    )
+    together = Counter(pair for listed in visible.values() for pair in itertools.product(listed, repeat=2))
 
     def score(listed, b):
         shares = [(together[a, b] - DISCOUNT) / (together[a, a] + PRIOR_PEOPLE) for a in listed]
@@ -166,7 +174,9 @@ def test_suggestions_equal_scoring_every_title_for_every_person(spark, tmp_path,
         best = sorted((-score(listed, tconst), tconst) for tconst in set(titles) - listed)[:10]
         expected += [(nconst, rank, tconst, -negated) for rank, (negated, tconst) in enumerate(best, start=1)]
     assert sum(row[0] == "nm0" for row in expected) < 10
-    assert rows(queries.suggest_missing_credits(spark, folder)) == rows(expected)
+    catalog = Catalog(spark, folder)
+    suggested = suggest_titles(visible_lists(catalog.names, catalog.titles), catalog.titles, short_list=short_list)
+    assert rows(suggested) == rows(expected)
 
 
 def test_matching_finds_planted_copies_that_no_external_id_gives_away(spark, tmp_path):
@@ -212,3 +222,32 @@ def test_merged_records_pool_what_they_know_and_others_stay_as_they_are(spark, t
         ("nm3", "nm2", 3, None, None, None, None, None),
         *[(record[0], record[0], 1, *record[1:]) for record in people[3:]],
     ]
+
+
+def test_blocking_finds_every_pair_of_alike_names(spark):
+    rng, names = random.Random(0), {"ann lee", "a lee", "al lee"}
+    for length in [*range(3, 24), 200] * 3:
+        name = rng.choices("abcde ", k=length)
+        for _ in range(6):
+            names.add("".join(name))
+            place = rng.randrange(len(name) + 1)
+            name[place : place + rng.randrange(2)] = rng.choice(["", "x"])
+    table = spark.createDataFrame([(name,) for name in names], "name string").coalesce(2)
+    expected = table.toDF("a").crossJoin(table.toDF("b")).filter("a < b").filter(are_alike(F.col("a"), F.col("b")))
+    assert rows(alike_names(table)) == rows(expected)
+
+
+def test_duplicates_merge_in_any_crowd_and_a_placeholder_id_merges_nobody(spark, tmp_path):
+    # Made-up people: namesakes who share a series and a placeholder id, some twice, and one person eleven times.
+    crowd = [person(f"nm{n}", f"job{n}", f"tt0,tt{n}", "Ann Lee") for n in range(1, 121)]
+    crowd += [person(f"fan{n}", titles="tt0", name=None) for n in range(600)]
+    twice = [person(f"twin{n}", f"job{n}", "tt0", "Ann Lea") for n in range(1, 6)]
+    copies = [person(f"same{n}", f"job{n}", f"tt{200 + n}", f"Marta Quillon{'abcdefghijk'[n]}") for n in range(11)]
+    equal = [person(f"equal{n}", titles="tt300", name="Bo Stone") for n in range(30)]
+    crosswalk = [(record[0], "Q0") for record in crowd] + [(record[0], "Q1") for record in copies]
+    tables = {"name_basics": crowd + twice + copies + equal, "title_basics": [title(f"tt{n}") for n in range(301)]}
+
+    result = queries.person_record_matching(spark, write_catalog(tmp_path, {**tables, "xwalk_people": crosswalk}))
+    expected = [(f"twin{n}", f"nm{n}") for n in range(1, 6)] + [(f"same{n}", "same0") for n in range(1, 11)]
+    expected += [(f"equal{n}", "equal0") for n in range(1, 30)]
+    assert rows(result.filter("nconst <> person_id").select("nconst", "person_id")) == rows(expected)
