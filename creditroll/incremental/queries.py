@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditroll.functions.categories import MOVIES, Category
 from creditroll.incremental import credits, edits, history, records
+from creditroll.incremental.catalog import LiveCatalog
 from creditroll.jobs import outputs
 from creditroll.jobs.ingest import store_category_credits
 from creditroll.jobs.outputs import Outputs
@@ -39,11 +40,19 @@ def credits_refresh(spark: SparkSession, data_dir: str, output_dir: str | None =
     return table.upsert(changes).select(*changes.columns)
 
 
+def catalog_incremental_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry both edit logs through the stored tables to the published reports, and return the profession report."""
+    catalog = Catalog(spark, data_dir)
+    live = LiveCatalog(Outputs.at(spark, output_dir).within("live"), catalog.people_crosswalk)
+    live.start(catalog.names, catalog.titles)
+    return live.catch_up(catalog.name_changes, catalog.title_changes)
+
+
 def category_reload(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, category: Category = MOVIES
 ) -> DataFrame:
     """Store the credits by category, rebuild one category from the edited titles, and return all that is stored."""
-    catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir)
+    catalog, out = Catalog(spark, data_dir), Outputs.at(spark, output_dir).within("reloaded")
     path = out.path(outputs.CATEGORY_CREDITS)
     stored = store_category_credits(catalog.names, type_titles(catalog.titles), out)
     corrected = type_titles(edits.apply_edits(catalog.titles, catalog.title_changes, "tconst"))

@@ -6,14 +6,18 @@ from pyspark.sql import functions as F
 from creditroll import schemas
 from creditroll.functions.categories import MOVIES
 from creditroll.incremental import credits, edits, history, queries
+from creditroll.incremental.catalog import LiveCatalog
 from creditroll.jobs.ingest import store_category_credits
 from creditroll.jobs.outputs import Outputs
+from creditroll.jobs.publish import publish_reports
 from creditroll.plans.credits import distinct_credits
 from creditroll.plans.linking import type_titles
+from creditroll.plans.professions import profession_tokens
+from creditroll.plans.profiles import build_profiles
 from creditroll.sources import files
 from creditroll.sources.upserts import UpsertTable
-from tests.catalogs import delete, hour, person, upsert
-from tests.helpers import data_files, rows, run_sql
+from tests.catalogs import delete, hour, person, title, upsert
+from tests.helpers import csv_rows, data_files, rows, run_sql
 
 PEOPLE = [person("nm1"), person("nm2"), person("nm3"), person("nm4")]
 FIRST = [upsert(1, 5, person("nm1", "writer")), delete(2, 5, person("nm2")), delete(3, 1, person("nm3"))]
@@ -90,3 +94,45 @@ def test_history_tells_what_held_at_any_moment(spark):
     assert held_at(2) == {"nm1": "late", "nm2": "late", "nm3": None, "nm4": "actor", "nm6": "new"}
     assert held_at(5) == {"nm1": "writer", "nm3": None, "nm4": "actor", "nm6": "new"}
     assert periods.filter("nconst = 'nm4'").collect() == [("nm4", 1, "actor", None, None)]
+
+
+def test_live_reports_survive_a_stop_take_up_later_edits_and_equal_a_rebuild(spark, messy, tmp_path, monkeypatch):
+    live, write_marker = LiveCatalog(Outputs(spark, str(tmp_path)), messy.people_crosswalk), files.write_marker
+    logs, early = (messy.name_changes, messy.title_changes), F.col("received_at") < F.lit(hour(50))
+
+    def stop_before_the_credits(session, path):
+        if path.endswith("credits/_commits/batch/00000001"):
+            raise InterruptedError
+        write_marker(session, path)
+
+    live.start(messy.names, messy.titles)
+    live.publish()
+    unedited = csv_rows(tmp_path / "profession_report.csv")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "write_marker", stop_before_the_credits)
+        live.catch_up(*[log.filter(early) for log in logs], batches=1)
+    assert csv_rows(tmp_path / "profession_report.csv") == unedited
+
+    live.catch_up(*logs, batches=1)
+    people = edits.apply_edits(messy.names, messy.name_changes, "nconst")
+    titles = type_titles(edits.apply_edits(messy.titles, messy.title_changes, "tconst"))
+    rebuilt = Outputs(spark, f"{tmp_path}/rebuilt")
+    rebuilt.store("professions", profession_tokens(people))
+    rebuilt.store("profiles", build_profiles(distinct_credits(people, titles), messy.people_crosswalk))
+    publish_reports(spark, rebuilt.folder)
+    for report in ("profession_report.csv", "decade_report.csv"):
+        assert csv_rows(tmp_path / report) == csv_rows(tmp_path / "rebuilt" / report) != unedited
+
+    live.apply(*logs)
+    assert spark.read.parquet(f"{tmp_path}/profiles/batch-00000003").isEmpty()
+
+
+def test_a_batch_renews_only_the_profiles_that_its_edits_reach(spark, small, tmp_path):
+    live = LiveCatalog(Outputs(spark, str(tmp_path)), small.people_crosswalk)
+    live.start(small.names, small.titles)
+    live.apply(
+        spark.createDataFrame([delete(1, 1, person("nm3"))], schemas.NAME_CHANGES),
+        spark.createDataFrame([upsert(1, 1, title("tt2", year="1950"))], schemas.TITLE_CHANGES),
+    )
+    renewed = spark.read.parquet(f"{tmp_path}/profiles/batch-00000001").select("nconst", "minReleaseYear")
+    assert rows(renewed) == rows([("nm1", 1950), ("nm3", None), ("nm5", 1950)])
