@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from creditroll import schemas
+from creditroll.jobs.outputs import Outputs
 from creditroll.operators.reshape import stack, stack_labelled
 from creditroll.plans.linking import type_titles
-from creditroll.quality import dumps, fields, identifiers, reconciliation
+from creditroll.quality import dumps, fields, identifiers, reconciliation, redirects, repair
+from creditroll.session import side_by_side
 from creditroll.sources.catalog import Catalog
 from creditroll.sources.dumps import parse_dump_lines
 
@@ -90,3 +92,23 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the two published reports give different credit and external-id totals, per profession."""
     catalog = Catalog(spark, data_dir)
     return reconciliation.reconcile_reports(catalog.names, catalog.people_crosswalk)
+
+
+def catalog_repair(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the people and crosswalks with their ids and lists mended, log every repair, and return the people."""
+    return repair.store_repaired(Catalog(spark, data_dir), Outputs.at(spark, output_dir).within("repaired"))
+
+
+def retired_id_redirects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find the current record behind each id that only the earlier dump or a crosswalk has, and store redirects."""
+    catalog = Catalog(spark, data_dir)
+
+    def resolve(lines: DataFrame, current: DataFrame, crosswalk: DataFrame) -> DataFrame:
+        return redirects.resolve_retired(parse_dump_lines(lines, current.schema), current, crosswalk)
+
+    names, titles = side_by_side(
+        spark,
+        lambda: resolve(catalog.name_dump_lines, catalog.names, catalog.people_crosswalk),
+        lambda: resolve(catalog.title_dump_lines, catalog.titles, catalog.title_crosswalk),
+    )
+    return redirects.store_redirects(stack_labelled("dump", names=names, titles=titles), Outputs.at(spark, output_dir))
