@@ -183,8 +183,9 @@ class _Matcher:
             verdicts.append(self._rule.verify(self._words[start:middle], self._words[middle:end], document))
         if verdicts:
             pairs = [docs["row_key"].take(rows), self._item_ids.take(items), scores]
+            findings = [pa.array(np.array(column), from_pandas=True) for column in zip(*verdicts)]
             names = ["row_key", "item_id", "score", "question_overlap", "answer_overlap", "leaked"]
-            yield pa.record_batch(pairs + [pa.array(column, from_pandas=True) for column in zip(*verdicts)], names)
+            yield pa.record_batch(pairs + findings, names)
 
     def _retrieve(self, words: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each document and item for which some passage and segment reach the least score, with the best score."""
