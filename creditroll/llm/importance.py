@@ -18,6 +18,9 @@ from creditroll.llm.texts import hashed_ngrams, hashed_tokens, slices
 from creditroll.operators.ranking import number_rows
 from creditroll.sources.workspace import materialize
 
+# The tokens and token pairs of an example of 256 tokens.
+EXAMPLE_NGRAMS = 511
+
 
 def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 1 << 16, prior_count: float = 1.0) -> np.ndarray:
     """For each bucket of hashed n-grams, the log of its probability in all ``target`` texts over that in ``raw``.
@@ -34,6 +37,9 @@ def fit_log_ratios(target: DataFrame, raw: DataFrame, buckets: int = 1 << 16, pr
 def weigh_documents(docs: DataFrame, log_ratios: np.ndarray, seed: int = 0) -> DataFrame:
     """``doc_id, log_weight, sample_key`` for every row, where the key is the log-weight plus Gumbel noise.
 
+    The method compares examples of one length; otherwise sheer length would outweigh what a text says. So a text
+    weighs what ``EXAMPLE_NGRAMS`` of its n-grams weigh on average.
+
     Texts of any length are read whole, and a null or empty one has the log-weight 0. The noise follows from the
     seed, id and text, so retried tasks agree and repeated rows tie. A null id is like any other, and further
     columns are ignored.
@@ -42,7 +48,10 @@ def weigh_documents(docs: DataFrame, log_ratios: np.ndarray, seed: int = 0) -> D
     shared = docs.sparkSession.sparkContext.broadcast(log_ratios)
 
     def weigh_slice(texts: pa.Array) -> np.ndarray:
-        return sum(sums(shared.value[hits], offsets) for hits, offsets in _bucket_hits(texts, len(shared.value)))
+        totals = n_ngrams = 0
+        for hits, offsets in _bucket_hits(texts, len(shared.value)):
+            totals, n_ngrams = totals + sums(shared.value[hits], offsets), n_ngrams + np.diff(offsets)
+        return EXAMPLE_NGRAMS * totals / np.maximum(n_ngrams, 1)
 
     @F.arrow_udf("double")
     def log_weight(texts: pa.Array) -> pa.Array:
