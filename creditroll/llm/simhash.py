@@ -88,7 +88,7 @@ def spanning_links(fingerprints: DataFrame, radius: int, tree_size: int = _TREE_
     spark = fingerprints.sparkSession
     share_code(spark)
     distinct = materialize(fingerprints.select("fingerprint").distinct(), "distinct-fingerprints")
-    masks = _bucket_masks(distinct.count(), radius)
+    masks = bucket_masks(distinct.count(), radius)
     buckets = F.array(*[F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in masks])
     filed = distinct.select(F.explode(buckets).alias("bucket"), "fingerprint")
     shared = filed.groupBy("bucket").count().filter(F.col("count") > 1)
@@ -122,7 +122,7 @@ def _group_members(docs: DataFrame, shingle_words: int, radius: int) -> DataFram
     return labelled.select("row_key", "fingerprint", F.coalesce("label", "fingerprint").alias("group"))
 
 
-def _bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
+def bucket_masks(n_fingerprints: int, radius: int) -> list[int]:
     """Signed bit masks such that fingerprints within the radius are equal under at least one."""
     if not 0 <= radius < BITS:
         raise ValueError(f"The radius must lie between 0 and {BITS - 1}.")
