@@ -23,6 +23,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 _ID_BYTES = 4
+_ENCODED_AT_ONCE_BYTES = 8 << 20
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -50,12 +51,13 @@ def cut_pieces(
             yield document, piece, start, end - start, ids[start * _ID_BYTES : end * _ID_BYTES]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-            encoded = encoder.value.encode([text.decode("utf-8", "replace") for text in part["text"].to_pylist()])
+        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _ENCODED_AT_ONCE_BYTES)):
+            encoded = encoder.value.encode(part["text"]).to_pylist()
             pieces = [piece for row in zip(part["doc_id"].to_pylist(), encoded) for piece in pieces_of(*row)]
             yield pa.record_batch(list(zip(*pieces)), _PIECES)
 
-    return docs.select(doc_id(), utf8()).mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    texts = docs.select(doc_id(), F.make_valid_utf8(utf8().cast("string")).alias("text"))
+    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

@@ -2,25 +2,24 @@
 
 import json
 import os
-import re
-from collections.abc import Sequence
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from creditroll.llm.arrays import offsets_of
+from creditroll.llm.texts import binary_array, raw_bytes
 
-# The characters with Unicode's White_Space property.
-_WHITE = r"\t-\r \x85\xa0  -     　"
-_SPACED_WORD = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
-
-_REMEMBERED_BYTES = 128 << 20
-_ENTRY_OVERHEAD_BYTES = 130
+_REMEMBERED_BYTES = 64 << 20
 _WORDS_PER_CALL = 500
 
+# The bytes that a word is cut before, and the next-to-last bytes of the white space characters beyond ASCII.
+_ENDS_WORD = np.isin(np.arange(256), list(b" \n.,!?"))
+_MAY_PRECEDE_SPACE = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
+
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
     """The path of a vocabulary in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -30,7 +29,7 @@ def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
 class Encoder:
     """Gives the tokenizer's own ids, but asks it only about words that it has not met lately.
 
-    That is exact, because a byte-level tokenizer never joins a word with the white space after it. An encoder is
+    That is exact, because texts are cut into words only where a byte-level tokenizer splits them too. An encoder is
     created on the submitting side and holds the vocabulary, so executors need no copy of the file.
     """
 
@@ -41,26 +40,38 @@ class Encoder:
         splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
         if not splits_words or splitter["add_prefix_space"] or parts["normalizer"]:
             raise ValueError(f"{path} is not a plain byte-level tokenizer.")
-        self._ids_of: dict[str, bytes] = {}
-        self._remembered_bytes = 0
-
-    def encode(self, texts: Sequence[str]) -> list[bytes]:
-        """Each text's ids as little-endian unsigned 32-bit numbers. No special token is added."""
-        if self._remembered_bytes > _REMEMBERED_BYTES:
-            self._ids_of, self._remembered_bytes = {}, 0
-        split = [_SPACED_WORD.findall(text) for text in texts]
-        self._remember(list(set(chain.from_iterable(split)).difference(self._ids_of)))
-        return [b"".join(map(self._ids_of.__getitem__, words)) for words in split]
-
-    def _remember(self, words: list[str]) -> None:
-        calls = [words[first : first + _WORDS_PER_CALL] for first in range(0, len(words), _WORDS_PER_CALL)]
-        encodings = self._tokenizer.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), "<u4")
-        word_offsets = offsets_of([len(word.encode()) for word in words])
-        bounds = (np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets) * ids.itemsize).tolist()
-        packed = ids.tobytes()
-        self._ids_of.update(zip(words, [packed[start:end] for start, end in zip(bounds, bounds[1:])]))
-        self._remembered_bytes += len(packed) + int(word_offsets[-1]) + _ENTRY_OVERHEAD_BYTES * len(words)
+        for token in parts["added_tokens"]:
+            if token["lstrip"] or token["rstrip"] or _ENDS_WORD[list(token["content"].encode())].any():
+                raise ValueError(f"The token {token['content']!r} of {path} reaches across words.")
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """Each UTF-8 text's ids as little-endian unsigned 32-bit numbers. No special token is added."""
+        data, offsets = raw_bytes(texts)
+        cuts = _word_offsets(data, offsets)
+        words = binary_array(data, cuts).dictionary_encode()
+        ids, bounds = raw_bytes(self._ids_of(words.dictionary).take(words.indices))
+        return binary_array(ids, bounds[np.searchsorted(cuts, offsets)])
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. Once memory is full, only the words that are asked for now are kept."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = self._words.filter(places >= 0), self._ids.filter(places >= 0)
+            places = places[places >= 0]
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        asked = [self._ask(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *asked])
+        return self._ids.take(entries)
+
+    def _ask(self, words: pa.Array) -> pa.Array:
+        spelled = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        [encoding] = self._tokenizer.encode_batch_fast([spelled], is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, "<u4")
+        return binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), raw_bytes(words)[1]))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -80,3 +91,15 @@ class Encoder:
         for number, token in self._tokenizer.get_added_tokens_decoder().items():
             lengths[number] = len(token.content.encode())
         return lengths
+
+
+def _word_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Cut between texts, before white space that follows something else, and before punctuation after a to z."""
+    cuts = np.append(_ENDS_WORD[data], True)
+    places = np.flatnonzero(cuts[:-1])
+    before = data[places - 1]
+    after_space = (before <= ord(" ")) | ((before >= 0x80) & _MAY_PRECEDE_SPACE[data.take(places - 2, mode="clip")])
+    after_letter = (before >= ord("a")) & (before <= ord("z"))
+    cuts[places] = np.where(data[places] <= ord(" "), ~after_space, after_letter)
+    cuts[offsets] = True
+    return np.flatnonzero(cuts)
