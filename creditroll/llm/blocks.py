@@ -46,14 +46,17 @@ class Block:
         data = self.data.tobytes()
         return [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
-    def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
-        """Rows of ``TRIMMED``: each document without the spans, which may overlap and come in any order."""
+    def merged(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The spans in order, with those that overlap or touch within one document made one."""
         order = np.argsort(starts)
         starts, ends = starts[order], np.maximum.accumulate(ends[order])
         opens = changes(self.rows_at(starts))
         opens[1:] |= starts[1:] > ends[:-1]
-        starts, ends = starts[opens], ends[run_offsets(opens)[1:] - 1]
+        return starts[opens], ends[run_offsets(opens)[1:] - 1]
 
+    def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
+        """Rows of ``TRIMMED``: each document without the spans, which may overlap and come in any order."""
+        starts, ends = self.merged(starts, ends)
         rows = self.rows_at(starts)
         first_spans = np.searchsorted(rows, np.arange(len(self.offsets)))
         spans = pa.StructArray.from_arrays([starts - self.offsets[rows], ends - self.offsets[rows]], ["start", "end"])

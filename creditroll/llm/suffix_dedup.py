@@ -72,8 +72,7 @@ def remove_repeated_substrings(
         return _pieces_for_shards(block, read_answers(mail), min_bytes, n_shards)
 
     def trim(block: Block, spans: pa.Table) -> pa.Table:
-        starts = spans["start"].to_numpy()
-        return block.without(starts, starts + spans["length"].to_numpy())
+        return block.without(*_bounds(spans))
 
     pieces = blocks.combine(blocks.poll(count_anchors, assign_shards), cut_pieces, _PIECES)
     shards = pieces.repartition(blocks.count, "shard").groupBy("shard")
@@ -107,17 +106,23 @@ def _pieces_for_shards(block: Block, answers: np.ndarray, window: int, n_shards:
     opens[1:] |= starts[1:] != ends[:-1]
     starts, ends, shards = starts[opens], ends[run_offsets(opens)[1:] - 1], shards[opens]
     sent = shards != _UNIQUE
-    pieces = _fold(_piece_table(block, starts[sent], ends[sent] + window - 1, shards[sent]))
+    pieces, copies = _fold(_piece_table(block, starts[sent], ends[sent] + window - 1, shards[sent]))
 
-    is_hot = pc.and_(pc.equal(pieces["shard"], _HOT), pc.is_valid(pieces["piece"]))
-    hot = pieces.filter(is_hot)
-    singles = ranges(hot["start"].to_numpy(), hot["length"].to_numpy() - window + 1)
+    is_hot = pc.equal(pieces["shard"], _HOT)
+    hot_starts, hot_ends = _bounds(pieces.filter(is_hot))
+    singles = ranges(hot_starts, hot_ends - hot_starts - window + 1)
     own_shards = np.fromiter(map(zlib.crc32, block.pieces(singles, singles + window)), np.int64) % n_shards
-    spread = _fold(_piece_table(block, singles, singles + window, own_shards))
+    spread, more_copies = _fold(_piece_table(block, singles, singles + window, own_shards))
 
-    pieces = pa.concat_tables([pieces.filter(pc.invert(is_hot)), spread])
-    # Folded copies need no comparing, so they pass through a shard of the block's own instead of a crowded one.
-    return pieces.set_column(0, "shard", pc.if_else(pc.is_valid(pieces["piece"]), pieces["shard"], block.number))
+    # Copies need no comparing. They are merged and pass through some shard without their bytes.
+    starts, ends = block.merged(*_bounds(pa.concat_tables([copies, more_copies])))
+    settled = _piece_table(block, starts, ends, starts % n_shards).drop_columns("piece")
+    return pa.concat_tables([pieces.filter(pc.invert(is_hot)), spread, settled], promote_options="default")
+
+
+def _bounds(spans: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    starts = spans["start"].to_numpy()
+    return starts, starts + spans["length"].to_numpy()
 
 
 def _piece_table(block: Block, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray) -> pa.Table:
@@ -133,20 +138,19 @@ def _piece_table(block: Block, starts: np.ndarray, ends: np.ndarray, shards: np.
     )
 
 
-def _fold(pieces: pa.Table) -> pa.Table:
-    """Let the earliest of equal pieces stand for all. The later ones lose their bytes: they are repeats throughout."""
-    numbers, examples = number_distinct(pieces["piece"].combine_chunks().fill_null(b""))
+def _fold(pieces: pa.Table) -> tuple[pa.Table, pa.Table]:
+    """The earliest of equal pieces, which stand for them all, and their later copies, which are repeats throughout."""
+    numbers, examples = number_distinct(pieces["piece"].combine_chunks())
     ranks = pieces["rank"].to_numpy()
     earliest = ranks[examples]
     np.minimum.at(earliest, numbers, ranks)
-    standing = pc.if_else(pa.array(ranks == earliest[numbers]), pieces["piece"], None)
-    return pieces.drop_columns("piece").append_column("piece", standing)
+    return pieces.filter(ranks == earliest[numbers]), pieces.filter(ranks > earliest[numbers])
 
 
 def _repeated_spans(shard: pa.Table, window: int) -> pa.Table:
     """The spans of a shard's pieces that are covered by windows which an earlier document holds too."""
-    shard = _fold(shard)
-    pieces, copies = shard.filter(pc.is_valid(shard["piece"])), shard.filter(pc.is_null(shard["piece"]))
+    pieces, copies = _fold(shard.filter(pc.is_valid(shard["piece"])))
+    copies = pa.concat_tables([copies, shard.filter(pc.is_null(shard["piece"]))])
     text, offsets = raw_bytes(pieces["piece"].combine_chunks())
 
     suffixes = suffix_array(text, window)
