@@ -23,6 +23,7 @@ _LEVELS = (
 )
 _VERDICT = "lang_pred string, score double, cross_entropy double, n_scored long, rejected boolean"
 _SCORED_AT_ONCE_BYTES = 1 << 20
+_MOST_LANGUAGES = 10_000
 # At most this share of a language's texts is fitted on, so that some remain for calibration.
 _MOST_FITTED = 0.8
 # The cross-entropy of a text of this many characters has twice the variance of a very long one's.
@@ -78,7 +79,10 @@ def fit_language_identifier(
     drawn = usable.select(F.col("lang").cast("string"), utf8(), uniform("text").alias("draw"))
     sizes = drawn.groupBy("lang").agg(F.sum(F.length("text")).alias("bytes"), F.min("draw").alias("least_draw"))
     sizes = materialize(sizes, "languages")
-    budget = max(1, min(bytes_per_language, max_sample_bytes // max(sizes.count(), 1)))
+    n_languages = sizes.count()
+    if n_languages > _MOST_LANGUAGES:
+        raise ValueError(f"lang has {n_languages} values, too many to be languages.")
+    budget = max(1, min(bytes_per_language, max_sample_bytes // max(n_languages, 1)))
     rate = F.greatest(F.least(budget / F.col("bytes"), F.lit(_MOST_FITTED)), "least_draw")
     marked = drawn.join(sizes, "lang").select("lang", "text", "draw", (F.col("draw") <= rate).alias("sampled"))
 
@@ -116,9 +120,8 @@ def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
 
 def _fit_models(sample: DataFrame, order: int, budget: int) -> dict[str, list[Level]]:
     def fit(texts: pa.Table) -> pa.Table:
-        model = estimate(texts["text"].combine_chunks(), order)
-        language = texts["lang"][0].as_py()
-        return pa.Table.from_pylist([{"lang": language, "level": n, **level._asdict()} for n, level in enumerate(model)])
+        language, levels = texts["lang"][0].as_py(), enumerate(estimate(texts["text"].combine_chunks(), order))
+        return pa.Table.from_pylist([{"lang": language, "level": n, **level._asdict()} for n, level in levels])
 
     bytes_before = F.sum(F.length("text")).over(Window.partitionBy("lang").orderBy("draw")) - F.length("text")
     within_budget = sample.withColumn("bytes_before", bytes_before).filter(F.col("bytes_before") < budget)
