@@ -68,7 +68,8 @@ def split_items(benchmark: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     question = F.regexp_extract(text, r"(?s)^.*(?:[.?!]\s|\n)(?=[^\p{L}\p{N}]*+[\p{L}\p{N}])", 0)
     question = F.when(question == "", text).otherwise(question)
-    return benchmark.select("item_id", question.alias("question"), F.substr(text, F.length(question) + 1).alias("answer"))
+    answer = F.substr(text, F.length(question) + 1)
+    return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
 def match_items(
@@ -92,7 +93,8 @@ def match_items(
         due = F.pmod(F.xxhash64("item"), F.lit(n_passes)) == number
         own_postings = postings.filter(due).toArrow()
         if own_postings.num_rows:
-            passes.append(materialize(_search(texts, _Matcher(items.filter(due).toArrow(), own_postings, rule)), "leaks"))
+            matcher = _Matcher(items.filter(due).toArrow(), own_postings, rule)
+            passes.append(materialize(_search(texts, matcher), "leaks"))
     return reduce(DataFrame.union, passes) if passes else docs.sparkSession.createDataFrame([], _MATCHES)
 
 

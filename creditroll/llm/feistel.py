@@ -19,20 +19,21 @@ def permute(digits: Column, radices: Column, key: str, inverse: bool = False) ->
 
     def run(limits: Column) -> Column:
         def apply_round(state: Column, number: Column) -> Column:
-            def is_changed(place: Column) -> Column:
-                return (2 * place >= F.size(state)) == (number % 2 == 0)
+            return _round(state, limits, number, key, sign)
 
-            def shifted(seed: Column, digit: Column, place: Column) -> Column:
-                amount = F.conv(F.substring(F.sha2(F.concat(seed, place.cast("string")), 256), 1, 15), 16, 10)
-                return F.pmod(digit + sign * amount.cast("long"), limits[place])
+        return F.aggregate(F.lit(list(range(ROUNDS))[::sign]), digits.cast("array<long>"), apply_round)
 
-            def add(seed: Column) -> Column:
-                return F.transform(state, lambda digit, at: F.when(is_changed(at), shifted(seed, digit, at)).otherwise(digit))
+    return let(radices, run)
 
-            resting = F.filter(state, lambda _, place: ~is_changed(place)).cast("array<string>")
-            parts = [F.lit(key), number.cast("string"), F.size(state).cast("string"), resting]
-            return let(F.sha2(F.concat_ws(",", *parts), 256), add)
 
-        return F.aggregate(F.lit(list(range(ROUNDS))[::sign]), digits.cast("array<long>"), apply_round)
+def _round(digits: Column, radices: Column, number: Column, key: str, sign: int) -> Column:
+    def is_changed(place: Column) -> Column:
+        return (2 * place >= F.size(digits)) == (number % 2 == 0)
 
-    return let(radices, run)
+    def shifted(seed: Column, digit: Column, place: Column) -> Column:
+        amount = F.conv(F.substring(F.sha2(F.concat(seed, place.cast("string")), 256), 1, 15), 16, 10).cast("long")
+        return F.when(is_changed(place), F.pmod(digit + sign * amount, radices[place])).otherwise(digit)
+
+    resting = F.filter(digits, lambda _, place: ~is_changed(place)).cast("array<string>")
+    inputs = F.concat_ws(",", F.lit(key), number.cast("string"), F.size(digits).cast("string"), resting)
+    return let(F.sha2(inputs, 256), lambda seed: F.transform(digits, lambda digit, place: shifted(seed, digit, place)))

@@ -46,8 +46,8 @@ def _decimal(cipher: Cipher, digits: Column) -> Column:
 
 def _refill(text: Column, pattern: str, fillings: Column) -> Column:
     """The text with the matches of the pattern replaced by ``fillings`` in order."""
-    parts = F.zip_with(F.split(text, pattern), fillings.cast("array<string>"), lambda gap, new: F.concat_ws("", gap, new))
-    return F.array_join(parts, "")
+    gaps, fillings = F.split(text, pattern), fillings.cast("array<string>")
+    return F.array_join(F.zip_with(gaps, fillings, lambda gap, filling: F.concat_ws("", gap, filling)), "")
 
 
 def _luhn_digit(payload: Column) -> Column:

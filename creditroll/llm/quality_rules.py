@@ -35,8 +35,11 @@ LADDER = tuple(2 ** (step / 4) for step in range(-8, 21))
 
 @dataclass(frozen=True)
 class RiskControl:
-    """With probability ``1 - error_level``, no stratum's cutoffs reject over ``max_false_rejection`` of its good
-    documents. This assumes that the labelled documents are an independent sample of their strata."""
+    """The rules and the guarantee that their cutoffs have to keep.
+
+    With probability ``1 - error_level``, no stratum's cutoffs reject over ``max_false_rejection`` of its good
+    documents. This assumes that the labelled documents are an independent sample of their strata.
+    """
 
     max_false_rejection: float = 0.05
     error_level: float = 0.05
@@ -87,10 +90,10 @@ def quality_signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
 def calibrate(signals: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
     """``stratum, leniency, n_good, good_rejected, bad_rejected, p_value`` for each stratum that has a safe leniency.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good. A document with any good label is good, null labels are
-    left out, and a repeated row is one observation. So are documents that fail the base rules left out, since no
-    cutoff decides on them. Of the safe leniencies, the one that rejects the most bad documents net of good ones is
-    chosen, and on a tie the most lenient.
+    ``labels`` has ``doc_id`` and ``quality``, 1 for good. A document with any good label is good, and a repeated
+    row is one observation. Null labels are left out, as are documents that fail the base rules, since no cutoff
+    decides on them. Of the safe leniencies, the one that rejects the most bad documents net of good ones is chosen,
+    and on a tie the most lenient.
     """
     verdicts = labels.filter(F.col("quality").isNotNull()).groupBy(doc_id())
     judged = verdicts.agg(F.bool_or(F.col("quality").cast("int") == 1).alias("good"))
@@ -114,7 +117,8 @@ def calibrate(signals: DataFrame, labels: DataFrame, control: RiskControl = Risk
     within_limit = F.col("good_rejected") < F.col("n_good") * control.max_false_rejection
     p_value = F.when(within_limit, binomial_tail(F.col("good_rejected"), F.col("n_good"), control.max_false_rejection))
     safe = outcomes.withColumn("p_value", p_value).filter(F.col("p_value") * n_strata <= control.error_level)
-    best_first = Window.partitionBy("stratum").orderBy(F.col("good_rejected") - F.col("bad_rejected"), F.desc("leniency"))
+    net_loss = F.col("good_rejected") - F.col("bad_rejected")
+    best_first = Window.partitionBy("stratum").orderBy(net_loss, F.desc("leniency"))
     return safe.withColumn("place", F.row_number().over(best_first)).filter("place = 1").drop("place")
 
 
@@ -158,9 +162,10 @@ def _repeat_words(words: Column) -> Column:
 
     def covered_words(ordered: Column) -> Column:
         def has_twin(entry: Column, index: Column) -> Column:
-            return (entry["run"] == F.get(ordered, index - 1)["run"]) | (entry["run"] == F.get(ordered, index + 1)["run"])
+            return entry["run"].isin(F.get(ordered, index - 1)["run"], F.get(ordered, index + 1)["run"])
 
         places = F.transform(F.filter(ordered, has_twin), lambda entry: F.sequence(entry["place"], entry["place"] + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    return F.when(n_runs > 1, let(F.sort_array(F.transform(F.slice(words, 1, n_runs), run_at)), covered_words)).otherwise(0)
+    runs = F.transform(F.slice(words, 1, n_runs), run_at)
+    return F.when(n_runs > 1, let(F.sort_array(runs), covered_words)).otherwise(0)

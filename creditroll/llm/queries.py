@@ -83,9 +83,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under models that never saw the held-out seventh of the documents."""
     docs, held_out = Corpus(spark, data_dir).documents, _held_out(folds=7)
     model = fit_recurrent_model(docs.filter(~held_out))
-    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
-    scored = score_documents(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    added = {"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")}
+    scored = score_documents(docs, model).withColumns(added)
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def _held_out(folds: int) -> Column:

@@ -15,7 +15,8 @@ from tests.helpers import assert_same_rows, rows
 from tests.llm.corpora import BENCHMARK, documents, odd_rows, prose, read_rows, table
 
 ITEMS = [(number, prose(f"question {number}", 30), prose(f"answer {number}", 8)) for number in range(30)]
-ITEMS += [(30, prose("short", 8), prose("reply", 3)), (31, prose("essay", 700), None), (32, "the", "an"), (33, None, "")]
+ITEMS += [(30, prose("short", 8), prose("reply", 3)), (31, prose("essay", 700), None)]
+ITEMS += [(32, "the", "an"), (33, None, "")]
 
 
 def items(spark, entries=ITEMS):
@@ -130,7 +131,7 @@ def test_query_flags_exactly_the_documents_that_quote_an_item(spark, data_root):
         texts = read_rows(f"{data_root}/sf0.01", table_name, [key, "text"])
         return {number: " {} ".format(" ".join(re.findall(r"\w+", text.casefold()))) for number, text in texts}
 
-    benchmark = plain("benchmark", "item_id")
-    quoted = {doc_id: [n for n in benchmark if benchmark[n] in text] for doc_id, text in plain("documents", "doc_id").items()}
+    benchmark, docs = plain("benchmark", "item_id"), plain("documents", "doc_id")
+    quoted = {doc_id: [n for n in benchmark if benchmark[n] in text] for doc_id, text in docs.items()}
     found = held_items(queries.benchmark_contamination(spark, f"{data_root}/sf0.01"))
     assert found and found == {doc_id: held for doc_id, held in quoted.items() if held}

@@ -34,7 +34,8 @@ def kneser_ney(counts, gram):
     followers = [count for seen, count in counts.items() if seen[:-1] == gram[:-1]]
     once, twice = (list(counts.values()).count(times) for times in (1, 2))
     discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    return (max(counts[gram] - discount, 0) + discount * len(followers) * lower) / sum(followers) if followers else lower
+    kept = max(counts[gram] - discount, 0)
+    return (kept + discount * len(followers) * lower) / sum(followers) if followers else lower
 
 
 @pytest.fixture(scope="module")

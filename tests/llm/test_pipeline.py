@@ -25,7 +25,7 @@ QUERIES = [
     queries.packed_pieces,
     queries.language_model_scores,
 ]
-CLASHING = "row row_key key count score kept length offset block group draw verdict words new stratum quality a.b".split()
+CLASHING = "row row_key key count score kept length offset block group draw verdict words stratum quality a.b".split()
 
 
 @pytest.fixture(autouse=True)

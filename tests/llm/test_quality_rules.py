@@ -86,10 +86,12 @@ def test_each_stratum_has_its_own_cutoffs_and_odd_labels_do_no_harm(spark):
     docs = [(n, with_symbols(n, int(n >= 100)), None) for n in range(110)]
     docs += [(n, with_symbols(n, 1 if n < 300 else 3), "code") for n in range(200, 310)]
     docs += [(400, with_symbols(400, 3), "unlabelled"), (None, with_symbols(401, 1), None), (402, None, None), docs[0]]
-    labels = [(n, int(n % 200 < 100), None) for n in [*range(110), *range(200, 310), 0]] + [(None, 1, 0), (400, None, 0)]
+    labels = [(n, int(n % 200 < 100), None) for n in [*range(110), *range(200, 310), 0]]
+    labels += [(None, 1, 0), (400, None, 0)]
     judged = apply_quality_rules(documents(spark, docs), spark.createDataFrame(table(LABELS, labels)))
     assert judged.count() == len(docs)
-    assert {row.doc_id for row in judged.filter("NOT kept").collect()} == {*range(100, 110), *range(300, 310), None, 402}
+    rejected = {row.doc_id for row in judged.filter("NOT kept").collect()}
+    assert rejected == {*range(100, 110), *range(300, 310), None, 402}
 
 
 def test_query_rejects_junk_and_keeps_good_documents(spark, data_root):

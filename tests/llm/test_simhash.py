@@ -91,7 +91,8 @@ def test_a_crowded_bucket_is_sharded_without_losing_or_listing_its_links(spark,
 
 def test_odd_rows(spark):
     found = near_duplicate_groups(documents(spark, odd_rows())).collect()
-    assert rows([(doc_id, value % 2**64, least) for doc_id, value, least in found]) == rows(list(brute_force(odd_rows())))
+    unsigned = [(doc_id, value % 2**64, least) for doc_id, value, least in found]
+    assert rows(unsigned) == rows(list(brute_force(odd_rows())))
 
 
 def test_one_row_of_each_group_stays(spark):

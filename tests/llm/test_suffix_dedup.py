@@ -59,8 +59,8 @@ def test_limited_depth_orders_the_prefixes(data, depth):
 def test_fifty_shared_bytes_go_and_forty_nine_stay(spark):
     passage = prose(1, 40)
     docs = [(1, passage), (2, f"<{passage[:50]}>"), (3, f"[{passage[60:109]}]"), (4, passage[:25]), (5, passage[25:50])]
-    kept = {row.doc_id: bytes(row.kept).decode() for row in remove_repeated_substrings(documents(spark, docs)).collect()}
-    assert kept == {**dict(docs), 2: "<>"}
+    result = remove_repeated_substrings(documents(spark, docs)).collect()
+    assert {row.doc_id: bytes(row.kept).decode() for row in result} == {**dict(docs), 2: "<>"}
 
 
 @pytest.mark.parametrize("window, hot", [(2, 10_000), (9, 3), (14, 10_000)])
