@@ -22,6 +22,7 @@ BLOCK_BYTES = 4 << 20
 TRIMMED = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 _ROW_OVERHEAD_BYTES = 32
+_MOST_BLOCKS_PER_TASK = 64
 
 
 class Block:
@@ -74,10 +75,14 @@ class Block:
 
 @dataclass(frozen=True)
 class Blocks:
-    """Documents dealt evenly into ``count`` blocks. The texts are shuffled once, however often they are read."""
+    """Documents dealt evenly into ``count`` blocks, which so many ``tasks`` take on one at a time.
+
+    The texts are shuffled once, however often they are read.
+    """
 
     rows: DataFrame
     count: int
+    tasks: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -86,8 +91,9 @@ class Blocks:
         rows = docs.select(doc_id(), utf8())
         total = rows.agg(F.sum(F.length("text") + _ROW_OVERHEAD_BYTES)).first()[0] or 0
         count = max(shuffle_partitions(docs.sparkSession), math.ceil(total / block_bytes))
+        tasks = max(shuffle_partitions(docs.sparkSession), count // _MOST_BLOCKS_PER_TASK)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(rows.withColumn("block", block).repartition(count, "block"), count)
+        return cls(rows.withColumn("block", block).repartition(tasks, "block"), count, tasks)
 
     def poll(
         self,
@@ -123,12 +129,12 @@ class Blocks:
             return packets.select(["key_range", "block"]).append_column("answers", binary_array(answers, offsets))
 
         sent = self.rows.groupBy("block").applyInArrow(send, "key_range long, block long, keys binary, facts binary")
-        by_range = sent.repartition(self.count, "key_range").groupBy("key_range")
+        by_range = sent.repartition(self.tasks, "key_range").groupBy("key_range")
         return by_range.applyInArrow(reply, "key_range long, block long, answers binary")
 
     def combine(self, mail: DataFrame, work: Callable[[Block, pa.Table], pa.Table], schema: str) -> DataFrame:
         """Apply ``work`` to each block and the rows of ``mail`` that name it in their ``block`` column."""
-        paired = self.rows.groupBy("block").cogroup(mail.repartition(self.count, "block").groupBy("block"))
+        paired = self.rows.groupBy("block").cogroup(mail.repartition(self.tasks, "block").groupBy("block"))
         return paired.applyInArrow(lambda rows, own_mail: work(Block(rows), own_mail), schema)
 
 

@@ -75,7 +75,7 @@ def remove_repeated_substrings(
         return block.without(*_bounds(spans))
 
     pieces = blocks.combine(blocks.poll(count_anchors, assign_shards), cut_pieces, _PIECES)
-    shards = pieces.repartition(blocks.count, "shard").groupBy("shard")
+    shards = pieces.repartition(blocks.tasks, "shard").groupBy("shard")
     return blocks.combine(shards.applyInArrow(lambda shard: _repeated_spans(shard, min_bytes), _SPANS), trim, TRIMMED)
 
 
