@@ -93,9 +93,11 @@ class Network:
         """
         weights, flat = self.unpack(vector), np.zeros_like(vector)
         grads = self.unpack(flat)
-        goes_on = (inputs != END).astype(vector.dtype)[:, :, None]
+        goes_on = np.ones((*inputs.shape, self.hidden), vector.dtype)
+        goes_on[inputs == END] = 0
         embedded = weights.embeddings.take(inputs.ravel(), axis=0)
-        word_gates = (embedded @ weights.input_gates + weights.gate_biases).reshape(3, *inputs.shape, -1)
+        word_gates = (embedded @ weights.input_gates).reshape(3, *inputs.shape, -1)
+        word_gates += np.tile(weights.gate_biases, (1, inputs.shape[1], 1))[:, None]
         steps = []
         for time in range(len(inputs)):
             steps.append(_step(weights, word_gates[:, time], state * goes_on[time]))
@@ -103,15 +105,15 @@ class Network:
 
         output = _Output(weights, np.concatenate([step.state for step in steps]), targets.ravel())
         from_output = output.backward(grads).reshape(*inputs.shape, -1)
-        to_gates, from_later = np.empty_like(word_gates), 0
+        to_gates, from_later, backwards = word_gates, 0, _transposed(weights.state_gates)
         for time in reversed(range(len(inputs))):
             to_state = from_output[time] + from_later
-            from_later = _step_backward(weights, grads, steps[time], to_state, to_gates[:, time]) * goes_on[time]
+            from_later = _step_backward(backwards, grads, steps[time], to_state, to_gates[:, time]) * goes_on[time]
 
         to_gates = to_gates.reshape(3, inputs.size, -1)
         grads.input_gates[:] = embedded.T @ to_gates
         grads.gate_biases[:] = np.ones((1, inputs.size), vector.dtype) @ to_gates
-        to_embedded = (to_gates @ weights.input_gates.swapaxes(1, 2)).sum(axis=0)
+        to_embedded = (to_gates @ _transposed(weights.input_gates)).sum(axis=0)
         cells = inputs.reshape(-1, 1).astype(np.intp) * self.hidden + np.arange(self.hidden)
         np.add.at(grads.embeddings.reshape(-1), cells.ravel(), to_embedded.ravel())
         return flat / inputs.size, state
@@ -155,6 +157,11 @@ class Trainer:
         self.vector -= self._learning_rate * unbiased * self._mean / (np.sqrt(self._square) + _EPSILON)
 
 
+def _transposed(matrices: np.ndarray) -> np.ndarray:
+    """A transposed copy. Small products are much faster with one than with a transposed view."""
+    return np.ascontiguousarray(matrices.swapaxes(-1, -2))
+
+
 class _Step(NamedTuple):
     before: np.ndarray
     reset: np.ndarray
@@ -172,7 +179,7 @@ def _step(weights: Weights, word_gates: np.ndarray, before: np.ndarray) -> _Step
 
 
 def _step_backward(
-    weights: Weights, grads: Weights, step: _Step, to_state: np.ndarray, to_word_gates: np.ndarray
+    backwards: np.ndarray, grads: Weights, step: _Step, to_state: np.ndarray, to_word_gates: np.ndarray
 ) -> np.ndarray:
     """Fill in ``to_word_gates``, add to the state gates' gradient, and return the gradient of the state before."""
     kept = to_state * step.update
@@ -183,7 +190,7 @@ def _step_backward(
     to_word_gates[0] = to_recalled * step.recalled * (1 - step.reset)
     to_state_gates = np.stack([to_word_gates[0], to_word_gates[1], to_recalled])
     grads.state_gates[:] += step.before.T @ to_state_gates
-    return kept + (to_state_gates @ weights.state_gates.swapaxes(1, 2)).sum(axis=0)
+    return kept + (to_state_gates @ backwards).sum(axis=0)
 
 
 class _Softmax:
@@ -216,7 +223,7 @@ class _Output:
 
         word_logits = np.empty((len(states), side), states.dtype)
         for word_class, rows in self._rows_by_class():
-            np.matmul(self._states[rows], weights.word_outputs[word_class], out=word_logits[rows])
+            np.dot(self._states[rows], weights.word_outputs[word_class], out=word_logits[rows])
         self._of_class = _Softmax(self._states @ weights.class_outputs, classes)
         self._of_word = _Softmax(word_logits, members)
 
@@ -227,11 +234,12 @@ class _Output:
         """Fill in the output weights' gradients of the summed loss, and return the gradient of the states."""
         to_classes, to_words = self._of_class.into_gradient(), self._of_word.into_gradient()
         grads.class_outputs[:] = self._states.T @ to_classes
-        to_states = to_classes @ self._weights.class_outputs[:-1].T
+        through_classes = to_classes @ _transposed(self._weights.class_outputs[:-1])
+        through_words, backwards = np.empty_like(through_classes), _transposed(self._weights.word_outputs[:, :-1])
         for word_class, rows in self._rows_by_class():
-            grads.word_outputs[word_class] = self._states[rows].T @ to_words[rows]
-            to_states[rows] += to_words[rows] @ self._weights.word_outputs[word_class, :-1].T
-        return unsorted(to_states, self._order)
+            np.dot(self._states[rows].T, to_words[rows], out=grads.word_outputs[word_class])
+            np.dot(to_words[rows], backwards[word_class], out=through_words[rows])
+        return (through_classes + through_words).take(unsorted(np.arange(len(self._order)), self._order), axis=0)
 
     def _rows_by_class(self) -> Iterator[tuple[int, slice]]:
         bounds = self._bounds.tolist()

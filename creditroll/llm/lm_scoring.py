@@ -7,14 +7,12 @@ takes its add-one share among the rare words, so that a score is the probability
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,7 +34,7 @@ _SCHEDULE = ((1 / 16, 0.02), (3 / 16, 0.01), (3 / 4, 0.003))
 _UPDATES_PER_STREAM = 200
 _LANES = (4, 256)
 _STREAM_BYTES = 32 << 20
-_COUNTED_AT_ONCE = 1 << 20
+_SPLIT_AT_ONCE_BYTES = 4 << 20
 _AVERAGED_AT_ONCE = 1 << 11
 
 
@@ -44,17 +42,13 @@ _AVERAGED_AT_ONCE = 1 << 11
 class Vocabulary:
     """The end and the commonest words with their counts. The first ``named`` have a token of their own."""
 
-    words: list[bytes]
+    words: pa.Array
     counts: np.ndarray
     named: int
 
-    def numbers(self, words: list[bytes]) -> np.ndarray:
+    def numbers(self, words: pa.Array) -> np.ndarray:
         """Each word's place in the list, or the list's length for any other word."""
-        return np.fromiter(map(self._places.get, words, repeat(len(self.words))), np.int32, len(words))
-
-    @cached_property
-    def _places(self) -> dict[bytes, int]:
-        return {word: place for place, word in enumerate(self.words)}
+        return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
 
 @dataclass(frozen=True)
@@ -86,12 +80,13 @@ def fit_recurrent_model(
 
     short = counts.filter(F.length("word").between(1, _COMMON_WORD_BYTES))
     common = short.orderBy(F.desc("count"), "word").limit(max(named_words, broadcast_words)).toArrow()
-    words, word_counts = [_END_WORD, *common["word"].to_pylist()], np.array([n_ends, *common["count"].to_pylist()])
+    words = pa.array([_END_WORD, *common["word"].to_pylist()])
+    word_counts = np.append(n_ends, common["count"].to_numpy())
     named = min(named_words, len(words))
 
     network = Network(math.isqrt(named) + 1, hidden)
     weights = network.initial_weights(np.append(word_counts[:named], n_tokens - word_counts[:named].sum()))
-    names, done = Vocabulary(words[:named], word_counts[:named], named), 0.0
+    names, done = Vocabulary(words.take(np.arange(named)), word_counts[:named], named), 0.0
     for share, learning_rate in _SCHEDULE:
         due = texts.filter((F.col("turn") >= done) & (F.col("turn") < done + share)).select("text")
         weights, done = _train(due, names, Trainer(network, weights, learning_rate, window)), done + share
@@ -139,11 +134,13 @@ def _scores(model: RecurrentModel) -> list[Column]:
     ]
 
 
-def _words(texts: pa.Array) -> Iterator[tuple[list[bytes], list[int]]]:
-    """Slice by slice, the tokens of the texts in one list, and how many each text has."""
-    for rows in slices(texts):
-        split = [[*text.lower().split(), _END_WORD] for text in texts[rows].to_pylist()]
-        yield list(chain.from_iterable(split)), list(map(len, split))
+def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """Slice by slice, the tokens of the texts in one array, and the offsets of each text's tokens."""
+    for rows in slices(texts, _SPLIT_AT_ONCE_BYTES):
+        # A space at the very end, and none at the start, makes the split yield just one empty word: the end.
+        ended = pc.binary_join_element_wise(texts[rows].cast(pa.binary()), b"", b" ").view(pa.string())
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
+        yield split.values.view(pa.binary()), split.offsets.to_numpy().astype(np.int64)
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,17 +148,9 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_batch(counts: Counter) -> pa.RecordBatch:
-        columns = [pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())]
-        return pa.record_batch(columns, ["word", "count"])
-
-    counts = Counter()
-    for words, _ in (part for batch in batches for part in _words(batch["text"])):
-        counts.update(words)
-        if len(counts) >= _COUNTED_AT_ONCE:
-            yield as_batch(counts)
-            counts.clear()
-    yield as_batch(counts)
+    for stream in _streams(batches):
+        counted = pa.chunked_array([words for words, _ in _words(stream["text"])]).value_counts()
+        yield pa.record_batch(counted.flatten(), ["word", "count"])
 
 
 def _train(texts: DataFrame, names: Vocabulary, trainer: Trainer) -> np.ndarray:
@@ -195,11 +184,11 @@ def _score_stream(
     """All that can be told of each document without the counts of its ``uncommon`` words."""
     masses = np.append(np.log10(vocabulary.counts + 1.0), 0)
     tokens, parts = [], []
-    for words, lengths in _words(stream["text"]):
-        numbers, offsets = vocabulary.numbers(words), offsets_of(lengths)
+    for words, offsets in _words(stream["text"]):
+        numbers = vocabulary.numbers(words)
         mass, is_rare = masses[numbers], numbers >= vocabulary.named
         places = np.flatnonzero(numbers == len(vocabulary.words))
-        uncommon = pa.array([words[place] for place in places.tolist()], pa.binary())
+        uncommon = words.take(places)
         figures = {
             "n_tokens": np.diff(offsets),
             "n_rare": sums(is_rare, offsets).astype(np.int64),
