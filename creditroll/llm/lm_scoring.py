@@ -35,7 +35,10 @@ _UPDATES_PER_STREAM = 200
 _LANES = (4, 256)
 _STREAM_BYTES = 32 << 20
 _SPLIT_AT_ONCE_BYTES = 4 << 20
+# Weights are averaged in slices, first within teams of tasks, so that no task receives a share of every other's.
 _AVERAGED_AT_ONCE = 1 << 11
+_TASKS_PER_TEAM = 1 << 10
+_WEIGHTS = "start long, n_tokens long, weights binary"
 
 
 @dataclass(frozen=True)
@@ -64,7 +67,11 @@ class RecurrentModel:
 
 
 def fit_recurrent_model(
-    docs: DataFrame, named_words: int = 4095, hidden: int = 16, window: int = 16, broadcast_words: int = _BROADCAST_WORDS
+    docs: DataFrame,
+    named_words: int = 4095,
+    hidden: int = 16,
+    window: int = 16,
+    broadcast_words: int = _BROADCAST_WORDS,
 ) -> RecurrentModel:
     """Learn from every token of every row's ``text``, backpropagating through ``window`` steps.
 
@@ -109,8 +116,8 @@ def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_score_stream(stream, vocabulary.value, network, weights) for stream in _streams(batches))
 
-    figures = "n_tokens long, n_rare long, known long, network double, named_mass double, rare_mass double"
-    scored = docs.select(doc_id(), utf8()).mapInArrow(score, f"doc_id long, {figures}, uncommon array<binary>")
+    figures = "n_tokens long, n_rare long, known long, named_mass double, rare_mass double, uncommon array<binary>"
+    scored = docs.select(doc_id(), utf8()).mapInArrow(score, f"{figures}, network double, doc_id long")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
     # A left join, since Spark would broadcast exploded rows on the strength of their size before the explosion.
@@ -165,8 +172,9 @@ def _train(texts: DataFrame, names: Vocabulary, trainer: Trainer) -> np.ndarray:
             columns = [bounds[:-1], np.full(len(bounds) - 1, trainer.n_tokens), binary_array(trainer.vector, bounds)]
             yield pa.record_batch(columns, ["start", "n_tokens", "weights"])
 
-    trained = texts.mapInArrow(train, "start long, n_tokens long, weights binary")
-    parts = sorted(trained.groupBy("start").applyInArrow(_average, "start long, weights binary").collect())
+    trained = texts.mapInArrow(train, _WEIGHTS).withColumn("team", F.floor(F.spark_partition_id() / _TASKS_PER_TEAM))
+    of_teams = trained.groupBy("team", "start").applyInArrow(_average, _WEIGHTS)
+    parts = sorted(of_teams.groupBy("start").applyInArrow(_average, _WEIGHTS).collect())
     return np.frombuffer(b"".join(part.weights for part in parts), np.float32) if parts else trainer.vector
 
 
@@ -175,7 +183,8 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         total += np.frombuffer(row["weights"], np.float32).astype(np.float64) * row["n_tokens"]
         n_tokens += row["n_tokens"]
-    yield pa.record_batch({"start": [row["start"]], "weights": [(total / n_tokens).astype(np.float32).tobytes()]})
+    mean = (total / n_tokens).astype(np.float32).tobytes()
+    yield pa.record_batch({"start": [row["start"]], "n_tokens": [n_tokens], "weights": [mean]})
 
 
 def _score_stream(
@@ -201,4 +210,5 @@ def _score_stream(
         parts.append(pa.record_batch(figures))
     scored = pa.concat_batches(parts)
     natural_logs = network.log_likelihoods(weights, np.concatenate(tokens), offsets_of(scored["n_tokens"].to_numpy()))
-    return scored.add_column(3, "network", pa.array(natural_logs / math.log(10))).add_column(0, "doc_id", stream["doc_id"])
+    scored = scored.append_column("network", pa.array(natural_logs / math.log(10)))
+    return scored.append_column("doc_id", stream["doc_id"])

@@ -80,7 +80,8 @@ def test_training_learns_what_only_a_state_can_know(spark):
         return " ".join(f"open{n} and then close{n if echo else (n + 1) % 4}" for n in openers)
 
     model = fit_recurrent_model(documents(spark, [(number, text(number, True)) for number in range(900)]))
-    true, false = sorted(score_documents(documents(spark, [(1, text(-1, True)), (2, text(-1, False))]), model).collect())
+    unseen = documents(spark, [(1, text(-1, True)), (2, text(-1, False))])
+    true, false = sorted(score_documents(unseen, model).collect())
     assert true.score > 0.3 * true.base_score and true.score > false.score + 20
 
 
@@ -99,7 +100,8 @@ def test_odd_rows_get_the_probability_of_their_own_words(spark):
         named = token_by_token(model.network, model.weights, [names.get(token, 24) for token in tokens]) / math.log(10)
         return named + sum(math.log10((rare[token] + 1) / rare_total) for token in tokens if token not in names)
 
-    assert sorted(row.score for row in scored) == pytest.approx(sorted(expected(tokens_of(r[1])) for r in docs), rel=1e-5)
+    by_hand = sorted(expected(tokens_of(text)) for _, text, *_ in docs)
+    assert sorted(row.score for row in scored) == pytest.approx(by_hand, rel=1e-5)
 
 
 def test_a_model_without_training_rows_still_scores(spark):
