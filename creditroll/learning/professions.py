@@ -28,7 +28,7 @@ def predict_professions(names: DataFrame, titles: DataFrame) -> DataFrame:
     endings = F.array(*[trait("ending", F.right(given_name, F.lit(letters))) for letters in (1, 2)])
     labelled = with_career_traits(names, titles).withColumn("label", F.when(~first.isin("", MISSING), first))
     added = {"subset": subset("nconst", "label"), "traits": F.sort_array(F.array_union("traits", endings))}
-    people = materialize(labelled.select("nconst", "label", "traits").withColumns(added), "people")
+    people = materialize(labelled.withColumns(added).select("nconst", "subset", "label", "traits"), "people")
 
     verdicts = _classify(people.select("traits").distinct(), _log_weights(people.filter(is_train())))
     judged = lookup(people, verdicts, "traits", "left")
