@@ -43,9 +43,8 @@ def start_monitor(
     delivered = stack_labelled("feed", names=facts(name_edits, "nconst"), titles=facts(title_edits, "tconst"))
     # Dropping repeats has no map-side step, so a much edited record is thinned out under many keys first.
     salted = delivered.select(*_KEY, "record", F.pmod(F.hash("change_id"), F.lit(_SALTS)).alias("salt"))
-    records = salted.dropDuplicates().drop("salt").dropDuplicates()
-    edits = delivered.drop("record").dropDuplicates(["feed", "change_id"])
-    totals = stack([edits, records]).groupBy(*_KEY).agg(
+    sightings = stack([delivered.drop("record"), salted.dropDuplicates().drop("salt")])
+    totals = sightings.dropDuplicates([*_KEY, "change_id", "record"]).groupBy(*_KEY).agg(
         F.count("change_id").alias("edits"),
         F.count_if("is_delete").alias("deletes"),
         F.count("record").alias("records"),
