@@ -11,6 +11,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
 from creditroll.sources import files
 
+_GLOB_CHARACTER = re.compile(r"[][{}*?\\]")
+
 
 def store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path``, stale partitions included, and return it as stored."""
@@ -56,17 +58,15 @@ def labelled_paths(spark: SparkSession, root: str, label: str, pattern: str) ->
     """The files and folders under ``root`` that hold each group of matching files, by the name of the group.
 
     A folder ``<label>=Movies`` names the group. Otherwise the first step below the root does, partition folders
-    aside: ``Movies.parquet``, ``Movies/data_0.parquet`` and ``day=1/Movies.parquet`` are all ``Movies``.
+    aside: ``Movies.parquet``, ``Movies/data_0.parquet`` and ``day=1/Movies.parquet`` are all ``Movies``. A
+    part file that has no such step goes by the folder that holds it.
     """
     depth = urlsplit(files.full_uri(spark, root)).path.rstrip("/").count("/")
     groups: dict[str, set[str]] = {}
     for uri in read_tree(spark, root, StructType(), pattern).inputFiles():
         steps = unquote(uri).split("/")
-        below = list(enumerate(steps, start=1))[min(depth - urlsplit(uri).path.count("/"), -1) :]
-        named = [(end, step) for end, step in below if step.startswith(f"{label}=")]
-        end, step = (named or [(end, step) for end, step in below if "=" not in step] or below)[0]
-        name = unquote(step.partition("=")[2]) if named else step.removesuffix(".parquet")
-        groups.setdefault(name, set()).add(re.sub(r"[][{}*?\\]", r"\\\g<0>", "/".join(steps[:end])))
+        name, length = _group_of(steps, max(urlsplit(uri).path.count("/") - depth, 1), label)
+        groups.setdefault(name, set()).add(_GLOB_CHARACTER.sub(r"\\\g<0>", "/".join(steps[:length])))
     return {name: sorted(paths) for name, paths in sorted(groups.items())}
 
 
@@ -78,6 +78,18 @@ def read_labelled(spark: SparkSession, root: str, schema: StructType, label: str
     return reduce(DataFrame.union, scans)
 
 
+def _group_of(steps: list[str], n_below_root: int, label: str) -> tuple[str, int]:
+    """A file's group, and how many steps of its path lead to where only that group lies."""
+    below = list(enumerate(steps, start=1))[-n_below_root:]
+    for length, step in below:
+        if step.startswith(f"{label}="):
+            return unquote(step.partition("=")[2]), length
+    for length, step in below:
+        if "=" not in step and not step.startswith("part-"):
+            return step.removesuffix(".parquet"), length
+    return steps[-2].rpartition("=")[2], len(steps)
+
+
 def _unescaped(segment: Column) -> Column:
     """Undo the percent escapes in a path segment, where a plus sign is an ordinary character."""
     return F.when(segment.contains("%"), F.url_decode(F.replace(segment, F.lit("+"), F.lit("%2B")))).otherwise(segment)

@@ -121,7 +121,10 @@ def test_folder_rollup_takes_categories_from_names_and_paths_and_skips_other_fil
     )
 
 
-@pytest.mark.parametrize("layout", ["dt=2025-03-01/{}.parquet", "{}/data_0.parquet", "a [b]=1/category={}/x.parquet"])
+@pytest.mark.parametrize(
+    "layout",
+    ["dt=2025-03-01/{}.parquet", "{}/data_0.parquet", "a [b]=1/category={}/x.parquet", "kind={}/part-0.parquet"],
+)
 def test_folder_rollup_keeps_the_categories_of_any_layout_apart(spark, tmp_path, layout):
     for category in ("Movies", "TV"):
         write_table(tmp_path / "k=v" / layout.format(category), schemas.CREDITS, [("nm1", "tt1", None, 1, 0, None)])
