@@ -180,6 +180,12 @@ CASES = [
     (row_recipes.dated_titles, "tconst", [("tt1",), ("tt2",)]),
     (row_recipes.title_genres, "genre", [("Drama",)] * 3 + [("News",)]),
     (row_recipes.distinct_person_professions, "nconst", [("nm1",), ("nm1",), ("nm2",), ("nm3",), ("nm4",)]),
+    (row_recipes.title_labels, "iType", [("movie",), ("tvSeries",), ("movie",)]),
+    (row_recipes.people_without_life_dates, "", [(*record[:2], *record[4:]) for record in TABLES["name_basics"]]),
+    (row_recipes.people_with_title_counts, "birthYear content", [(1950, 2), (None, 2), (None, 2), (None, None)]),
+    (row_recipes.title_types_by_decade, "decade_1990 decade_2000 decade_NA", [(1, None, 1), (None, 1, None)]),
+    (row_recipes.record_directory, "iType", [(None,)] * 4 + [("movie",), ("tvSeries",), ("movie",)]),
+    (joins.title_mention_counts, "tconst mentions", [("tt1", 3), ("tt2", 2), ("tt3", None)]),
     (joins.people_with_external_id, "nconst QID", [("nm1", "Q1")]),
     (joins.people_missing_from_crosswalk, "nconst", [("nm2",), ("nm3",), ("nm4",)]),
     (joins.unlisted_titles_by_type, "", [("movie", 2, 1), ("tvSeries", 1, None)]),
@@ -190,6 +196,20 @@ CASES = [
     (totals.minutes_per_type, "", [("movie", 0), ("tvSeries", 0)]),
     (totals.year_span_per_type, "", [("movie", 1990, 1990), ("tvSeries", 2004, 2004)]),
     (totals.types_per_year, "", [(1990, "movie"), (2004, "tvSeries"), (None, "movie")]),
+    (
+        totals.titles_per_type_and_decade,
+        "decade titles years",
+        [("1990", 1, 1), ("NA", 1, 0), ("Summary", 2, 1), ("2000", 1, 1), ("Summary", 1, 1)],
+    ),
+    (totals.flags_per_title_count, "", [(2, 2, 2, 0, 0, 2, 0)]),
+    (totals.decades_per_birth_decade, "born decade_1990 decade_NA", [("1950", 1, None), ("NA", 1, 2)]),
+    (values.life_dates, "birthYear", [("1950",), ("c. 1950",), (None,), (None,)]),
+    (values.title_numbers, "", [("tt1", 1990.0, None), ("tt2", 2004.0, None), ("tt3", None, None)]),
+    (values.title_count_labels, "content", [("2",)] * 3 + [(None,)]),
+    (values.year_readability, "kind", [("numeric",), ("numeric",), ("marked",)]),
+    (values.finite_years, "year", [(1990.0,), (2004.0,), (None,)]),
+    (values.adult_share_per_type, "", [("movie", 0.0), ("tvSeries", 100.0)]),
+    (values.formatted_mention_counts, "", [("tt1", "3"), ("tt2", "2"), (" TT3", "1"), ("tt9", "1")]),
     (values.release_decades, "tconst decade", [("tt1", 1990), ("tt2", 2000), ("tt3", None)]),
 ]
 
