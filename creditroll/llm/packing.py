@@ -23,7 +23,7 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 
 _ID_BYTES = 4
-_ENCODED_AT_ONCE_BYTES = 8 << 20
+_ENCODED_AT_ONCE_BYTES = 4 << 20
 _PIECES = pa.schema(
     {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
@@ -53,6 +53,8 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _ENCODED_AT_ONCE_BYTES)):
             encoded = encoder.value.encode(part["text"]).to_pylist()
+            # Arrow would hold on to what encoding has freed, in a worker that lives on for other stages.
+            pa.default_memory_pool().release_unused()
             pieces = [piece for row in zip(part["doc_id"].to_pylist(), encoded) for piece in pieces_of(*row)]
             yield pa.record_batch(list(zip(*pieces)), _PIECES)
 

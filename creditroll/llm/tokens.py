@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from creditroll.llm.arrays import offsets_of
 from creditroll.llm.texts import binary_array, raw_bytes
 
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 500
 
 # The bytes that a word is cut before, and the next-to-last bytes of the white space characters beyond ASCII.
