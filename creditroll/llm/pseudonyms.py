@@ -135,6 +135,22 @@ def _characters(value: Column, cipher: Cipher) -> Column:
     return let(F.transform(matches(value, "."), alphabet_of), replace)
 
 
+def _iban_check(country: Column, account: Column) -> Column:
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    remainder = F.aggregate(matches(F.concat(account, country, F.lit("00")), r"\w"), F.lit(0), append)
+    return F.format_string("%02d", 98 - remainder)
+
+
+def _bank_account(value: Column, cipher: Cipher) -> Column:
+    """An IBAN keeps its country, and its check digits are computed anew."""
+    country, account = F.substring(value, 1, 2), F.substr(value, F.lit(5))
+    new = _refill(account, r"\w", matches(_characters(F.replace(account, F.lit(" ")), cipher), "."))
+    spelled = let(new, lambda new_account: F.concat(country, _iban_check(country, new_account), new_account))
+    return F.when(F.substring(value, 3, 2) == _iban_check(country, account), spelled)
+
+
 def _email(value: Column, cipher: Cipher) -> Column:
     """The mailbox and the host change; the top-level domain stays."""
     ending = F.concat(F.lit("."), F.substring_index(value, ".", -1))
@@ -162,6 +178,7 @@ _KEY_PREFIX = r"(?:AKIA|ghp_|sk_live_)(?=[A-Za-z0-9]{16})"
 KINDS = (
     Kind("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}+", _email),
     Kind("credential", rf"(?:{_CREDENTIAL_LABEL}|{_KEY_PREFIX})[A-Za-z0-9_+/-]{{8,}}+", _credential),
+    Kind("bank_account", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){3,7}(?: \d{1,3})?)\b", _bank_account),
     Kind("ip_address", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _ip_address),
     Kind("date", r"\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4}", _date),
     Kind("social_security", r"\d{3}-\d\d-\d{4}", _social_security),
