@@ -83,6 +83,7 @@ class Blocks:
     rows: DataFrame
     count: int
     tasks: int
+    n_bytes: int
 
     @classmethod
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> "Blocks":
@@ -93,7 +94,7 @@ class Blocks:
         count = max(shuffle_partitions(docs.sparkSession), math.ceil(total / block_bytes))
         tasks = max(shuffle_partitions(docs.sparkSession), count // _MOST_BLOCKS_PER_TASK)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count))
-        return cls(rows.withColumn("block", block).repartition(tasks, "block"), count, tasks)
+        return cls(rows.withColumn("block", block).repartition(tasks, "block"), count, tasks, total)
 
     def poll(
         self,

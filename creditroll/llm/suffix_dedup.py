@@ -24,8 +24,10 @@ from creditroll.llm.blocks import BLOCK_BYTES, TRIMMED, Block, Blocks, read_answ
 from creditroll.llm.suffix_array import common_prefixes, suffix_array
 from creditroll.llm.texts import HASH_BASE, raw_bytes, whole_windows, window_hashes
 
-_PIECES = "shard long, block long, start long, length long, rank long, piece binary"
-_SPANS = "block long, start long, length long"
+# A span's origin is the start of the piece that it was found in. A row without a length is an echo: a further place
+# of that piece under the same id, where the same spans go.
+_SPANS = "block long, start long, length long, origin long"
+_PIECES = f"shard long, {_SPANS}, rank long, piece binary"
 
 _SHARDS_PER_BLOCK = 4
 _FEW_OCCURRENCES = 256
@@ -35,14 +37,15 @@ _UNIQUE, _HOT = -1, -2
 
 
 def remove_repeated_substrings(
-    docs: DataFrame, min_bytes: int = 50, hot_occurrences: int = 16384, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, min_bytes: int = 50, hot_occurrences: int | None = None, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Each document without what an earlier one already holds: ``doc_id, n_bytes, spans, kept``.
 
     A byte is removed if it lies in a string of ``min_bytes`` bytes that also occurs in a document with a smaller
     id. Strings are judged on the input and never span two documents. ``spans`` are the maximal removed byte ranges,
     and ``kept`` is the remaining bytes, in which a character may have been cut. The windows of an anchor that occurs
-    over ``hot_occurrences`` times are spread over all shards; like ``block_bytes``, that changes no result.
+    over ``hot_occurrences`` times, by default enough to fill a shard's share of the corpus, are spread over all
+    shards. Like ``block_bytes``, that changes no result.
 
     Every row gets a result. A null text is empty, and a text of any length is searched whole. A null id comes after
     all others. Rows with equal ids, repeated rows included, remove nothing from each other. Columns other than
@@ -52,6 +55,7 @@ def remove_repeated_substrings(
         raise ValueError("min_bytes must be at least 2.")
     blocks = Blocks.of(docs, block_bytes)
     n_shards = blocks.count * _SHARDS_PER_BLOCK
+    hot_occurrences = hot_occurrences or max(blocks.n_bytes // (n_shards * min_bytes), _FEW_OCCURRENCES)
 
     def count_anchors(block: Block) -> tuple[np.ndarray, np.ndarray]:
         starts, ends, anchors = _anchor_runs(block, min_bytes)
@@ -71,12 +75,9 @@ def remove_repeated_substrings(
     def cut_pieces(block: Block, mail: pa.Table) -> pa.Table:
         return _pieces_for_shards(block, read_answers(mail), min_bytes, n_shards)
 
-    def trim(block: Block, spans: pa.Table) -> pa.Table:
-        return block.without(*_bounds(spans))
-
     pieces = blocks.combine(blocks.poll(count_anchors, assign_shards), cut_pieces, _PIECES)
     shards = pieces.repartition(blocks.tasks, "shard").groupBy("shard")
-    return blocks.combine(shards.applyInArrow(lambda shard: _repeated_spans(shard, min_bytes), _SPANS), trim, TRIMMED)
+    return blocks.combine(shards.applyInArrow(lambda shard: _repeated_spans(shard, min_bytes), _SPANS), _trim, TRIMMED)
 
 
 def _anchor_runs(block: Block, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -114,10 +115,29 @@ def _pieces_for_shards(block: Block, answers: np.ndarray, window: int, n_shards:
     own_shards = np.fromiter(map(zlib.crc32, block.pieces(singles, singles + window)), np.int64) % n_shards
     spread, more_copies = _fold(_piece_table(block, singles, singles + window, own_shards))
 
-    # Copies need no comparing. They are merged and pass through some shard without their bytes.
+    pieces = pa.concat_tables([pieces.filter(pc.invert(is_hot)), spread])
+    numbers, examples = number_distinct(pieces["piece"].combine_chunks())
+    places = pieces["start"].to_numpy()
+    origins = places[examples[numbers]]
+    echoes = pa.table({"start": places, "origin": origins}).filter(places != origins)
+
+    # Copies and echoes need no comparing. They pass through any shard, without their bytes.
     starts, ends = block.merged(*_bounds(pa.concat_tables([copies, more_copies])))
-    settled = _piece_table(block, starts, ends, starts % n_shards).drop_columns("piece")
-    return pa.concat_tables([pieces.filter(pc.invert(is_hot)), spread, settled], promote_options="default")
+    passing = _stack(pa.table({"start": starts, "length": ends - starts}), echoes)
+    passing = passing.append_column("block", pa.repeat(block.number, len(passing)))
+    return _stack(pieces.take(examples), passing.append_column("shard", [passing["start"].to_numpy() % n_shards]))
+
+
+def _trim(block: Block, mail: pa.Table) -> pa.Table:
+    spans, echoes = mail.filter(pc.is_valid(mail["length"])), mail.filter(pc.is_null(mail["length"]))
+    shifts = pa.table({"origin": echoes["origin"], "shift": pc.subtract(echoes["start"], echoes["origin"])})
+    spans = _stack(spans, spans.join(shifts, "origin", join_type="inner", use_threads=False))
+    starts, ends = _bounds(spans) + spans["shift"].fill_null(0).to_numpy()
+    return block.without(starts, ends)
+
+
+def _stack(*tables: pa.Table) -> pa.Table:
+    return pa.concat_tables(tables, promote_options="default")
 
 
 def _bounds(spans: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -132,6 +152,7 @@ def _piece_table(block: Block, starts: np.ndarray, ends: np.ndarray, shards: np.
             "block": np.full(len(starts), block.number),
             "start": starts,
             "length": ends - starts,
+            "origin": starts,
             "rank": block.ranks_at(starts),
             "piece": pa.array(block.pieces(starts, ends), pa.binary()),
         }
@@ -165,5 +186,6 @@ def _repeated_spans(shard: pa.Table, window: int) -> pa.Table:
         "block": pieces["block"].take(holders),
         "start": pieces["start"].to_numpy()[holders] + starts - offsets[holders],
         "length": ends - starts + window - 1,
+        "origin": pieces["origin"].take(holders),
     }
     return pa.concat_tables([pa.table(found), pa.table({name: copies[name] for name in found})])
