@@ -9,6 +9,7 @@ takes its add-one share among the rare words, so that a score is the probability
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -86,7 +87,7 @@ def fit_recurrent_model(
     n_tokens, n_distinct, n_ends = (total or 0 for total in counts.agg(F.sum("count"), F.count("*"), ends).first())
 
     short = counts.filter(F.length("word").between(1, _COMMON_WORD_BYTES))
-    common = short.orderBy(F.desc("count"), "word").limit(max(named_words, broadcast_words)).toArrow()
+    common = _commonest(short, max(named_words, broadcast_words))
     words = pa.array([_END_WORD, *common["word"].to_pylist()])
     word_counts = np.append(n_ends, common["count"].to_numpy())
     named = min(named_words, len(words))
@@ -128,6 +129,15 @@ def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
     return scored.join(found, "row", "left").select("doc_id", "n_tokens", *_scores(model))
 
 
+def _commonest(counts: DataFrame, size: int) -> pa.Table:
+    """The ``size`` commonest words. A histogram rules the rest out first, or every task would send its own best."""
+    magnitude = F.floor(F.log2("count"))
+    histogram = sorted(counts.groupBy(magnitude).count().collect(), reverse=True)
+    running = zip(histogram, accumulate(n_words for _, n_words in histogram))
+    least = next((bits for (bits, _), n_words in running if n_words >= size), 0)
+    return counts.filter(magnitude >= least).orderBy(F.desc("count"), "word").limit(size).toArrow()
+
+
 def _scores(model: RecurrentModel) -> list[Column]:
     """The results from a document's masses, which are sums of log10(count + 1) over its named or rare tokens."""
     smoothed_total = model.n_tokens + model.n_distinct + 1
