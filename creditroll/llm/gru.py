@@ -114,9 +114,10 @@ class Network:
         grads.input_gates[:] = embedded.T @ to_gates
         grads.gate_biases[:] = np.ones((1, inputs.size), vector.dtype) @ to_gates
         to_embedded = (to_gates @ _transposed(weights.input_gates)).sum(axis=0)
-        cells = inputs.reshape(-1, 1).astype(np.intp) * self.hidden + np.arange(self.hidden)
+        cells = np.arange(grads.embeddings.size).reshape(grads.embeddings.shape).take(inputs.ravel(), axis=0)
         np.add.at(grads.embeddings.reshape(-1), cells.ravel(), to_embedded.ravel())
-        return flat / inputs.size, state
+        flat *= 1 / inputs.size
+        return flat, state
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
@@ -147,14 +148,22 @@ class Trainer:
         self.n_tokens += len(tokens)
 
     def _update(self, gradient: np.ndarray) -> None:
-        gradient /= max(1.0, float(np.linalg.norm(gradient)) / _GRADIENT_NORM_LIMIT)
+        if (norm := float(np.linalg.norm(gradient))) > _GRADIENT_NORM_LIMIT:
+            gradient *= _GRADIENT_NORM_LIMIT / norm
         # Without this floor, the moments of unseen words would decay into subnormal numbers, which are very slow.
         gradient += 1e-15
         self._updates += 1
-        self._mean += (1 - _MEAN_DECAY) * (gradient - self._mean)
-        self._square += (1 - _SQUARE_DECAY) * (gradient * gradient - self._square)
-        unbiased = math.sqrt(1 - _SQUARE_DECAY**self._updates) / (1 - _MEAN_DECAY**self._updates)
-        self.vector -= self._learning_rate * unbiased * self._mean / (np.sqrt(self._square) + _EPSILON)
+        # The moments are kept as decaying sums and the gradient serves as scratch space, which halves the passes.
+        self._mean *= _MEAN_DECAY
+        self._mean += gradient
+        self._square *= _SQUARE_DECAY
+        self._square += np.square(gradient, out=gradient)
+        mean_weight, square_weight = ((1 - rate**self._updates) / (1 - rate) for rate in (_MEAN_DECAY, _SQUARE_DECAY))
+        step = np.sqrt(self._square, out=gradient)
+        step += _EPSILON / math.sqrt(1 - _SQUARE_DECAY)
+        np.divide(self._mean, step, out=step)
+        step *= self._learning_rate * math.sqrt(square_weight) / mean_weight
+        self.vector -= step
 
 
 def _transposed(matrices: np.ndarray) -> np.ndarray:
@@ -173,7 +182,13 @@ class _Step(NamedTuple):
 
 def _step(weights: Weights, word_gates: np.ndarray, before: np.ndarray) -> _Step:
     state_gates = before @ weights.state_gates
-    reset, update = 0.5 + 0.5 * np.tanh(0.5 * (word_gates[:2] + state_gates[:2]))
+    gates = state_gates[:2]
+    gates += word_gates[:2]
+    gates *= 0.5
+    np.tanh(gates, out=gates)
+    gates *= 0.5
+    gates += 0.5
+    reset, update = gates
     candidate = np.tanh(word_gates[2] + reset * state_gates[2])
     return _Step(before, reset, update, state_gates[2], candidate, candidate + update * (before - candidate))
 
@@ -188,7 +203,7 @@ def _step_backward(
     to_recalled = to_word_gates[2] * step.reset
     to_word_gates[1] = renewed * step.update * (step.before - step.candidate)
     to_word_gates[0] = to_recalled * step.recalled * (1 - step.reset)
-    to_state_gates = np.stack([to_word_gates[0], to_word_gates[1], to_recalled])
+    to_state_gates = np.concatenate([to_word_gates[:2], to_recalled[None]])
     grads.state_gates[:] += step.before.T @ to_state_gates
     return kept + (to_state_gates @ backwards).sum(axis=0)
 
