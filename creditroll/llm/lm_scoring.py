@@ -158,10 +158,13 @@ def _words(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
         ended = pc.binary_join_element_wise(texts[rows].cast(pa.binary()), b"", b" ").view(pa.string())
         split = pc.ascii_split_whitespace(pc.ascii_lower(pc.ascii_ltrim_whitespace(ended)))
         yield split.values.view(pa.binary()), split.offsets.to_numpy().astype(np.int64)
+        # Arrow would hold on to what splitting has freed, while numpy takes further memory for the network.
+        pa.default_memory_pool().release_unused()
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[rows] for batch in batches for rows in slices(batch["text"], _STREAM_BYTES))
+    yield from (batch[rows] for batch in batches for rows in slices(batch["text"], _STREAM_BYTES))
+    pa.default_memory_pool().release_unused()
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
