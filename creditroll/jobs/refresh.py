@@ -65,11 +65,8 @@ def run_full_refresh(
 
 
 def input_edition(spark: SparkSession, raw: RawInputs) -> str:
-    """A fingerprint of the input files' paths, sizes and times. Their contents are not read."""
-    paths = [raw.name_dump, raw.title_dump, raw.people_crosswalk, raw.title_crosswalk]
-    listing = spark.read.format("binaryFile").load(paths, recursiveFileLookup=True)
-    fingerprint = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
-    return listing.agg(F.hex(fingerprint)).first()[0]
+    """A name that changes whenever a file of the dumps or crosswalks does."""
+    return files.edition(spark, raw.name_dump, raw.title_dump, raw.people_crosswalk, raw.title_crosswalk)
 
 
 def _stored_people(out: Outputs) -> DataFrame:

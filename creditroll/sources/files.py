@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def landing_options(files_per_batch: int) -> dict[str, str]:
@@ -37,6 +38,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def edition(spark: SparkSession, *paths: str) -> str:
+    """A fingerprint of the paths, sizes and times of all files at the paths. Their contents are not read."""
+    listing = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    fingerprint = F.zeroifnull(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listing.agg(F.hex(fingerprint)).first()[0]
+
+
 def write_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Having no content, it cannot be seen half written."""
     file_system, location = _locate(spark, path)

@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from creditroll.sources import files
 from creditroll.sources.parquet import store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_FINISHED_MARKER = "_DONE"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -45,6 +47,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return store(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")
 
 
+def store_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> str:
+    """The path of a finished Parquet table under ``folder``. It is computed only if no earlier run finished one.
+
+    Each attempt writes a new subfolder and marks it when done, so nothing half written is read and nothing is removed.
+    """
+    for attempt in files.child_names(spark, folder):
+        if files.exists(spark, f"{folder}/{attempt}/{_FINISHED_MARKER}"):
+            return f"{folder}/{attempt}"
+    path = f"{folder}/attempt-{uuid.uuid4().hex}"
+    compute().write.parquet(path)
+    files.write_marker(spark, f"{path}/{_FINISHED_MARKER}")
+    return path
+
+
 class RollingTable:
     """The working table of an iteration. Each version is removed once the next is stored, and the last on exit."""
 

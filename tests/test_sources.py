@@ -190,3 +190,10 @@ def test_a_version_cannot_be_skipped_or_read_before_it_exists(spark, tmp_path):
         table.upsert(keyed(spark, a=1), version=2)
     with pytest.raises(LookupError, match="no version 1"):
         table.read(1)
+
+
+def test_a_table_is_stored_once_and_a_stopped_attempt_is_neither_read_nor_removed(spark, tmp_path):
+    spark.range(99).write.parquet(f"{tmp_path}/attempt-stopped")
+    path = workspace.store_once(spark, str(tmp_path), lambda: spark.range(3))
+    assert workspace.store_once(spark, str(tmp_path), lambda: pytest.fail("computed again")) == path
+    assert spark.read.parquet(path).count() == 3 and (tmp_path / "attempt-stopped").exists()
