@@ -5,17 +5,25 @@ before it kept. All but the last return the columns they were given, whatever th
 through every stage and gives no rows.
 """
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+from functools import partial
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditroll.llm.corpus import Corpus
 from creditroll.llm.decontamination import drop_contaminated, split_items
 from creditroll.llm.language_id import drop_rejected, fit_language_identifier
-from creditroll.llm.packing import cut_pieces, place_pieces
+from creditroll.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from creditroll.llm.pseudonyms import configured_secret, with_pseudonyms
 from creditroll.llm.simhash import drop_near_duplicates
 from creditroll.llm.tokens import tokenizer_file
-from creditroll.sources.workspace import materialize
+from creditroll.session import start_session
+from creditroll.sources import files
+from creditroll.sources.workspace import materialize, store_once
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +69,41 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def prepare(spark: SparkSession, corpus_dir: str, output_dir: str) -> DataFrame:
+    """Store each stage's result and the training sequences under ``output_dir``, resuming where a run stopped.
+
+    Returns ``step, rows, path`` for the documents, each stage and the sequences. Other documents, test items, secret
+    or tokenizer make a new edition, which starts afresh in a folder of its own.
+    """
+    corpus = Corpus(spark, corpus_dir)
+    folder = f"{output_dir}/edition-{_edition(corpus)}"
+    docs, paths = corpus.documents, {"documents": corpus.path("documents")}
+    for name, stage in STAGES:
+        paths[name] = store_once(spark, f"{folder}/{name}", partial(stage, spark, docs, corpus_dir))
+        docs = spark.read.parquet(paths[name])
+    paths["sequences"] = store_once(spark, f"{folder}/sequences", partial(assemble_sequences, docs))
+    steps = [(name, spark.read.parquet(path).count(), path) for name, path in paths.items()]
+    return spark.createDataFrame(steps, "step string, rows long, path string")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Prepare a corpus and show what each stage kept."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("corpus_dir", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="where the results are kept; name it again to resume")
+    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
+    options = parser.parse_args(arguments)
+    prepare(start_session(options.master), options.corpus_dir, options.output_dir).show(truncate=False)
+
+
+def _edition(corpus: Corpus) -> str:
+    """A name for the inputs of a run. It is slow to derive, so that it offers no quick way to guess the secret."""
+    tables = files.edition(corpus.spark, corpus.path("documents"), corpus.path("benchmark"))
+    salt = hashlib.sha256(tables.encode() + Path(tokenizer_file()).read_bytes()).digest()
+    return hashlib.pbkdf2_hmac("sha256", configured_secret(corpus.spark).encode(), salt, 600_000, 8).hex()
+
+
+if __name__ == "__main__":
+    main()

@@ -40,8 +40,12 @@ class Corpus:
         """The test items that must stay out of the training data: ``item_id, text``."""
         return self._read("benchmark")
 
+    def path(self, table: str) -> str:
+        """Where a table is stored."""
+        return f"{self.folder}/{table}.parquet"
+
     def _read(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/{table}.parquet")
+        return self.spark.read.parquet(self.path(table))
 
 
 def doc_id() -> Column:
