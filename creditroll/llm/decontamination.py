@@ -10,6 +10,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +52,15 @@ class LeakRule:
     min_overlap: float = 0.5
     telling_words: int = 13
 
-    def verify(self, question: np.ndarray, answer: np.ndarray, document: np.ndarray) -> tuple[float, float, bool]:
+    def runs_of(self, document: np.ndarray) -> np.ndarray:
+        """The sorted hashes of a document's runs of words, which serve to verify any number of items."""
+        return np.sort(window_hashes(document, self.run_words))
+
+    def verify(self, question: np.ndarray, answer: np.ndarray, runs: np.ndarray) -> tuple[float, float, bool]:
         """The shares found of question and answer, NaN for one without words, and whether the item has leaked."""
         words = np.append(question, answer)
-        shared_runs = np.isin(window_hashes(words, self.run_words), window_hashes(document, self.run_words))
+        wanted = window_hashes(words, self.run_words)
+        shared_runs = np.searchsorted(runs, wanted, "right") > np.searchsorted(runs, wanted)
         found = np.zeros(len(words), bool)
         found[np.flatnonzero(shared_runs)[:, None] + np.arange(self.run_words)] = True
         parts = np.split(found, [len(question)])
@@ -179,10 +186,11 @@ class _Matcher:
         words, offsets = hashed_tokens(docs["text"])
         rows, items, scores = self._retrieve(words, offsets)
         verdicts = []
-        for row, item in zip(rows, items):
-            start, middle, end = self._parts[2 * item : 2 * item + 3]
-            document = words[offsets[row] : offsets[row + 1]]
-            verdicts.append(self._rule.verify(self._words[start:middle], self._words[middle:end], document))
+        for row, retrieved in groupby(zip(rows, items), itemgetter(0)):
+            runs = self._rule.runs_of(words[offsets[row] : offsets[row + 1]])
+            for _, item in retrieved:
+                start, middle, end = self._parts[2 * item : 2 * item + 3]
+                verdicts.append(self._rule.verify(self._words[start:middle], self._words[middle:end], runs))
         if verdicts:
             pairs = [docs["row_key"].take(rows), self._item_ids.take(items), scores]
             findings = [pa.array(np.array(column), from_pandas=True) for column in zip(*verdicts)]

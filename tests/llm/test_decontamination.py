@@ -118,6 +118,13 @@ def test_the_last_sentence_or_line_is_the_answer(spark):
     ]
 
 
+def test_a_dump_of_the_whole_benchmark_holds_every_item(spark):
+    entries = [(number, prose(f"asked {number}", 30), prose(f"told {number}", 8)) for number in range(2_000)]
+    dump = "\n".join(f"{question}? {answer}." for _, question, answer in entries)
+    flags = flag_contaminated(documents(spark, [(1, prose(1, 500)), (2, dump)]), items(spark, entries))
+    assert held_items(flags) == {2: list(range(len(entries)))}
+
+
 def test_odd_rows_are_judged_by_their_own_text(spark):
     docs, shared = documents(spark, odd_rows()), prose("shared", 70)
     flags = flag_contaminated(docs, items(spark, [(None, shared, None)]))
