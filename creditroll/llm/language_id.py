@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditroll.llm.corpus import doc_id, share_code, uniform, utf8
+from creditroll.llm.corpus import broadcast_if_small, doc_id, share_code, uniform, utf8
 from creditroll.llm.kneser_ney import CharacterNgrams, Level, cross_entropies, estimate
 from creditroll.llm.texts import slices
 from creditroll.sources.workspace import materialize
@@ -84,7 +84,8 @@ def fit_language_identifier(
         raise ValueError(f"lang has {n_languages} values, too many to be languages.")
     budget = max(1, min(bytes_per_language, max_sample_bytes // max(n_languages, 1)))
     rate = F.greatest(F.least(budget / F.col("bytes"), F.lit(_MOST_FITTED)), "least_draw")
-    marked = drawn.join(sizes, "lang").select("lang", "text", "draw", (F.col("draw") <= rate).alias("sampled"))
+    sized = drawn.join(broadcast_if_small(sizes), "lang")
+    marked = sized.select("lang", "text", "draw", (F.col("draw") <= rate).alias("sampled"))
 
     identifier = LanguageIdentifier(_fit_models(marked.filter("sampled").distinct(), order, budget), order)
     return _calibrated(identifier, marked.filter(~F.col("sampled")), false_rejection_rate)

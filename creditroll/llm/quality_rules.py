@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditroll.llm.corpus import doc_id
+from creditroll.llm.corpus import broadcast_if_small, doc_id
 from creditroll.llm.expressions import let, matches
 from creditroll.sources.workspace import materialize
 
@@ -134,7 +134,8 @@ def apply_quality_rules(
     """
     signals = materialize(quality_signals(docs, stratum), "signals")
     chosen = calibrate(signals, labels, control).select(F.col("stratum").alias("calibrated"), "leniency")
-    joined = signals.join(materialize(chosen, "leniencies"), F.col("stratum").eqNullSafe(F.col("calibrated")), "left")
+    leniencies = broadcast_if_small(materialize(chosen, "leniencies"))
+    joined = signals.join(leniencies, F.col("stratum").eqNullSafe(F.col("calibrated")), "left")
     too_severe = F.coalesce(F.col("severity") > F.col("leniency"), F.lit(False))
     judged = joined.drop("calibrated").withColumn("severity", control.severity())
     return judged.withColumn("kept", ~(F.col("base_failed") | too_severe))

@@ -94,6 +94,11 @@ def test_each_stratum_has_its_own_cutoffs_and_odd_labels_do_no_harm(spark):
     assert rejected == {*range(100, 110), *range(300, 310), None, 402}
 
 
+def test_documents_are_not_shuffled_by_their_stratum(spark, as_if_large):
+    judged = apply_quality_rules(documents(spark, odd_rows()), spark.createDataFrame(table(LABELS, [(1, 1, 0)])))
+    assert "hashpartitioning" not in physical_plan(judged)
+
+
 def test_query_rejects_junk_and_keeps_good_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     judged = queries.quality_verdicts(spark, folder).collect()
