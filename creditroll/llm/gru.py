@@ -1,17 +1,19 @@
 """A word-level gated recurrent network in numpy: the part of language-model scoring that runs inside a task.
 
-Words are numbered by falling frequency and cut into classes of equal size. A word's probability is that of its
-class times that of the word within the class, which takes two softmaxes over the square root of the vocabulary.
+Words are numbered by falling frequency and cut into classes, small ones for common words and large ones for the
+others. A word's probability is that of its class times that of the word within the class, so a token costs two short
+softmaxes instead of one over the vocabulary.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
-from creditroll.llm.arrays import changes, offsets_of, run_offsets, sums, unsorted
+from creditroll.llm.arrays import changes, offsets_of, owners, run_offsets, sums, unsorted
 
 # The token that ends a document. As an input it starts the next one, from a cleared state.
 END = 0
@@ -25,7 +27,7 @@ _MEAN_DECAY, _SQUARE_DECAY, _EPSILON = 0.9, 0.99, 1e-5
 
 
 class Weights(NamedTuple):
-    """Views of one flat vector. The three gates are reset, update and candidate; a last row of outputs is the bias."""
+    """Views of one flat vector. The gates are reset, update and candidate; each row of outputs ends in its bias."""
 
     embeddings: np.ndarray
     input_gates: np.ndarray
@@ -37,11 +39,28 @@ class Weights(NamedTuple):
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a network with ``side`` classes of ``side`` words. Its weights are kept apart, in a flat vector."""
+    """The shape of a network with a class between each two ``class_bounds``. Its weights are kept in a flat vector."""
 
-    side: int
+    class_bounds: tuple[int, ...]
     hidden: int
 
+    @classmethod
+    def for_counts(cls, counts: np.ndarray, hidden: int) -> "Network":
+        """A network whose classes keep both softmaxes short for tokens that occur as often as ``counts`` says.
+
+        The expected work is least if the roots of the frequencies in every class add up to one. A token that is
+        commoner than the one before it opens a class, so that it does not pay for many rarer ones.
+        """
+        roots = np.sqrt((counts + 1) / (counts + 1).sum())
+        opens = changes(np.floor(np.cumsum(roots) - roots / 2))
+        opens[1:] |= counts[1:] > counts[:-1]
+        return cls(tuple(run_offsets(opens).tolist()), hidden)
+
+    @cached_property
+    def class_of(self) -> np.ndarray:
+        """The class of each token."""
+        return owners(np.array(self.class_bounds)).astype(np.min_scalar_type(len(self.class_bounds)))
+
     def unpack(self, vector: np.ndarray) -> Weights:
         """The parts of a vector of weights or gradients."""
         bounds = offsets_of([math.prod(shape) for shape in self._shapes])
@@ -56,9 +75,9 @@ class Network:
         weights.gate_biases[:] = np.reshape([0, 1, 0], (3, 1, 1))
         weights.class_outputs[:] *= 0.1
         weights.word_outputs[:] *= 0.1
-        smoothed = np.pad(counts + 1.0, (0, self.side**2 - len(counts)), constant_values=1e-6).reshape(self.side, -1)
-        weights.class_outputs[-1] = np.log(smoothed.sum(axis=1) / smoothed.sum())
-        weights.word_outputs[:, -1] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
+        class_counts = np.bincount(self.class_of, counts + 1.0)
+        weights.class_outputs[:, -1] = np.log(class_counts / class_counts.sum())
+        weights.word_outputs[:, -1] = np.log((counts + 1.0) / class_counts[self.class_of])
         return vector
 
     def log_likelihoods(self, vector: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -80,7 +99,7 @@ class Network:
             previous, waiting = tokens[positions[-1]], waiting + count
             if waiting >= _SCORED_AT_ONCE or step == len(running) - 1:
                 window = np.concatenate(positions)
-                scores[window] = _Output(weights, np.concatenate(states), tokens[window]).log_probabilities()
+                scores[window] = _Output(self, weights, np.concatenate(states), tokens[window]).log_probabilities()
                 positions, states, waiting = [], [], 0
         return sums(scores, offsets)
 
@@ -103,7 +122,7 @@ class Network:
             steps.append(_step(weights, word_gates[:, time], state * goes_on[time]))
             state = steps[-1].state
 
-        output = _Output(weights, np.concatenate([step.state for step in steps]), targets.ravel())
+        output = _Output(self, weights, np.concatenate([step.state for step in steps]), targets.ravel())
         from_output = output.backward(grads).reshape(*inputs.shape, -1)
         to_gates, from_later, backwards = word_gates, 0, _transposed(weights.state_gates)
         for time in reversed(range(len(inputs))):
@@ -121,9 +140,9 @@ class Network:
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
-        side, hidden = self.side, self.hidden
+        n_classes, n_words, hidden = len(self.class_bounds) - 1, self.class_bounds[-1], self.hidden
         gates = (3, hidden, hidden)
-        return [(side * side, hidden), gates, gates, (3, 1, hidden), (hidden + 1, side), (side, hidden + 1, side)]
+        return [(n_words, hidden), gates, gates, (3, 1, hidden), (n_classes, hidden + 1), (n_words, hidden + 1)]
 
 
 class Trainer:
@@ -209,53 +228,56 @@ def _step_backward(
 
 
 class _Softmax:
-    def __init__(self, logits: np.ndarray, chosen: np.ndarray) -> None:
-        self._chosen = np.arange(len(logits)) * logits.shape[1] + chosen
+    """Softmaxes over rows of logits laid end to end, computed in place. Each row has one ``chosen`` place."""
+
+    def __init__(self, logits: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> None:
+        self._chosen = starts + chosen
         self._odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        self._totals = self._odds @ np.ones(logits.shape[1], logits.dtype)
+        self._totals = np.add.reduceat(self._odds, starts)
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self._odds.ravel()[self._chosen] / self._totals)
+        return np.log(self._odds[self._chosen] / self._totals)
 
     def into_gradient(self) -> np.ndarray:
-        self._odds *= 1 / self._totals[:, None]
-        self._odds.ravel()[self._chosen] -= 1
-        return self._odds
+        """Overwrite the logits with their gradient, but for one factor per row, and return these factors."""
+        self._odds[self._chosen] -= self._totals
+        return 1 / self._totals[:, None]
 
 
 class _Output:
     """The class-factored softmax. Rows are sorted by class, so that each class takes one matrix product."""
 
-    def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
-        side = len(weights.word_outputs)
+    def __init__(self, network: Network, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
         self._weights = weights
-        self._order = np.argsort((targets // side).astype(np.uint16), kind="stable")
-        classes, members = np.divmod(targets[self._order], side)
-        self._bounds = run_offsets(changes(classes))
-        self._classes = classes[self._bounds[:-1]]
+        self._order = np.argsort(network.class_of[targets], kind="stable")
+        targets, bounds = targets[self._order], np.array(network.class_bounds)
+        classes = network.class_of[targets].astype(np.intp)
         self._states = np.ones((len(states), states.shape[1] + 1), states.dtype)
         self._states[:, :-1] = states.take(self._order, axis=0)
 
-        word_logits = np.empty((len(states), side), states.dtype)
-        for word_class, rows in self._rows_by_class():
-            np.dot(self._states[rows], weights.word_outputs[word_class], out=word_logits[rows])
-        self._of_class = _Softmax(self._states @ weights.class_outputs, classes)
-        self._of_word = _Softmax(word_logits, members)
+        self._class_logits = self._states @ _transposed(weights.class_outputs)
+        self._of_class = _Softmax(self._class_logits.ravel(), np.arange(len(states)) * (len(bounds) - 1), classes)
+
+        offsets = offsets_of(np.diff(bounds)[classes])
+        word_logits, word_outputs = np.empty(offsets[-1], states.dtype), _transposed(weights.word_outputs)
+        self._by_class = []
+        for first, end in pairwise(run_offsets(changes(classes)).tolist()):
+            rows, words = slice(first, end), slice(*network.class_bounds[classes[first] : classes[first] + 2])
+            logits = word_logits[offsets[first] : offsets[end]].reshape(end - first, -1)
+            self._by_class.append((rows, words, np.matmul(self._states[rows], word_outputs[:, words], out=logits)))
+        self._of_word = _Softmax(word_logits, offsets[:-1], targets - bounds[classes])
 
     def log_probabilities(self) -> np.ndarray:
         return unsorted(self._of_class.log_probabilities() + self._of_word.log_probabilities(), self._order)
 
     def backward(self, grads: Weights) -> np.ndarray:
         """Fill in the output weights' gradients of the summed loss, and return the gradient of the states."""
-        to_classes, to_words = self._of_class.into_gradient(), self._of_word.into_gradient()
-        grads.class_outputs[:] = self._states.T @ to_classes
-        through_classes = to_classes @ _transposed(self._weights.class_outputs[:-1])
-        through_words, backwards = np.empty_like(through_classes), _transposed(self._weights.word_outputs[:, :-1])
-        for word_class, rows in self._rows_by_class():
-            np.dot(self._states[rows].T, to_words[rows], out=grads.word_outputs[word_class])
-            np.dot(to_words[rows], backwards[word_class], out=through_words[rows])
-        return (through_classes + through_words).take(unsorted(np.arange(len(self._order)), self._order), axis=0)
-
-    def _rows_by_class(self) -> Iterator[tuple[int, slice]]:
-        bounds = self._bounds.tolist()
-        return zip(self._classes.tolist(), map(slice, bounds, bounds[1:]))
+        class_factors, word_factors = self._of_class.into_gradient(), self._of_word.into_gradient()
+        grads.class_outputs[:] = self._class_logits.T @ (self._states * class_factors)
+        through_classes = self._class_logits @ self._weights.class_outputs[:, :-1]
+        through_words, scaled_states = np.empty_like(through_classes), self._states * word_factors
+        for rows, words, to_logits in self._by_class:
+            np.matmul(to_logits.T, scaled_states[rows], out=grads.word_outputs[words])
+            np.matmul(to_logits, self._weights.word_outputs[words, :-1], out=through_words[rows])
+        to_states = through_classes * class_factors + through_words * word_factors
+        return to_states.take(unsorted(np.arange(len(self._order)), self._order), axis=0)

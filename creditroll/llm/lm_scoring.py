@@ -92,8 +92,9 @@ def fit_recurrent_model(
     word_counts = np.append(n_ends, common["count"].to_numpy())
     named = min(named_words, len(words))
 
-    network = Network(math.isqrt(named) + 1, hidden)
-    weights = network.initial_weights(np.append(word_counts[:named], n_tokens - word_counts[:named].sum()))
+    token_counts = np.append(word_counts[:named], n_tokens - word_counts[:named].sum())
+    network = Network.for_counts(token_counts, hidden)
+    weights = network.initial_weights(token_counts)
     names, done = Vocabulary(words.take(np.arange(named)), word_counts[:named], named), 0.0
     for share, learning_rate in _SCHEDULE:
         due = texts.filter((F.col("turn") >= done) & (F.col("turn") < done + share)).select("text")

@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -15,7 +16,7 @@ from creditroll.llm.lm_scoring import fit_recurrent_model, score_documents
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, odd_rows, read_rows
 
-NETWORK = Network(side=3, hidden=4)
+NETWORK = Network(class_bounds=(0, 1, 3, 8, 9), hidden=4)
 
 
 @pytest.fixture
@@ -32,9 +33,10 @@ def token_by_token(network, vector, tokens):
         from_word, from_state = w.embeddings[previous] @ w.input_gates + w.gate_biases[:, 0], state @ w.state_gates
         reset, update = 1 / (1 + np.exp(-from_word[:2] - from_state[:2]))
         state = update * state + (1 - update) * np.tanh(from_word[2] + reset * from_state[2])
-        word_class, member = divmod(token, network.side)
-        total += log_softmax(np.append(state, 1) @ w.class_outputs)[word_class]
-        total += log_softmax(np.append(state, 1) @ w.word_outputs[word_class])[member]
+        word_class = bisect_right(network.class_bounds, token) - 1
+        first, end = network.class_bounds[word_class : word_class + 2]
+        total += log_softmax(w.class_outputs @ np.append(state, 1))[word_class]
+        total += log_softmax(w.word_outputs[first:end] @ np.append(state, 1))[token - first]
     return total
 
 
@@ -61,6 +63,26 @@ def test_the_next_token_has_a_distribution(weights):
     assert np.exp(NETWORK.log_likelihoods(weights, np.arange(9), np.arange(10))).sum() == pytest.approx(1)
 
 
+def test_common_tokens_get_small_classes():
+    counts = np.array([500, *(1_000_000 // np.arange(1, 4095)), 6_000_000])
+    network = Network.for_counts(counts, hidden=4)
+    sizes = np.diff(network.class_bounds)
+    assert sizes.sum() == len(counts) and sizes[0] == sizes[-1] == 1
+    # Equal classes would take two softmaxes of 64 for every token.
+    assert len(sizes) + np.average(sizes[network.class_of], weights=counts) < 72
+
+
+@pytest.mark.parametrize("counts", [[0, 0], [3, 90, 40, 40, 7, 1, 0], [9, 5, 5, 5, 5, 700]])
+def test_the_output_biases_start_as_the_unigram_model(counts):
+    counts = np.array(counts)
+    network = Network.for_counts(counts, hidden=4)
+    vector = network.initial_weights(counts)
+    for outputs in (network.unpack(vector).class_outputs, network.unpack(vector).word_outputs):
+        outputs[:, :-1] = 0
+    found = network.log_likelihoods(vector, np.arange(len(counts)), np.arange(len(counts) + 1))
+    assert np.exp(found) == pytest.approx((counts + 1) / (counts + 1).sum(), rel=1e-5)
+
+
 def test_gradients_equal_numerical_ones(weights):
     targets = np.array([[3, 8, 1, END, 4, END], [7, 7, 2, 5, 6, END]])
     gradient, _ = NETWORK.gradient(weights, np.roll(targets, 1, axis=1).T, targets.T, np.ones((2, 4)))
