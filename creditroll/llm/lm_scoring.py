@@ -21,6 +21,7 @@ from creditroll.llm.arrays import offsets_of, sums
 from creditroll.llm.corpus import doc_id, share_code, uniform, utf8
 from creditroll.llm.gru import Network, Trainer
 from creditroll.llm.texts import binary_array, slices
+from creditroll.operators.joins import lookup, sample_of
 from creditroll.sources.workspace import materialize
 
 # The end of a document is spelled as the empty word, which no text contains.
@@ -122,8 +123,9 @@ def score_documents(docs: DataFrame, model: RecurrentModel) -> DataFrame:
     scored = docs.select(doc_id(), utf8()).mapInArrow(score, f"{figures}, network double, doc_id long")
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scores")
 
-    # A left join, since Spark would broadcast exploded rows on the strength of their size before the explosion.
-    uncommon = scored.select("row", F.explode("uncommon").alias("word")).join(model.counts, "word", "left")
+    # A word that is too long to be broadcast, such as an address in a footer, can still be in most documents.
+    word = F.explode("uncommon").alias("word")
+    uncommon = lookup(scored.select("row", word), model.counts, "word", "left", sample_of(scored).select(word))
     found = uncommon.groupBy("row").agg(
         F.count("count").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("more_mass")
     )

@@ -13,7 +13,7 @@ from creditroll.llm import queries
 from creditroll.llm.arrays import offsets_of
 from creditroll.llm.gru import END, Network
 from creditroll.llm.lm_scoring import fit_recurrent_model, score_documents
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows, read_rows
 
 NETWORK = Network(class_bounds=(0, 1, 3, 8, 9), hidden=4)
@@ -126,6 +126,13 @@ def test_odd_rows_get_the_probability_of_their_own_words(spark):
     assert sorted(row.score for row in scored) == pytest.approx(by_hand, rel=1e-5)
 
 
+def test_a_very_long_word_in_every_document_is_counted_by_a_salted_join(spark, as_if_large):
+    rows = [(number, f"word{number % 7} {'footer' * 20}") for number in range(60)]
+    scored = score_documents(documents(spark, rows), fit_recurrent_model(documents(spark, rows)))
+    assert "_salt" in physical_plan(scored)
+    assert_same_rows([row[:4] for row in scored.collect()], list(base_figures(rows, rows)))
+
+
 def test_a_model_without_training_rows_still_scores(spark):
     docs = documents(spark, [(1, "some words"), (2, None)])
     scored = sorted(score_documents(docs, fit_recurrent_model(docs.limit(0))).collect())
