@@ -2,13 +2,14 @@
 
 Words are numbered by falling frequency and cut into classes, small ones for common words and large ones for the
 others. A word's probability is that of its class times that of the word within the class, so a token costs two short
-softmaxes instead of one over the vocabulary.
+softmaxes instead of one over the vocabulary. The last token stands for all rare words and is usually the commonest of
+all. Whether it comes next is decided first, which spares it both softmaxes.
 """
 
 import math
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -33,13 +34,14 @@ class Weights(NamedTuple):
     input_gates: np.ndarray
     state_gates: np.ndarray
     gate_biases: np.ndarray
+    rare_outputs: np.ndarray
     class_outputs: np.ndarray
     word_outputs: np.ndarray
 
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a network with a class between each two ``class_bounds``. Its weights are kept in a flat vector."""
+    """The shape of a network: a class between each two ``class_bounds``, then the rare token. Weights are apart."""
 
     class_bounds: tuple[int, ...]
     hidden: int
@@ -51,14 +53,15 @@ class Network:
         The expected work is least if the roots of the frequencies in every class add up to one. A token that is
         commoner than the one before it opens a class, so that it does not pay for many rarer ones.
         """
-        roots = np.sqrt((counts + 1) / (counts + 1).sum())
+        named = counts[:-1] + 1
+        roots = np.sqrt(named / named.sum())
         opens = changes(np.floor(np.cumsum(roots) - roots / 2))
-        opens[1:] |= counts[1:] > counts[:-1]
+        opens[1:] |= named[1:] > named[:-1]
         return cls(tuple(run_offsets(opens).tolist()), hidden)
 
     @cached_property
     def class_of(self) -> np.ndarray:
-        """The class of each token."""
+        """The class of each token but the rare one."""
         return owners(np.array(self.class_bounds)).astype(np.min_scalar_type(len(self.class_bounds)))
 
     def unpack(self, vector: np.ndarray) -> Weights:
@@ -73,11 +76,14 @@ class Network:
         weights = self.unpack(vector)
         weights.embeddings[:] *= 0.5
         weights.gate_biases[:] = np.reshape([0, 1, 0], (3, 1, 1))
+        weights.rare_outputs[:] *= 0.1
         weights.class_outputs[:] *= 0.1
         weights.word_outputs[:] *= 0.1
-        class_counts = np.bincount(self.class_of, counts + 1.0)
+        named, rare = counts[:-1] + 1.0, counts[-1] + 1.0
+        class_counts = np.bincount(self.class_of, named)
+        weights.rare_outputs[:, -1] = np.log(np.array([named.sum(), rare]) / (named.sum() + rare))
         weights.class_outputs[:, -1] = np.log(class_counts / class_counts.sum())
-        weights.word_outputs[:, -1] = np.log((counts + 1.0) / class_counts[self.class_of])
+        weights.word_outputs[:, -1] = np.log(named / class_counts[self.class_of])
         return vector
 
     def log_likelihoods(self, vector: np.ndarray, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -142,7 +148,8 @@ class Network:
     def _shapes(self) -> list[tuple[int, ...]]:
         n_classes, n_words, hidden = len(self.class_bounds) - 1, self.class_bounds[-1], self.hidden
         gates = (3, hidden, hidden)
-        return [(n_words, hidden), gates, gates, (3, 1, hidden), (n_classes, hidden + 1), (n_words, hidden + 1)]
+        outputs = [(choices, hidden + 1) for choices in (2, n_classes, n_words)]
+        return [(n_words + 1, hidden), gates, gates, (3, 1, hidden), *outputs]
 
 
 class Trainer:
@@ -208,8 +215,12 @@ def _step(weights: Weights, word_gates: np.ndarray, before: np.ndarray) -> _Step
     gates *= 0.5
     gates += 0.5
     reset, update = gates
-    candidate = np.tanh(word_gates[2] + reset * state_gates[2])
-    return _Step(before, reset, update, state_gates[2], candidate, candidate + update * (before - candidate))
+    candidate = reset * state_gates[2]
+    candidate += word_gates[2]
+    state = before - np.tanh(candidate, out=candidate)
+    state *= update
+    state += candidate
+    return _Step(before, reset, update, state_gates[2], candidate, state)
 
 
 def _step_backward(
@@ -227,57 +238,87 @@ def _step_backward(
     return kept + (to_state_gates @ backwards).sum(axis=0)
 
 
+def _into_odds(logits: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+
+
 class _Softmax:
-    """Softmaxes over rows of logits laid end to end, computed in place. Each row has one ``chosen`` place."""
+    """For each state, the choice of one among all the rows of ``outputs``."""
 
-    def __init__(self, logits: np.ndarray, starts: np.ndarray, chosen: np.ndarray) -> None:
-        self._chosen = starts + chosen
-        self._odds = np.exp(np.clip(logits, -_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
-        self._totals = np.add.reduceat(self._odds, starts)
+    def __init__(self, outputs: np.ndarray, states: np.ndarray, chosen: np.ndarray) -> None:
+        self._outputs, self._states = outputs, states
+        self._chosen = chosen * len(states) + np.arange(len(states))
+        self._odds = _into_odds(outputs @ states.T)
+        self._totals = self._odds.sum(axis=0)
+
+    def log_probabilities(self) -> np.ndarray:
+        return np.log(self._odds.take(self._chosen) / self._totals)
+
+    def backward(self, to_outputs: np.ndarray) -> np.ndarray:
+        self._odds *= 1 / self._totals
+        self._odds.ravel()[self._chosen] -= 1
+        np.dot(self._odds, self._states, out=to_outputs)
+        return self._odds.T @ self._outputs[:, :-1]
+
+
+class _SoftmaxWithinClasses:
+    """For states sorted by class, the choice of a word among those of its class. A class takes one matrix product."""
+
+    def __init__(
+        self, outputs: np.ndarray, states: np.ndarray, chosen: np.ndarray, classes: np.ndarray, bounds: np.ndarray
+    ) -> None:
+        self._outputs, self._states = outputs, states
+        offsets, runs = offsets_of(np.diff(bounds).take(classes)), np.searchsorted(classes, np.arange(len(bounds)))
+        flat, transposed, self._blocks = np.empty(offsets[-1], states.dtype), _transposed(outputs), []
+        for rows, words, cells in zip(*(starmap(slice, pairwise(of.tolist())) for of in (runs, bounds, offsets[runs]))):
+            if rows.stop > rows.start:
+                logits = flat[cells].reshape(rows.stop - rows.start, -1)
+                self._blocks.append((rows, words, np.matmul(states[rows], transposed[:, words], out=logits)))
+        self._chosen = offsets[:-1] + chosen - bounds.take(classes)
+        self._odds = _into_odds(flat)
+        self._totals = np.add.reduceat(self._odds, offsets[:-1])
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self._odds[self._chosen] / self._totals)
+        return np.log(self._odds.take(self._chosen) / self._totals)
 
-    def into_gradient(self) -> np.ndarray:
-        """Overwrite the logits with their gradient, but for one factor per row, and return these factors."""
+    def backward(self, to_outputs: np.ndarray) -> np.ndarray:
+        # Dividing by the totals is left to the states, which are far smaller than the odds.
         self._odds[self._chosen] -= self._totals
-        return 1 / self._totals[:, None]
+        factors = 1 / self._totals[:, None]
+        scaled_states, without_biases = self._states * factors, self._outputs[:, :-1].copy()
+        to_states = np.empty((len(factors), without_biases.shape[1]), factors.dtype)
+        for rows, words, to_logits in self._blocks:
+            np.dot(to_logits.T, scaled_states[rows], out=to_outputs[words])
+            np.dot(to_logits, without_biases[words], out=to_states[rows])
+        return np.multiply(to_states, factors, out=to_states)
 
 
 class _Output:
-    """The class-factored softmax. Rows are sorted by class, so that each class takes one matrix product."""
+    """The class-factored softmax: whether a token is the rare one, and if not, its class and its word."""
 
     def __init__(self, network: Network, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
-        self._weights = weights
-        self._order = np.argsort(network.class_of[targets], kind="stable")
-        targets, bounds = targets[self._order], np.array(network.class_bounds)
-        classes = network.class_of[targets].astype(np.intp)
-        self._states = np.ones((len(states), states.shape[1] + 1), states.dtype)
-        self._states[:, :-1] = states.take(self._order, axis=0)
-
-        self._class_logits = self._states @ _transposed(weights.class_outputs)
-        self._of_class = _Softmax(self._class_logits.ravel(), np.arange(len(states)) * (len(bounds) - 1), classes)
-
-        offsets = offsets_of(np.diff(bounds)[classes])
-        word_logits, word_outputs = np.empty(offsets[-1], states.dtype), _transposed(weights.word_outputs)
-        self._by_class = []
-        for first, end in pairwise(run_offsets(changes(classes)).tolist()):
-            rows, words = slice(first, end), slice(*network.class_bounds[classes[first] : classes[first] + 2])
-            logits = word_logits[offsets[first] : offsets[end]].reshape(end - first, -1)
-            self._by_class.append((rows, words, np.matmul(self._states[rows], word_outputs[:, words], out=logits)))
-        self._of_word = _Softmax(word_logits, offsets[:-1], targets - bounds[classes])
+        bounds = np.array(network.class_bounds)
+        with_bias = np.ones((len(states), states.shape[1] + 1), states.dtype)
+        with_bias[:, :-1] = states
+        self._of_rarity = _Softmax(weights.rare_outputs, with_bias, targets == bounds[-1])
+
+        named = np.flatnonzero(targets < bounds[-1])
+        self._named = named.take(np.argsort(network.class_of.take(targets.take(named)), kind="stable"))
+        with_bias, words = with_bias.take(self._named, axis=0), targets.take(self._named)
+        classes = network.class_of.take(words).astype(np.intp)
+        self._of_class = _Softmax(weights.class_outputs, with_bias, classes)
+        self._of_word = _SoftmaxWithinClasses(weights.word_outputs, with_bias, words, classes, bounds)
 
     def log_probabilities(self) -> np.ndarray:
-        return unsorted(self._of_class.log_probabilities() + self._of_word.log_probabilities(), self._order)
+        logs = self._of_rarity.log_probabilities()
+        logs[self._named] += self._of_class.log_probabilities() + self._of_word.log_probabilities()
+        return logs
 
     def backward(self, grads: Weights) -> np.ndarray:
         """Fill in the output weights' gradients of the summed loss, and return the gradient of the states."""
-        class_factors, word_factors = self._of_class.into_gradient(), self._of_word.into_gradient()
-        grads.class_outputs[:] = self._class_logits.T @ (self._states * class_factors)
-        through_classes = self._class_logits @ self._weights.class_outputs[:, :-1]
-        through_words, scaled_states = np.empty_like(through_classes), self._states * word_factors
-        for rows, words, to_logits in self._by_class:
-            np.matmul(to_logits.T, scaled_states[rows], out=grads.word_outputs[words])
-            np.matmul(to_logits, self._weights.word_outputs[words, :-1], out=through_words[rows])
-        to_states = through_classes * class_factors + through_words * word_factors
-        return to_states.take(unsorted(np.arange(len(self._order)), self._order), axis=0)
+        to_states = self._of_rarity.backward(grads.rare_outputs)
+        to_named = self._of_class.backward(grads.class_outputs)
+        to_named += self._of_word.backward(grads.word_outputs)
+        to_named += to_states.take(self._named, axis=0)
+        to_states[self._named] = to_named
+        return to_states

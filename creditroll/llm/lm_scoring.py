@@ -51,7 +51,7 @@ class Vocabulary:
     counts: np.ndarray
     named: int
 
-    def numbers(self, words: pa.Array) -> np.ndarray:
+    def numbers(self, words: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """Each word's place in the list, or the list's length for any other word."""
         return pc.index_in(words, self.words).fill_null(len(self.words)).to_numpy()
 
@@ -208,9 +208,10 @@ def _score_stream(
 ) -> pa.RecordBatch:
     """All that can be told of each document without the counts of its ``uncommon`` words."""
     masses = np.append(np.log10(vocabulary.counts + 1.0), 0)
-    tokens, parts = [], []
-    for words, offsets in _words(stream["text"]):
-        numbers = vocabulary.numbers(words)
+    split, parts = list(_words(stream["text"])), []
+    # Each lookup hashes the whole vocabulary anew, so there is one for all slices.
+    tokens = vocabulary.numbers(pa.chunked_array([words for words, _ in split]))
+    for (words, offsets), numbers in zip(split, np.split(tokens, np.cumsum([len(words) for words, _ in split]))):
         mass, is_rare = masses[numbers], numbers >= vocabulary.named
         places = np.flatnonzero(numbers == len(vocabulary.words))
         uncommon = words.take(places)
@@ -222,9 +223,10 @@ def _score_stream(
             "rare_mass": sums(mass * is_rare, offsets),
             "uncommon": pa.ListArray.from_arrays(np.searchsorted(places, offsets).astype(np.int32), uncommon),
         }
-        tokens.append(np.minimum(numbers, vocabulary.named))
         parts.append(pa.record_batch(figures))
-    scored = pa.concat_batches(parts)
-    natural_logs = network.log_likelihoods(weights, np.concatenate(tokens), offsets_of(scored["n_tokens"].to_numpy()))
+    scored, tokens = pa.concat_batches(parts), np.minimum(tokens, vocabulary.named)
+    split.clear()
+    pa.default_memory_pool().release_unused()
+    natural_logs = network.log_likelihoods(weights, tokens, offsets_of(scored["n_tokens"].to_numpy()))
     scored = scored.append_column("network", pa.array(natural_logs / math.log(10)))
     return scored.append_column("doc_id", stream["doc_id"])

@@ -16,7 +16,7 @@ from creditroll.llm.lm_scoring import fit_recurrent_model, score_documents
 from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpora import documents, odd_rows, read_rows
 
-NETWORK = Network(class_bounds=(0, 1, 3, 8, 9), hidden=4)
+NETWORK = Network(class_bounds=(0, 1, 3, 8), hidden=4)
 
 
 @pytest.fixture
@@ -33,6 +33,10 @@ def token_by_token(network, vector, tokens):
         from_word, from_state = w.embeddings[previous] @ w.input_gates + w.gate_biases[:, 0], state @ w.state_gates
         reset, update = 1 / (1 + np.exp(-from_word[:2] - from_state[:2]))
         state = update * state + (1 - update) * np.tanh(from_word[2] + reset * from_state[2])
+        is_rare = token == network.class_bounds[-1]
+        total += log_softmax(w.rare_outputs @ np.append(state, 1))[int(is_rare)]
+        if is_rare:
+            continue
         word_class = bisect_right(network.class_bounds, token) - 1
         first, end = network.class_bounds[word_class : word_class + 2]
         total += log_softmax(w.class_outputs @ np.append(state, 1))[word_class]
@@ -59,6 +63,12 @@ def test_the_state_is_carried_through_each_whole_document_and_no_further(weights
     assert found == pytest.approx([token_by_token(NETWORK, weights, tokens) for tokens in docs])
 
 
+def test_a_window_of_nothing_but_rare_tokens_trains_no_class(weights):
+    rare = np.full((3, 2), NETWORK.class_bounds[-1])
+    grads = NETWORK.unpack(NETWORK.gradient(weights, rare, rare, np.zeros((2, 4)))[0])
+    assert grads.rare_outputs.all() and not grads.class_outputs.any() and not grads.word_outputs.any()
+
+
 def test_the_next_token_has_a_distribution(weights):
     assert np.exp(NETWORK.log_likelihoods(weights, np.arange(9), np.arange(10))).sum() == pytest.approx(1)
 
@@ -67,9 +77,9 @@ def test_common_tokens_get_small_classes():
     counts = np.array([500, *(1_000_000 // np.arange(1, 4095)), 6_000_000])
     network = Network.for_counts(counts, hidden=4)
     sizes = np.diff(network.class_bounds)
-    assert sizes.sum() == len(counts) and sizes[0] == sizes[-1] == 1
+    assert sizes.sum() == len(counts) - 1 and sizes[0] == 1
     # Equal classes would take two softmaxes of 64 for every token.
-    assert len(sizes) + np.average(sizes[network.class_of], weights=counts) < 72
+    assert 2 + (len(sizes) + sizes[network.class_of]) @ counts[:-1] / counts.sum() < 60
 
 
 @pytest.mark.parametrize("counts", [[0, 0], [3, 90, 40, 40, 7, 1, 0], [9, 5, 5, 5, 5, 700]])
@@ -77,7 +87,8 @@ def test_the_output_biases_start_as_the_unigram_model(counts):
     counts = np.array(counts)
     network = Network.for_counts(counts, hidden=4)
     vector = network.initial_weights(counts)
-    for outputs in (network.unpack(vector).class_outputs, network.unpack(vector).word_outputs):
+    parts = network.unpack(vector)
+    for outputs in (parts.rare_outputs, parts.class_outputs, parts.word_outputs):
         outputs[:, :-1] = 0
     found = network.log_likelihoods(vector, np.arange(len(counts)), np.arange(len(counts) + 1))
     assert np.exp(found) == pytest.approx((counts + 1) / (counts + 1).sum(), rel=1e-5)
