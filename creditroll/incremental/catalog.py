@@ -18,12 +18,14 @@ from creditroll.jobs.outputs import Outputs
 from creditroll.jobs.publish import publish_report
 from creditroll.operators.joins import narrow_to
 from creditroll.operators.reshape import stack
-from creditroll.plans.credits import distinct_credits
+from creditroll.operators.sieves import Sieve
+from creditroll.plans.credits import distinct_credits, mentions
 from creditroll.plans.linking import type_titles
-from creditroll.plans.profiles import build_profiles
-from creditroll.plans.reports import build_decade_report, build_profession_report
+from creditroll.plans.profiles import build_profiles, distinct_members
+from creditroll.plans.reports import decade_report_of, profession_report_of
 from creditroll.schemas import CORE_NAMES, CORE_TITLES, PROFESSION
 from creditroll.session import side_by_side
+from creditroll.sources.workspace import RollingTable, materialize
 
 BATCHES = 3
 
@@ -72,12 +74,13 @@ class LiveCatalog:
         """Replace both reports from the last finished batch, and return the profession report."""
         version, out = self.profiles.version, self._out
         memberships = self.professions.read(version).select("nconst", F.explode("professions").alias(PROFESSION))
-        inputs = memberships, self.profiles.read(version)
-        return side_by_side(
-            out.spark,
-            lambda: publish_report(out, outputs.PROFESSION_REPORT, build_profession_report(*inputs)),
-            lambda: publish_report(out, outputs.DECADE_REPORT, build_decade_report(*inputs)),
-        )[0]
+        with RollingTable("members") as joined:
+            members = joined.replace(distinct_members(memberships, self.profiles.read(version)).drop("nconst"))
+            return side_by_side(
+                out.spark,
+                lambda: publish_report(out, outputs.PROFESSION_REPORT, profession_report_of(members)),
+                lambda: publish_report(out, outputs.DECADE_REPORT, decade_report_of(members)),
+            )[0]
 
     def _advance(self, name_edits: DataFrame, title_edits: DataFrame) -> None:
         before = self.profiles.version
@@ -86,13 +89,14 @@ class LiveCatalog:
             lambda: merge_edits(self.people, name_edits.select(*CORE_NAMES.names, *EDIT_COLUMNS), before + 1),
             lambda: merge_edits(self.titles, title_edits.select(*CORE_TITLES.names, *EDIT_COLUMNS), before + 1),
         )
-        old_credits, old_titles = live_credits(self.credits, before), type_titles(live_records(self.titles, before))
+        old_credits = materialize(live_credits(self.credits, before, Sieve(nconst=people, tconst=titles)), "reached")
+        old_titles = type_titles(live_records(self.titles, before, Sieve(tconst=mentions(people))))
         changed, _ = side_by_side(
             self._out.spark,
             lambda: self.credits.upsert(credit_changes(old_credits, old_titles, people, titles), before + 1),
             lambda: self.professions.upsert(_profession_lists(people), before + 1),
         )
-        their_credits = narrow_to(live_credits(self.credits, before + 1), changed, "nconst")
+        their_credits = narrow_to(live_credits(self.credits, before + 1, Sieve(nconst=changed)), changed, "nconst")
         their_ids = narrow_to(self._crosswalk, changed.withColumnRenamed("nconst", "imdb"), "imdb")
         # Whoever has lost all credits gets an empty profile, which the reports leave out.
         renewed = changed.select("nconst").distinct().join(build_profiles(their_credits, their_ids), "nconst", "left")

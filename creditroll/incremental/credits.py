@@ -7,6 +7,7 @@ from creditroll.functions.categories import Category
 from creditroll.incremental.edits import is_delete, latest_edits
 from creditroll.operators.joins import lookup
 from creditroll.operators.reshape import stack
+from creditroll.operators.sieves import Sieve
 from creditroll.plans.credits import distinct_credits, known_credits
 from creditroll.plans.linking import type_titles
 from creditroll.sources.parquet import store
@@ -48,9 +49,9 @@ def start_credits(table: UpsertTable, credits: DataFrame) -> None:
     table.create(credits.withColumn("action", F.lit("insert")))
 
 
-def live_credits(table: UpsertTable, version: int | None = None) -> DataFrame:
-    """The stored credits that are not deleted."""
-    return table.read(version).filter(F.col("action") != "delete").drop("action")
+def live_credits(table: UpsertTable, version: int | None = None, among: Sieve | None = None) -> DataFrame:
+    """The stored credits that are not deleted, or only those of them that pass a sieve."""
+    return table.read(version, among).filter(F.col("action") != "delete").drop("action")
 
 
 def reload_category(path: str, category: Category, people: DataFrame, titles: DataFrame) -> None:

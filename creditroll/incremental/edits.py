@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditroll.operators.joins import narrow_to
 from creditroll.operators.ranking import latest_per_key
 from creditroll.operators.reshape import stack
+from creditroll.operators.sieves import Sieve
 from creditroll.sources.upserts import UpsertTable
 
 EDIT_ORDER = ("changed_at", "change_id")
@@ -56,9 +57,9 @@ def merge_edits(
     return table.upsert(winners.filter(~F.col("stored")).drop("stored"), version)
 
 
-def live_records(table: UpsertTable, version: int | None = None) -> DataFrame:
-    """The table's records that are not deleted."""
-    return table.read(version).filter(~is_delete())
+def live_records(table: UpsertTable, version: int | None = None, among: Sieve | None = None) -> DataFrame:
+    """The table's records that are not deleted, or only those of them that pass a sieve."""
+    return table.read(version, among).filter(~is_delete())
 
 
 def arrival_batches(edits: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from creditroll.functions.aggregates import year_span
 from creditroll.functions.categories import CATEGORIES, Category
 from creditroll.functions.numbers import infinite_to_null, is_infinite
+from creditroll.operators.sizes import tasks_for
 from creditroll.plans.credits import by_person
 from creditroll.plans.linking import attach_ids
 from creditroll.schemas import NULL_TEXT, PROFESSION, PROFILES
@@ -41,9 +42,13 @@ def members(professions: DataFrame, profiles: DataFrame) -> DataFrame:
 def distinct_members(professions: DataFrame, profiles: DataFrame) -> DataFrame:
     """``members`` with one row per person and profession; ``tokens`` tells how often the person lists it."""
     # One shuffle by person serves both the count and the join.
-    by_person = professions.select("nconst", PROFESSION).repartition("nconst")
-    pairs = by_person.groupBy("nconst", PROFESSION).agg(F.count("*").alias("tokens"))
-    return pairs.join(_with_credits(profiles), "nconst")
+    listed, known = professions.select("nconst", PROFESSION), _with_credits(profiles)
+    if tasks := tasks_for(profiles):
+        # A task holds a fixed amount of profiles, so it can hash them and spare sorting both sides.
+        listed, known = listed.repartition(tasks, "nconst"), known.repartition(tasks, "nconst").hint("shuffle_hash")
+    else:
+        listed = listed.repartition("nconst")
+    return listed.groupBy("nconst", PROFESSION).agg(F.count("*").alias("tokens")).join(known, "nconst")
 
 
 def repair_legacy_rollup(rollup: DataFrame) -> DataFrame:

@@ -53,17 +53,27 @@ def measures_by_title_count(professions: DataFrame, profiles: DataFrame) -> Data
 
 def build_profession_report(professions: DataFrame, profiles: DataFrame) -> DataFrame:
     """People, credits, external ids, years and category flags per profession and title count, with subtotals."""
-    return with_subtotals(distinct_members(professions, profiles), *REPORT_KEY, *report_measures())
+    return profession_report_of(distinct_members(professions, profiles))
+
+
+def profession_report_of(members: DataFrame) -> DataFrame:
+    """The profession report from ``distinct_members``, which it can share with the decade report."""
+    return with_subtotals(members, *REPORT_KEY, *report_measures())
 
 
 def build_decade_report(professions: DataFrame, profiles: DataFrame, decades: Decades | None = None) -> DataFrame:
-    """The measures over each profession's distinct people, with subtotals and a column per release decade.
+    """The measures over each profession's distinct people, with subtotals and a column per release decade."""
+    return decade_report_of(distinct_members(professions, profiles), decades)
+
+
+def decade_report_of(members: DataFrame, decades: Decades | None = None) -> DataFrame:
+    """The decade report from ``distinct_members``.
 
     A member gives one row as a person and one for each year, so a single join and aggregation yield both the
     measures and the decade counts. The decades are taken from that small long table.
     """
     entries = F.array_prepend(tokens(F.coalesce("iYears", F.lit(NULL_TEXT))), F.lit(None).cast("string"))
-    rows = distinct_members(professions, profiles).withColumn("entry", F.explode(entries))
+    rows = members.withColumn("entry", F.explode(entries))
     is_person, year = F.isnull("entry"), marker_to_null("entry", NULL_TEXT).try_cast("int")
     rows = rows.withColumns({"is_person": is_person, "decade": decade(year), "QID": F.when(is_person, F.col("QID"))})
     measures = [*report_measures(count_repeats=False, count_null_id=False), F.sum("tokens").alias("titles")]

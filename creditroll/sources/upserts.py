@@ -1,7 +1,7 @@
 """A keyed Parquet table that takes batches of changed rows without being rewritten."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
@@ -60,15 +60,22 @@ class UpsertTable:
             self.replace(self.read(version), version)
         return self._read(_BATCH, version)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table as of a version, by default the newest. Batches are ranked; the snapshot is only filtered."""
+    def read(self, version: int | None = None, among: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The table as of a version, by default the newest. Batches are ranked; the snapshot is only filtered.
+
+        ``among`` picks rows by their keys alone. It is applied first, so the other rows are never shuffled.
+        """
         base, later = self._parts(version)
-        snapshot = self._read(_SNAPSHOT, base)
+        picked = among or (lambda rows: rows)
+        snapshot = picked(self._read(_SNAPSHOT, base))
         if not later:
             return snapshot
-        batches = stack(self._read(_BATCH, number).withColumn("_version", F.lit(number)) for number in later)
-        newest = latest_per_key(batches, self.keys, ["_version"])
-        return stack([snapshot.join(batches, self.keys, "left_anti"), newest]).select(*snapshot.columns)
+        batches = picked(stack(self._read(_BATCH, number).withColumn("_version", F.lit(number)) for number in later))
+        # Ids that share long beginnings sort slowly, so a hash of them goes first.
+        keys, digest = ["_digest", *self.keys], {"_digest": F.hash(*self.keys)}
+        kept = snapshot.withColumns(digest).join(batches.withColumns(digest), keys, "left_anti")
+        newest = latest_per_key(batches.withColumns(digest), keys, ["_version"])
+        return stack([kept, newest]).select(*snapshot.columns)
 
     def read_with_replaced(self, version: int) -> DataFrame:
         """Like ``read``, but rows that a batch has replaced may still be among them, which makes it a plain scan."""
