@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from creditroll.functions.aggregates import year_span
 from creditroll.functions.categories import CATEGORIES, Category, category_names
 from creditroll.functions.lists import title_tokens
-from creditroll.operators.joins import lookup, sample_of
+from creditroll.operators.joins import SaltedRows, sample_of
 from creditroll.operators.ranking import number_rows
+from creditroll.operators.sizes import spread, tasks_for
 
 
 def mentions(people: DataFrame, *keep: Column | str) -> DataFrame:
@@ -56,7 +57,7 @@ def by_person(credits: DataFrame) -> GroupedData:
 
     Gathering cannot shrink what is shuffled, so the rows are shuffled first and spared a sort on the map side.
     """
-    return credits.repartition("nconst").groupBy("nconst")
+    return spread(credits, "nconst").groupBy("nconst")
 
 
 def unlisted_titles(titles: DataFrame, people: DataFrame) -> DataFrame:
@@ -74,7 +75,7 @@ def roll_up_people(routed_credits: DataFrame) -> DataFrame:
 
     One shuffle by person serves every step, where two distinct counts would triple the credits and shuffle twice.
     """
-    titles = routed_credits.select("category", "nconst", "tconst", "iYear", "QID").repartition("nconst").distinct()
+    titles = spread(routed_credits.select("category", "nconst", "tconst", "iYear", "QID"), "nconst").distinct()
     return titles.groupBy("category", "nconst").agg(
         F.count("*").alias("content"), F.count_distinct("QID").alias("contentQID"), *year_span()
     )
@@ -93,4 +94,5 @@ def _with_titles(
     """Hot titles are looked for in a sample of the people, which is drawn before their lists are expanded."""
     mentioned = expand(people, *keep)
     added = [column for column in titles.columns if column != "tconst"]
-    return lookup(mentioned, titles, "tconst", how, expand(sample_of(people))).select(*mentioned.columns, *added)
+    by_title = SaltedRows(mentioned, "tconst", expand(sample_of(people)), tasks_for(people))
+    return by_title.join(titles, how).select(*mentioned.columns, *added)
