@@ -1,14 +1,26 @@
-"""PageRank on the undirected graph of people and the titles they list."""
+"""PageRank on the undirected graph of people and the titles they list.
 
-from pyspark.sql import Column, DataFrame, Window
+People are dealt into *blocks* and titles into *ranges*. The edges between one block and one range form a *cell*, which
+is stored once, as arrays. An iteration then shuffles no edges and no ids: just one array per cell, with a number for
+each of its titles. A title that very many people list is a single number per block.
+"""
+
+from collections.abc import Callable, Iterable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from creditroll.operators.joins import SaltedRows, lookup
+from creditroll.operators.sizes import tasks_for
 from creditroll.sources.workspace import materialize
 
-# Within one plan Spark shuffles the edges by title only once. Storing the scores bounds the plan and any rework.
+# Within one plan Spark shuffles the cells only once. Storing the messages bounds the plan and any rework.
 _TRIPS_PER_PLAN = 5
 
+_CELL = "block int, range int"
+_MESSAGES = f"{_CELL}, numbers array<double>"
+
 
 def rank_titles(listings: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """``tconst, people, score`` after exactly ``iterations`` simultaneous updates, every node starting at 1.
@@ -16,35 +28,81 @@ def rank_titles(listings: DataFrame, iterations: int = 20, damping: float = 0.85
     Titles hear only from people and people only from titles, so the final title scores depend on just one side
     per iteration. The other half of the updates is left out, and two iterations make one trip there and back.
     """
-    titles, edges = _numbered(materialize(listings.select("nconst", "tconst"), "listings"))
-    by_title = SaltedRows(edges, "title")
+    parts = tasks_for(listings) or listings.sparkSession.sparkContext.defaultParallelism
+
+    def grouped(rows: DataFrame, side: str) -> GroupedData:
+        return rows.repartition(parts, side).groupBy(side)
+
+    def title_scores(routes: pd.DataFrame, messages: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        people = _sums(routes["slots"], routes["people"])
+        if messages.empty:
+            return people, np.ones(len(people))
+        received = routes.merge(messages, on="block").sort_values("block")
+        return people, (1 - damping) + damping * _sums(received["slots"], received["numbers"])
+
+    def to_people(routes: pd.DataFrame, messages: pd.DataFrame) -> pd.DataFrame:
+        people, scores = title_scores(routes, messages)
+        shares = scores / people
+        return routes[["block", "range"]].assign(numbers=[shares[slots] for slots in routes["slots"]])
+
+    def to_titles(edges: pd.DataFrame, messages: pd.DataFrame) -> pd.DataFrame:
+        shares = 1 / np.bincount(np.concatenate(edges["persons"].tolist()))
+        if not messages.empty:
+            received = edges.merge(messages, on="range").sort_values("range")
+            per_edge = [numbers[titles] for numbers, titles in zip(received["numbers"], received["titles"])]
+            shares *= (1 - damping) + damping * _sums(received["persons"], per_edge)
+        sent = [np.bincount(titles, shares[persons]) for titles, persons in zip(edges["titles"], edges["persons"])]
+        return edges[["block", "range"]].assign(numbers=sent)
 
-    def updated(received: Column) -> Column:
-        return (1 - damping) + damping * received
+    def named(routes: pd.DataFrame, messages: pd.DataFrame) -> pd.DataFrame:
+        people, scores = title_scores(routes, messages)
+        ids = np.empty(len(people), object)
+        ids[np.concatenate(routes["slots"].tolist())] = np.concatenate(routes["ids"].tolist())
+        return pd.DataFrame({"tconst": ids, "people": people.astype(np.int64), "score": scores})
 
-    def to_titles(rows: DataFrame, person_score: Column) -> DataFrame:
-        sent = rows.select("title", (person_score / F.col("titles")).alias("share"))
-        return sent.groupBy("title").agg(F.count("*").alias("people"), updated(F.sum("share")).alias("score"))
+    sides = {"block": "nconst", "range": "tconst"}
+    dealt = listings.dropna(subset="tconst").select(
+        *sides.values(), *[F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(side) for side, key in sides.items()]
+    )
+    titled = f"{_CELL}, ids array<string>, people array<int>"
+    cells = grouped(dealt, "block").applyInPandas(_cells, f"{titled}, titles array<int>, persons array<int>")
+    cells = materialize(cells, "cells")
+    routes = grouped(cells.drop("titles", "persons"), "range").applyInPandas(_with_slots, f"{titled}, slots array<int>")
+    routes = materialize(routes, "routes")
+
+    def update(side: str, stored: DataFrame, messages: DataFrame, step: Callable, schema: str = _MESSAGES) -> DataFrame:
+        return grouped(stored, side).cogroup(grouped(messages, side)).applyInPandas(step, schema)
 
-    scores = to_titles(edges, F.lit(1.0)) if iterations % 2 else titles.withColumn("score", F.lit(1.0))
+    # A side that has had no messages yet still holds its starting scores.
+    edges, messages = cells.drop("ids", "people"), listings.sparkSession.createDataFrame([], _MESSAGES).limit(0)
+    if iterations % 2:
+        messages = update("block", edges, messages, to_titles)
     for trip in range(iterations // 2):
         if trip and trip % _TRIPS_PER_PLAN == 0:
-            scores = materialize(scores, "scores")
-        sent = by_title.join(scores.select("title", (F.col("score") / F.col("people")).alias("share")))
-        scores = to_titles(sent, updated(F.sum("share").over(Window.partitionBy("person"))))
-    return titles.join(scores.select("title", "score"), "title").select("tconst", "people", "score")
+            messages = materialize(messages, "messages")
+        messages = update("block", edges, update("range", routes.drop("ids"), messages, to_people), to_titles)
+    return update("range", routes, messages, named, "tconst string, people long, score double")
 
 
-def _numbered(listings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The titles and the edges with numbers for ids, which halves the cost of every trip's shuffles and sorts.
+def _cells(listings: pd.DataFrame) -> pd.DataFrame:
+    """A block's cells: the ``ids`` of each one's titles, their ``people`` in it, and both ends of every edge.
 
-    Numbers are drawn in the task that stores them, so a retried task cannot disagree with any other.
+    ``titles`` are numbered within the cell and ``persons`` within the block. Numbers are drawn in the task that stores
+    them, so a retried task cannot disagree with any other.
     """
-    counted = listings.groupBy("tconst").agg(F.count("*").alias("people"))
-    titles = materialize(counted.withColumn("title", F.monotonically_increasing_id()), "titles")
-    rows = lookup(listings, titles, "tconst").select("nconst", "title").repartition("nconst")
-    person = Window.partitionBy("nconst")
-    edges = rows.withColumn("row", F.monotonically_increasing_id()).select(
-        "title", F.min("row").over(person).alias("person"), F.count("*").over(person).alias("titles")
-    )
-    return titles, materialize(edges, "edges")
+    numbered = listings.assign(nconst=pd.factorize(listings["nconst"], use_na_sentinel=False)[0])
+    cells = []
+    for cell, edges in numbered.groupby(["block", "range"]):
+        titles, ids = pd.factorize(edges["tconst"].to_numpy(), sort=True)
+        cells.append((*cell, ids, np.bincount(titles), titles, edges["nconst"].to_numpy()))
+    return pd.DataFrame(cells, columns=["block", "range", "ids", "people", "titles", "persons"])
+
+
+def _with_slots(cells: pd.DataFrame) -> pd.DataFrame:
+    """A range's cells with ``slots``, the numbers that their titles have within the range."""
+    slots, _ = pd.factorize(np.concatenate(cells["ids"].tolist()))
+    return cells.assign(slots=np.split(slots, np.cumsum([len(ids) for ids in cells["ids"]])[:-1]))
+
+
+def _sums(places: Iterable[np.ndarray], amounts: Iterable[np.ndarray]) -> np.ndarray:
+    return np.bincount(np.concatenate(list(places)), np.concatenate(list(amounts)))
