@@ -8,14 +8,17 @@ heads do not meet can only share a title in the *tail* of one of the lists. A ti
 lists with its other people. One that is in many tails is *crowded*: its people become bitmaps, which are united.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditroll.graph.lists import shared_title_lists
-from creditroll.operators.joins import lookup
+from creditroll.operators.joins import SaltedRows, lookup, sample_of
 from creditroll.operators.pairs import both_ways
 from creditroll.operators.ranking import number_rows
 from creditroll.operators.reshape import stack
+from creditroll.operators.sizes import spread, tasks_for
 from creditroll.sources.workspace import materialize
 
 HEAD_TITLES = 8
@@ -29,43 +32,88 @@ def count_collaborators(
 
     ``head_titles``, from 1, and ``few_tails`` only shift work between the methods; the result is the same for any.
     """
-    lists = shared_title_lists(names, titles).withColumn("shared", F.reverse("shared.tconst"))
-    people = materialize(lists, "lists")
+    head_listings = F.aggregate(F.slice(F.reverse("shared.people"), 1, head_titles), F.lit(0).cast("long"), F.try_add)
+    ordered = {"head_listings": head_listings, "shared": F.reverse("shared.tconst")}
+    people = materialize(shared_title_lists(names, titles).withColumns(ordered), "lists")
     # People with the same shared titles have the same collaborators, and are counted as one weighted circle.
-    folded = people.filter(F.size("shared") > 0).groupBy("shared").agg(F.count("*").alias("weight"))
+    folded = people.filter(F.size("shared") > 0).groupBy("shared", "head_listings").agg(F.count("*").alias("weight"))
     circles = materialize(folded.withColumn("circle", F.monotonically_increasing_id()), "circles")
     circles = circles.withColumn("head", F.slice("shared", 1, head_titles))
 
     entries = materialize(_entries(circles, head_titles, few_tails), "entries")
-    met = stack([_met_in_heads(circles, head_titles), _met_in_crowds(entries, people, circles), _met_in_tails(entries)])
-    outside = met.groupBy("circle").agg(F.sum("others").alias("others"))
+    met = [_met_by_title(circles, entries), _met_in_heads(circles, head_titles), _met_in_tails(entries)]
+    if not entries.filter("crowded").isEmpty():
+        met.append(_met_in_crowds(entries, people, circles))
+    outside = stack(met).groupBy("circle").agg(F.sum("others").alias("others"))
     collaborators = (F.col("weight") - 1 + F.zeroifnull("others")).alias("collaborators")
     per_list = circles.join(outside, "circle", "left").select("shared", collaborators)
     counted = lookup(people, per_list, "shared", "left").select("nconst", "titles", "collaborators", "shared_credits")
     return names.select("nconst").join(counted, "nconst", "left").fillna(0)
 
 
+def _met_by_title(circles: DataFrame, entries: DataFrame) -> DataFrame:
+    """The terms for single titles of the head: all their people, less the circle's own and those of the tails."""
+    everyone = circles.select("circle", (F.col("head_listings") - F.col("weight") * F.size("head")).alias("others"))
+    in_tails = entries.filter(F.col("in_head") & F.isnotnull("in_tails"))
+    return stack([everyone, in_tails.select("circle", (-F.col("in_tails")).alias("others"))])
+
+
 def _met_in_heads(circles: DataFrame, head_titles: int) -> DataFrame:
-    """Signed terms that add up to the people of other circles whose head meets this circle's."""
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("head")).cast("int") - 1)
-    chosen = [F.when(F.getbit("mask", F.lit(index)) == 1, F.get("head", index)) for index in range(head_titles)]
-    subsets = circles.withColumn("mask", F.explode(masks)).select(
-        "circle", "weight", F.concat_ws(",", *chosen).alias("subset"), (F.bit_count("mask") % 2 * 2 - 1).alias("sign")
-    )
-    holders = subsets.groupBy("subset").agg(F.sum("weight").alias("holders"), F.count("*").alias("circles"))
-    terms = lookup(subsets, holders.filter(F.col("circles") > 1), "subset")
-    return terms.select("circle", (F.col("sign") * (F.col("holders") - F.col("weight"))).alias("others"))
+    """Signed terms that, with ``_met_by_title``, add up to the people of other circles whose head meets this one's.
+
+    Whoever shares three titles or more shares at least three pairs, so only such circles have larger subsets counted.
+    """
+
+    def pairs(some: DataFrame) -> DataFrame:
+        firsts = some.select("circle", "weight", "head", F.posexplode("head").alias("index", "first"))
+        both = firsts.withColumn("second", F.explode(F.slice("head", F.col("index") + 2, head_titles)))
+        return both.select("circle", "weight", F.concat_ws(",", "first", "second").alias("subset"))
+
+    def larger_subsets(some: DataFrame) -> DataFrame:
+        masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("head")).cast("int") - 1)
+        chosen = [F.when(F.getbit("mask", F.lit(index)) == 1, F.get("head", index)) for index in range(head_titles)]
+        masked = some.withColumn("mask", F.explode(masks)).filter(F.bit_count("mask") > 2)
+        return masked.select("circle", "weight", F.concat_ws(",", *chosen).alias("subset"))
+
+    of_pairs = _subset_terms(circles, pairs).groupBy("circle").agg(F.sum("others"), F.count("*"))
+    of_pairs = materialize(of_pairs.toDF("circle", "others", "pairs"), "pair-terms")
+    close = _among(circles.select("circle", "weight", "head"), of_pairs.filter(F.col("pairs") > 2))
+    return stack([of_pairs.drop("pairs"), _subset_terms(materialize(close, "close-circles"), larger_subsets)])
+
+
+def _subset_terms(circles: DataFrame, subsets: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """For each of a circle's subsets that others hold too, their people: added if its size is odd, else taken off."""
+    held = spread(subsets(circles).drop("circle"), "subset").groupBy("subset")
+    holders = held.agg(F.sum("weight").alias("holders"), F.count("*").alias("circles"))
+    repeated = materialize(holders.filter(F.col("circles") > 1).drop("circles"), "holders")
+    terms = SaltedRows(subsets(circles), "subset", subsets(sample_of(circles)), tasks_for(circles)).join(repeated)
+    sign = F.size(F.split("subset", ",")) % 2 * 2 - 1
+    return terms.select("circle", (sign * (F.col("holders") - F.col("weight"))).alias("others"))
+
+
+def _among(circles: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen circles. Their numbers are stored first, so that Spark can see if they are few enough to broadcast."""
+    return circles.join(materialize(chosen.select("circle").distinct(), "chosen"), "circle", "left_semi")
 
 
 def _entries(circles: DataFrame, head_titles: int, few_tails: int) -> DataFrame:
-    """A row per circle and title. The head and the crowded titles of a list are its *front*."""
-    listed = circles.select(
-        "circle", "weight", F.size("shared").alias("length"), F.posexplode("shared").alias("index", "tconst")
-    ).withColumn("in_head", F.col("index") < head_titles)
-    tails = materialize(listed.filter(~F.col("in_head")).groupBy("tconst").agg(F.count("*").alias("tails")), "tails")
+    """A row per circle and title, for the circles that have a title of some tail.
+
+    ``in_tails`` counts the people who have it in theirs. The head and the crowded titles of a list are its *front*.
+    """
+
+    def listed(some: DataFrame) -> DataFrame:
+        return some.select(
+            "circle", "weight", F.size("shared").alias("length"), F.posexplode("shared").alias("index", "tconst")
+        ).withColumn("in_head", F.col("index") < head_titles)
+
+    beyond = listed(circles.filter(F.size("shared") > head_titles)).filter(~F.col("in_head")).groupBy("tconst")
+    tails = materialize(beyond.agg(F.count("*").alias("tails"), F.sum("weight").alias("in_tails")), "tails")
+    touching = SaltedRows(listed(circles).select("circle", "tconst"), "tconst", listed(sample_of(circles)))
+    involved = materialize(_among(circles.drop("head"), touching.join(tails, "left_semi")), "involved")
     crowded = F.zeroifnull("tails") > few_tails
     flags = {"crowded": crowded, "paired": F.isnotnull("tails") & ~crowded, "in_front": F.col("in_head") | crowded}
-    return lookup(listed, tails, "tconst", "left").withColumns(flags).drop("index", "tails")
+    return lookup(listed(involved), tails, "tconst", "left").withColumns(flags).drop("index", "tails")
 
 
 def _met_in_crowds(entries: DataFrame, people: DataFrame, circles: DataFrame) -> DataFrame:
