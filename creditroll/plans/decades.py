@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from creditroll.functions.lists import marker_to_null
 from creditroll.functions.numbers import decade
 from creditroll.operators.reshape import explode_delimited, observed_values, pivot_wide, wide_name, wide_sums
+from creditroll.operators.sizes import spread
 from creditroll.schemas import NULL_TEXT, PROFESSION
 
 Decades = Sequence[int | None]
@@ -33,7 +34,10 @@ def observed_decades(dated: DataFrame) -> Decades:
 
 def decade_histogram(dated: DataFrame, decades: Decades | None = None) -> DataFrame:
     """Each person's titles per decade, from their distinct credits or from ``profile_years``."""
-    return pivot_wide(_with_decade(dated), "nconst", "decade", F.lit(1), PREFIX, decades)
+    decades = observed_decades(dated) if decades is None else decades
+    # Summing before the shuffle would hold a wide row for nearly every title, so the narrow rows are shuffled first.
+    by_person = spread(_with_decade(dated).select("nconst", "decade"), "nconst")
+    return pivot_wide(by_person, "nconst", "decade", F.lit(1), PREFIX, decades)
 
 
 def decade_counts(dated: DataFrame, keys: Sequence[str], weight: Column) -> DataFrame:
