@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditroll.functions.aggregates import sum_or_zero
 from creditroll.functions.lists import named_tokens, tokens
 from creditroll.functions.numbers import decade_label, percent
 from creditroll.operators.reshape import stack, with_subtotals
+from creditroll.operators.sizes import spread
 from creditroll.plans.credits import listings, mentioned_ids
 from creditroll.plans.linking import mark_linked, mark_present, type_titles
-from creditroll.schemas import PROFESSION
+from creditroll.schemas import PROFESSION, SUMMARY
 
 
 def coverage_by_type(titles: DataFrame, title_crosswalk: DataFrame, names: DataFrame) -> DataFrame:
@@ -50,13 +52,12 @@ def reach(names: DataFrame, titles: DataFrame, people_crosswalk: DataFrame) -> D
 def genres_by_decade(names: DataFrame, titles: DataFrame) -> DataFrame:
     """Titles, credits and distinct people per genre and release decade, with subtotals."""
     dated = type_titles(titles, "genres").select("tconst", "genres", decade_label("iYear").alias("decade"))
-    # Each title appears once without a person, to be counted as a title, and once per listing.
-    rows = stack([dated, listings(names, dated)])
-    return with_subtotals(
-        rows.withColumn("genre", F.explode_outer(F.array_distinct(tokens("genres")))),
-        "genre",
-        "decade",
-        F.count_if(F.isnull("nconst")).alias("titles"),
-        F.count("nconst").alias("credits"),
-        F.count_distinct("nconst").alias("people"),
-    )
+    genre = F.explode_outer(F.array_distinct(tokens("genres")))
+    of_titles = with_subtotals(dated.withColumn("genre", genre), "genre", "decade", F.count("*").alias("titles"))
+
+    # A person's listings meet in one task before genres and subtotals multiply them, so only sums are shuffled after.
+    listed = spread(listings(names, dated).drop("tconst"), "nconst").withColumn("genre", genre)
+    cells = listed.withColumn("decade", F.explode(F.array("decade", F.lit(SUMMARY))))
+    of_people = cells.groupBy("nconst", "genre", "decade").agg(F.count("*").alias("credits"))
+    totals = [sum_or_zero(count).alias(count) for count in ("titles", "credits")]
+    return stack([of_titles, of_people]).groupBy("genre", "decade").agg(*totals, F.count("nconst").alias("people"))
