@@ -2,23 +2,39 @@
 
 In each pass every node points at its neighbour with the least hash and merges with where the pointers lead. That
 shrinks any graph, a long chain included, by a constant factor, so the number of passes is logarithmic.
+
+In a well-connected graph the nodes dwindle much faster than the edges. There a pass merges whole components of a
+*backbone*: the pointers, and one more edge for every two nodes. All edges are then relabelled as ever, so the result is
+exact, but few are left for later passes.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditroll.operators.joins import SaltedRows, lookup, sample_of
 from creditroll.operators.pairs import both_ways
+from creditroll.operators.sizes import spread
 from creditroll.sources.workspace import RollingTable, materialize
 
+DENSE = 4
+
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``node, label`` for each node that a two-column table of edges ties to another; labels are nodes too."""
+def connected_components(edges: DataFrame, dense: int | None = DENSE) -> DataFrame:
+    """``node, label`` for each node that a two-column table of edges ties to another; labels are nodes too.
+
+    The backbone is used from ``dense`` edges per node up, or never if that is ``None``. The components are the same.
+    """
     passes = []
     with RollingTable("edges") as remaining, RollingTable("pointers") as pointers:
         edges = remaining.replace(_simple(edges.toDF("a", "b")))
         while not edges.isEmpty():
-            merges = materialize(_merges(pointers.replace(_pointers(edges, len(passes))), len(passes)), "merges")
+            ends = pointers.replace(_pointers(edges, len(passes)))
+            edges_per_node = 0 if dense is None else edges.count() // ends.count()
+            if dense is not None and edges_per_node >= dense:
+                ties = edges.filter(F.pmod(F.xxhash64("a", "b"), F.lit(2 * edges_per_node)) == 0)
+                merges = connected_components(ends.union(ties), None)
+            else:
+                merges = materialize(_merges(ends, len(passes)), "merges")
             half_done = _relabel(edges, "a", merges)
             edges = remaining.replace(_simple(_relabel(half_done, "b", merges, sample_of(edges))))
             passes.append(merges)
@@ -36,9 +52,15 @@ def groups_by_shared_items(links: DataFrame, member: str, item: str) -> DataFram
     Only items become nodes, and a member ties each of its items to its least one. An item with very many members
     therefore costs nothing extra, and a member with one item adds no edge.
     """
-    links = materialize(links.select(member, item), "links")
-    anchors = materialize(links.groupBy(member).agg(F.min(item).alias("label")), "anchors")
-    labels = connected_components(lookup(links, anchors, member).select("label", item))
+    by_member = Window.partitionBy(member).orderBy(F.asc_nulls_last(item))
+    marks = {"label": F.first(item).over(by_member.rowsBetween(Window.unboundedPreceding, Window.currentRow))}
+    marks["is_first"] = F.row_number().over(by_member) == 1
+    anchored = spread(links.select(member, item), member).withColumns(marks)
+    anchored = anchored.filter(F.col("is_first") | F.isnotnull(member))
+    # A member is named in only one of its rows, which keeps the stored table small.
+    links = materialize(anchored.withColumn(member, F.when(F.col("is_first"), F.col(member))), "links")
+    anchors = links.filter("is_first").select(member, "label")
+    labels = connected_components(links.select("label", item))
 
     placed = materialize(_relabel(anchors, "label", labels), "members")
     groups = placed.groupBy("label").agg(F.min(member).alias("group_id"), F.count("*").alias("members"))
