@@ -81,8 +81,12 @@ def shuffled_rows(spark):
     context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-    counter.total = sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    jobs = tracker.getJobIdsForGroup(group)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first, however recent. They wrote nothing; no other may be missing.
+    known = [stage for stage in stages if tracker.getStageInfo(stage)]
+    assert len(stages) - len(known) <= sum(metrics.job(job).numSkippedStages() for job in jobs)
+    counter.total = sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in known)
 
 
 @contextlib.contextmanager
