@@ -83,11 +83,12 @@ class SaltedRows:
     def _hot_keys(self) -> DataFrame | None:
         """The hash of each hot key and the number of slices it needs; ``None`` if there is no such key.
 
-        A hot key fills more than a slice. So there are fewer of them than slices, whatever the size of the data,
+        A hot key fills more than a slice. So there are fewer of them than slices, however many keys there are,
         and at twelve bytes each they are safe to fetch and broadcast. Fetching fixes the list for both sides.
         """
         spark = self._rows.sparkSession
-        all_slices = _SLICES_PER_PARTITION * shuffle_partitions(spark)
+        # Where tasks grow in number with the input, slices have to as well, or each would outgrow its task.
+        all_slices = _SLICES_PER_PARTITION * max(shuffle_partitions(spark), self._tasks or 0)
         sample = sample_of(self._rows.select(*self._keys)) if self._sample is None else self._sample
         counts = sample.groupBy(F.xxhash64(*self._keys).alias("_key_hash")).count()
         slices = F.ceil(F.col("count") * all_slices / counts.agg(F.sum("count")).scalar()).cast("int")

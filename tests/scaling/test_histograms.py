@@ -1,7 +1,14 @@
 """A task that builds decade histograms holds a fixed number of them."""
 
+from pyspark.sql import functions as F
+
+from creditroll.operators.sizes import TASK_BYTES_SETTING, input_bytes
+from creditroll.plans.credits import distinct_credits
+from creditroll.plans.linking import type_titles
 from creditroll.plans.queries import person_decade_histogram
-from tests.helpers import physical_plan
+from creditroll.sources.catalog import Catalog
+from tests.catalogs import catalog_of_lists
+from tests.helpers import assert_matches_sql, physical_plan, settings
 from tests.scaling.tasks import assert_tasks_grow_with_the_people
 
 
@@ -12,3 +19,23 @@ def test_histograms_take_more_tasks_for_more_people(spark, tmp_path):
 def test_no_wide_row_is_held_before_the_shuffle_by_person(spark, small_dir):
     after, _, before = physical_plan(person_decade_histogram(spark, small_dir)).partition("hashpartitioning(nconst")
     assert "HashAggregate" in after and "HashAggregate" not in before
+
+
+def test_no_task_gets_more_credits_as_more_people_list_one_title(spark, as_if_large, tmp_path):
+    largest, fewest_tasks = [], max(32, spark.sparkContext.defaultParallelism + 1)
+    for tasks in (fewest_tasks, 4 * fewest_tasks):
+        lists = {f"nm{n}": ["tt0", f"tt{n + 1}"] for n in range(100 * tasks)}
+        catalog = Catalog(spark, catalog_of_lists(tmp_path / str(tasks), lists))
+        task_bytes = input_bytes(catalog.names) // tasks
+        with settings(spark, {TASK_BYTES_SETTING: str(task_bytes), "spark.sql.shuffle.partitions": "1"}):
+            dated = distinct_credits(catalog.names, type_titles(catalog.titles))
+            sizes = [row["count"] for row in dated.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 2 * len(lists)
+        largest.append(max(sizes))
+    assert largest[1] < 1.5 * largest[0]
+
+
+def test_histograms_stay_exact_when_titles_are_cut_for_many_tasks(spark, as_if_large, messy):
+    task_bytes = input_bytes(messy.names) // (4 * spark.sparkContext.defaultParallelism)
+    with settings(spark, {TASK_BYTES_SETTING: str(task_bytes), "spark.sql.shuffle.partitions": "1"}):
+        assert "_salt" in physical_plan(assert_matches_sql(spark, person_decade_histogram, messy.folder))
